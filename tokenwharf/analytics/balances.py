@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account, is_zero
-from tokenwharf.functions.amounts import amount_text, difference, is_amount, negated, sum_amounts, to_amount
+from tokenwharf.functions.amounts import (
+    amount_text,
+    difference,
+    is_amount,
+    negated,
+    scaled_amount,
+    sum_amounts,
+    to_amount,
+)
 from tokenwharf.functions.days import BLOCK_DATE
 from tokenwharf.operators.ranking import top_per_group
+from tokenwharf.schemas import LOG_KEY
 
 HOLDING = ["token_address", "address"]
 
@@ -14,6 +23,12 @@ HOLDING = ["token_address", "address"]
 _THROUGH_DAY = "ORDER BY block_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
+def scaled_amounts(stored: DataFrame) -> DataFrame:
+    """Each target row's `amount` in whole tokens, by its own `decimals`, without losing a digit."""
+    amount = f"{scaled_amount('value', 'decimals')} AS amount"
+    return stored.selectExpr("token_address", *LOG_KEY, "value", "decimals", amount)
+
+
 def with_amounts(transfers: DataFrame) -> DataFrame:
     """The transfers that name a token and a readable amount."""
     return transfers.where(f"token_address IS NOT NULL AND {is_amount('value')}")

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenwharf.analytics import activity, balances, estimates, patterns, similarity
-from tokenwharf.functions.amounts import scaled_amount
-from tokenwharf.schemas import LOG_KEY
 from tokenwharf.sources.tables import Tables
 
 
 def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target row's amount in whole-token units, exactly."""
-    amount = f"{scaled_amount('value', 'decimals')} AS amount"
-    return Tables(spark, data_dir).loaded().selectExpr("token_address", *LOG_KEY, "value", "decimals", amount)
+    return balances.scaled_amounts(Tables(spark, data_dir).loaded())
 
 
 def token_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def inconsistent_blocks(transfers: DataFrame) -> DataFrame:
     return flagged.where("hashes > 1 OR timestamps > 1 OR shares_timestamp OR runs_backwards")
 
 
+def source_profile(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The `column_profile` of both sources."""
+    return column_profile(transfers, "token_transfers").union(column_profile(tokens, "tokens"))
+
+
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column: how empty, how repetitive and how wide it is, and how often too wide for the target."""
     texts = [field.name for field in table.schema if field.dataType == TEXT]

@@ -45,8 +45,7 @@ def block_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, widths and oversize values of every column of both sources."""
     tables = Tables(spark, data_dir)
-    transfers, tokens = [feed.column_profile(tables.read(name), name) for name in ("token_transfers", "tokens")]
-    return transfers.union(tokens)
+    return feed.source_profile(tables.transfers(), tables.tokens())
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

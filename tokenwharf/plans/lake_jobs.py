@@ -1,4 +1,7 @@
-"""Jobs on the lake as a whole: replay its files, find its bad records, and see which files can go."""
+"""Jobs on the lake as a whole: replay its files, find its bad records, and see which files can go.
+
+They work on the site's own lake unless they are given another, such as an archive.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -31,11 +34,12 @@ class Retention:
         return self.archive.spark.read.schema(LAKE_RECORDS).parquet(self.archive.path).select(LAKE_RECORDS.names)
 
 
-def rebuild_target(site: Site, lake: LakeContent) -> None:
+def rebuild_target(site: Site, lake: LakeContent | None = None) -> None:
     """Make the target hold what loading all lake files into an empty one, in order of export, would give.
 
     Files with a bad record are skipped whole, and listed in the report `skipped_files`.
     """
+    lake = lake or site.lake
     site.target.create()
     with site.target.change() as change:
         rows, days = _replay(site, change, lake, lake.listing(), "skipped_files")
@@ -53,18 +57,19 @@ def load_files(site: Site, lake: LakeContent, listing: DataFrame, receipt: str)
         replace_timestamps(change, *_replay(site, change, lake, listing, f"skipped_files_{receipt}"))
 
 
-def validate_records(site: Site, lake: LakeContent) -> DataFrame:
+def validate_records(site: Site, lake: LakeContent | None = None) -> DataFrame:
     """Quarantine every record that would make the target refuse its file, in the report `bad_lake_records`."""
-    bad = check_records(lake.records()).where("fault IS NOT NULL")
+    bad = check_records((lake or site.lake).records()).where("fault IS NOT NULL")
     return site.reports.write("bad_lake_records", bad.selectExpr(*LAKE_RECORDS.names, "fault AS reason"))
 
 
-def purge_loaded_files(site: Site, lake: LakeContent, stored: DataFrame) -> Retention:
+def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: DataFrame | None = None) -> Retention:
     """Copy the lake, and purge from the copy each file whose records are all among the `stored` target rows.
 
     The verdicts are taken from the same copy, so a file that is exported anew meanwhile cannot be misjudged.
     The lake itself is not touched: the report `lake_retention` says which of its files may be expired.
     """
+    lake, stored = lake or site.lake, site.target.read() if stored is None else stored
     names = listed_names(lake.listing())
     listing = site.spark.range(1).select(F.posexplode(F.lit(names).cast("array<string>")).alias("file_no", "file_name"))
     archive = Scratch(site.spark, "lake", parent=site.folder("archives"))

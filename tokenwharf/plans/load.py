@@ -79,7 +79,9 @@ def load_file(
 
     With a `receipt`, the load happens at most once however often it is called.
     """
-    site = replace(site, table=table or site.table)
+    if table not in (None, site.table):
+        site = replace(site, table=table)
+        site.target.create()
     lake, name = lake or site.lake, file_name(suffix)
     if receipt is not None and site.target.has_applied(receipt):
         return LoadResult(suffix, Outcome.ALREADY_LOADED)

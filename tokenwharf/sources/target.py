@@ -28,7 +28,7 @@ Days = set[date | None]
 _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
 _NULL_PARTITION = "block_date=__HIVE_DEFAULT_PARTITION__"
-_MAX_CHARS_PROPERTY = "max_chars."
+_LIMIT_COMMENT = "at most {} characters"
 
 
 class Target:
@@ -45,29 +45,30 @@ class Target:
     def create(self) -> None:
         """Create the namespace and the table where absent. Rows already stored there are kept.
 
-        Length limits are table properties that loads enforce, rather than VARCHAR types: those would cut
-        trailing spaces without a word, and could not hold older rows that exceed them.
+        Loads enforce the length limits, and column comments state them. VARCHAR types would cut trailing
+        spaces without a word, and could not hold older rows that exceed them.
         """
         if self.spark.catalog.tableExists(self.name):
             if not self.max_chars():
                 raise ValueError(f"{self.name} exists, but was not created as a target")
             return
         had_rows = self.location.exists()
-        limits = ", ".join(f"'{_MAX_CHARS_PROPERTY}{name}' = '{MAX_CHARS}'" for name in limited_texts(TARGET.names))
+        comments = dict.fromkeys(limited_texts(TARGET.names), f"COMMENT '{_LIMIT_COMMENT.format(MAX_CHARS)}'")
+        columns = [f"{column.name} {column.dataType.simpleString()} {comments.get(column.name, '')}" for column in TARGET]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION r'{self._namespace.uri}'")
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({TARGET.toDDL()}, block_date DATE)
+            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}, block_date DATE)
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY (block_date) LOCATION r'{self.location.create().uri}' TBLPROPERTIES ({limits})
+            PARTITIONED BY (block_date) LOCATION r'{self.location.create().uri}'
         """)
         if had_rows:
             self.spark.catalog.recoverPartitions(self.name)
 
     def max_chars(self) -> dict[str, int]:
         """The length that loads admit per text column, as the table's definition states it."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        limits = [(key, value) for key, value in properties if key.startswith(_MAX_CHARS_PROPERTY)]
-        return {key.removeprefix(_MAX_CHARS_PROPERTY): int(value) for key, value in limits}
+        comments = {column.name: column.metadata.get("comment", "") for column in self.spark.table(self.name).schema}
+        limit = re.compile(_LIMIT_COMMENT.format(r"(\d+)"))
+        return {name: int(found[1]) for name, comment in comments.items() if (found := limit.fullmatch(comment))}
 
     def days(self) -> Days:
         """The table's partitions, from the catalog."""

@@ -1,5 +1,6 @@
 """How every stream is started: with a checkpoint on shared storage and its state on disk."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
     # Counting the state's rows would cost one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so two may not start at the same time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with overridden(stream.sparkSession, settings):
+    with _STARTING, overridden(stream.sparkSession, settings):
         return writer.option("checkpointLocation", (home / "checkpoint").path).start()
 
 
