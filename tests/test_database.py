@@ -1,15 +1,18 @@
 """Loads over JDBC, against a Derby database embedded in the test session."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows
 from tests.odd_tables import TOO_WIDE, WIDEST
 from tests.rows import at, frame, staged, stored, token, transfer, values
 from tokenwharf.operators.admission import check_staged
 from tokenwharf.plans.load import load_database
+from tokenwharf.plans.mirror import sync_database
 from tokenwharf.plans.runs import run_daily
 from tokenwharf.plans.site import set_up
 from tokenwharf.schemas import STAGED, TARGET
@@ -63,12 +66,44 @@ def test_rows_doubled_by_a_retried_task_are_caught(site):
     assert_holds(site, BEFORE)
 
 
+def test_buffer_is_filled_anew_after_rows_were_written_twice(site, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    load(site, [staged()])
+    assert_holds(site, [*KEPT, stored()])
+
+
 def test_daily_run_loads_the_database_too(site):
     run_daily(site, "2023-05-05")
     assert_holds(site, [*KEPT, stored()])
     assert_same_rows(site.target.read(), values([stored()]))
 
 
+def test_sync_copies_only_the_days_that_differ(site):
+    same, added = [stored(block_timestamp=at(days=days), name="two\nlines") for days in (1, 2)]
+    site.database.replace_timestamps(frame(site.spark, TARGET, [same]), 1)
+    wanted = [same, added, added, stored(block_timestamp=None)]
+    with site.target.change() as change:
+        change.append(frame(site.spark, TARGET, [*wanted, added | {"name": TOO_WIDE}]))
+    assert sync_database(site, {date(2023, 5, 6), date(2023, 5, 7)}) == {date(2023, 5, 7)}
+    assert_holds(site, [*BEFORE, same, added, added])
+    assert sync_database(site) == {date(2023, 5, 5), None}
+    assert_holds(site, wanted)
+    assert sync_database(site) == set()
+
+
+def test_only_an_empty_table_can_be_filled_directly(site):
+    with pytest.raises(ValueError, match="already holds rows"):
+        site.database.fill(frame(site.spark, TARGET, [stored()]), 1)
+    assert_holds(site, BEFORE)
+
+
 def test_connection_comes_from_the_settings_and_hides_its_secrets(spark):
     # The address and the credentials are made up for the test.
     settings = {"url": "jdbc:postgresql://db.invalid/chain", "user": "loader", "password": "not-a-real-password"}

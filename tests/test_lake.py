@@ -16,6 +16,7 @@ from tokenwharf.plans import lake_jobs
 from tokenwharf.plans.load import load_file
 from tokenwharf.schemas import LAKE_RECORDS, STAGED
 from tokenwharf.session import overridden
+from tokenwharf.sources.csv_files import delivered_records
 from tokenwharf.sources.lake import IncompleteExport, file_name
 
 
@@ -72,6 +73,24 @@ def test_delivered_file_reads_back_even_when_split_inside_a_record(spark, make_s
         assert_same_rows(site.lake.read([name]), [(name, *stored(**row).values(), None) for row in rows])
 
 
+def test_unclosed_quote_does_not_gather_the_rest_of_its_file_in_one_row(make_site):
+    site = make_site()
+    # A deliberately corrupted file, made up for the test.
+    lines = ["first", '"never closed', *map(str, range(9))]
+    path = (site.lake.location / deliver_file(site, "torn", lines)).path
+    records = delivered_records(site.spark, [path], max_lines=4).orderBy("record_id").collect()
+    assert [record.record_id for record in records] == [1, 2, 6, 10]
+    assert "\n".join(record.csv_text for record in records) == "\n".join(lines)
+    assert load_file(site, "torn").faults == {"field_count": 1, "quoting": 1}
+
+
+def test_exports_and_deliveries_are_read_together(make_site):
+    site, rows = make_site(), [staged(name="two\nlines"), staged(name="")]
+    names = [export(site, "own", rows), deliver_file(site, "foreign", map(csv_record, rows))]
+    assert_same_rows(site.lake.read(names), [(name, *stored(**row).values(), None) for name in names for row in rows])
+    assert_same_rows(site.lake.records().drop("record_id"), [(name, csv_record(row)) for name in names for row in rows])
+
+
 def test_lake_may_lie_in_a_folder_named_like_a_lake_file(make_site, tmp_path):
     site = replace(make_site(), lake_path=str(tmp_path / "token_transfers_old.csv" / "my lake"))
     name = export(site, "backfill", [staged()])

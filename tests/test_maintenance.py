@@ -38,6 +38,17 @@ def test_increment_starts_at_the_latest_timestamp_itself(make_site):
         assert site.quarantine.read().count() == 1
 
 
+def test_missing_blocks_are_added_and_a_partly_loaded_one_is_left(make_site):
+    transfers = [transfer(), transfer(log_index=2), transfer(**EARLIER), transfer(**EARLIER, value=TOO_WIDE)]
+    site = make_site(token_transfers=transfers, tokens=[token()], loaded_transfers=[stored()])
+    untouched = files_of(site, "05-05")
+    for _ in range(2):
+        sync.load_missing_blocks(site)
+        assert_same_rows(site.target.read(), values([stored(), stored(**EARLIER)]))
+        assert site.quarantine.read().count() == 1
+    assert files_of(site, "05-05") == untouched
+
+
 def test_reload_touches_only_days_with_a_stale_timestamp(make_site):
     unexplained = stored(block_timestamp=at(hours=1))
     site = make_site(

@@ -9,9 +9,10 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import TOO_WIDE, odd_tables
 from tests.rows import deliver, frame, staged, stored, token, transfer, values
 from tokenwharf.plans.sql import EXTRACT, TARGET_AND_QUARANTINE
-from tokenwharf.schemas import INT64, STAGED, layout
+from tokenwharf.schemas import INT64, STAGED, TOKENS, layout
 from tokenwharf.sources.lake import LakeArchive, file_name
 from tokenwharf.sources.storage import Location
+from tokenwharf.sources.tables import External, Tables
 from tokenwharf.streaming import sql
 from tokenwharf.streaming.batch_table import BatchTable
 from tokenwharf.streaming.late_match import LateMatch
@@ -77,6 +78,16 @@ def test_lake_loader_takes_each_export_exactly_once_and_reports_skipped_ones(mak
     assert_same_rows(site.reports.read(report.name), [(file_name("c"), "too_long", 1)])
 
 
+def test_external_source_is_streamed_in_the_declared_types(make_site, tmp_path):
+    site, path = make_site(), str(tmp_path / "listings")
+    listing = frame(site.spark, TOKENS, [token()])
+    listing.withColumn("decimals", listing.decimals.cast("int")).write.orc(path)
+    tables = Tables(site.spark, "", {"tokens": External(format="orc", options={"path": path})})
+    tokens = CurrentTokens(site.folder("streams/tokens"))
+    tokens.start(tables.stream("tokens")).awaitTermination()
+    assert_same_rows(tokens.read(), [("0xaa", "AA", "Token A", "18", "1000", 1)])
+
+
 def test_current_tokens(make_site):
     site = make_site()
     tokens = CurrentTokens(site.folder("streams/tokens"))
@@ -121,9 +132,10 @@ def start_match(match, site):
     return match.start(site.tables.stream("token_transfers"), site.tables.stream("tokens"), PACE)
 
 
-def test_late_match(make_site):
+@pytest.mark.parametrize("snapshot_every", [2, 50])
+def test_late_match(make_site, snapshot_every):
     site = make_site()
-    match = LateMatch(site.folder("streams/match"))
+    match = LateMatch(site.folder("streams/match"), snapshot_every)
     feed(site, lambda: start_match(match, site), shuffled_thirds("token_transfers", "tokens"))
     assert_matches_sql(match.released(), site.tables.folder, EXTRACT)
     assert_matches_sql(match.status(), site.tables.folder, sql.LATE_MATCH_STATUS)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tokenwharf.functions import named
 from tokenwharf.operators.merge import matched_rows
 from tokenwharf.operators.running import Running, with_running
-from tokenwharf.operators.skew import lookup, measured
+from tokenwharf.operators.sizing import measured
+from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import materialize
 
 _TRANSACTION = ["block_hash", "transaction_hash"]

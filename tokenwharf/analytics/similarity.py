@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account
-from tokenwharf.operators.skew import lookup, shuffle_partitions
+from tokenwharf.operators.sizing import shuffle_partitions
+from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
 # Receivers of about equal frequency are spread over this many levels of the rarity order.

@@ -8,7 +8,8 @@ from tokenwharf.functions.days import BLOCK_DATE
 from tokenwharf.functions.rules import BROKEN_RULE, IS_COMPLETE, IS_PREFIXED, IS_VALID
 from tokenwharf.operators.extract import listed_addresses, token_metadata, valid_transfers
 from tokenwharf.operators.merge import matched_rows, unmatched_rows
-from tokenwharf.operators.skew import lookup, measured
+from tokenwharf.operators.sizing import measured
+from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import METADATA
 
 ACCEPTED = "accepted"

@@ -80,3 +80,8 @@ def target_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of blocks that were never loaded."""
     tables = Tables(spark, data_dir)
     return target_state.coverage_gaps(tables.transfers(), tables.tokens(), tables.loaded())
+
+
+def target_day_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows and checksum, for comparing copies of the target without moving their rows."""
+    return target_state.day_checksums(Tables(spark, data_dir).loaded())

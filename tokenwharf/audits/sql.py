@@ -2,7 +2,6 @@
 
 from tokenwharf.plans.sql import (
     COMPLETE,
-    ENRICHED_TRANSFERS,
     EXTRACT,
     POSITIVE,
     PREFIXED,
@@ -11,6 +10,7 @@ from tokenwharf.plans.sql import (
     TARGET_COLUMNS,
     VALID_TRANSFERS,
     as_batch,
+    spelling,
 )
 
 _LISTED = "coalesce(token_address IN (SELECT address FROM tokens), false)"
@@ -37,7 +37,7 @@ EXTRACT_FUNNEL = _rows_per_day(
     prefixed_rows=f"FROM token_transfers WHERE {COMPLETE} AND {PREFIXED}",
     positive_rows=VALID_TRANSFERS,
     listed_rows=f"{VALID_TRANSFERS} AND {_LISTED}",
-    paired_rows=ENRICHED_TRANSFERS,
+    paired_rows=f"SELECT v.* FROM ({VALID_TRANSFERS}) v JOIN tokens ON address = token_address",
     extract_rows=EXTRACT,
 )
 
@@ -50,15 +50,9 @@ RECONCILIATION = f"WITH expected AS ({as_batch(EXTRACT)}) " + _rows_per_day(
     repeated_rows="FROM loaded_transfers EXCEPT ALL SELECT DISTINCT * FROM loaded_transfers",
 )
 
-
-def _normal_form(address: str) -> str:
-    lowered = f"translate(trim({address}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    return f"regexp_replace({lowered}, '^0x', '')"
-
-
 UNKNOWN_TOKENS = f"""
     SELECT token_address, count(*) AS transfers, min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen,
-        (SELECT min(address) FROM tokens WHERE {_normal_form("address")} = {_normal_form("token_address")}) AS likely_address
+        (SELECT min(address) FROM tokens WHERE {spelling("address")} = {spelling("token_address")}) AS likely_address
     FROM (SELECT DISTINCT * FROM token_transfers) WHERE token_address IS NOT NULL AND NOT {_LISTED}
     GROUP BY token_address"""
 
@@ -156,3 +150,13 @@ CHANGE_FEED = f"""
     SELECT {TARGET_COLUMNS}, sum(sign)::BIGINT AS copies_change
     FROM (SELECT *, 1 AS sign FROM ({TARGET_AFTER_STAGED_LOAD}) UNION ALL SELECT *, -1 FROM loaded_transfers)
     GROUP BY ALL HAVING sum(sign) <> 0"""
+
+DAY_CHECKSUMS = """
+    SELECT block_date, count(*) AS stored_rows, sum(('0x' || left(sha256(text), 15))::BIGINT)::VARCHAR AS checksum
+    FROM (
+        SELECT block_timestamp::DATE AS block_date, array_to_string([
+            coalesce(strlen(field) || ':' || field, '-')
+            FOR field IN [token_address, symbol, name, decimals, total_supply, from_address, to_address, value,
+                hex(transaction_hash), log_index::VARCHAR, block_timestamp::VARCHAR, block_number::VARCHAR, block_hash]
+        ], '') AS text FROM loaded_transfers)
+    GROUP BY block_date"""

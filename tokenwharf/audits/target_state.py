@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
 from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.rows import digest
 from tokenwharf.operators.admission import HASH_BYTES, check_staged, to_staged
 from tokenwharf.operators.extract import enrich, listed_addresses, token_versions, valid_transfers
 from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows
 from tokenwharf.operators.running import Running, with_running
-from tokenwharf.operators.skew import lookup, measured
-from tokenwharf.schemas import LOG_KEY
+from tokenwharf.operators.sizing import measured
+from tokenwharf.operators.skew import lookup
+from tokenwharf.schemas import BYTES, LOG_KEY, TARGET
 from tokenwharf.sources.storage import materialize
 
 
@@ -63,6 +65,18 @@ def reconcile(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) -> Dat
     )
 
 
+def day_checksums(stored: DataFrame) -> DataFrame:
+    """Per day, the number of rows and a checksum of them, by which two copies of the target can be compared.
+
+    The checksum adds up 60 bits of each row's digest, so it counts repeats and ignores order and storage.
+    """
+    columns = [f"hex({field.name})" if field.dataType == BYTES else field.name for field in TARGET]
+    number = f"CAST(conv(left({digest(columns)}, 15), 16, 10) AS DECIMAL(28, 0))"
+    return stored.groupBy(*named(block_date=BLOCK_DATE)).agg(
+        *named(stored_rows="count(*)", checksum=f"STRING(sum({number}))")
+    )
+
+
 def coverage_gaps(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs of blocks that have loadable transfers but no target row, as ranges to backfill.
 

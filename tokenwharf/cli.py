@@ -14,10 +14,11 @@ from tokenwharf.config import read_site
 from tokenwharf.graph import communities, components, pagerank, tracing
 from tokenwharf.models import anomalies, forecast, segments, spam
 from tokenwharf.operators import listings
-from tokenwharf.plans import catchup, lake_jobs, load, maintenance, runs, sync
+from tokenwharf.plans import catchup, lake_jobs, load, maintenance, mirror, runs, sync
 from tokenwharf.plans.modes import MODES
 from tokenwharf.plans.site import Site, set_up
 from tokenwharf.session import build_session
+from tokenwharf.sources.storage import working_tables
 from tokenwharf.streaming import late_match, live_tables, loaders
 from tokenwharf.streaming.runner import Pace
 
@@ -38,6 +39,7 @@ REPORTS: dict[str, tuple] = {
     "replace_change_feed": (target_state.change_feed, "staged", "target"),
     "reconcile_source_target": (target_state.reconcile, "transfers", "tokens", "target"),
     "target_coverage_gaps": (target_state.coverage_gaps, "transfers", "tokens", "target"),
+    "target_day_checksums": (target_state.day_checksums, "target"),
     "token_metadata_history": (listings.metadata_history, "tokens"),
     "enrich_as_of_block": (listings.enrich_as_of, "transfers", "tokens"),
     "scaled_amounts": (balances.scaled_amounts, "target"),
@@ -85,7 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     site = read_site(build_session(), options.pop("site"))
     # A session without a metastore starts with an empty catalog, so the target is declared before every job.
     set_up(site)
-    outcome = options.pop("job")(site, **options)
+    with working_tables(site.spark):
+        outcome = options.pop("job")(site, **options)
     results = outcome if isinstance(outcome, list) else [outcome]
     return EXIT_REFUSED if any(isinstance(result, load.LoadResult) and result.refused for result in results) else 0
 
@@ -108,12 +111,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", runs.run_backfill, "start_date", "ds", "query_limit")
     command("bootstrap", runs.bootstrap, "start_date", "ds", "query_limit")
     command("stage", runs.stage, "suffix", "first_day", "last_day", "query_limit")
+    command("stage-salvage", runs.stage_salvage)
     command("export", runs.export, "suffix")
     command("load", load_file, "suffix", "table", "mode")
     command("resume", runs.resume, "suffix")
     command("catchup", catchup.catch_up)
     command("load-history", sync.load_history)
     command("load-increment", sync.load_increment)
+    command("load-missing-blocks", sync.load_missing_blocks)
     command("reload-changed", sync.reload_changed)
     command("rebuild", lake_jobs.rebuild_target)
     command("validate-lake", lake_jobs.validate_records)
@@ -122,7 +127,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-metadata", maintenance.refresh_metadata, "days")
     command("repair-placeholders", maintenance.repair_placeholders)
     command("roll-back-orphans", maintenance.roll_back_orphans)
+    command("sync-database", mirror.sync_database, "days")
     command("train-spam", train_spam)
+    command("score-spam", score_spam)
     command("report", write_report, "suffix").add_argument("name", choices=list(REPORTS))
     command("stream", run_stream, "interval").add_argument("name", choices=STREAMS)
     return parser
@@ -140,6 +147,12 @@ def train_spam(site: Site) -> DataFrame:
     return site.reports.write("spam_scores", training.scores)
 
 
+def score_spam(site: Site) -> DataFrame:
+    """Score all listed tokens with the saved spam model, and write them to the report `spam_scores`."""
+    scores = spam.score(site.tables.transfers(), site.tables.tokens(), site.folder("models/spam"))
+    return site.reports.write("spam_scores", scores)
+
+
 def write_report(site: Site, name: str, suffix: str) -> DataFrame:
     """Compute an audit or analysis from the site's live tables, and store it under `reports`."""
     readers = {

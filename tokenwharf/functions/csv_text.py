@@ -7,11 +7,12 @@ nothing is trimmed. Timestamps read `yyyy-MM-dd HH:mm:ss[.ffffff][ UTC]`.
 
 from pyspark.sql.types import StructField, StructType
 
-from tokenwharf.schemas import TEXT, TIMESTAMP
+from tokenwharf.schemas import TIMESTAMP
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_ENDED_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?(?: UTC)?\z"
 _FULL_TIMESTAMP_CHARS = len("yyyy-MM-dd HH:mm:ss.ffffff")
@@ -22,25 +23,29 @@ _DOUBLED_QUOTE = "'\"\"'"
 
 def record_text(schema: StructType) -> str:
     """The row as one CSV record, without a line end."""
-    fields = ", ".join(f"coalesce({_field_text(field)}, '')" for field in schema)
-    return f"concat_ws({_COMMA}, {fields})"
+    # One function over all fields: spelling the rule out for each gives more code than the JVM will compile.
+    needs_quotes = f"text = '' OR {_has_any('text', _COMMA, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)}"
+    quoted = f"{_QUOTE} || replace(text, {_QUOTE}, {_DOUBLED_QUOTE}) || {_QUOTE}"
+    texts = ", ".join(map(_as_text, schema))
+    return f"array_join(transform(array({texts}), text -> if({needs_quotes}, {quoted}, text)), {_COMMA}, '')"
 
 
-def split_fields(record: str) -> str:
-    """The record's fields, still quoted, or null if its quoting is broken."""
-    return f"""CASE
-        WHEN NOT {_has_any(record, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)} THEN split({record}, {_COMMA}, -1)
-        WHEN {record} RLIKE r'{_RECORD}' THEN regexp_extract_all({record} || {_COMMA}, r'({_FIELD}),', 1)
-    END"""
+def split_records(text: str) -> str:
+    """The records of well-formed CSV text, without their line ends."""
+    return f"regexp_extract_all({text}, r'{_ENDED_RECORD}', 1)"
 
 
-def unquote(field: str) -> str:
-    """The value of one field from `split_fields`."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""CASE
-        WHEN startswith({field}, {_QUOTE}) THEN replace({inner}, {_DOUBLED_QUOTE}, {_QUOTE})
-        WHEN {field} <> '' THEN {field}
+def field_values(record: str) -> str:
+    """The values of the record's fields, or null if its quoting is broken."""
+    fields = f"""CASE
+        WHEN NOT {_has_any(record, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)} THEN split({record}, {_COMMA}, -1)
+        WHEN {record} RLIKE r'{_RECORD}' THEN regexp_extract_all({record} || {_COMMA}, r'({_FIELD}),', 1)
     END"""
+    inner = "substring(field, 2, length(field) - 2)"
+    return f"""transform({fields}, field -> CASE
+        WHEN startswith(field, {_QUOTE}) THEN replace({inner}, {_DOUBLED_QUOTE}, {_QUOTE})
+        WHEN field <> '' THEN field
+    END)"""
 
 
 def count_quotes(text: str) -> str:
@@ -57,11 +62,8 @@ def parse_timestamp(text: str) -> str:
     return f"if({text} RLIKE r'{_TIMESTAMP}', try_cast(replace({text}, ' UTC') AS TIMESTAMP_NTZ), NULL)"
 
 
-def _field_text(field: StructField) -> str:
+def _as_text(field: StructField) -> str:
     text = f"CAST({field.name} AS STRING)"
-    if field.dataType == TEXT:
-        needs_quotes = f"{text} = '' OR {_has_any(text, _COMMA, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)}"
-        return f"if({needs_quotes}, {_QUOTE} || replace({text}, {_QUOTE}, {_DOUBLED_QUOTE}) || {_QUOTE}, {text})"
     if field.dataType == TIMESTAMP:
         return f"if(contains({text}, '.'), rpad({text}, {_FULL_TIMESTAMP_CHARS}, '0'), {text}) || ' UTC'"
     return text

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 
-def fingerprint(columns: Sequence[str]) -> str:
-    """A 32-byte SHA-256 digest that stands in for the row where keeping the row would cost too much."""
-    texts = ", ".join(f"CAST({name} AS STRING)" for name in columns)
-    return f"unhex(sha2(to_json(array({texts})), 256))"
+def digest(columns: Sequence[str]) -> str:
+    """The SHA-256 of the row in hex digits. Each value enters with its length, so no two rows read alike."""
+    texts = ", ".join(f"coalesce(octet_length(STRING({name})) || ':' || STRING({name}), '-')" for name in columns)
+    return f"sha2(concat({texts}), 256)"
 
 
 def seeded_hash(columns: Sequence[str], seed: int) -> str:

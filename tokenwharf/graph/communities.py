@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from tokenwharf.functions import named
 from tokenwharf.graph.components import connected_parts
 from tokenwharf.graph.network import Network, both_ways, relabel
-from tokenwharf.operators.skew import lookup
+from tokenwharf.operators.skew import HotKeys, lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-_STRENGTH = {"strength": "sum(weight)", "inside": "sum(if(source = target, weight, 0))"}
-
 
 def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
     """Each address of the largest connected network, with its `community`, named by its least address.
@@ -29,25 +27,21 @@ def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float =
     with Scratch(transfers.sparkSession, "communities") as scratch:
         network = Network.of(transfers.distinct(), scratch)
         graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), sweeps, min_gain, scratch)
-        members = network.addresses
-        for level in levels:
-            members = scratch.keep(lookup(members, level, "node").selectExpr("address", "label AS node"))
+        members = _members(network.addresses, levels, scratch)
         sizes = members.groupBy("node").agg(*named(community="min(address)", community_size="count(*)"))
         communities = _in_main_network(sizes.join(_strengths(graph), "node"), graph, scratch)
-        result = lookup(members, communities, "node")
-        return materialize(result.selectExpr("address", "community", "community_size", "inside / strength AS cohesion"))
+        described = communities.selectExpr("node", "community", "community_size", "inside / strength AS cohesion")
+        return materialize(lookup(members, described, "node").drop("node"))
 
 
-def _merge_levels(graph: DataFrame, sweeps: int, min_gain: float, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
+def _merge_levels(
+    graph: DataFrame, sweeps: int, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
     """The graph whose nodes are the final communities, and each level's mapping from `node` to `label`."""
     levels = []
     total, modularity = _weight_and_modularity(graph)
     while total:
-        state = scratch.keep(_strengths(graph).selectExpr("node", "strength", "node AS label"))
-        for sweep in range(sweeps):
-            state, finished = scratch.keep(_moved(graph, state, total, downward=sweep % 2 == 0)), state
-            scratch.release(finished)
-        level = state.select("node", "label")
+        level = _labels(graph, total, sweeps, scratch)
         merged = scratch.keep(_summed(relabel(graph, level)))
         gain = _weight_and_modularity(merged)[1] - modularity
         if gain > 0:
@@ -60,23 +54,51 @@ def _merge_levels(graph: DataFrame, sweeps: int, min_gain: float, scratch: Scrat
     return graph, levels
 
 
-def _moved(graph: DataFrame, state: DataFrame, total: int, downward: bool) -> DataFrame:
+def _labels(graph: DataFrame, total: int, sweeps: int, scratch: Scratch) -> DataFrame:
+    """One level: every `node` starts as a community of its own, and ends with the `label` it has moved to."""
+    # The graph is symmetric, so the same nodes are hubs at both ends of its edges.
+    edges = graph.selectExpr("source AS node", "target AS neighbour", "weight").where("node <> neighbour")
+    hubs = HotKeys.find(edges, ["node"])
+    state = _strengths(graph).selectExpr("node", "strength", "node AS label")
+    # Each edge knows the strength of the node that may move along it, which saves every sweep a join.
+    edges = scratch.keep(hubs.join(edges, state).selectExpr("neighbour AS node", "node AS mover", "strength", "weight"))
+    for sweep in range(sweeps):
+        state = scratch.supersede(state, _moved(edges, state, hubs, total, downward=sweep % 2 == 0))
+    scratch.release(edges)
+    return state.select("node", "label")
+
+
+def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downward: bool) -> DataFrame:
     """One sweep: every node picks the neighbouring community that adds most to the modularity.
 
     All nodes move at once, so two could swap places for ever. A sweep therefore allows moves only to lower
     labels, or only to higher ones.
     """
-    neighbours = lookup(graph.where("source <> target"), state.selectExpr("node AS target", "label"), "target")
-    offers = neighbours.selectExpr("source AS node", "label", "weight").union(state.selectExpr("node", "label", "0L"))
-    links = offers.groupBy("node", "label").agg(*named(weight="sum(weight)"))
-    volumes = state.groupBy("label").agg(*named(volume="sum(strength)"))
-    movers = state.withColumnRenamed("label", "home")
-    options = lookup(
-        lookup(links, volumes, "label", skewed_like=state), movers, "node", skewed_like=graph.selectExpr("source AS node")
+    placed = lookup(state, state.groupBy("label").agg(*named(volume="sum(strength)")), "label")
+    joining = hubs.join(edges, placed.drop("strength")).selectExpr(
+        "mover AS node", "strength", "label", "volume", "weight", "false AS is_home"
     )
-    gain = f"weight - strength * ((volume - if(label = home, strength, 0)) / {total})"
-    best = options.groupBy("node", "strength", "home").agg(*named(best=f"max(struct({gain}, label = home, label)).label"))
-    return best.select("node", "strength", *named(label=f"{'least' if downward else 'greatest'}(home, best)"))
+    staying = placed.selectExpr("*", "0L AS weight", "true AS is_home")
+    options = (
+        joining.unionByName(staying)
+        .groupBy("node", "strength", "label", "volume")
+        .agg(*named(weight="sum(weight)", is_home="bool_or(is_home)"))
+    )
+    gain = f"weight - strength * ((volume - if(is_home, strength, 0)) / {total})"
+    best, home = f"max(struct({gain}, is_home, label)).label", "max(if(is_home, label, NULL))"
+    allowed = "least" if downward else "greatest"
+    return options.groupBy("node", "strength").agg(*named(label=f"{allowed}({home}, {best})"))
+
+
+def _members(addresses: DataFrame, levels: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Each `address` with its `node` in the last level. The small upper levels are joined first."""
+    if not levels:
+        return addresses
+    final = levels[-1]
+    for level in reversed([addresses, *levels[:-1]]):
+        followed = lookup(level.toDF("member", "node"), final.toDF("node", "label"), "node")
+        final = scratch.supersede(final, followed.select("member", "label"))
+    return final.toDF("address", "node")
 
 
 def _in_main_network(communities: DataFrame, graph: DataFrame, scratch: Scratch) -> DataFrame:
@@ -92,10 +114,12 @@ def _summed(edges: DataFrame) -> DataFrame:
 
 def _strengths(graph: DataFrame) -> DataFrame:
     """Per node, the weight of all its edges and of those `inside` it."""
-    return graph.groupBy(*named(node="source")).agg(*named(**_STRENGTH))
+    sums = named(strength="sum(weight)", inside="sum(if(source = target, weight, 0))")
+    return graph.groupBy(*named(node="source")).agg(*sums)
 
 
 def _weight_and_modularity(graph: DataFrame) -> tuple[int, float]:
     """The total weight, and the modularity with each node as a community of its own."""
-    total, inside, squares = _strengths(graph).selectExpr("sum(strength)", "sum(inside)", "sum(pow(strength, 2))").first()
+    sums = _strengths(graph).selectExpr("sum(strength)", "sum(inside)", "sum(pow(strength, 2))")
+    total, inside, squares = sums.first()
     return (total, inside / total - squares / total**2) if total else (0, 0.0)

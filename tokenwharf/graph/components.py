@@ -1,12 +1,23 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
 
+Before each step, every task also merges what its own edges connect, which saves most of the steps.
+"""
+
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
-from tokenwharf.graph.network import Network, both_ways, relabel
+from tokenwharf.graph.network import Network, relabel
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
+# At the usual 10,000 rows per Arrow batch, a task holds two million edges at a time.
+_BATCHES_AT_ONCE = 200
+
 
 def address_components(transfers: DataFrame) -> DataFrame:
     """Each linked address with its `component`, named by its least address, and the `component_size`."""
@@ -20,18 +31,15 @@ def address_components(transfers: DataFrame) -> DataFrame:
 def connected_parts(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` of the edges with a `part` that it shares with exactly the nodes it is connected to.
 
-    Every node merges into the neighbour, or itself, with the least hash, and the smaller graph is treated
-    alike until no edge is left. Each step removes a constant share of the nodes, so even a long chain takes
-    only logarithmically many steps. The hash of a 64-bit number is one-to-one, so it can serve as the new name.
+    Every node merges into the least node it is linked to, and the smaller graph is treated alike until no
+    edge is left. Merged nodes are renamed by a hash, which is one-to-one on 64-bit numbers. In that random
+    order each step removes a constant share of the nodes, so even a chain takes logarithmically many steps.
     """
-    merges, links = [], edges.select("source", "target")
-    while not merges or not links.isEmpty():
-        neighbourhoods = both_ways(links).groupBy(*named(node="source"))
-        merges.append(scratch.keep(neighbourhoods.agg(*named(merged="min(least(xxhash64(source), xxhash64(target)))"))))
-        between = relabel(links, merges[-1]).where("source <> target")
-        contracted = between.select(*named(source="least(source, target)", target="greatest(source, target)"))
-        links, finished = scratch.keep(contracted.distinct()), links
-        scratch.release(finished)
+    merges, stars = [], scratch.keep(_as_stars(edges))
+    while not merges or not stars.isEmpty():
+        merges.append(scratch.keep(stars.groupBy(*named(node="source")).agg(*named(merged="xxhash64(min(target))"))))
+        between = relabel(stars, merges[-1]).where("source <> target").distinct()
+        stars = scratch.supersede(stars, _as_stars(between))
 
     # A part is named after the step at which it became a single node, and after that node.
     parts = merges[-1].select("node", *named(part=f"struct({len(merges) - 1} AS step, merged)"))
@@ -39,3 +47,23 @@ def connected_parts(edges: DataFrame, scratch: Scratch) -> DataFrame:
         followed = lookup(merges[step], parts.toDF("merged", "part"), "merged", "left")
         parts = followed.select("node", *named(part=f"coalesce(part, struct({step} AS step, merged))"))
     return parts
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes: from each node to the least that one task's edges connect it with."""
+
+    # A nested function travels to the executors by value, so they need not have this package.
+    def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+            nodes, positions = np.unique(ends, return_inverse=True)
+            links, roots = positions.reshape(2, -1), np.arange(len(nodes))
+            while links.size:
+                np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                links = roots[links]
+                links = links[:, links[0] != links[1]]
+            yield pa.record_batch({"source": nodes, "target": nodes[roots]})
+
+    return edges.select("source", "target").mapInArrow(link_to_roots, "source bigint, target bigint")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
 from tokenwharf.graph.network import Network
-from tokenwharf.operators.skew import HotKeys, shuffle_partitions
+from tokenwharf.operators.sizing import tasks_for
+from tokenwharf.operators.skew import HotKeys
+from tokenwharf.session import private_session
 from tokenwharf.sources.storage import Scratch, materialize
 
 # Steps that run as one Spark job, between two stored states.
-_STEPS_PER_JOB = 8
+_STEPS_PER_JOB = 12
 
 
 def address_pagerank(transfers: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -19,44 +21,73 @@ def address_pagerank(transfers: DataFrame, damping: float = 0.85, tolerance: flo
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
-    with Scratch(transfers.sparkSession, "pagerank") as scratch:
+    spark = transfers.sparkSession
+    with Scratch(spark, "pagerank") as scratch:
         network = Network.of(transfers, scratch)
-        ranks = _converged_ranks(network, damping, tolerance / (1 + tolerance), scratch)
+        ranks = scratch.reopen(_converged_ranks(network, damping, tolerance / (1 + tolerance), scratch), spark)
         (mean,) = ranks.selectExpr("coalesce(avg(rank), 1D)").first()
         return materialize(network.addresses.join(ranks, "node").selectExpr("address", f"rank / {mean}D AS score"))
 
 
 def _converged_ranks(network: Network, damping: float, shortfall: float, scratch: Scratch) -> DataFrame:
-    """Sum the walks of length 0, 1, 2, … that end in each node; `gain` is what the last length added.
-
-    The part of a true rank that is still missing is at most the largest gain over the starting rank, and at
-    most the largest relative gain times the number of lengths summed.
-    """
-    start = 1 - damping
-    hubs = HotKeys.find(network.edges, ["source"])
-    # The edges are partitioned and sorted once, so that a step shuffles nothing but its sums.
-    flows = hubs.scatter(scratch.keep(_flows(network, hubs, damping)))
-    flows = flows.repartition(shuffle_partitions(flows), *hubs.join_keys).sortWithinPartitions(hubs.join_keys).persist()
-    sums = named(rank=f"{start}D + sum(share * rank)", gain="sum(share * gain)")
-    ranks = stored = network.addresses.selectExpr("node", f"{start}D AS rank", f"{start}D AS gain")
-    lengths, missing = 1, 1.0
+    """Sum the walks of length 0, 1, 2, … that end in each node; `gain` is what the last length added."""
+    start = f"{1 - damping}D"
+    hubs = HotKeys.find(network.edges, ["source"], tasks_for(network.edges))
+    flows = _in_fixed_partitions(scratch.keep(_flows(network, hubs, damping)), hubs, scratch)
+    nodes = scratch.reopen(network.addresses, flows.sparkSession)
+    ranks, missing = nodes.selectExpr("node", f"{start} AS rank", f"{start} AS gain"), 1.0
     try:
         while missing > shortfall:
-            for _ in range(_STEPS_PER_JOB):
-                senders = hubs.replicate(ranks.withColumnRenamed("node", "source")).hint("merge")
-                ranks = flows.join(senders, hubs.join_keys).groupBy(*named(node="target")).agg(*sums)
-            lengths += _STEPS_PER_JOB
-            ranks = scratch.keep(ranks)
-            scratch.release(stored)
-            stored = ranks
-            (missing,) = ranks.selectExpr(f"coalesce(least(max(gain) / {start}D, max(gain / rank) * {lengths}), 0)").first()
+            earlier, ranks = ranks, scratch.keep(_advanced(ranks, flows, hubs, start))
+            missing = _missing_share(earlier, ranks, damping)
+            scratch.release(earlier)
     finally:
         flows.unpersist()
     return ranks
 
 
+def _missing_share(earlier: DataFrame, ranks: DataFrame, damping: float) -> float:
+    """An upper bound on the share of its true rank that any node still lacks.
+
+    If all gains have shrunk by some factor during a job, they do so during every later one, and what is still
+    to come is a geometric series on that job's growth. Where a gain exceeds this pace, the excess spreads as
+    the starting rank did, and so adds the same share at most to every rank. This holds for any factor below 1.
+    """
+    growth = "max(1 - earlier_rank / rank)"
+    factors = [damping ** (_STEPS_PER_JOB * pace) for pace in (0.75, 1, 1.5)]
+    bounds = [
+        f"({factor}D * {growth} + greatest(max(gain - {factor}D * earlier_gain), 0) / {1 - damping}D) / {1 - factor}D"
+        for factor in factors
+    ]
+    both = ranks.join(earlier.toDF("node", "earlier_rank", "earlier_gain"), "node")
+    return both.selectExpr(f"if(count(*) = 0, 0, least({', '.join(bounds)}))").first()[0]
+
+
 def _flows(network: Network, hubs: HotKeys, damping: float) -> DataFrame:
     """The `share` of its source's rank that each edge passes on; empty loops keep every node in the sums."""
     shares = network.edges.groupBy("source").agg(*named(share=f"{float(damping)}D / count(*)"))
     loops = network.addresses.selectExpr("node", "node", "0D")
     return hubs.join(network.edges, shares).select("source", "target", "share").union(loops)
+
+
+def _in_fixed_partitions(flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:
+    """Cache the flows by source, in a session whose sums arrive in the same partitions.
+
+    A step then shuffles nothing but its sums. A lost cache partition is rebuilt from the stored table.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks_for(flows)),
+        "spark.sql.adaptive.enabled": "false",
+        # All steps are alike, and can share their compiled code if it is not named after the step.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    reopened = scratch.reopen(flows, private_session(flows.sparkSession, settings))
+    return hubs.scatter(reopened).repartition(*hubs.join_keys).persist()
+
+
+def _advanced(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, start: str) -> DataFrame:
+    sums = named(rank=f"{start} + sum(share * rank)", gain="sum(share * gain)")
+    for _ in range(_STEPS_PER_JOB):
+        senders = hubs.replicate(ranks.withColumnRenamed("node", "source")).hint("shuffle_hash")
+        ranks = flows.join(senders, hubs.join_keys).groupBy(*named(node="target")).agg(*sums)
+    return ranks

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from tokenwharf.functions import named
 from tokenwharf.functions.addresses import ZERO_ADDRESS, is_account
 from tokenwharf.operators.merge import batch_keys, matched_rows
-from tokenwharf.operators.skew import shuffle_partitions
+from tokenwharf.operators.sizing import tasks_for
 from tokenwharf.sources.storage import Scratch, materialize
 
 _MOMENT = ["block_number", "log_index"]
+_MOVE = ["token_address", *_MOMENT, "from_address", "to_address"]
 _HOLDING = ["token_address", "address"]
 _RUN = ["slice", "token_address"]
 # From this moment on, minted tokens can have reached the address in this many transfers.
@@ -29,26 +30,29 @@ def trace_mints(transfers: DataFrame) -> DataFrame:
 
     A chain starts with a mint, and each further transfer is sent by the previous receiver, strictly later.
     """
-    order = ["token_address", *_MOMENT, "from_address", "to_address"]
-    moves = transfers.select(order).dropna().where(f"{is_account('to_address')} AND from_address <> to_address").distinct()
+    moves = transfers.select(_MOVE).dropna().where(f"{is_account('to_address')} AND from_address <> to_address")
     with Scratch(transfers.sparkSession, "tracing") as scratch:
-        ranged = scratch.keep(moves).repartitionByRange(shuffle_partitions(moves), *order)
-        sliced = scratch.keep(ranged.selectExpr("*", "spark_partition_id() AS slice"))
-        senders = _senders_in_later_slices(sliced, scratch)
-        known = news = scratch.keep(_swept(sliced.selectExpr("*", "INT(NULL) AS hops")))
+        distinct = scratch.keep(moves.distinct())
+        slices = tasks_for(distinct)
+        ranged = distinct.repartitionByRange(slices, *_MOVE)
+        sliced = scratch.supersede(distinct, ranged.selectExpr("*", "spark_partition_id() AS slice"))
+        senders = scratch.keep(_senders_in_later_slices(sliced))
+        known = news = scratch.keep(_swept(sliced.selectExpr("*", "INT(NULL) AS hops"), slices))
         while not (handed := scratch.keep(_handed_on(news, senders))).isEmpty():
             onward = matched_rows(sliced.where(is_account("from_address")), batch_keys(handed, _RUN))
-            news = scratch.keep(_not_outdone(_swept(onward.unionByName(handed, allowMissingColumns=True)), known))
+            found = _swept(onward.unionByName(handed, allowMissingColumns=True), slices)
+            news = scratch.keep(_not_outdone(found, known))
             known = known.union(news)
         return materialize(known.groupBy(_HOLDING).agg(*named(hops="min(hops)", first_block="min(block_number)")))
 
 
-def _senders_in_later_slices(sliced: DataFrame, scratch: Scratch) -> DataFrame:
-    """Who sends in which slice, for the tokens that span several. Each slice continues one token at most."""
+def _senders_in_later_slices(sliced: DataFrame) -> DataFrame:
+    """Who sends in which slice, for the tokens that span several."""
     spans = sliced.groupBy("token_address").agg(*named(first="min(slice)", last="max(slice)")).where("first < last")
+    # Each slice continues one token at most, which bounds the broadcast.
     continued = spans.selectExpr("explode(sequence(first + 1, last)) AS slice", "token_address").hint("broadcast")
-    senders = sliced.join(continued, _RUN, "left_semi").selectExpr("token_address", "from_address AS address", "slice AS later")
-    return scratch.keep(senders.distinct())
+    sent = sliced.join(continued, _RUN, "left_semi")
+    return sent.selectExpr("token_address", "from_address AS address", "slice AS later").distinct()
 
 
 def _handed_on(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def _not_outdone(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     return arrivals.alias("new").join(known.alias("old"), outdone, "left_anti")
 
 
-def _swept(events: DataFrame) -> DataFrame:
+def _swept(events: DataFrame, slices: int) -> DataFrame:
     """The arrivals that follow within each slice from its transfers and, where `hops` is set, earlier arrivals."""
     columns = [*_RUN, *_MOMENT, "from_address", "to_address", "hops"]
 
@@ -97,9 +101,8 @@ def _swept(events: DataFrame) -> DataFrame:
                     if sender is not None:
                         positions.append(position)
                         lengths.append(hops)
-            found = batch.take(pa.array(positions, pa.int64()))
-            found = found.select(["slice", "token_address", "to_address", *_MOMENT]).rename_columns({"to_address": "address"})
-            yield found.add_column(3, "hops", pa.array(lengths, pa.int32()))
+            found = batch.select([*_RUN, "to_address", *_MOMENT]).take(pa.array(positions, pa.int64()))
+            yield found.rename_columns({"to_address": "address"}).add_column(3, "hops", pa.array(lengths, pa.int32()))
 
-    slices = events.selectExpr(*columns).repartitionById(shuffle_partitions(events), "slice")
-    return slices.sortWithinPartitions(*_RUN, *_MOMENT).mapInArrow(sweep, _ARRIVALS)
+    by_slice = events.selectExpr(*columns).repartitionById(slices, "slice")
+    return by_slice.sortWithinPartitions(*_RUN, *_MOMENT).mapInArrow(sweep, _ARRIVALS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenwharf.functions import named
 from tokenwharf.functions.amounts import is_amount
 from tokenwharf.operators.skew import lookup
-from tokenwharf.sources.storage import materialize
+from tokenwharf.sources.storage import Scratch, materialize
 
 _UNKNOWN = -1
 _TRAITS = {
@@ -20,8 +20,8 @@ _TRAITS = {
     # The time of day, three hours per class.
     "timing": "hour(block_timestamp) DIV 3",
     # How often the party occurs in that role for this token: once, 2 to 7 times, 8 to 31 times, and so on.
-    "sender": "floor((log2(sent) + 1) / 2)",
-    "receiver": "floor((log2(received) + 1) / 2)",
+    "sender": "nvl2(from_address, floor((log2(coalesce(sent, 1)) + 1) / 2), NULL)",
+    "receiver": "nvl2(to_address, floor((log2(coalesce(received, 1)) + 1) / 2), NULL)",
 }
 # The habits of all tokens weigh as much as this many of the token's own transfers.
 _PRIOR_TRANSFERS = 5
@@ -29,32 +29,49 @@ _PRIOR_TRANSFERS = 5
 
 def transfer_scores(transfers: DataFrame) -> DataFrame:
     """Each distinct transfer of a token with a score per trait, their sum `score`, and the leading `reason`."""
-    named_token = transfers.where("token_address IS NOT NULL")
-    described = materialize(_with_classes(materialize(named_token.distinct())))
-    scores = {f"{trait}_score": f"surprise[struct('{trait}' AS trait, {trait} AS class)]" for trait in _TRAITS}
-    scored = lookup(described, _habits(described), "token_address").select(*transfers.columns, *named(**scores))
-    strongest = "greatest(" + ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in _TRAITS) + ")"
-    return scored.select("*", *named(score=" + ".join(scores), reason=f"if({strongest}.bits > 0, {strongest}.trait, 'none')"))
+    with Scratch(transfers.sparkSession, "anomalies") as scratch:
+        distinct = scratch.keep(transfers.where("token_address IS NOT NULL").distinct())
+        described = materialize(_with_classes(distinct, scratch))
+    scores = {f"{trait}_score": f"{trait}_bits[{trait}]" for trait in _TRAITS}
+    traits = ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in _TRAITS)
+    return (
+        lookup(described, materialize(_habits(described)), "token_address")
+        .select(*transfers.columns, *named(**scores))
+        .select("*", *named(score=" + ".join(scores)))
+        .select("*", *named(reason=f"if(score > 0, greatest({traits}).trait, 'none')"))
+    )
 
 
-def _with_classes(transfers: DataFrame) -> DataFrame:
+def _with_classes(transfers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parties are counted by a hash, and most occur just once, which leaves little to join."""
     counted = transfers
-    for party, name in (("from_address", "sent"), ("to_address", "received")):
-        key = ["token_address", party]
-        counts = transfers.groupBy(key).agg(*named(**{name: "count(*)"}))
-        counted = lookup(counted, counts, key, "left", skewed_like=transfers)
+    for address, count in (("from_address", "sent"), ("to_address", "received")):
+        party = named(party=f"xxhash64(token_address, {address})")
+        parties = transfers.select(*party)
+        regulars = scratch.keep(parties.groupBy("party").count().where("count > 1").toDF("party", count))
+        counted = lookup(counted.select("*", *party), regulars, "party", "left", skewed_like=parties).drop("party")
     classes = {trait: f"INT(coalesce({value}, {_UNKNOWN}))" for trait, value in _TRAITS.items()}
     return counted.select(*transfers.columns, *named(**classes))
 
 
 def _habits(described: DataFrame) -> DataFrame:
-    """Per token, a map from trait and class to `surprise`. There are fewer than a hundred such pairs."""
+    """Per token and trait, a map from class to bits. All traits together have fewer than a hundred classes."""
     pairs = ", ".join(f"'{trait}', {trait}" for trait in _TRAITS)
     traits = described.selectExpr("token_address", f"stack({len(_TRAITS)}, {pairs}) AS (trait, class)")
-    own = traits.groupBy(traits.columns).count()
-    general = own.groupBy("trait", "class").agg(*named(all_tokens="sum(count)"))
-    prior = general.select("*", *named(prior=f"{_PRIOR_TRANSFERS} * all_tokens / sum(all_tokens) OVER (PARTITION BY trait)"))
-    # A transfer is no evidence for itself, so it is taken out of its own class's count.
-    blended = own.join(prior.hint("broadcast"), ["trait", "class"]).selectExpr("*", "count - 1 + prior AS weight")
-    bits = blended.selectExpr("*", "log2(max(weight) OVER (PARTITION BY token_address, trait) / weight) AS bits")
-    return bits.groupBy("token_address").agg(*named(surprise="map_from_entries(collect_list(struct(struct(trait, class), bits)))"))
+    prior = f"{_PRIOR_TRANSFERS} * count / sum(count) OVER (PARTITION BY trait)"
+    general = traits.groupBy("trait", "class").count().select("trait", "class", *named(prior=prior))
+    maps = {
+        f"{trait}_bits": f"map_from_entries(collect_list(struct(class, bits)) FILTER (WHERE trait = '{trait}'))"
+        for trait in _TRAITS
+    }
+    return (
+        traits.groupBy(traits.columns)
+        .count()
+        .join(general.hint("broadcast"), ["trait", "class"])
+        # A transfer is no evidence for itself, so it is taken out of its own class's count.
+        .select("*", *named(weight="count - 1 + prior"))
+        .repartition("token_address")
+        .select("*", *named(bits="log2(max(weight) OVER (PARTITION BY token_address, trait) / weight)"))
+        .groupBy("token_address")
+        .agg(*named(**maps))
+    )

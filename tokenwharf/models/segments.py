@@ -12,9 +12,12 @@ from tokenwharf.sources.storage import Scratch, materialize
 
 COUNTS = ["sent", "received", "token_count", "active_days"]
 
+# A fit is good enough when its segments leave no more than this share of the variance unexplained.
+_UNEXPLAINED = 0.25
 
-def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 3, seed: int = 0) -> DataFrame:
-    """Each account with its `COUNTS` and its `segment`, from 0; the tightest of `attempts` fits is used.
+
+def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 5, seed: int = 0) -> DataFrame:
+    """Each account with its `COUNTS` and its `segment`, from 0.
 
     Most addresses share their counts with very many others, so k-means runs on the distinct combinations,
     weighted by their number of addresses. That is the same problem on a fraction of the rows.
@@ -26,13 +29,25 @@ def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 3,
         if len(few) <= segments:
             known = F.lit(sorted(map(list, few))).cast("array<array<bigint>>")
             return profiles.withColumn("segment", (F.array_position(known, F.array(COUNTS)) - 1).cast("int"))
-        fits = [_fit(_with_features(points), segments, seed + attempt) for attempt in range(attempts)]
-        model = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
+        model = _best_fit(points, segments, range(seed, seed + attempts))
     return model.transform(_with_features(profiles)).drop("features")
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, weightCol="addresses", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed).fit(points)
+def _best_fit(points: DataFrame, segments: int, seeds: range) -> KMeansModel:
+    """The first fit that uses every segment and is good enough; failing that, the best of all seeds."""
+    spreads = [
+        f"sum(addresses * pow(log1p({name}), 2)) - pow(sum(addresses * log1p({name})), 2) / sum(addresses)"
+        for name in COUNTS
+    ]
+    variance = sum(points.selectExpr(*spreads).first())
+    flaws = {}
+    for seed in seeds:
+        k_means = KMeans(k=segments, weightCol="addresses", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed)
+        model = k_means.fit(_with_features(points))
+        flaws[model] = (segments - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost)
+        if flaws[model] <= (0, _UNEXPLAINED * variance):
+            break
+    return min(flaws, key=flaws.get)
 
 
 def _with_features(counts: DataFrame) -> DataFrame:

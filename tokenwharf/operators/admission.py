@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tokenwharf.functions.csv_text import parse_int32, parse_timestamp, split_fields, unquote
+from tokenwharf.functions.csv_text import field_values, parse_int32, parse_timestamp
 from tokenwharf.functions.limits import INTEGER_COLUMNS, MISFIT_COLUMN, is_oversize, limited_texts, too_long
 from tokenwharf.schemas import STAGED, TARGET
 
@@ -27,11 +27,15 @@ def check_staged(staged: DataFrame) -> DataFrame:
 
 def check_records(records: DataFrame) -> DataFrame:
     """Checked rows from raw CSV records in `csv_text`. The columns of `records` stay in front."""
-    # Splitting inside a generator keeps a later filter on `fault` from repeating the split for every field.
-    split = records.selectExpr("*", f"explode(array({split_fields('csv_text')})) AS fields")
     fault = f"CASE WHEN fields IS NULL THEN 'quoting' WHEN size(fields) <> {len(TARGET)} THEN 'field_count' END"
-    texts = {name: unquote(f"get(fields, {index})") for index, name in enumerate(TARGET.names)}
-    return check_texts(_project(split, [*records.columns, *TARGET.names, "fault"], {**texts, "fault": fault}))
+    texts = {name: f"get(fields, {index})" for index, name in enumerate(TARGET.names)}
+    return check_texts(_project(with_fields(records), [*records.columns, *texts, "fault"], {**texts, "fault": fault}))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add `fields`, the values in the raw CSV record `csv_text`, or null if its quoting is broken."""
+    # Splitting inside a generator keeps a later filter from repeating the split for every field.
+    return records.selectExpr("*", f"explode(array({field_values('csv_text')})) AS fields")
 
 
 def check_texts(texts: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions import named
 from tokenwharf.operators.extract import staging_layout, valid_transfers
+from tokenwharf.operators.merge import matched_rows, unmatched_rows
 from tokenwharf.operators.running import Running, with_running
+from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import METADATA
 
+_PLACE = ["token_address", "block_number"]
 _METADATA = f"struct({', '.join(METADATA)})"
 # Orders listings by block and, within one block, by metadata; nulls are lowest.
 _LISTING = f"struct(block_number, {', '.join(METADATA)})"
@@ -41,24 +44,40 @@ def metadata_history(tokens: DataFrame) -> DataFrame:
     )
 
 
-def enrich_as_of(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
+def enrich_as_of(transfers: DataFrame, tokens: DataFrame, few_listings: int = 32) -> DataFrame:
     """Each distinct valid transfer, once, with the metadata in force at its block and `listed_at_block`.
 
-    Joining on the token and then comparing blocks would pair every transfer with every listing. Instead,
-    the blocks in which a token is listed or moved form one timeline, each listing is carried forward along
-    it, and transfers find theirs by token and block.
+    Nearly every token has `few_listings` at most, and its transfers pick theirs from a list. For the other
+    tokens that would compare every transfer with every listing, so they take the way over a timeline.
     """
-    place = ["token_address", "block_number"]
     valid = valid_transfers(transfers)
-    listed = tokens.selectExpr("address AS token_address", "block_number", f"{_LISTING} AS listing").dropna(subset=place)
-    moved = valid.selectExpr(*place, "true AS moved")
+    listed = tokens.selectExpr("address AS token_address", "block_number", f"{_LISTING} AS listing")
+    listed = listed.dropna(subset=_PLACE).distinct()
+    busy = measured(listed.groupBy("token_address").count().where(f"count > {int(few_listings)}").drop("count"))
+    if busy.isEmpty():
+        enriched = _in_force_by_list(valid, listed)
+    else:
+        usual = _in_force_by_list(unmatched_rows(valid, busy), unmatched_rows(listed, busy))
+        enriched = usual.unionByName(_in_force_by_timeline(matched_rows(valid, busy), matched_rows(listed, busy)))
+    metadata = [f"in_force.{name}" for name in METADATA]
+    unpacked = enriched.selectExpr(*valid.columns, *metadata, "in_force.block_number AS listed_at_block")
+    return staging_layout(unpacked, "listed_at_block")
+
+
+def _in_force_by_list(transfers: DataFrame, listed: DataFrame) -> DataFrame:
+    lists = listed.groupBy("token_address").agg(*named(listings="collect_list(listing)"))
+    joined = lookup(transfers.distinct(), lists, "token_address", "left", skewed_like=transfers)
+    in_force = "array_max(filter(listings, listing -> listing.block_number <= block_number))"
+    return joined.select(*transfers.columns, *named(in_force=in_force))
+
+
+def _in_force_by_timeline(transfers: DataFrame, listed: DataFrame) -> DataFrame:
+    """The blocks in which a token is listed or moved form one timeline, along which listings are carried forward."""
     timeline = (
-        listed.unionByName(moved, allowMissingColumns=True)
-        .groupBy(place)
+        listed.unionByName(transfers.selectExpr(*_PLACE, "true AS moved"), allowMissingColumns=True)
+        .groupBy(_PLACE)
         .agg(*named(listing="max(listing)", moved="max(moved)"))
     )
     carried = with_running(timeline, ["token_address"], "block_number", in_force=Running("max", "listing", "through"))
-    in_force = carried.where("moved").selectExpr(
-        *place, *[f"in_force.{name}" for name in METADATA], "in_force.block_number AS listed_at_block"
-    )
-    return staging_layout(lookup(valid.distinct(), in_force, place, "left", skewed_like=valid), "listed_at_block")
+    in_force = carried.where("moved").select(*_PLACE, "in_force")
+    return lookup(transfers.distinct(), in_force, _PLACE, "left", skewed_like=transfers)

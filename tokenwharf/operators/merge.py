@@ -26,6 +26,12 @@ def unmatched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
+def sole_values(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """The keys whose rows agree on one non-null value of `column`, with that value."""
+    extremes = rows.groupBy(*key).agg(*named(**{column: f"min({column})"}, _greatest=f"max({column})"))
+    return extremes.where(f"{column} = _greatest").drop("_greatest")
+
+
 def count_copies(**sides: DataFrame) -> DataFrame:
     """Each distinct row of frames of one layout, with one column per frame that counts its copies there.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.sources.storage import materialize
+from tokenwharf.operators.sizing import broadcast_threshold, fits_broadcast, input_bytes, shuffle_partitions
 
 _SLICE = "_slice"
 # Slices are hashed to tasks, so it takes a few per task to even them out.
@@ -51,12 +51,12 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, frame: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
         """Count the keys in a sample. A key is hot if it would fill more than half of an average task."""
-        tasks = shuffle_partitions(frame)
+        tasks = tasks or shuffle_partitions(frame)
         slices = tasks * _SLICES_PER_TASK
-        size = _input_bytes(frame)
-        if size <= max(_broadcast_threshold(frame), 0):
+        size = input_bytes(frame)
+        if size <= max(broadcast_threshold(frame), 0):
             return cls(keys, [], slices)
         fraction = min(1.0, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION))
         sample = frame.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
@@ -91,37 +91,6 @@ class HotKeys:
         return f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.hashes)})"
 
 
-def measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
-    """For a join side that is probably far smaller than its input: store it, so that Spark knows its true size.
-
-    Spark estimates a filtered or aggregated frame by its input, and would shuffle the other side for nothing.
-    """
-    return frame if fits_broadcast(frame) else keep(frame)
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's upper estimate of the frame's size is within the session's broadcast threshold."""
-    return _plan(frame).stats().sizeInBytes() <= _broadcast_threshold(frame)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     """Keys are hashed as text, because the two sides of a join may hold them in integers of different widths."""
     return "xxhash64(" + ", ".join(f"CAST({key} AS STRING)" for key in keys) + ")"
-
-
-def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _plan(frame: DataFrame):
-    return frame._jdf.queryExecution().optimizedPlan()
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the tables that `frame` reads; a table of unknown size counts as huge."""
-    leaves = _plan(frame).collectLeaves()
-    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))

@@ -6,17 +6,16 @@ from tokenwharf.functions import named
 from tokenwharf.functions.limits import too_long
 from tokenwharf.operators.admission import HASH_BYTES
 from tokenwharf.operators.listings import latest_listings
-from tokenwharf.operators.merge import batch_keys, matched_rows, unmatched_rows
+from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
 from tokenwharf.operators.skew import lookup
 from tokenwharf.plans.site import Site
-from tokenwharf.schemas import LOG_KEY, METADATA, TARGET
+from tokenwharf.schemas import CHAIN_ENTRY, METADATA, TARGET
 from tokenwharf.sources.target import Days, days_of
 
 # What an extract stores for every amount if it quotes the column's name as a string.
 PLACEHOLDER = "value"
 
 _BLOCK = ["block_number", "block_hash"]
-_ENTRY = [*LOG_KEY, "block_hash"]
 
 
 def compact(site: Site, days: Days | None = None) -> None:
@@ -56,11 +55,11 @@ def repair_placeholders(site: Site) -> DataFrame:
     is_damaged = f"value = '{PLACEHOLDER}'"
     with site.target.change() as change:
         damaged = change.keep(site.target.read().where(is_damaged))
-        repairs = change.keep(_unambiguous_amounts(site.tables.transfers(), batch_keys(damaged, _ENTRY)))
-        unrepaired = site.reports.write("unrepaired_rows", unmatched_rows(damaged, repairs.select(_ENTRY)))
-        days = days_of(matched_rows(damaged, repairs.select(_ENTRY)))
+        repairs = change.keep(_unambiguous_amounts(site.tables.transfers(), batch_keys(damaged, CHAIN_ENTRY)))
+        unrepaired = site.reports.write("unrepaired_rows", unmatched_rows(damaged, repairs.select(CHAIN_ENTRY)))
+        days = days_of(matched_rows(damaged, repairs.select(CHAIN_ENTRY)))
         (value,) = named(value=f"if({is_damaged}, coalesce(amount, value), value)")
-        change.replace_days(days, lookup(site.target.read(days), repairs, _ENTRY, "left").withColumn("value", value))
+        change.replace_days(days, lookup(site.target.read(days), repairs, CHAIN_ENTRY, "left").withColumn("value", value))
     return unrepaired
 
 
@@ -85,10 +84,9 @@ def roll_back_orphans(site: Site) -> DataFrame:
 
 def _unambiguous_amounts(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """The `amount` of those log entries for which the source holds exactly one value, and one that fits."""
-    source = transfers.selectExpr(f"{HASH_BYTES} AS transaction_hash", "log_index", "block_hash", "value")
-    values = matched_rows(source, entries).groupBy(_ENTRY).agg(*named(amount="min(value)", other="max(value)"))
-    usable = f"amount = other AND amount <> '{PLACEHOLDER}' AND NOT {too_long(['amount'])}"
-    return values.where(usable).drop("other")
+    source = transfers.selectExpr(f"{HASH_BYTES} AS transaction_hash", "log_index", "block_hash", "value AS amount")
+    amounts = sole_values(matched_rows(source, entries), CHAIN_ENTRY, "amount")
+    return amounts.where(f"amount <> '{PLACEHOLDER}' AND NOT {too_long(['amount'])}")
 
 
 def _orphaned_blocks(stored: DataFrame, chain: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tokenwharf.functions.days import BLOCK_DATE, among_days
 from tokenwharf.operators.merge import TIMESTAMP_KEY, batch_keys, matched_rows, unmatched_rows
-from tokenwharf.operators.skew import measured
+from tokenwharf.operators.sizing import measured
 from tokenwharf.schemas import LOG_KEY
 from tokenwharf.sources.target import Change, Days, days_of
 
@@ -33,18 +33,16 @@ def replace_dates(change: Change, batch: DataFrame, days: Days) -> None:
 
 def upsert_log_keys(change: Change, batch: DataFrame, days: Days) -> None:
     """Replace the stored rows of the batch's log entries, whatever their date, and nothing else."""
-    keys = _keys(change, batch, LOG_KEY)
-    touched = days | days_of(matched_rows(change.target.read().select(*LOG_KEY, "block_timestamp"), keys))
-    kept = change.keep(unmatched_rows(change.target.read(touched), keys))
+    touched = days | _days_holding_entries(change, batch)
+    kept = change.keep(unmatched_rows(change.target.read(touched), _keys(change, batch, LOG_KEY)))
     filled = days if touched == days else days | days_of(kept)
     change.replace_days(filled, batch, kept, emptied=touched - filled)
 
 
 def append_new_log_keys(change: Change, batch: DataFrame, days: Days) -> None:
     """Add the log entries that the target lacks, and never update or delete."""
-    # Stored keys are first cut down to those of the batch, so a small batch never shuffles the target.
-    known = matched_rows(change.target.read().select(*LOG_KEY), _keys(change, batch, LOG_KEY)).distinct()
-    change.append(unmatched_rows(batch, known))
+    stored = change.target.read(_days_holding_entries(change, batch))
+    change.append(unmatched_rows(batch, batch_keys(stored, LOG_KEY)))
 
 
 MODES: dict[str, Mode] = {
@@ -55,5 +53,15 @@ MODES: dict[str, Mode] = {
 }
 
 
+def _days_holding_entries(change: Change, batch: DataFrame) -> Days:
+    """The stored days that may hold one of the batch's log entries.
+
+    This is the only step that looks at all history, so it joins on an 8-byte hash instead of the entry.
+    """
+    entry = f"xxhash64({', '.join(LOG_KEY)}) AS entry"
+    stored = change.target.read().dropna(subset=LOG_KEY).selectExpr(entry, "block_timestamp")
+    return days_of(matched_rows(stored, _keys(change, batch.selectExpr(entry), ["entry"])))
+
+
 def _keys(change: Change, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return measured(batch_keys(batch, key), change.keep)

@@ -10,13 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenwharf.functions.days import Day
-from tokenwharf.functions.limits import limited_texts, too_long
-from tokenwharf.operators import listings
+from tokenwharf.operators import listings, salvage
 from tokenwharf.operators.admission import check_staged, to_staged
 from tokenwharf.plans import catchup, lake_jobs, load, maintenance, modes, runs, sync
+from tokenwharf.plans.mirror import FITS_DATABASE
 from tokenwharf.plans.runs import BACKFILL, HISTORY_START, TRIAL_LIMIT
 from tokenwharf.plans.site import describe_target, empty_sandbox, loaded_sandbox, sandbox, set_up
-from tokenwharf.schemas import TARGET
 from tokenwharf.sources.database import Connection
 from tokenwharf.sources.lake import LakeArchive
 from tokenwharf.sources.tables import Tables
@@ -99,9 +98,9 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     site = sandbox(spark, data_dir)
     site = replace(site, connection=Connection.from_session(spark) or Connection.embedded(site.folder("database")))
-    admitted = site.tables.loaded().where(f"NOT {too_long(limited_texts(TARGET.names))}")
+    admitted = site.tables.loaded().where(FITS_DATABASE)
     site.database.create()
-    site.database.replace_timestamps(admitted, admitted.count())
+    site.database.fill(admitted, admitted.count())
     load.load_database(site, check_staged(site.tables.staged()))
     return site.database.read()
 
@@ -146,6 +145,13 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.target.read()
 
 
+def fill_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after the blocks that it lacked entirely were added."""
+    site = loaded_sandbox(spark, data_dir)
+    sync.load_missing_blocks(site)
+    return site.target.read()
+
+
 def reload_changed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timestamps that were reloaded because the target differed there from a fresh extract."""
     return sync.reload_changed(loaded_sandbox(spark, data_dir))
@@ -208,6 +214,18 @@ def enrich_as_of_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.enrich_as_of(tables.transfers(), tables.tokens())
 
 
+def salvage_misspelt_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch of transfers that the extract drops only because their token's address is misspelt."""
+    tables = Tables(spark, data_dir)
+    return salvage.misspelt_transfers(tables.transfers(), tables.tokens())
+
+
+def salvage_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch of transfers that the archived lake holds in its older layout, which names no token."""
+    tables = Tables(spark, data_dir)
+    return salvage.legacy_transfers(LakeArchive(tables).records(), tables.transfers(), tables.tokens())
+
+
 def _after_staged_load(spark: SparkSession, data_dir: str, mode: modes.Mode) -> DataFrame:
     site = loaded_sandbox(spark, data_dir)
     load.load_staged(site, site.tables.staged(), mode=mode)

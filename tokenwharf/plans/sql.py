@@ -4,6 +4,8 @@ The statements run on views named after the input tables. They share no code wit
 plainest wording over speed.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 TRANSFER_COLUMNS = """token_address, from_address, to_address, value, transaction_hash, log_index,
     block_timestamp, block_number, block_hash"""
 TARGET_COLUMNS = """token_address, symbol, name, decimals, total_supply, from_address, to_address, value,
@@ -57,11 +59,21 @@ PREFIXED_TRANSFERS = f"{ALL_TRANSFERS} WHERE {PREFIXED}"
 POSITIVE_TRANSFERS = f"{ALL_TRANSFERS} WHERE {POSITIVE}"
 VALID_TRANSFERS = f"{ALL_TRANSFERS} WHERE {COMPLETE} AND {PREFIXED} AND {POSITIVE}"
 
+_STAGING_COLUMNS = """v.token_address, k.symbol, k.name, k.decimals, k.total_supply, v.from_address, v.to_address,
+    v.value AS eth_value, v.transaction_hash, v.log_index, v.block_timestamp, v.block_number, v.block_hash"""
 ENRICHED_TRANSFERS = f"""
-    SELECT v.token_address, k.symbol, k.name, k.decimals, k.total_supply, v.from_address, v.to_address,
-        v.value AS eth_value, v.transaction_hash, v.log_index, v.block_timestamp, v.block_number, v.block_hash
-    FROM ({VALID_TRANSFERS}) v JOIN tokens k ON k.address = v.token_address"""
-EXTRACT = f"SELECT DISTINCT * FROM ({ENRICHED_TRANSFERS})"
+    SELECT {_STAGING_COLUMNS} FROM ({VALID_TRANSFERS}) v
+    JOIN (SELECT DISTINCT address, symbol, name, decimals, total_supply FROM tokens) k ON k.address = v.token_address"""
+
+
+def _extract_of(transfers: str) -> str:
+    return f"""
+        SELECT DISTINCT {_STAGING_COLUMNS}
+        FROM (FROM ({transfers}) WHERE {COMPLETE} AND {PREFIXED} AND {POSITIVE}) v
+        JOIN tokens k ON k.address = v.token_address"""
+
+
+EXTRACT = _extract_of(ALL_TRANSFERS)
 
 _FIRST_TEN = """ORDER BY block_timestamp, transaction_hash, log_index, token_address, symbol NULLS FIRST,
     name NULLS FIRST, decimals NULLS FIRST, total_supply NULLS FIRST, from_address NULLS FIRST,
@@ -114,6 +126,9 @@ TARGET_AFTER_INCREMENT = _after_load(
     _SAME_TIMESTAMP,
 )
 
+TARGET_WITHOUT_GAPS = f"""
+    FROM loaded_transfers UNION ALL FROM ({FITTING_EXTRACT}) ANTI JOIN loaded_transfers USING (block_number)"""
+
 TARGET_AND_QUARANTINE = f"""
     SELECT * EXCLUDE (value), if({MISFIT} IS NULL, 'target', 'quarantine') AS destination, {MISFIT} AS misfit_column
     FROM (SELECT *, eth_value AS value FROM ({EXTRACT}))"""
@@ -155,25 +170,58 @@ EXPORTED_RECORDS = f"""
 
 _FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?( UTC)?"
+_SPLIT_RECORDS = f"""
+    SELECT *, regexp_full_match(csv_text || ',', '({_FIELD},)*') AS well_quoted, [
+        if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), nullif(raw, ''))
+        FOR raw IN regexp_extract_all(csv_text || ',', '{_FIELD},', 1)
+    ] AS f FROM lake_records"""
+
+
+def _integer(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[-+]?[0-9]+') THEN TRY_CAST({text} AS INT) END"
+
+
+def _timestamp(text: str) -> str:
+    return f"""CASE WHEN regexp_full_match({text}, '{_TIME}') AND {text} >= '0001'
+        THEN TRY_CAST(rtrim({text}, ' UTC') AS TIMESTAMP) END"""
+
+
 _PARSED_RECORDS = f"""
     SELECT record_id, file_name, f[1] AS token_address, f[2] AS symbol, f[3] AS name, f[4] AS decimals,
         f[5] AS total_supply, f[6] AS from_address, f[7] AS to_address, f[8] AS value, encode(f[9]) AS transaction_hash,
-        CASE WHEN regexp_full_match(f[10], '[-+]?[0-9]+') THEN TRY_CAST(f[10] AS INT) END AS log_index,
-        CASE WHEN regexp_full_match(f[11], '{_TIME}') AND f[11] >= '0001'
-            THEN TRY_CAST(rtrim(f[11], ' UTC') AS TIMESTAMP) END AS block_timestamp,
-        CASE WHEN regexp_full_match(f[12], '[-+]?[0-9]+') THEN TRY_CAST(f[12] AS INT) END AS block_number,
-        f[13] AS block_hash,
-        CASE WHEN NOT regexp_full_match(csv_text || ',', '({_FIELD},)*') THEN 'quoting'
+        {_integer("f[10]")} AS log_index, {_timestamp("f[11]")} AS block_timestamp,
+        {_integer("f[12]")} AS block_number, f[13] AS block_hash,
+        CASE WHEN NOT well_quoted THEN 'quoting'
             WHEN len(f) <> 13 THEN 'field_count'
             WHEN list_max([length(text) FOR text IN f[1:8]]) > 50 THEN 'too_long'
             WHEN (f[10] IS NOT NULL AND log_index IS NULL) OR (f[12] IS NOT NULL AND block_number IS NULL)
                 THEN 'bad_integer'
             WHEN f[11] IS NOT NULL AND block_timestamp IS NULL THEN 'bad_timestamp' END AS reason
+    FROM ({_SPLIT_RECORDS})"""
+
+LEGACY_BATCH = _extract_of(f"""
     FROM (
-        SELECT *, [
-            if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), nullif(raw, ''))
-            FOR raw IN regexp_extract_all(csv_text || ',', '{_FIELD},', 1)
-        ] AS f FROM lake_records)"""
+        SELECT f[1] AS from_address, f[2] AS to_address, f[3] AS value, f[4] AS transaction_hash,
+            {_integer("f[5]")}::BIGINT AS log_index, {_timestamp("f[6]")} AS block_timestamp,
+            {_integer("f[7]")}::BIGINT AS block_number, f[8] AS block_hash
+        FROM ({_SPLIT_RECORDS}) WHERE well_quoted AND len(f) = 8
+    ) JOIN (
+        SELECT transaction_hash, log_index, block_hash, min(token_address) AS token_address
+        FROM token_transfers GROUP BY ALL HAVING count(DISTINCT token_address) = 1
+    ) USING (transaction_hash, log_index, block_hash)""")
+
+
+def spelling(address: str) -> str:
+    """The address without outer spaces, ASCII capitals or prefix."""
+    return f"regexp_replace(translate(trim({address}, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), '^0x', '')"
+
+
+RESPELT_BATCH = _extract_of(f"""
+    WITH listed AS (SELECT DISTINCT address FROM tokens WHERE address LIKE '0x%')
+    SELECT t.* REPLACE (m.address AS token_address)
+    FROM (FROM token_transfers ANTI JOIN listed ON address = token_address) t
+    JOIN (FROM listed QUALIFY count(*) OVER (PARTITION BY {spelling("address")}) = 1) m
+        ON {spelling("m.address")} = {spelling("t.token_address")}""")
 
 BAD_RECORDS = f"SELECT record_id, file_name, reason FROM ({_PARSED_RECORDS}) WHERE reason IS NOT NULL"
 GOOD_RECORDS = f"""
@@ -247,8 +295,6 @@ METADATA_HISTORY = f"""
     WINDOW upwards AS (PARTITION BY address ORDER BY block_number)"""
 
 TRANSFERS_AS_OF_BLOCK = f"""
-    SELECT v.token_address, k.symbol, k.name, k.decimals, k.total_supply, v.from_address, v.to_address,
-        v.value AS eth_value, v.transaction_hash, v.log_index, v.block_timestamp, v.block_number, v.block_hash,
-        k.block_number AS listed_at_block
+    SELECT {_STAGING_COLUMNS}, k.block_number AS listed_at_block
     FROM (SELECT DISTINCT * FROM ({VALID_TRANSFERS})) v
     ASOF LEFT JOIN ({_LISTING_PER_BLOCK}) k ON v.token_address = k.address AND v.block_number >= k.block_number"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenwharf.functions.days import Day
 from tokenwharf.functions.rules import IS_COMPLETE, IS_POSITIVE, IS_PREFIXED
 from tokenwharf.operators.admission import check_staged
-from tokenwharf.operators.extract import enrich, extract, token_metadata, valid_transfers
+from tokenwharf.operators.extract import enrich, extract, token_versions, valid_transfers
 from tokenwharf.operators.merge import batch_keys, matched_rows, unmatched_rows
 from tokenwharf.plans.load import load_staged
 from tokenwharf.plans.queries import HANDOVER_DAY
@@ -61,9 +61,9 @@ def extract_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid source row with each listing of its token, in the staging layout, repeats included."""
+    """Each valid source row, repeats included, with each version of its token's metadata, in the staging layout."""
     tables = Tables(spark, data_dir)
-    return enrich(valid_transfers(tables.transfers()), token_metadata(tables.tokens()))
+    return enrich(valid_transfers(tables.transfers()), token_versions(tables.tokens()))
 
 
 def dedup_extract(spark: SparkSession, data_dir: str) -> DataFrame:

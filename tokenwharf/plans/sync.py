@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tokenwharf.functions import named
 from tokenwharf.operators.admission import split_misfits
 from tokenwharf.operators.extract import extract
-from tokenwharf.operators.merge import count_copies, matched_rows
+from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows, unmatched_rows
 from tokenwharf.plans.modes import replace_timestamps
 from tokenwharf.plans.site import Site
 from tokenwharf.sources.target import Change, Target, days_of
@@ -34,6 +34,13 @@ def load_increment(site: Site) -> None:
         replace_timestamps(change, batch, days_of(batch))
 
 
+def load_missing_blocks(site: Site) -> None:
+    """Add the blocks of which the target has no row at all, wherever they lie. Nothing stored is rewritten."""
+    with site.target.change() as change:
+        covered = change.keep(batch_keys(site.target.read(), ["block_number"]))
+        change.append(fitting_rows(site, change, unmatched_rows(site.tables.transfers(), covered)))
+
+
 def reload_changed(site: Site) -> DataFrame:
     """Reload the timestamps at which the target differs from a fresh extract, and only their days.
 

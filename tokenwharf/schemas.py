@@ -92,3 +92,6 @@ METADATA = ["symbol", "name", "decimals", "total_supply"]
 
 # The columns that identify one entry of the chain's transfer log.
 LOG_KEY = ["transaction_hash", "log_index"]
+
+# The same, on one side of a fork.
+CHAIN_ENTRY = [*LOG_KEY, "block_hash"]

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods beyond this size, so Spark should not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
@@ -21,6 +23,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs in `settings`, so that nobody else's jobs are affected."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

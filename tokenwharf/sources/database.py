@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenwharf.functions.limits import INTEGER_COLUMNS, MAX_CHARS, limited_texts
 from tokenwharf.schemas import TARGET
 from tokenwharf.sources.storage import Location, is_single_process, unique_name
-from tokenwharf.sources.target import checked_identifier
+from tokenwharf.sources.target import Days, checked_identifier
 
 SETTINGS_PREFIX = "spark.tokenwharf.jdbc."
 
+_FILL_ATTEMPTS = 3
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -26,7 +33,8 @@ class Dialect:
     bytes: str
 
 
-# Keyed by the scheme of the JDBC URL. Derby counts UTF-16 units, of which a character takes up to two.
+# Keyed by the scheme of the JDBC URL. Derby counts UTF-16 units, of which a character takes up to two, and
+# takes the nulls that Spark sends for text only into a CLOB.
 DIALECTS = {
     "postgresql": Dialect("org.postgresql.Driver", f"VARCHAR({MAX_CHARS})", "VARCHAR", "BYTEA"),
     "derby": Dialect("org.apache.derby.jdbc.EmbeddedDriver", f"CLOB({2 * MAX_CHARS})", "CLOB", "BLOB"),
@@ -57,7 +65,11 @@ class Connection:
             raise RuntimeError(f"executors cannot reach an embedded database: set {SETTINGS_PREFIX}url")
         home = folder.create().uri.removeprefix("file:")
         folder.spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-        return cls(f"jdbc:derby:{home}/data;create=true")
+        connection = cls(f"jdbc:derby:{home}/data;create=true")
+        # A task that writes many rows may lock the whole table, and the others must then wait rather than fail.
+        no_timeout = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+        connection.transact(folder.spark, no_timeout)
+        return connection
 
     @property
     def dialect(self) -> Dialect:
@@ -79,6 +91,30 @@ class Connection:
             **self.credentials,
         }
 
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements so that all of them take effect or none."""
+        with self.open(spark) as link:
+            for statement in statements:
+                link.createStatement().execute(statement)
+            link.commit()
+
+    @contextmanager
+    def open(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC connection whose uncommitted work is rolled back when the block ends."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.credentials.items():
+            properties.setProperty(key, value)
+        # The context class loader also sees the jars that were added with --jars.
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        link = loader.loadClass(self.dialect.jdbc_class).newInstance().connect(self.url, properties)
+        try:
+            link.setAutoCommit(False)
+            yield link
+        finally:
+            link.rollback()
+            link.close()
+
 
 class DatabaseTarget:
     """The table `<schema>.<table>`. Executors move the rows; the session itself only sends statements."""
@@ -91,34 +127,54 @@ class DatabaseTarget:
         self.name = f"{schema}.{table}"
 
     def create(self) -> None:
-        """Create the schema and the table where absent."""
-        with self._connect() as link:
+        """Create the schema and the table where absent.
+
+        The table has no key. Its index on the timestamp lets a load find its rows without reading all history.
+        """
+        with self.connection.open(self.spark) as link:
             schemas = _names(link.getMetaData().getSchemas(), "TABLE_SCHEM")
         if self.schema.lower() not in schemas:
             self._transaction(f"CREATE SCHEMA {self.schema}")
         if self.table.lower() not in self.tables():
-            self._transaction(self._create_table(self.name))
+            self._transaction(self._create_table(self.name), _create_index(self.name))
 
     def tables(self) -> set[str]:
         """The tables of the schema, in lower case."""
-        with self._connect() as link:
+        with self.connection.open(self.spark) as link:
             catalog = link.getMetaData()
             schema = self.schema.upper() if catalog.storesUpperCaseIdentifiers() else self.schema.lower()
             return _names(catalog.getTables(None, schema, None, None), "TABLE_NAME")
 
+    def fill(self, rows: DataFrame, count: int) -> None:
+        """Give an empty table its first `count` rows directly. Readers may see them arrive bit by bit."""
+        if self._count(self.name):
+            raise ValueError(f"{self.name} already holds rows")
+        self._fill(self.name, rows, count)
+
     def replace_timestamps(self, rows: DataFrame, count: int) -> None:
         """In one transaction, delete the rows that share a timestamp with `rows`, and insert all `count` rows."""
         with self._buffer(rows, count) as buffer:
-            self._transaction(
-                f"DELETE FROM {self.name} WHERE block_timestamp IN (SELECT DISTINCT block_timestamp FROM {buffer})",
-                f"INSERT INTO {self.name} SELECT * FROM {buffer}",
-            )
-
-    def read(self) -> DataFrame:
-        """All rows, fetched in parallel by ranges of blocks."""
-        low, high = self._fetch_row(f"SELECT MIN(block_number) AS low, MAX(block_number) AS high FROM {self.name}")
+            in_batch = f"SELECT 1 FROM {buffer} batch WHERE batch.block_timestamp = stored.block_timestamp"
+            self._replace(f"EXISTS ({in_batch})", buffer)
+
+    def replace_day(self, day: date | None, rows: DataFrame, count: int) -> None:
+        """In one transaction, make `count` rows the only ones of their day; None is the day of null timestamps."""
+        with self._buffer(rows, count) as buffer:
+            self._replace(_is_dated(day), buffer)
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows of these days, or of all, fetched in parallel by ranges of blocks."""
+        wanted = "1 = 1" if days is None else " OR ".join(map(_is_dated, days)) or "1 = 0"
+        source = f"(SELECT * FROM {self.name} WHERE {wanted}) wanted"
+        low, high = self._fetch_row(f"SELECT MIN(block_number), MAX(block_number) FROM {source}")
         ranges = {"partitionColumn": "block_number", "lowerBound": low or 0, "upperBound": high or 0}
-        return self._reader().options(dbtable=self.name, **ranges).load().toDF(*TARGET.names)
+        reader = self.spark.read.format("jdbc").options(dbtable=source, **ranges, **self.connection.options)
+        return reader.load().toDF(*TARGET.names)
+
+    def _replace(self, condition: str, buffer: str) -> None:
+        self._transaction(
+            f"DELETE FROM {self.name} stored WHERE {condition}", f"INSERT INTO {self.name} SELECT * FROM {buffer}"
+        )
 
     @contextmanager
     def _buffer(self, rows: DataFrame, count: int) -> Iterator[str]:
@@ -126,16 +182,27 @@ class DatabaseTarget:
         buffer = f"{self.schema}.{unique_name('load')}"
         self._transaction(self._create_table(buffer))
         try:
-            writer = rows.selectExpr(*TARGET.names).write.format("jdbc").mode("append")
-            writer.options(dbtable=buffer, **self.connection.options).save()
-            # A task that is retried after it has committed writes its rows twice.
-            (buffered,) = self._fetch_row(f"SELECT COUNT(*) AS buffered FROM {buffer}")
-            if buffered != count:
-                raise RuntimeError(f"the load buffer of {self.name} holds {buffered} rows instead of {count}")
+            self._fill(buffer, rows, count)
+            # Without an index, a database may search the whole buffer once for every stored row.
+            self._transaction(_create_index(buffer))
             yield buffer
         finally:
             self._transaction(f"DROP TABLE {buffer}")
 
+    def _fill(self, empty_table: str, rows: DataFrame, count: int) -> None:
+        """A task that is lost just after its commit writes its rows twice, so a wrong count means starting over."""
+        writer = rows.selectExpr(*TARGET.names).write.format("jdbc").mode("append")
+        for _ in range(_FILL_ATTEMPTS):
+            writer.options(dbtable=empty_table, **self.connection.options).save()
+            if (written := self._count(empty_table)) == count:
+                return
+            log.warning("%s is emptied again, since it got %d rows instead of %d", empty_table, written, count)
+            self._transaction(f"TRUNCATE TABLE {empty_table}")
+        raise RuntimeError(f"a load of {self.name} kept writing {written} rows instead of {count}")
+
+    def _count(self, table: str) -> int:
+        return self._fetch_row(f"SELECT COUNT(*) FROM {table}")[0]
+
     def _create_table(self, name: str) -> str:
         dialect = self.connection.dialect
         types = {
@@ -147,40 +214,28 @@ class DatabaseTarget:
         }
         return f"CREATE TABLE {name} ({', '.join(f'{column} {types[column]}' for column in TARGET.names)})"
 
-    def _reader(self):
-        return self.spark.read.format("jdbc").options(**self.connection.options)
-
     def _fetch_row(self, query: str) -> list:
-        with self._connect() as link:
+        with self.connection.open(self.spark) as link:
             result = link.createStatement().executeQuery(query)
             result.next()
             return [result.getObject(index + 1) for index in range(result.getMetaData().getColumnCount())]
 
     def _transaction(self, *statements: str) -> None:
-        with self._connect() as link:
-            for statement in statements:
-                link.createStatement().execute(statement)
-            link.commit()
+        self.connection.transact(self.spark, *statements)
 
-    @contextmanager
-    def _connect(self):
-        """A JDBC connection whose uncommitted work is rolled back when the block ends."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.connection.credentials.items():
-            properties.setProperty(key, value)
-        # The context class loader also sees the jars that were added with --jars.
-        loader = java.lang.Thread.currentThread().getContextClassLoader()
-        link = loader.loadClass(self.connection.dialect.jdbc_class).newInstance().connect(self.connection.url, properties)
-        try:
-            link.setAutoCommit(False)
-            yield link
-        finally:
-            link.rollback()
-            link.close()
+
+def _is_dated(day: date | None) -> str:
+    if day is None:
+        return "block_timestamp IS NULL"
+    first, last = [f"CAST('{day.isoformat()} {time}' AS TIMESTAMP)" for time in ("00:00:00", "23:59:59.999999")]
+    return f"block_timestamp BETWEEN {first} AND {last}"
+
+
+def _create_index(table: str) -> str:
+    return f"CREATE INDEX {unique_name('by_time')} ON {table} (block_timestamp)"
 
 
-def _names(result, column: str) -> set[str]:
+def _names(result: JavaObject, column: str) -> set[str]:
     names = set()
     while result.next():
         names.add(result.getString(column).lower())

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tokenwharf.functions import named
-from tokenwharf.functions.csv_text import count_quotes, record_text
+from tokenwharf.functions.csv_text import record_text
 from tokenwharf.functions.days import BLOCK_DATE
 from tokenwharf.operators.admission import check_records, check_texts
-from tokenwharf.schemas import LAKE_FILES, LAKE_RECORDS, STAGED, TARGET, TEXT, layout
+from tokenwharf.schemas import LAKE_FILES, LAKE_RECORDS, STAGED
+from tokenwharf.sources.csv_files import delivered_records, exported_fields, exported_records
 from tokenwharf.sources.staging import checked_suffix
 from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_name
 from tokenwharf.sources.tables import Tables
 
 _PREFIX, _EXTENSION = "token_transfers_", ".csv"
 _SEAL_FILE = "_seal.json"
-# A piece with quoted line breaks is read by one task, so pieces are kept to some 200 MB.
-_RECORDS_PER_PIECE = 500_000
-_FILE_NAME = rf"regexp_extract(_metadata.file_path, r'/({_PREFIX}[^/]+)(?:/part-[^/]+)?$', 1)"
+# A piece with quoted line breaks is read by one task, so pieces are kept to some 80 MB.
+_RECORDS_PER_PIECE = 200_000
 
 
 def file_name(suffix: str) -> str:
@@ -117,29 +116,17 @@ class Lake:
         return self.spark.readStream.schema(LAKE_FILES).json(self._notices.path)
 
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
-        names = listed_names(self.listing()) if names is None else names
-        if not names:
-            return empty_frame(self.spark, LAKE_RECORDS)
-        exports, deliveries = self._complete_files(names)
-        return _split_records(self.spark, exports + deliveries)
+        exports, deliveries = self._complete_files(listed_names(self.listing()) if names is None else names)
+        records = exported_records(self.spark, exports) if exports else empty_frame(self.spark, LAKE_RECORDS)
+        return records.unionByName(delivered_records(self.spark, deliveries)) if deliveries else records
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Exports are well formed, so Spark's CSV reader takes them; deliveries are checked to the letter."""
         exports, deliveries = self._complete_files(names)
-        if deliveries or not exports:
-            return check_records(self.records(names)).drop("record_id", "csv_text")
-        texts = self.spark.read.schema(layout(**dict.fromkeys(TARGET.names, TEXT))).csv(
-            exports,
-            header=False,
-            mode="FAILFAST",
-            multiLine=True,
-            lineSep="\n",
-            escape='"',
-            charToEscapeQuoteEscaping='"',
-            # With a null marker that no field holds, only an unquoted empty field reads as null.
-            nullValue=uuid.uuid4().hex,
-        )
-        return check_texts(texts.selectExpr(f"{_FILE_NAME} AS file_name", "*", "CAST(NULL AS STRING) AS fault"))
+        if not exports:
+            return _checked_rows(self.records(names))
+        rows = check_texts(exported_fields(self.spark, exports).selectExpr("*", "STRING(NULL) AS fault"))
+        return rows.unionByName(_checked_rows(delivered_records(self.spark, deliveries))) if deliveries else rows
 
     def verify(self, counts: Mapping[str, int]) -> None:
         for name, records in counts.items():
@@ -165,7 +152,7 @@ class Lake:
         return exports, deliveries
 
     @staticmethod
-    def _write(texts: DataFrame):
+    def _write(texts: DataFrame) -> DataFrameWriter:
         return texts.write.mode("overwrite").option("maxRecordsPerFile", _RECORDS_PER_PIECE)
 
 
@@ -186,7 +173,7 @@ class LakeArchive:
         return records if names is None else records.where(records.file_name.isin(list(names)))
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        return check_records(self.records(names)).drop("record_id", "csv_text")
+        return _checked_rows(self.records(names))
 
     def verify(self, counts: Mapping[str, int]) -> None:
         """A table has no pieces to lose."""
@@ -202,24 +189,5 @@ def listed_names(listing: DataFrame) -> list[str]:
     return sorted(row.file_name for row in listing.select("file_name").collect())
 
 
-def _split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Cut files into raw records: a line break ends a record when the quotes before it are paired.
-
-    Spark's CSV reader cannot do this job, since it repairs broken quoting and skips blank lines. As in that
-    reader, one physical file is one unit of work.
-    """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        f"{_FILE_NAME} AS file_name",
-        "_metadata.file_name AS piece",
-        "struct(_metadata.file_block_start, monotonically_increasing_id() AS id) AS place",
-        "value",
-    )
-    so_far = "PARTITION BY file_name, piece ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    quotes_before = f"coalesce(sum({count_quotes('value')}) OVER ({so_far} 1 PRECEDING), 0)"
-    marked = lines.selectExpr("*", f"if({quotes_before} % 2 = 0, place.id, NULL) AS opens")
-    numbered = marked.selectExpr("*", f"last(opens, true) OVER ({so_far} CURRENT ROW) AS record_id")
-    joined = numbered.groupBy("file_name", "piece", "record_id").agg(
-        *named(text="array_join(sort_array(collect_list(struct(place, value))).value, chr(10))")
-    )
-    without_line_end = "if(endswith(text, chr(13)), left(text, length(text) - 1), text)"
-    return joined.selectExpr("record_id", "file_name", f"{without_line_end} AS csv_text")
+def _checked_rows(records: DataFrame) -> DataFrame:
+    return check_records(records).drop("record_id", "csv_text")

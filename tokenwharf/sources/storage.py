@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKING_TABLES: ContextVar[Scratch | None] = ContextVar("working_tables", default=None)
+
 
 class Location:
     """A file or folder. It cannot be deleted through this class; only `Scratch` removes anything."""
@@ -83,7 +87,7 @@ class Location:
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `frame` the only content of the Parquet table here, and return the stored rows."""
         frame.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(frame.schema).parquet(self.path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self.path)
 
     @cached_property
     def _path(self):
@@ -118,6 +122,16 @@ class Scratch:
         self._tables[stored] = location
         return stored
 
+    def supersede(self, previous: DataFrame, frame: DataFrame) -> DataFrame:
+        """Keep the next state of a loop, and release the one that it was computed from."""
+        stored = self.keep(frame)
+        self.release(previous)
+        return stored
+
+    def reopen(self, stored: DataFrame, session: SparkSession) -> DataFrame:
+        """A table returned by `keep`, for use in another session."""
+        return session.read.schema(stored.schema).parquet(self._tables[stored].path)
+
     def location_of(self, frame: DataFrame) -> Location | None:
         """Where a table returned by `keep` lies; None for any other frame."""
         return self._tables.get(frame)
@@ -145,8 +159,19 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Store `frame` in the shared folder for as long as a lazy result may read it."""
-    return Scratch(frame.sparkSession, "result").keep(frame)
+    """Store `frame` in the shared folder for a lazy result to read: until a `working_tables` block ends, if any."""
+    return (_WORKING_TABLES.get() or Scratch(frame.sparkSession, "result")).keep(frame)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables of the results that were defined in it."""
+    with Scratch(spark, "results") as scratch:
+        outer = _WORKING_TABLES.set(scratch)
+        try:
+            yield
+        finally:
+            _WORKING_TABLES.reset(outer)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

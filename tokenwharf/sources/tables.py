@@ -22,6 +22,9 @@ LAYOUTS = {
     "lake_records": schemas.LAKE_RECORDS,
 }
 
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class External:
@@ -35,6 +38,13 @@ class External:
         reader = spark.read.options(**self.options)
         return reader.table(self.table) if self.table else reader.format(self.format).load()
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.options(**self.options)
+        if self.table:
+            return reader.table(self.table)
+        # A stream of files must be told their layout, which the files that are there already show.
+        return reader.format(self.format).load(schema=self.read(spark).schema if self.format in _FILE_FORMATS else None)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -47,9 +57,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return conform(self._as_stored(name), LAYOUTS[name])
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The table's files as they appear. `options`, such as `maxBytesPerTrigger`, size the micro-batches."""
-        reader = self.spark.readStream.schema(LAYOUTS[name]).options(**options)
+    def stream(self, name: str) -> DataFrame:
+        """The table's rows as they appear. A backlog of files is cut into micro-batches that suit the cluster."""
+        if name in self.external:
+            return conform(self.external[name].stream(self.spark), LAYOUTS[name])
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
         # The braces make a pattern, through which the file source accepts a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}").selectExpr(*LAYOUTS[name].names)
 

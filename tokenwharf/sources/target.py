@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tokenwharf.functions import named
 from tokenwharf.functions.days import BLOCK_DATE, among_days, as_date, date_literal
 from tokenwharf.functions.limits import MAX_CHARS, limited_texts
 from tokenwharf.schemas import TARGET
@@ -29,6 +30,8 @@ _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
 _NULL_PARTITION = "block_date=__HIVE_DEFAULT_PARTITION__"
 _LIMIT_COMMENT = "at most {} characters"
+# Beyond this many spans of time, a filter costs more than reading their days whole.
+_MAX_PUSHED_SPANS = 32
 
 
 class Target:
@@ -54,13 +57,14 @@ class Target:
             return
         had_rows = self.location.exists()
         comments = dict.fromkeys(limited_texts(TARGET.names), f"COMMENT '{_LIMIT_COMMENT.format(MAX_CHARS)}'")
-        columns = [f"{column.name} {column.dataType.simpleString()} {comments.get(column.name, '')}" for column in TARGET]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION r'{self._namespace.uri}'")
-        self.spark.sql(f"""
+        columns = [f"{name} {TARGET[name].dataType.simpleString()} {comments.get(name, '')}" for name in TARGET.names]
+        schema = f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION :place"
+        table = f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}, block_date DATE)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY (block_date) LOCATION r'{self.location.create().uri}'
-        """)
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (block_date) LOCATION :place
+        """
+        self.spark.sql(schema, args={"place": self._namespace.uri})
+        self.spark.sql(table, args={"place": self.location.create().uri})
         if had_rows:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -87,6 +91,16 @@ class Target:
         parts.append(self.spark.table(self.name).where(among_days("block_date", settled)).drop("block_date"))
         return reduce(DataFrame.unionByName, parts)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share a timestamp with `rows`, from as few files as their times allow."""
+        spans = rows.dropna(subset=["block_timestamp"]).groupBy(*named(day=BLOCK_DATE))
+        spans = spans.agg(*named(first="STRING(min(block_timestamp))", last="STRING(max(block_timestamp))")).collect()
+        stored = self.read({span.day for span in spans})
+        if not 0 < len(spans) <= _MAX_PUSHED_SPANS:
+            return stored
+        within = "block_timestamp BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+        return stored.where(" OR ".join(within.format(span.first, span.last) for span in spans))
+
     @contextmanager
     def change(self, receipt: str | None = None) -> Iterator[Change]:
         """Open a change. If the block commits it, the table is brought up to date when the block ends.
@@ -218,8 +232,12 @@ def checked_identifier(name: str) -> str:
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
-    """Rebalancing merges a small day into one file and splits a heavy day over many tasks."""
-    return rows.selectExpr(*TARGET.names, f"{BLOCK_DATE} AS block_date").hint("rebalance", "block_date")
+    """Rebalancing merges a small day into one file and splits a heavy day over many tasks.
+
+    In order of time, a block's rows compress well and a filter on the timestamp skips most of a file.
+    """
+    dated = rows.selectExpr(*TARGET.names, f"{BLOCK_DATE} AS block_date")
+    return dated.hint("rebalance", "block_date").sortWithinPartitions("block_date", "block_timestamp")
 
 
 def _days(partitions: Iterable[str]) -> Days:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from tokenwharf.sources.storage import Location, empty_frame
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _COMPLETE_FILE = "_complete.json"
 
 
@@ -22,14 +24,15 @@ class BatchTable:
 
     location: Location
     schema: StructType
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Fold | None = None
     snapshot_every: int = 50
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.selectExpr(*self.schema.names)
-        is_snapshot = self.fold is not None and (batch_id + 1) % self.snapshot_every == 0
+    def add(self, rows: DataFrame, batch_id: int, thin_out: Fold | None = None) -> None:
+        """Store a batch's rows. For a table without `fold`, `thin_out` picks the rows that a snapshot must keep."""
+        rows, condense = rows.selectExpr(*self.schema.names), self.fold or thin_out
+        is_snapshot = condense is not None and (batch_id + 1) % self.snapshot_every == 0
         if is_snapshot:
-            rows = self.fold(rows.union(self._stored(self._folders(batch_id))))
+            rows = condense(rows.union(self._stored(self._folders(batch_id))))
         self._folder(batch_id).write_table(rows)
         (self._folder(batch_id) / _COMPLETE_FILE).write_json({"snapshot": is_snapshot})
 

@@ -1,5 +1,7 @@
 """Match streamed transfers with streamed listings, whichever come first and however far apart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
@@ -24,11 +26,11 @@ class LateMatch:
     history is read just when a token that is already known gets new metadata.
     """
 
-    def __init__(self, home: Location):
+    def __init__(self, home: Location, snapshot_every: int = BatchTable.snapshot_every):
         self.home = home
         self._arrivals = BatchTable(home / "arrivals", _ARRIVALS)
-        self._versions = BatchTable(home / "versions", _VERSIONS, fold=lambda versions: versions)
-        self._held = BatchTable(home / "held", TRANSFERS, fold=lambda transfers: transfers)
+        self._versions = BatchTable(home / "versions", _VERSIONS, snapshot_every=snapshot_every)
+        self._held = BatchTable(home / "held", TRANSFERS, snapshot_every=snapshot_every)
         self._released = BatchTable(home / "released", STAGED)
 
     def start(self, transfers: DataFrame, listings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -60,9 +62,10 @@ class LateMatch:
         self._arrivals.add(rows, batch_id)
         arrived = self._arrivals.read_batch(batch_id)
         transfers, new_versions = _transfers(arrived), arrived.where("is_version").select(_VERSIONS.names)
-        self._versions.add(new_versions, batch_id)
+        self._versions.add(new_versions, batch_id, thin_out=lambda versions: versions)
         versions = self._versions.read(before=batch_id + 1)
-        self._held.add(unmatched_rows(transfers, batch_keys(versions, _TOKEN)), batch_id)
+        unlisted = partial(unmatched_rows, keys=batch_keys(versions, _TOKEN))
+        self._held.add(unlisted(transfers), batch_id, thin_out=unlisted)
 
         known = batch_keys(self._versions.read(before=batch_id), _TOKEN)
         first_listings, relistings = unmatched_rows(new_versions, known), matched_rows(new_versions, known)

@@ -5,12 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokenwharf.operators.extract import valid_transfers
 from tokenwharf.operators.merge import absent_rows, batch_keys, matched_rows
-from tokenwharf.operators.skew import measured
+from tokenwharf.operators.sizing import measured
 from tokenwharf.plans.lake_jobs import load_files
 from tokenwharf.plans.site import Site
 from tokenwharf.plans.sync import fitting_rows
 from tokenwharf.sources.lake import LakeContent, latest_arrivals
-from tokenwharf.sources.target import days_of
 from tokenwharf.streaming.runner import CATCH_UP, Pace, start
 
 
@@ -24,9 +23,9 @@ def start_ingest(site: Site, transfers: DataFrame, pace: Pace = CATCH_UP) -> Str
     def append_new_rows(arrived: DataFrame, batch_id: int) -> None:
         with site.target.change() as change:
             rows = fitting_rows(site, change, arrived)
-            if stored_days := site.target.days():
-                stored = site.target.read(stored_days & days_of(rows))
-                rows = absent_rows(rows, matched_rows(stored, measured(batch_keys(rows), change.keep)))
+            if site.target.days():
+                timestamps = measured(batch_keys(rows), change.keep)
+                rows = absent_rows(rows, matched_rows(site.target.read_around(rows), timestamps))
             change.append(rows)
 
     return start(valid_transfers(transfers), site.folder("streams/ingest"), append_new_rows, pace)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenwharf.functions.rows import fingerprint
+from tokenwharf.functions.rows import digest
 from tokenwharf.session import overridden
 from tokenwharf.sources.storage import Location
 
@@ -56,5 +56,5 @@ def start(
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however late its repeats come. The state holds a digest per row, not the row."""
-    marked = stream.selectExpr("*", f"{fingerprint(stream.columns)} AS _digest")
+    marked = stream.selectExpr("*", f"unhex({digest(stream.columns)}) AS _digest")
     return marked.dropDuplicates(["_digest"]).drop("_digest")
