@@ -1,7 +1,7 @@
 """Small random tables, made up for the tests, in which keys collide and odd values are the rule."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from tests.rows import ZERO, csv_record, staged, stored
 
@@ -116,7 +116,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     batch = {csv_record(row): row for row in draw.sample(fitting, 200) if row["block_number"] in _HEIGHTS[3:7:2]}
     damage = [{"value": "value"}] * 6 + [{name: None} for name in stored()]
-    damage += [{"block_hash": "0xorphan"}, {"token_address": "0xunused"}, {"name": TOO_WIDE}, {"transaction_hash": b"\xff"}]
+    damage += [{"block_hash": "0xorphan"}, {"token_address": "0xunused"}, {"name": TOO_WIDE}]
+    damage += [{"transaction_hash": b"\xff"}]
     loaded = [
         sometimes_changed(stored(**row), damage)
         for row in draw.sample(fitting, 400)
@@ -140,7 +141,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "staged_transfers": list(batch.values()),
         "loaded_transfers": with_repeats(loaded) + [stored(**row) for row in settled],
         "lake_files": [
-            {"file_name": f"token_transfers_{suffix}.csv", "written_at": datetime(2023, 6, 1) + timedelta(draw.randrange(3))}
+            {"file_name": f"token_transfers_{suffix}.csv", "written_at": datetime(2023, 6, 1 + draw.randrange(3))}
             for suffix in list(files)[:-1]
         ],
         "lake_records": [

@@ -4,13 +4,14 @@ from decimal import Context, Decimal
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.rows import frame
-from tokenwharf.functions import named
 from tokenwharf.functions.amounts import amount_text, is_amount, negated, scaled_amount, sum_amounts, to_amount
 from tokenwharf.schemas import INT64, TEXT, layout
 
-NEAR_POWERS = [10**digits + offset for digits in (1, 25, 26, 27, 35, 36, 37, 38, 51, 52, 53, 77) for offset in (-1, 0, 1)]
+EDGE_DIGITS = (1, 25, 26, 27, 35, 36, 37, 38, 51, 52, 53, 77)
+NEAR_POWERS = [10**digits + offset for digits in EDGE_DIGITS for offset in (-1, 0, 1)]
 MAGNITUDES = st.one_of(st.integers(0, 10**78 - 1), st.sampled_from([0, 10**78 - 1, *NEAR_POWERS]))
 SIGNED = st.builds(lambda sign, size: sign * size, st.sampled_from([1, -1]), MAGNITUDES)
 
@@ -27,12 +28,12 @@ def test_signed_sums_are_exact(spark, groups):
     ]
     sums = (
         frame(spark, layout(group=INT64, digits=TEXT, sign=INT64), rows)
-        .select("*", *named(size=to_amount("digits")))
-        .select("*", *named(amount=f"if(sign < 0, {negated('size')}, size)"))
+        .withColumn("size", to_amount(F.col("digits")))
+        .withColumn("amount", F.when(F.col("sign") < 0, negated(F.col("size"))).otherwise(F.col("size")))
         .groupBy("group")
-        .agg(*named(total=sum_amounts("amount")))
+        .agg(sum_amounts(F.col("amount")).alias("total"))
     )
-    texts = dict(sums.selectExpr("group", amount_text("total")).collect())
+    texts = dict(sums.select("group", amount_text(sums.total)).collect())
     assert texts == {number: str(sum(addends)) for number, addends in enumerate(groups)}
 
 
@@ -40,7 +41,7 @@ def test_only_plain_digits_are_amounts(spark):
     good = ["0", "000731", "9" * 78]
     bad = [None, "", "9" * 79, "1e18", "-250", "+1", " 4200", "42\n", "1.0", "１２"]
     texts = frame(spark, layout(value=TEXT), [{"value": text} for text in good + bad])
-    assert [row.value for row in texts.where(is_amount("value")).collect()] == good
+    assert [row.value for row in texts.where(is_amount(texts.value)).collect()] == good
 
 
 def test_scaling_loses_no_digit(spark):
@@ -54,5 +55,5 @@ def test_scaling_loses_no_digit(spark):
     expected |= {("5", places): None for places in [None, "", "256", "0018", "18.0", "-1", " 1", "1\n", "9" * 30]}
     expected |= {(value, "2"): None for value in [None, "", "-5", "5 ", "1" * 79]}
     rows = frame(spark, layout(value=TEXT, decimals=TEXT), [{"value": v, "decimals": d} for v, d in expected])
-    scaled = rows.selectExpr("value", "decimals", scaled_amount("value", "decimals")).collect()
+    scaled = rows.select("value", "decimals", scaled_amount(rows.value, rows.decimals)).collect()
     assert {(value, places): amount for value, places, amount in scaled} == expected

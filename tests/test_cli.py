@@ -18,7 +18,12 @@ def config(spark, tmp_path, monkeypatch):
     transfers = [transfer(), transfer(block_timestamp=at(days=1), value=TOO_WIDE)]
     sources = deliver(tmp_path / "sources", token_transfers=transfers, tokens=[token()])
     path = tmp_path / "site.toml"
-    path.write_text(f"root = '{tmp_path}'\nsources = '{sources}'\nnamespace = '{unique_name('cli')}'\nretry_delay_seconds = 0")
+    path.write_text(f"""
+        root = "{tmp_path}"
+        sources = "{sources}"
+        namespace = "{unique_name("cli")}"
+        retry_delay_seconds = 0
+    """)
     return path
 
 
@@ -33,7 +38,8 @@ def test_exit_code_tells_a_refusal_from_a_load(spark, config):
 
 
 def test_steps_can_be_run_one_by_one_with_a_report_in_between(spark, config):
-    for line in ("stage --last-day 2023-05-05", "report replace_dry_run", "export", "load --mode upsert", "stream tokens"):
+    lines = ["stage --last-day 2023-05-05", "report replace_dry_run", "export", "load --mode upsert", "stream tokens"]
+    for line in lines:
         assert run(config, line) == 0
     site = read_site(spark, config)
     assert_same_rows(site.reports.read("replace_dry_run"), [(at().date(), 1, 1, 0, 0, 0)])

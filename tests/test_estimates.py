@@ -59,7 +59,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(transfers):
         if re.fullmatch("[0-9]{1,78}", row.value):
             amounts[row.token_address].append(float(row.value))
     result = estimates.value_quantiles(transfers).collect()
-    assert {row.token_address: row.transfers for row in result} == {token: len(found) for token, found in amounts.items()}
+    assert dict(row[:2] for row in result) == {token: len(found) for token, found in amounts.items()}
     for token, count, *estimated in result:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimated):
             lowest, highest = max(math.floor((quantile - 0.005) * count), 1), math.ceil((quantile + 0.005) * count)

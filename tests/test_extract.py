@@ -7,7 +7,7 @@ from pyspark.errors import NumberFormatException
 
 from tests.comparison import assert_same_rows
 from tests.rows import at, frame, staged, token, transfer, values
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.functions.rules import REQUIRED
 from tokenwharf.operators.extract import extract
 from tokenwharf.schemas import STAGED, TEXT, TOKENS, TRANSFERS, layout
@@ -47,11 +47,16 @@ def test_repeats_count_once_but_metadata_versions_multiply(extract_of):
 
 @pytest.mark.parametrize(
     ("first_day", "last_day", "kept"),
-    [("2023-05-05", "2023-05-05", [1, 2]), (date(2023, 5, 4), "2023-05-05", [0, 1, 2]), ("2023-05-05", None, [1, 2, 3])],
+    [
+        ("2023-05-05", "2023-05-05", [1, 2]),
+        (date(2023, 5, 4), "2023-05-05", [0, 1, 2]),
+        ("2023-05-05", None, [1, 2, 3]),
+    ],
 )
 def test_days_are_whole_and_both_ends_included(extract_of, first_day, last_day, kept):
     moments = [at(hours=-12, microseconds=-1), at(hours=-12), at(hours=12, microseconds=-1), at(hours=12)]
-    result = extract_of([transfer(block_timestamp=moment) for moment in moments], first_day=first_day, last_day=last_day)
+    transfers = [transfer(block_timestamp=moment) for moment in moments]
+    result = extract_of(transfers, first_day=first_day, last_day=last_day)
     assert sorted(row.block_timestamp for row in result.collect()) == [moments[index] for index in kept]
 
 
@@ -61,7 +66,8 @@ def test_a_day_must_be_a_date(extract_of):
 
 
 def test_limit_takes_the_same_earliest_rows_in_any_order(extract_of):
-    rows = [transfer(value=value) for value in ("2", None, "10", "10")] + [transfer(block_timestamp=at(hours=-1), value="9")]
+    rows = [transfer(value=value) for value in ("2", None, "10", "10")]
+    rows += [transfer(block_timestamp=at(hours=-1), value="9")]
     for ordering in (rows, rows[::-1]):
         assert [row.eth_value for row in extract_of(ordering, limit=3).collect()] == ["9", None, "10"]
 
@@ -94,7 +100,7 @@ def test_a_value_that_cannot_be_cast_raises(spark):
 
 def test_other_days_of_a_partitioned_source_are_not_opened(spark, tmp_path):
     source = tmp_path / "token_transfers.parquet"
-    rows = frame(spark, TRANSFERS, [transfer()]).selectExpr("*", f"{BLOCK_DATE} AS block_date")
+    rows = frame(spark, TRANSFERS, [transfer()]).select("*", block_date())
     rows.write.partitionBy("block_date").parquet(str(source))
     # A deliberately corrupted file, made up for the test: reading it would fail.
     (source / "block_date=2023-05-04").mkdir()

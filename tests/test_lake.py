@@ -62,7 +62,8 @@ def test_export_is_plain_headerless_csv(make_site):
     row = staged(symbol=None, name='a "b", c', decimals="", eth_value=" 7\\", block_timestamp=at(seconds=0.25))
     (piece,) = pieces(site, export(site, "2023-05-05", [row]))
     assert piece.parent.name == "token_transfers_2023-05-05.csv"
-    assert piece.read_bytes() == b'0xaa,,"a ""b"", c","",1000,0x01,0x02, 7\\,0xt1,1,2023-05-05 12:00:00.250000 UTC,10,0xb1\n'
+    expected = b'0xaa,,"a ""b"", c","",1000,0x01,0x02, 7\\,0xt1,1,2023-05-05 12:00:00.250000 UTC,10,0xb1\n'
+    assert piece.read_bytes() == expected
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -98,7 +99,8 @@ def test_lake_may_lie_in_a_folder_named_like_a_lake_file(make_site, tmp_path):
 
 
 def test_each_broken_record_gets_its_first_fault(spark):
-    expected = BROKEN_RECORDS | dict.fromkeys(UNUSUAL_GOOD_RECORDS) | {'"' + 'a""' * 100_000 + '"' + "," * 12: "too_long"}
+    huge = '"' + 'a""' * 100_000 + '"' + "," * 12
+    expected = BROKEN_RECORDS | dict.fromkeys(UNUSUAL_GOOD_RECORDS) | {huge: "too_long"}
     checked = check_records(frame(spark, LAKE_RECORDS, [{"csv_text": text} for text in expected]))
     assert dict(checked.select("csv_text", "fault").collect()) == expected
 
@@ -176,6 +178,7 @@ def test_retention_purges_only_its_own_copy(make_site):
     before = [pieces(site, name) for name in names], data_files(site.target.location)
     retention = lake_jobs.purge_loaded_files(site)
     assert_same_rows(retention.verdicts, zip(names, [2, 2, 0], [0, 0, 0], [0, 1, 0], [True, False, True]))
-    assert_same_rows(retention.kept_records().drop("record_id"), [(names[1], csv_record(row)) for row in files["partly"]])
+    kept = [(names[1], csv_record(row)) for row in files["partly"]]
+    assert_same_rows(retention.kept_records().drop("record_id"), kept)
     assert ([pieces(site, name) for name in names], data_files(site.target.location)) == before
     assert_same_rows(site.target.read(), values([stored(name=None)]))

@@ -29,12 +29,14 @@ def test_history_load_quarantines_misfits_whole_and_only_once(make_site):
 
 def test_increment_starts_at_the_latest_timestamp_itself(make_site):
     mark, later = {"block_timestamp": at(microseconds=1)}, {"block_timestamp": at(days=1)}
-    transfers = [transfer(), transfer(**mark), transfer(**mark, log_index=2), transfer(**later), transfer(**later, value=TOO_WIDE)]
+    transfers = [transfer(), transfer(**mark), transfer(**mark, log_index=2)]
+    transfers += [transfer(**later), transfer(**later, value=TOO_WIDE)]
     timeless = stored(block_timestamp=None)
     site = make_site(token_transfers=transfers, tokens=[token()], loaded_transfers=[stored(**mark), timeless])
+    after = [stored(**mark), stored(**mark, log_index=2), stored(**later), timeless]
     for _ in range(2):
         sync.load_increment(site)
-        assert_same_rows(site.target.read(), values([stored(**mark), stored(**mark, log_index=2), stored(**later), timeless]))
+        assert_same_rows(site.target.read(), values(after))
         assert site.quarantine.read().count() == 1
 
 
@@ -86,7 +88,8 @@ def test_compaction_can_be_held_to_some_days(make_site):
 
 
 def test_refresh_merges_versions_and_reports_oversize_listings(make_site):
-    tokens = [token(), token(block_number=2, name=None), token(address="0xbb"), token(address="0xbb", block_number=2, name=TOO_WIDE)]
+    tokens = [token(), token(block_number=2, name=None)]
+    tokens += [token(address="0xbb"), token(address="0xbb", block_number=2, name=TOO_WIDE)]
     unchanged = [stored(token_address=address, name="kept") for address in ("0xbb", "0xcc", None)]
     site = make_site(tokens=tokens, loaded_transfers=[stored(), stored(name="older"), *unchanged])
     assert [row.address for row in maintenance.refresh_metadata(site).collect()] == ["0xbb"]
@@ -107,7 +110,8 @@ def test_repair_needs_one_fitting_amount_and_reports_the_rest(make_site):
 
 
 def test_rollback_can_empty_a_day(make_site):
-    orphans = [stored(**EARLIER, block_hash="0xlost"), stored(**EARLIER | {"transaction_hash": "0xgone"}, block_hash="0xlost")]
+    lost = EARLIER | {"block_hash": "0xlost"}
+    orphans = [stored(**lost), stored(**lost | {"transaction_hash": "0xgone"})]
     kept = [stored(), stored(block_number=99), stored(block_number=5, block_hash=None)]
     site = make_site(token_transfers=[transfer(), transfer(**EARLIER)], loaded_transfers=[orphans[0], *orphans, *kept])
     assert_same_rows(maintenance.roll_back_orphans(site), [(5, "0xlost", 3, 2, 1)])

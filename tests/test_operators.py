@@ -25,6 +25,12 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, facts, how)
     assert_same_rows(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
+def test_copies_of_one_row_are_spread_too(spark, without_broadcast):
+    copies = spark.range(6400, numPartitions=64).selectExpr("7 AS key")
+    hot = HotKeys.find(copies, ["key"])
+    assert max(rows for *_, rows in hot.scatter(copies).groupBy(hot.join_keys).count().collect()) < 6400 / 8
+
+
 def test_hot_keys_are_spread_over_the_tasks(without_broadcast, facts):
     hot = HotKeys.find(facts, ["key"])
     assert len(hot.hashes) == 2

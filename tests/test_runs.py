@@ -27,7 +27,8 @@ def on_days(build, *offsets, **changes):
 
 def test_daily_run_replaces_its_timestamps_and_picks_up_late_rows(make_site):
     kept = stored(block_timestamp=at(hours=3))
-    site = make_site(token_transfers=on_days(transfer, -1, 0), tokens=[token()], loaded_transfers=[stored(value="0"), kept])
+    before = [stored(value="0"), kept]
+    site = make_site(token_transfers=on_days(transfer, -1, 0), tokens=[token()], loaded_transfers=before)
     for _ in range(2):
         assert runs.run_daily(site, DAY).rows == 1
         assert_same_rows(site.target.read(), values([stored(), kept]))
@@ -68,7 +69,9 @@ def test_bootstrap_keeps_all_exports_and_hands_the_limit_on(make_site):
     assert listed_names(site.lake.listing()) == [file_name(suffix) for suffix in (DAY, "2023-05-06", "backfill")]
 
 
-@pytest.mark.parametrize(("bad_day", "outcomes", "days"), [(-1, ["refused"], []), (1, ["loaded", "loaded", "refused"], [-1, 0])])
+@pytest.mark.parametrize(
+    ("bad_day", "outcomes", "days"), [(-1, ["refused"], []), (1, ["loaded", "loaded", "refused"], [-1, 0])]
+)
 def test_refusal_ends_the_chain_and_earlier_runs_stand(make_site, bad_day, outcomes, days):
     transfers = on_days(transfer, -1, 0, 1) + on_days(transfer, bad_day, value=TOO_LARGE)
     site = make_site(token_transfers=transfers, tokens=[token()])
@@ -133,7 +136,8 @@ def test_half_staged_batch_cannot_be_resumed(make_site):
 
 
 def test_catch_up_isolates_days_and_skips_finished_ones_after_a_stop(make_site):
-    transfers = on_days(transfer, -3, -2, 0) + on_days(transfer, -2, value=TOO_LARGE) + on_days(transfer, -1, log_index=0)
+    transfers = on_days(transfer, -3, -2, 0) + on_days(transfer, -2, value=TOO_LARGE)
+    transfers += on_days(transfer, -1, log_index=0)
     old = on_days(stored, -3, -3, -2, -1, value="old")
     site = make_site(token_transfers=transfers, tokens=[token()], loaded_transfers=old)
     site.lake.export(DAY, site.tables.staged())

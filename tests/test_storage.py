@@ -25,6 +25,7 @@ def test_intermediate_tables_lie_in_the_folder_that_the_cluster_names(spark, tmp
 
 def test_a_cluster_must_name_that_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         shared_folder(spark)

@@ -5,69 +5,73 @@ or address is spread over all tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.amounts import amount_text, is_amount, sum_amounts, to_amount
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.operators.ranking import top_per_group
+from tokenwharf.operators.sizing import measured
 from tokenwharf.schemas import LOG_KEY
 
 
 def token_days(transfers: DataFrame) -> DataFrame:
     """Per token and day: its distinct transfers, transactions, senders and receivers, and the exact volume."""
-    distinct = transfers.dropna(subset=["token_address", "block_timestamp"]).distinct()
-    readable = distinct.select("*", *named(block_date=BLOCK_DATE, digits=f"if({is_amount('value')}, value, NULL)"))
-    days = (
-        readable.select("*", *named(amount=to_amount("digits")))
-        .groupBy("token_address", "block_date")
+    value = F.col("value")
+    return (
+        transfers.dropna(subset=["token_address", "block_timestamp"])
+        .distinct()
+        .withColumn("digits", F.when(is_amount(value), value))
+        .withColumn("amount", to_amount(F.col("digits")))
+        .groupBy("token_address", block_date())
         .agg(
-            *named(
-                transfers="count(*)",
-                transactions="count(DISTINCT transaction_hash)",
-                senders="count(DISTINCT from_address)",
-                receivers="count(DISTINCT to_address)",
-                volume=sum_amounts("amount"),
-                unreadable_values="count_if(digits IS NULL)",
-            )
+            F.count("*").alias("transfers"),
+            F.count_distinct("transaction_hash").alias("transactions"),
+            F.count_distinct("from_address").alias("senders"),
+            F.count_distinct("to_address").alias("receivers"),
+            sum_amounts(F.col("amount")).alias("volume"),
+            F.count_if(F.isnull("digits")).alias("unreadable_values"),
         )
+        .withColumn("volume", amount_text(F.col("volume")))
     )
-    return days.withColumn("volume", *named(volume=amount_text("volume")))
 
 
 def top_tokens(stored: DataFrame, count: int = 10) -> DataFrame:
     """Each day's `count` tokens with the most log entries in the target, and their share of that day."""
     entries = (
         stored.dropna(subset=["token_address", "block_timestamp", *LOG_KEY])
-        .groupBy(*named(block_date=BLOCK_DATE), "token_address", *LOG_KEY)
-        .agg(*named(symbol="min(symbol)"))
+        .groupBy(block_date(), "token_address", *LOG_KEY)
+        .agg(F.min("symbol").alias("symbol"))
     )
-    tokens = entries.groupBy("block_date", "token_address").agg(*named(symbol="min(symbol)", transfers="count(*)"))
-    days = entries.groupBy("block_date").count()
-    leaders = top_per_group(tokens, ["block_date"], ["transfers DESC", "token_address"], count)
-    return leaders.join(days, "block_date").selectExpr(
-        "block_date", "place", "token_address", "symbol", "transfers", "transfers / count AS day_share"
+    tokens = measured(
+        entries.groupBy("block_date", "token_address").agg(
+            F.min("symbol").alias("symbol"), F.count("*").alias("transfers")
+        )
     )
+    days = tokens.groupBy("block_date").agg(F.sum("transfers").alias("day_transfers"))
+    leaders = top_per_group(tokens, "block_date", [F.desc("transfers"), "token_address"], count)
+    share = (F.col("transfers") / F.col("day_transfers")).alias("day_share")
+    return leaders.join(days, "block_date").select("block_date", "place", "token_address", "symbol", "transfers", share)
 
 
 def address_profiles(transfers: DataFrame) -> DataFrame:
     """Per address: its distinct transfers out and in, tokens, counterparties, active days, and its time span."""
-    sides = transfers.distinct().selectExpr(
-        "stack(2, from_address, to_address, true, to_address, from_address, false) AS (address, other, is_sender)",
-        "token_address",
-        "block_timestamp",
-    )
+    sides = [
+        F.struct(F.col(own).alias("address"), F.col(other).alias("other"), F.lit(is_sender).alias("is_sender"))
+        for own, other, is_sender in (("from_address", "to_address", True), ("to_address", "from_address", False))
+    ]
+    counterparty = F.when(F.col("other") != F.col("address"), F.col("other"))
     return (
-        sides.where("address IS NOT NULL")
+        transfers.distinct()
+        .select(F.inline(F.array(sides)), "token_address", "block_timestamp")
+        .dropna(subset=["address"])
         .groupBy("address")
         .agg(
-            *named(
-                sent="count_if(is_sender)",
-                received="count_if(NOT is_sender)",
-                token_count="count(DISTINCT token_address)",
-                counterparties="count(DISTINCT if(other <> address, other, NULL))",
-                active_days=f"count(DISTINCT {BLOCK_DATE})",
-                first_seen="min(block_timestamp)",
-                last_seen="max(block_timestamp)",
-            )
+            F.count_if("is_sender").alias("sent"),
+            F.count_if(~F.col("is_sender")).alias("received"),
+            F.count_distinct("token_address").alias("token_count"),
+            F.count_distinct(counterparty).alias("counterparties"),
+            F.count_distinct(block_date()).alias("active_days"),
+            F.min("block_timestamp").alias("first_seen"),
+            F.max("block_timestamp").alias("last_seen"),
         )
     )

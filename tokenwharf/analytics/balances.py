@@ -1,8 +1,8 @@
 """Exact balances and supplies. They are net of the transfers given, so without full history they can be negative."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account, is_zero
 from tokenwharf.functions.amounts import (
     amount_text,
@@ -13,75 +13,94 @@ from tokenwharf.functions.amounts import (
     sum_amounts,
     to_amount,
 )
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.operators.ranking import top_per_group
 from tokenwharf.schemas import LOG_KEY
 
 HOLDING = ["token_address", "address"]
 
-# Running sums follow a grouping by day, so a window holds one row per calendar day at most.
-_THROUGH_DAY = "ORDER BY block_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
 
 def scaled_amounts(stored: DataFrame) -> DataFrame:
     """Each target row's `amount` in whole tokens, by its own `decimals`, without losing a digit."""
-    amount = f"{scaled_amount('value', 'decimals')} AS amount"
-    return stored.selectExpr("token_address", *LOG_KEY, "value", "decimals", amount)
+    amount = scaled_amount(stored.value, stored.decimals).alias("amount")
+    return stored.select("token_address", *LOG_KEY, "value", "decimals", amount)
 
 
 def with_amounts(transfers: DataFrame) -> DataFrame:
     """The transfers that name a token and a readable amount."""
-    return transfers.where(f"token_address IS NOT NULL AND {is_amount('value')}")
+    return transfers.where(transfers.token_address.isNotNull() & is_amount(transfers.value))
 
 
 def postings(transfers: DataFrame) -> DataFrame:
     """Two signed rows per transfer from `with_amounts`: a credit to its receiver and a debit to its sender."""
-    sides = transfers.select("*", *named(moved=to_amount("value"))).selectExpr(
-        "token_address",
-        "block_timestamp",
-        f"stack(2, to_address, moved, from_address, {negated('moved')}) AS (address, amount)",
+    moved = F.col("moved")
+    credit = F.struct(F.col("to_address").alias("address"), moved.alias("amount"))
+    debit = F.struct(F.col("from_address").alias("address"), negated(moved).alias("amount"))
+    return (
+        transfers.withColumn("moved", to_amount(transfers.value))
+        .select("token_address", "block_timestamp", F.inline(F.array(credit, debit)))
+        .where(is_account("address"))
     )
-    return sides.where(is_account("address"))
 
 
 def balance_history(transfers: DataFrame) -> DataFrame:
     """Per token, address and day on which it moved the token: that day's net change and the balance after it."""
-    changes = (
-        postings(with_amounts(transfers).where("block_timestamp IS NOT NULL").distinct())
-        .groupBy(*HOLDING, *named(block_date=BLOCK_DATE))
-        .agg(*named(change=sum_amounts("amount")))
+    return (
+        postings(with_amounts(transfers).dropna(subset=["block_timestamp"]).distinct())
+        .groupBy(*HOLDING, block_date())
+        .agg(sum_amounts(F.col("amount")).alias("net_change"))
+        .withColumn("balance", sum_amounts(F.col("net_change"), _through_day(*HOLDING)))
+        .transform(_as_texts, "net_change", "balance")
     )
-    running = changes.select("*", *named(total=sum_amounts("change", f"PARTITION BY token_address, address {_THROUGH_DAY}")))
-    return running.select(*HOLDING, "block_date", *named(net_change=amount_text("change"), balance=amount_text("total")))
 
 
 def top_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
     """Each token's `count` largest positive balances, its number of holders, and each one's share of all held."""
-    totals = postings(with_amounts(transfers).distinct()).groupBy(HOLDING).agg(*named(total=sum_amounts("amount")))
-    # Texts of zero and of negative numbers sort below '1'; among the rest, the longer text is the larger number.
-    holders = totals.select("*", *named(balance=amount_text("total"))).where("balance >= '1'")
-    largest = top_per_group(holders.drop("total"), ["token_address"], ["length(balance) DESC", "balance DESC", "address"], count)
-    tokens = holders.groupBy("token_address").agg(*named(holders="count(*)", held=sum_amounts("total")))
-    return largest.join(tokens, "token_address").selectExpr(
-        "token_address",
-        "place",
-        "address",
-        "balance",
-        "holders",
-        f"DOUBLE(balance) / DOUBLE({amount_text('held')}) AS held_share",
+    balance = F.col("balance")
+    holders = (
+        postings(with_amounts(transfers).distinct())
+        .groupBy(HOLDING)
+        .agg(sum_amounts(F.col("amount")).alias("total"))
+        .withColumn("balance", amount_text(F.col("total")))
+        # Texts of zero and of negative numbers sort below '1'; among the rest, the longer is the larger.
+        .where(balance >= "1")
+    )
+    order = [F.length(balance).desc(), balance.desc(), "address"]
+    largest = top_per_group(holders.drop("total"), "token_address", order, count)
+    tokens = (
+        holders.groupBy("token_address")
+        .agg(F.count("*").alias("holders"), sum_amounts(F.col("total")).alias("held"))
+        .transform(_as_texts, "held")
     )
+    share = (balance.cast("double") / F.col("held").cast("double")).alias("held_share")
+    joined = largest.join(tokens, "token_address")
+    return joined.select("token_address", "place", "address", "balance", "holders", share)
 
 
 def supply_history(transfers: DataFrame) -> DataFrame:
     """Per token and day with a mint or burn: both sums, and the change of supply up to and including that day."""
     is_mint, is_burn = is_zero("from_address"), is_zero("to_address")
-    events = with_amounts(transfers).where(f"block_timestamp IS NOT NULL AND ({is_mint} OR {is_burn})").distinct()
-    days = (
-        events.select("*", *named(amount=to_amount("value")))
-        .groupBy("token_address", *named(block_date=BLOCK_DATE))
-        .agg(*named(mints=sum_amounts(f"if({is_mint}, amount, NULL)"), burns=sum_amounts(f"if({is_burn}, amount, NULL)")))
-        .select("*", *named(net=difference("mints", "burns")))
+    return (
+        with_amounts(transfers)
+        .where(F.isnotnull("block_timestamp") & (is_mint | is_burn))
+        .distinct()
+        .withColumn("amount", to_amount(F.col("value")))
+        .groupBy("token_address", block_date())
+        .agg(
+            sum_amounts(F.when(is_mint, F.col("amount"))).alias("minted"),
+            sum_amounts(F.when(is_burn, F.col("amount"))).alias("burned"),
+        )
+        .withColumn("net", difference(F.col("minted"), F.col("burned")))
+        .withColumn("supply_change", sum_amounts(F.col("net"), _through_day("token_address")))
+        .drop("net")
+        .transform(_as_texts, "minted", "burned", "supply_change")
     )
-    running = days.select("*", *named(total=sum_amounts("net", f"PARTITION BY token_address {_THROUGH_DAY}")))
-    texts = named(minted=amount_text("mints"), burned=amount_text("burns"), supply_change=amount_text("total"))
-    return running.select("token_address", "block_date", *texts)
+
+
+def _through_day(*keys: str) -> WindowSpec:
+    """Running sums follow a grouping by day, so this window holds one row per calendar day at most."""
+    return Window.partitionBy(*keys).orderBy("block_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _as_texts(rows: DataFrame, *amounts: str) -> DataFrame:
+    return rows.withColumns({name: amount_text(F.col(name)) for name in amounts})

@@ -1,17 +1,18 @@
 """Estimates from mergeable sketches, whose size does not depend on how many rows a group has."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenwharf.analytics.balances import with_amounts
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 
 ADDRESS_COLUMNS = ("token_address", "from_address", "to_address")
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 HyperLogLog registers give a standard error below 1%; small sets are counted almost exactly.
 _REGISTER_BITS = 14
@@ -22,26 +23,28 @@ _RANK_ACCURACY = 2000
 
 def active_addresses(transfers: DataFrame) -> DataFrame:
     """Per token and day: about how many addresses moved it that day, and in the week that ends with it."""
-    sides = transfers.dropna(subset=["token_address", "block_timestamp"]).selectExpr(
-        "token_address", f"{BLOCK_DATE} AS block_date", "stack(2, from_address, to_address) AS address"
-    )
     # The sketch would ignore an empty text, but not its hash.
-    item = f"if({is_account('address')}, xxhash64(address), NULL)"
-    days = sides.groupBy("token_address", "block_date").agg(*named(sketch=f"hll_sketch_agg({item}, {_REGISTER_BITS})"))
-    week = f"PARTITION BY token_address ORDER BY block_date RANGE BETWEEN {_WEEK_DAYS - 1} PRECEDING AND CURRENT ROW"
-    return days.selectExpr(
+    account = F.when(is_account("address"), F.xxhash64("address"))
+    days = (
+        transfers.dropna(subset=["token_address", "block_timestamp"])
+        .withColumn("address", F.explode(F.array("from_address", "to_address")))
+        .groupBy("token_address", block_date())
+        .agg(F.hll_sketch_agg(account, _REGISTER_BITS).alias("sketch"))
+    )
+    week = Window.partitionBy("token_address").orderBy(F.unix_date("block_date")).rangeBetween(1 - _WEEK_DAYS, 0)
+    return days.select(
         "token_address",
         "block_date",
-        "hll_sketch_estimate(sketch) AS daily_addresses",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({week})) AS weekly_addresses",
+        F.hll_sketch_estimate("sketch").alias("daily_addresses"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("weekly_addresses"),
     )
 
 
 def value_quantiles(transfers: DataFrame) -> DataFrame:
     """Per token: its exact number of distinct transfers, and the median, 90th and 99th percentile amount."""
-    quantiles = f"approx_percentile(DOUBLE(value), array(0.5, 0.9, 0.99), {_RANK_ACCURACY})"
-    tokens = with_amounts(transfers).distinct().groupBy("token_address").agg(*named(transfers="count(*)", q=quantiles))
-    return tokens.selectExpr("token_address", "transfers", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    quantiles = F.percentile_approx(F.col("value").cast("double"), list(QUANTILES.values()), _RANK_ACCURACY)
+    columns = [quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return with_amounts(transfers).distinct().groupBy("token_address").agg(F.count("*").alias("transfers"), *columns)
 
 
 def heavy_addresses(transfers: DataFrame, share: float = 0.002, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
@@ -50,17 +53,18 @@ def heavy_addresses(transfers: DataFrame, share: float = 0.002, columns: Sequenc
     A first pass finds candidates in a frequent-items sketch. A second counts only these, and all other
     addresses together, so the addresses of the long tail are never shuffled.
     """
-    return reduce(DataFrame.union, [_heavy_values(transfers, column, share) for column in columns])
+    return reduce(DataFrame.unionByName, [_heavy_values(transfers, column, share) for column in columns])
 
 
 def _heavy_values(transfers: DataFrame, column: str, share: float) -> DataFrame:
-    entries = transfers.selectExpr(f"{column} AS entry").dropna()
-    candidates = entries.freqItems(["entry"], support=share / 2).selectExpr("explode(entry_freqItems) AS address")
+    entries = transfers.select(F.col(column).alias("entry")).dropna()
+    candidates = entries.freqItems(["entry"], support=share / 2).select(F.explode("entry_freqItems").alias("address"))
     # The sketch holds at most 2 / share candidates, which bounds both the broadcast and the list of counts.
-    counts = entries.join(F.broadcast(candidates), F.expr("entry = address"), "left").groupBy("address").count()
-    with_total = counts.agg(*named(total="sum(count)", counts="collect_list(struct(address, count))"))
+    marked = entries.join(F.broadcast(candidates), F.col("entry") == F.col("address"), "left")
+    counts = marked.groupBy("address").count()
     return (
-        with_total.selectExpr("total", "inline(counts)")
-        .where(f"address IS NOT NULL AND count >= {float(share)} * total")
-        .selectExpr(f"'{column}' AS column_name", "address", "count AS estimated_rows")
+        counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("address", "count")).alias("counts"))
+        .select("total", F.inline("counts"))
+        .where(F.isnotnull("address") & (F.col("count") >= F.col("total") * Decimal(str(share))))
+        .select(F.lit(column).alias("column_name"), "address", F.col("count").alias("estimated_rows"))
     )

@@ -1,10 +1,11 @@
 """Trading patterns that span several transfers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+from tokenwharf.functions.days import timestamp_literal
 from tokenwharf.operators.merge import matched_rows
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
@@ -25,15 +26,21 @@ def swaps(transfers: DataFrame) -> DataFrame:
 
     Only a transaction's two ends matter, so it is never gathered, and repeats need no removing.
     """
-    leg = f"struct({', '.join(_LEG)}, value)"
-    ends = transfers.dropna(subset=_TRANSACTION + _LEG).groupBy(_TRANSACTION).agg(*named(sold=f"min({leg})", bought=f"max({leg})"))
-    return ends.where("sold.from_address = bought.to_address AND sold.token_address <> bought.token_address").selectExpr(
-        *_TRANSACTION,
-        "sold.from_address AS trader",
-        "sold.token_address AS sold_token",
-        "sold.value AS sold_value",
-        "bought.token_address AS bought_token",
-        "bought.value AS bought_value",
+    leg = F.struct(*_LEG, "value")
+    first, last = F.col("first_leg"), F.col("last_leg")
+    return (
+        transfers.dropna(subset=_TRANSACTION + _LEG)
+        .groupBy(_TRANSACTION)
+        .agg(F.min(leg).alias("first_leg"), F.max(leg).alias("last_leg"))
+        .where((first.from_address == last.to_address) & (first.token_address != last.token_address))
+        .select(
+            *_TRANSACTION,
+            first.from_address.alias("trader"),
+            first.token_address.alias("sold_token"),
+            first.value.alias("sold_value"),
+            last.token_address.alias("bought_token"),
+            last.value.alias("bought_value"),
+        )
     )
 
 
@@ -43,37 +50,41 @@ def round_trips(transfers: DataFrame, within: timedelta = timedelta(hours=24)) -
     Two bots can pass one amount to and fro without end, so transfers are not paired. Each route has one
     timeline instead, along which the next moment with a transfer in each direction is looked up.
     """
+    upward, timestamp = F.col("upward"), F.col("block_timestamp")
     moves = materialize(_on_two_way_routes(transfers).distinct())
     moments = moves.groupBy(*_ROUTE, "moment").agg(
-        *named(up="max(if(upward, block_timestamp, NULL))", down="max(if(upward, NULL, block_timestamp))")
+        F.max(F.when(upward, timestamp)).alias("up"), F.max(F.when(~upward, timestamp)).alias("down")
     )
     timeline = with_running(
         moments,
         _ROUTE,
         "moment",
         _TIME_CHUNK_BITS,
-        next_up=Running("min", "up", "after"),
-        next_down=Running("min", "down", "after"),
+        next_up=Running("min", F.col("up"), "after"),
+        next_down=Running("min", F.col("down"), "after"),
     )
-    answered = lookup(moves, timeline, [*_ROUTE, "moment"]).selectExpr(
-        *transfers.columns, "if(upward, next_down, next_up) AS returned_at"
+    returned_at = F.when(upward, F.col("next_down")).otherwise(F.col("next_up"))
+    return (
+        lookup(moves, timeline, [*_ROUTE, "moment"])
+        .where(F.timestamp_diff("MICROSECOND", timestamp, returned_at) <= within // timedelta.resolution)
+        .select(*transfers.columns, returned_at.alias("returned_at"))
     )
-    return answered.where(f"timestampdiff(MICROSECOND, block_timestamp, returned_at) <= {within // timedelta.resolution}")
 
 
 def _on_two_way_routes(transfers: DataFrame) -> DataFrame:
     """Drop the great majority of transfers, whose route is used one way only, by shuffling just a hash of it."""
+    sender, receiver = F.col("from_address"), F.col("to_address")
+    placing = {
+        "lower_address": F.least(sender, receiver),
+        "upper_address": F.greatest(sender, receiver),
+        "upward": sender < receiver,
+        "moment": F.timestamp_diff("MICROSECOND", timestamp_literal(datetime(1970, 1, 1)), "block_timestamp"),
+    }
     moves = (
         transfers.dropna(subset=["token_address", "value", "block_timestamp"])
-        .where("from_address <> to_address")
-        .selectExpr(
-            "*",
-            "least(from_address, to_address) AS lower_address",
-            "greatest(from_address, to_address) AS upper_address",
-            "from_address < to_address AS upward",
-            "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', block_timestamp) AS moment",
-        )
-        .select("*", *named(route=f"xxhash64({', '.join(_ROUTE)})"))
+        .where(sender != receiver)
+        .withColumns(placing)
+        .withColumn("route", F.xxhash64(*_ROUTE))
     )
-    routes = moves.groupBy("route").agg(*named(two_way="min(upward) <> max(upward)"))
+    routes = moves.groupBy("route").agg((F.min("upward") != F.max("upward")).alias("two_way"))
     return matched_rows(moves, measured(routes.where("two_way").select("route"))).drop("route")

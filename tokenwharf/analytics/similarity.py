@@ -5,9 +5,9 @@ receivers ordered from rare to common, two similar audiences must share one of t
 only rare receivers propose pairs, a hub that receives every token proposes none, and no pair is missed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account
 from tokenwharf.operators.sizing import shuffle_partitions
 from tokenwharf.operators.skew import lookup
@@ -23,71 +23,103 @@ def similar_tokens(transfers: DataFrame, threshold: float = 0.5, min_audience: i
     """The pairs of tokens whose sets of receivers have a Jaccard similarity of at least `threshold`."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    received = transfers.where(f"token_address IS NOT NULL AND {is_account('to_address')}")
+    received = transfers.where(F.isnotnull("token_address") & is_account("to_address"))
     with Scratch(transfers.sparkSession, "similarity") as scratch:
-        audiences = scratch.keep(received.selectExpr("token_address AS token", "to_address AS receiver").distinct())
-        tokens = materialize(_with_stand_ins(audiences, min_audience))
-        stand_ins = tokens.where("token = stand_in").select("token", "size")
+        audiences = scratch.keep(received.select("token_address", "to_address").toDF("token", "receiver").distinct())
+        tokens = materialize(_with_stand_ins(audiences, min_audience, scratch))
+        stand_ins = tokens.where(tokens.token == tokens.stand_in).select("token", "size")
         members = scratch.keep(_with_rarity(lookup(audiences, stand_ins, "token"), audiences))
-        pairs = materialize(_verified(_candidates(members, threshold - _SLACK), members, threshold))
+        prefixes = scratch.keep(_prefixes(members, threshold - _SLACK))
+        candidates = scratch.keep(_candidates(prefixes, threshold - _SLACK))
+        pairs = materialize(_with_similarity(candidates, members).where(F.col("similarity") >= threshold))
     return _for_all_twins(pairs, tokens)
 
 
-def _with_stand_ins(audiences: DataFrame, min_audience: int) -> DataFrame:
+def _with_stand_ins(audiences: DataFrame, min_audience: int, scratch: Scratch) -> DataFrame:
     """Tokens with one and the same audience, by a 128-bit digest, are searched once, as their `stand_in`."""
-    digest = "struct(bit_xor(xxhash64(1, receiver)), bit_xor(xxhash64(2, receiver)))"
-    tokens = audiences.groupBy("token").agg(*named(size="count(*)", digest=digest)).where(f"size >= {int(min_audience)}")
-    stand_ins = tokens.groupBy("size", "digest").agg(*named(stand_in="min(token)"))
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "receiver")).alias(half) for half in ("upper", "lower")])
+    described = audiences.groupBy("token").agg(F.count("*").alias("size"), digest.alias("digest"))
+    tokens = scratch.keep(described.where(F.col("size") >= min_audience))
+    stand_ins = tokens.groupBy("size", "digest").agg(F.min("token").alias("stand_in"))
     return lookup(tokens, stand_ins, ["size", "digest"]).drop("digest")
 
 
 def _with_rarity(members: DataFrame, audiences: DataFrame) -> DataFrame:
     """Add each receiver's `level`. There are few enough levels for a window over one token's to stay small."""
-    level = f"floor(2 * log2(count)) * {_LEVELS_PER_FREQUENCY} + pmod(xxhash64(receiver), {_LEVELS_PER_FREQUENCY})"
-    levels = audiences.groupBy("receiver").count().select("receiver", *named(level=level))
+    frequency = F.floor(2 * F.log2("count"))
+    level = frequency * _LEVELS_PER_FREQUENCY + F.pmod(F.xxhash64("receiver"), _LEVELS_PER_FREQUENCY)
+    levels = audiences.groupBy("receiver").count().select("receiver", level.alias("level"))
     return lookup(members, levels, "receiver", skewed_like=audiences)
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a `token` and a `partner` at least as large that can still reach the threshold."""
-    # The larger of two similar audiences shares `threshold` of itself, and the smaller even more.
-    small = _prefixes(members, 2 * threshold / (1 + threshold))
-    large = _prefixes(members, threshold).toDF("receiver", "partner", "partner_size", "partner_cut", "partner_rest")
-    meetings = lookup(large, small, "receiver").where(
-        f"(size < partner_size OR size = partner_size AND token < partner) AND size >= {threshold} * partner_size"
+def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
+    """Each token's rarest receivers, with where its prefix ends `as_larger` and `as_smaller` of a pair.
+
+    The larger of two similar audiences shares `threshold` of itself. The smaller shares even more, so its
+    prefix can be shorter.
+    """
+    so_far = F.sum("count").over(Window.partitionBy("token").orderBy("level"))
+    levels = members.groupBy("token", "size", "level").count().withColumn("rest", F.col("size") - so_far)
+    ends = levels.groupBy("token").agg(
+        _prefix_end(threshold).alias("as_larger"), _prefix_end(2 * threshold / (1 + threshold)).alias("as_smaller")
+    )
+    # The lowest levels hold the receivers of a single token, which nobody shares.
+    shareable = members.where(members.level >= _LEVELS_PER_FREQUENCY)
+    return lookup(shareable, ends, "token").where(F.col("level") <= F.col("as_larger.level"))
+
+
+def _prefix_end(shared: float) -> Column:
+    """Aggregate: the first `level` beyond which the `rest` of the audience is less than `shared` of it."""
+    is_beyond = F.col("rest") < shared * F.col("size")
+    return F.struct(
+        F.min(F.when(is_beyond, F.col("level"))).alias("level"), F.max(F.when(is_beyond, F.col("rest"))).alias("rest")
     )
-    # Up to the lower of the two cuts all shared receivers have been counted; beyond it, all might be shared.
-    at_most = "count(*) + max(if(cut <= partner_cut, rest, partner_rest))"
-    pairs = meetings.groupBy("token", "size", "partner", "partner_size").agg(*named(at_most=at_most))
-    needed = f"{threshold / (1 + threshold)} * (size + partner_size)"
-    return pairs.where(f"at_most >= {needed}").select("token", "partner", "partner_size")
 
 
-def _prefixes(members: DataFrame, shared: float) -> DataFrame:
-    """Each token's rarest receivers, up to a level `cut` beyond which its `rest` is below `shared` of it."""
-    so_far = "sum(count) OVER (PARTITION BY token ORDER BY level)"
-    levels = members.groupBy("token", "size", "level").count().select("*", *named(rest=f"size - {so_far}"))
-    cuts = levels.where(f"rest < {shared} * size").groupBy("token").agg(*named(cut="min(level)", rest="max(rest)"))
-    return lookup(members, cuts, "token").where("level <= cut").select("receiver", "token", "size", "cut", "rest")
+def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a `token` and a `partner` at least as large that can still reach the threshold."""
+    own, other = F.col("as_smaller"), F.col("as_larger")
+    size, partner_size = F.col("size"), F.col("partner_size")
+    smaller = prefixes.where(F.col("level") <= own.level).select("receiver", "token", "size", own)
+    larger = prefixes.select("receiver", F.col("token").alias("partner"), size.alias("partner_size"), other)
+    in_order = (size < partner_size) | ((size == partner_size) & (F.col("token") < F.col("partner")))
+    # Up to the end of the prefix that ends first, all shared receivers meet here; beyond it, all might be shared.
+    unseen = F.when(own.level <= other.level, own.rest).otherwise(other.rest)
+    return (
+        lookup(larger, smaller, "receiver")
+        .where(in_order & (size >= threshold * partner_size))
+        .groupBy("token", "size", "partner", "partner_size")
+        .agg((F.count("*") + F.max(unseen)).alias("shared_at_most"))
+        .where(F.col("shared_at_most") >= threshold / (1 + threshold) * (size + partner_size))
+        .select("token", "partner", "partner_size")
+    )
 
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _with_similarity(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Count the shared receivers of each candidate exactly, by a join, so that no audience is gathered."""
-    probes = lookup(members, candidates, "token")
-    shared = probes.join(members.selectExpr("token AS partner", "receiver"), ["partner", "receiver"], "left_semi")
-    counted = shared.groupBy("token", "size", "partner", "partner_size").count()
-    scored = counted.selectExpr(
-        "token", "partner", "count AS shared_receivers", "count / (size + partner_size - count) AS similarity"
+    partners = members.select(F.col("token").alias("partner"), "receiver")
+    shared = F.col("shared_receivers")
+    similarity = shared / (F.col("size") + F.col("partner_size") - shared)
+    return (
+        lookup(members, candidates, "token")
+        .join(partners, ["partner", "receiver"], "left_semi")
+        .groupBy("token", "size", "partner", "partner_size")
+        .agg(F.count("*").alias("shared_receivers"))
+        .select("token", "partner", shared, similarity.alias("similarity"))
     )
-    return scored.where(f"similarity >= {float(threshold)}D")
 
 
 def _for_all_twins(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Turn pairs of stand-ins into pairs of the tokens that they stand for. All work here yields output."""
-    twins = tokens.where("token <> stand_in").selectExpr("stand_in", "stand_in AS partner", "size", "1D").distinct()
-    links = pairs.withColumnRenamed("token", "stand_in").union(twins)
+    token, other, stand_in = F.col("token"), F.col("other"), F.col("stand_in")
+    with_itself = tokens.where(token != stand_in).select(
+        stand_in, stand_in.alias("partner"), F.col("size").alias("shared_receivers"), F.lit(1.0).alias("similarity")
+    )
+    links = pairs.withColumnRenamed("token", "stand_in").unionByName(with_itself.distinct())
     halves = lookup(tokens, links, "stand_in").repartition(shuffle_partitions(tokens), "token")
-    whole = lookup(halves, tokens.selectExpr("stand_in AS partner", "token AS other"), "partner")
-    return whole.where("stand_in <> partner OR token < other").selectExpr(
-        "least(token, other) AS token_a", "greatest(token, other) AS token_b", "shared_receivers", "similarity"
+    return (
+        lookup(halves, tokens.select(stand_in.alias("partner"), token.alias("other")), "partner")
+        .where((stand_in != F.col("partner")) | (token < other))
+        .withColumns({"token_a": F.least(token, other), "token_b": F.greatest(token, other)})
+        .select("token_a", "token_b", "shared_receivers", "similarity")
     )

@@ -5,7 +5,8 @@ from tokenwharf.plans.sql import TRANSFER_COLUMNS
 ZERO = "('0x' || repeat('0', 40))"
 
 _TRANSFERS = """(
-    SELECT *, block_timestamp::DATE AS block_date, if(regexp_full_match(value, '[0-9]{1,78}'), value, NULL)::BIGNUM AS amount
+    SELECT *, block_timestamp::DATE AS block_date,
+        if(regexp_full_match(value, '[0-9]{1,78}'), value, NULL)::BIGNUM AS amount
     FROM (SELECT DISTINCT * FROM token_transfers))"""
 
 POSTINGS = f"""(
@@ -36,7 +37,8 @@ TOKEN_DAYS = f"""
     FROM {_TRANSFERS} WHERE token_address IS NOT NULL AND block_date IS NOT NULL GROUP BY token_address, block_date"""
 
 TOP_TOKENS = """
-    SELECT block_date, (row_number() OVER (PARTITION BY block_date ORDER BY transfers DESC, token_address))::INT AS place,
+    SELECT block_date,
+        (row_number() OVER (PARTITION BY block_date ORDER BY transfers DESC, token_address))::INT AS place,
         token_address, symbol, transfers, transfers / sum(transfers) OVER (PARTITION BY block_date) AS day_share
     FROM (
         SELECT block_timestamp::DATE AS block_date, token_address, min(symbol) AS symbol,
@@ -48,7 +50,8 @@ TOP_TOKENS = """
     QUALIFY place <= 10"""
 
 ADDRESS_PROFILES = f"""
-    SELECT address, count(*) FILTER (from_address = address) AS sent, count(*) FILTER (to_address = address) AS received,
+    SELECT address, count(*) FILTER (from_address = address) AS sent,
+        count(*) FILTER (to_address = address) AS received,
         count(DISTINCT token_address) AS token_count,
         count(DISTINCT nullif(if(from_address = address, to_address, from_address), address)) AS counterparties,
         count(DISTINCT block_date) AS active_days, min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen
@@ -88,7 +91,8 @@ SWAPS = """
             row_number() OVER (PARTITION BY block_hash, transaction_hash
                 ORDER BY log_index, token_address, from_address, to_address, value NULLS FIRST) AS leg
         FROM (SELECT DISTINCT * FROM token_transfers)
-        WHERE log_index IS NOT NULL AND token_address IS NOT NULL AND from_address IS NOT NULL AND to_address IS NOT NULL)
+        WHERE log_index IS NOT NULL AND token_address IS NOT NULL
+            AND from_address IS NOT NULL AND to_address IS NOT NULL)
     SELECT block_hash, transaction_hash, a.from_address AS trader, a.token_address AS sold_token, a.value AS sold_value,
         z.token_address AS bought_token, z.value AS bought_value
     FROM legs a JOIN legs z USING (block_hash, transaction_hash)

@@ -1,16 +1,17 @@
 """Checks of the source feed on its own: repeats, blocks, columns, volume, and a sample to look at."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.functions.limits import is_oversize
 from tokenwharf.functions.rows import seeded_hash
+from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.ranking import top_per_group
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import LOG_KEY, TEXT
-from tokenwharf.sources.storage import materialize
+from tokenwharf.sources.storage import materialize, text_frame
 
 _BASELINE_DAYS = 7
 
@@ -18,9 +19,13 @@ _BASELINE_DAYS = 7
 def duplicate_log_keys(transfers: DataFrame) -> DataFrame:
     """The log entries that occur more than once: as a harmless `repeat`, in a `fork`, or as a `conflict`."""
     variants = transfers.dropna(subset=LOG_KEY).groupBy(transfers.columns).count()
-    counts = named(copies="sum(count)", variants="count(*)", block_hashes="count(DISTINCT block_hash)")
-    kind = "CASE WHEN variants = 1 THEN 'repeat' WHEN block_hashes > 1 THEN 'fork' ELSE 'conflict' END"
-    return variants.groupBy(LOG_KEY).agg(*counts).where("copies > 1").select("*", *named(kind=kind))
+    entries = variants.groupBy(LOG_KEY).agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("variants"),
+        F.count_distinct("block_hash").alias("block_hashes"),
+    )
+    kind = F.when(entries.variants == 1, "repeat").when(entries.block_hashes > 1, "fork").otherwise("conflict")
+    return entries.where(entries.copies > 1).withColumn("kind", kind)
 
 
 def inconsistent_blocks(transfers: DataFrame) -> DataFrame:
@@ -28,77 +33,79 @@ def inconsistent_blocks(transfers: DataFrame) -> DataFrame:
 
     A block should have one hash and one timestamp, share it with no other, and not precede a lower block.
     """
-    placed = transfers.where("block_number > 0").select("block_number", "block_timestamp", "block_hash").dropna()
-    sightings = materialize(placed.distinct())
-    shared = sightings.groupBy("block_timestamp").agg(*named(shared="min(block_number) < max(block_number)"))
+    placed = transfers.select("block_number", "block_timestamp", "block_hash").dropna()
+    sightings = materialize(placed.where(placed.block_number > 0).distinct())
+    is_shared = F.min("block_number") < F.max("block_number")
+    shared = sightings.groupBy("block_timestamp").agg(is_shared.alias("shared")).where("shared")
     blocks = (
-        lookup(sightings, shared.where("shared"), "block_timestamp", "left")
+        lookup(sightings, shared, "block_timestamp", "left")
         .groupBy("block_number")
         .agg(
-            *named(
-                hashes="count(DISTINCT block_hash)",
-                timestamps="count(DISTINCT block_timestamp)",
-                first_timestamp="min(block_timestamp)",
-                shares_timestamp="count(shared) > 0",
-            )
+            F.count_distinct("block_hash").alias("hashes"),
+            F.count_distinct("block_timestamp").alias("timestamps"),
+            F.min("block_timestamp").alias("first_timestamp"),
+            (F.count("shared") > 0).alias("shares_timestamp"),
         )
     )
-    compared = with_running(blocks, [], "block_number", latest_below=Running("max", "first_timestamp", "before"))
-    flagged = compared.select(*blocks.columns, *named(runs_backwards="coalesce(first_timestamp < latest_below, false)"))
-    return flagged.where("hashes > 1 OR timestamps > 1 OR shares_timestamp OR runs_backwards")
+    first = F.col("first_timestamp")
+    return (
+        with_running(blocks, [], "block_number", latest_below=Running("max", first, "before"))
+        .withColumn("runs_backwards", first < F.coalesce("latest_below", first))
+        .where((F.greatest("hashes", "timestamps") > 1) | F.col("shares_timestamp") | F.col("runs_backwards"))
+        .drop("latest_below")
+    )
 
 
 def source_profile(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The `column_profile` of both sources."""
-    return column_profile(transfers, "token_transfers").union(column_profile(tokens, "tokens"))
+    return column_profile(transfers, "token_transfers").unionByName(column_profile(tokens, "tokens"))
 
 
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column: how empty, how repetitive and how wide it is, and how often too wide for the target."""
-    texts = [field.name for field in table.schema if field.dataType == TEXT]
-    cells = [f"'{name}', CAST({name} AS STRING), {is_oversize(name)}" for name in table.columns]
-    values = table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, oversize)")
-    # A row of weight zero per column keeps the columns of an empty table in the profile.
-    every_column = table.sparkSession.sql("SELECT explode(:names), NULL, NULL, 0L", args={"names": table.columns})
-    is_text = f"column_name IN ({', '.join(map(repr, texts)) or 'NULL'})"
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("value"),
+            is_oversize(name).alias("oversize"),
+        )
+        for name in table.columns
+    ]
+    tallies = table.select(F.inline(F.array(cells))).groupBy("column_name", "value", "oversize").count()
+    # A tally of zero per column keeps the columns of an empty table in the profile.
+    every_column = text_frame(table.sparkSession, "column_name", table.columns).withColumn("count", F.lit(0))
+
+    value = F.col("value")
+    is_text = F.col("column_name").isin([field.name for field in table.schema if field.dataType == TEXT])
     return (
-        values.groupBy(values.columns)
-        .count()
-        .union(every_column)
-        .groupBy(*named(table_name=repr(table_name)), "column_name")
+        tallies.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
         .agg(
-            *named(
-                total_rows="sum(count)",
-                null_rows="sum(if(value IS NULL, count, 0))",
-                distinct_values="count(value)",
-                empty_rows=f"if({is_text}, sum(if(value = '', count, 0)), NULL)",
-                max_chars=f"if({is_text}, max(length(value)), NULL)",
-                oversize_rows="sum(if(oversize, count, 0))",
-            )
+            F.sum("count").alias("total_rows"),
+            sum_where(value.isNull(), "count").alias("null_rows"),
+            F.count(value).alias("distinct_values"),
+            F.when(is_text, sum_where(value == "", "count")).alias("empty_rows"),
+            F.when(is_text, F.max(F.length(value))).alias("max_chars"),
+            sum_where(F.col("oversize"), "count").alias("oversize_rows"),
         )
     )
 
 
 def volume_alerts(transfers: DataFrame, factor: float = 2) -> DataFrame:
     """Every calendar day's distinct transfers, flagged if `factor` times above or below the prior week's median."""
-    dated = transfers.where("block_timestamp IS NOT NULL")
-    counted = dated.distinct().groupBy(*named(day=BLOCK_DATE)).count()
-    calendar = dated.agg(*named(days=f"sequence(min({BLOCK_DATE}), max({BLOCK_DATE}))")).selectExpr("explode(days)", "0L")
-    daily = counted.union(calendar).groupBy("day").agg(*named(count="sum(count)"))
     # Each day hands its count to itself and to the week after it, which needs no window over all days.
-    handed_on = daily.selectExpr("*", f"explode(sequence(0, {_BASELINE_DAYS})) AS age")
-    compared = handed_on.groupBy(*named(block_date="date_add(day, age)")).agg(
-        *named(
-            transfers="max(count) FILTER (WHERE age = 0)",
-            baseline=f"if(count_if(age > 0) = {_BASELINE_DAYS}, BIGINT(median(count) FILTER (WHERE age > 0)), NULL)",
-        )
+    handed_on = _daily_volumes(transfers).withColumn("age", F.explode(F.lit(list(range(_BASELINE_DAYS + 1)))))
+    own, earlier = F.when(F.col("age") == 0, F.col("count")), F.when(F.col("age") > 0, F.col("count"))
+    days = handed_on.groupBy(F.date_add("block_date", "age").alias("block_date")).agg(
+        F.max(own).alias("transfers"),
+        F.when(F.count(earlier) == _BASELINE_DAYS, F.median(earlier).cast("bigint")).alias("baseline"),
+    )
+    alert = (
+        F.when(days.transfers > factor * days.baseline, "high")
+        .when(factor * days.transfers < days.baseline, "low")
+        .when(days.baseline.isNotNull(), "normal")
     )
-    alert = f"""CASE
-        WHEN transfers > {float(factor)} * baseline THEN 'high'
-        WHEN {float(factor)} * transfers < baseline THEN 'low'
-        WHEN baseline IS NOT NULL THEN 'normal'
-    END"""
-    return compared.where("transfers IS NOT NULL").select("*", *named(alert=alert))
+    return days.where(days.transfers.isNotNull()).withColumn("alert", alert)
 
 
 def daily_sample(transfers: DataFrame, per_day: int = 10, seed: int = 20230505) -> DataFrame:
@@ -106,7 +113,16 @@ def daily_sample(transfers: DataFrame, per_day: int = 10, seed: int = 20230505)
 
     Rows are drawn by a seeded hash of their content, so neither their order nor their storage matters.
     """
-    dated = transfers.distinct().select("*", *named(day=BLOCK_DATE, draw=seeded_hash(transfers.columns, seed)))
-    drawn = top_per_group(dated, ["day"], ["draw", *transfers.columns], per_day)
-    sizes = dated.groupBy(*named(sized_day="day")).agg(*named(day_rows="count(*)"))
-    return drawn.join(sizes, drawn.day.eqNullSafe(sizes.sized_day)).selectExpr(*transfers.columns, "day_rows")
+    dated = transfers.distinct().withColumns({"day": block_date(), "draw": seeded_hash(transfers.schema, seed)})
+    drawn = top_per_group(dated, "day", ["draw", *transfers.columns], per_day)
+    sizes = dated.groupBy(F.col("day").alias("sized_day")).agg(F.count("*").alias("day_rows"))
+    return drawn.join(sizes, F.col("day").eqNullSafe(F.col("sized_day"))).select(*transfers.columns, "day_rows")
+
+
+def _daily_volumes(transfers: DataFrame) -> DataFrame:
+    """The `count` of distinct transfers on every day from the first to the last, 0 for a day without any."""
+    dated = transfers.dropna(subset=["block_timestamp"])
+    span = dated.agg(F.sequence(F.min(block_date()), F.max(block_date())).alias("days"))
+    calendar = span.select(F.explode("days").alias("block_date"), F.lit(0).alias("count"))
+    counted = dated.distinct().groupBy(block_date()).count()
+    return counted.unionByName(calendar).groupBy("block_date").agg(F.sum("count").alias("count"))

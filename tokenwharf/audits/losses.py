@@ -1,11 +1,12 @@
 """Where the extract loses or multiplies rows without saying so."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import normal_form
-from tokenwharf.functions.days import BLOCK_DATE
-from tokenwharf.functions.rules import BROKEN_RULE, IS_COMPLETE, IS_PREFIXED, IS_VALID
+from tokenwharf.functions.days import block_date
+from tokenwharf.functions.rules import broken_rule, is_complete, is_prefixed, is_valid
+from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.extract import listed_addresses, token_metadata, valid_transfers
 from tokenwharf.operators.merge import matched_rows, unmatched_rows
 from tokenwharf.operators.sizing import measured
@@ -15,16 +16,17 @@ from tokenwharf.schemas import METADATA
 ACCEPTED = "accepted"
 
 
-def with_outcome(rows: DataFrame, tokens: DataFrame, broken_rule: str = BROKEN_RULE) -> DataFrame:
-    """Add `outcome`: the first rule that a row breaks, else `unknown_token` if unlisted, else `accepted`."""
-    marked = lookup(rows, listed_addresses(tokens).selectExpr("*", "true AS listed"), "token_address", "left")
-    outcome = f"coalesce({broken_rule}, if(listed, '{ACCEPTED}', 'unknown_token'))"
-    return marked.selectExpr(*rows.columns, f"{outcome} AS outcome")
+def with_outcome(judged: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Turn the column `broken_rule` into `outcome`: that rule, else `unknown_token` if unlisted, else `accepted`."""
+    listed = listed_addresses(tokens).withColumn("if_listed", F.lit(ACCEPTED))
+    outcome = F.coalesce("broken_rule", "if_listed", F.lit("unknown_token")).alias("outcome")
+    return lookup(judged, listed, "token_address", "left").select(*judged.drop("broken_rule").columns, outcome)
 
 
 def rejected_transfers(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The source rows that the extract drops, repeats included, each with its `reason`."""
-    return with_outcome(transfers, tokens).where(f"outcome <> '{ACCEPTED}'").withColumnRenamed("outcome", "reason")
+    judged = with_outcome(transfers.withColumn("broken_rule", broken_rule()), tokens)
+    return judged.where(judged.outcome != ACCEPTED).withColumnRenamed("outcome", "reason")
 
 
 def extract_funnel(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -33,66 +35,67 @@ def extract_funnel(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     The join is only counted, never carried out: transfers are tallied per day and token, and the tallies
     are multiplied by the token's numbers of listings and versions.
     """
-    per_token = (
-        transfers.groupBy(transfers.columns)
-        .agg(*named(copies="count(*)"))
-        .groupBy("token_address", *named(block_date=BLOCK_DATE))
+    distinct = transfers.groupBy(transfers.columns).agg(F.count("*").alias("copies"))
+    tallies = distinct.groupBy("token_address", block_date()).agg(
+        F.sum("copies").alias("source"),
+        sum_where(is_complete(), "copies").alias("complete"),
+        sum_where(is_complete() & is_prefixed(), "copies").alias("prefixed"),
+        sum_where(is_valid(), "copies").alias("valid"),
+        F.count_if(is_valid()).alias("distinct_valid"),
+    )
+    return (
+        tallies.join(_listing_counts(tokens), "token_address", "left")
+        .fillna(0, ["listings", "versions"])
+        .groupBy("block_date")
         .agg(
-            *named(
-                source="sum(copies)",
-                complete=f"sum(if({IS_COMPLETE}, copies, 0))",
-                prefixed=f"sum(if({IS_COMPLETE} AND {IS_PREFIXED}, copies, 0))",
-                valid=f"sum(if({IS_VALID}, copies, 0))",
-                distinct_valid=f"count_if({IS_VALID})",
-            )
+            F.sum("source").alias("source_rows"),
+            F.sum("complete").alias("complete_rows"),
+            F.sum("prefixed").alias("prefixed_rows"),
+            F.sum("valid").alias("positive_rows"),
+            sum_where(F.col("listings") > 0, "valid").alias("listed_rows"),
+            F.sum(F.col("valid") * F.col("listings")).alias("paired_rows"),
+            F.sum(F.col("distinct_valid") * F.col("versions")).alias("extract_rows"),
         )
     )
-    stages = named(
-        source_rows="sum(source)",
-        complete_rows="sum(complete)",
-        prefixed_rows="sum(prefixed)",
-        positive_rows="sum(valid)",
-        listed_rows="sum(if(listings > 0, valid, 0))",
-        paired_rows="sum(valid * coalesce(listings, 0))",
-        extract_rows="sum(distinct_valid * coalesce(versions, 0))",
-    )
-    return per_token.join(_listing_counts(tokens), "token_address", "left").groupBy("block_date").agg(*stages)
 
 
 def unknown_tokens(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The tokens that are moved but not listed, with the listed address that each may be a misspelling of."""
     listed = listed_addresses(tokens)
-    unknown = (
-        unmatched_rows(transfers.where("token_address IS NOT NULL"), listed)
-        .distinct()
-        .groupBy("token_address")
-        .agg(*named(transfers="count(*)", first_seen="min(block_timestamp)", last_seen="max(block_timestamp)"))
+    unlisted = unmatched_rows(transfers.dropna(subset=["token_address"]), listed).distinct()
+    unknown = unlisted.groupBy("token_address").agg(
+        F.count("*").alias("transfers"),
+        F.min("block_timestamp").alias("first_seen"),
+        F.max("block_timestamp").alias("last_seen"),
     )
-    spelling = named(spelling=normal_form("token_address"))
-    likely = listed.groupBy(*spelling).agg(*named(likely_address="min(token_address)"))
-    return unknown.select("*", *spelling).join(likely, "spelling", "left").drop("spelling")
+    spelling = normal_form("token_address").alias("spelling")
+    likely = listed.groupBy(spelling).agg(F.min("token_address").alias("likely_address"))
+    return unknown.select("*", spelling).join(likely, "spelling", "left").drop("spelling")
 
 
 def metadata_conflicts(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The tokens listed with several sets of metadata, and the surplus rows that each adds to the extract."""
-    conflicts = measured(_listing_counts(tokens).where("versions > 1"))
+    conflicts = measured(_listing_counts(tokens).where(F.col("versions") > 1))
     affected = matched_rows(valid_transfers(transfers), conflicts.select("token_address")).distinct()
-    return conflicts.join(affected.groupBy("token_address").count(), "token_address", "left").selectExpr(
-        "token_address AS address",
-        "listings",
-        "versions",
-        "differing_columns",
-        "coalesce(count, 0) AS transfers",
-        "coalesce(count, 0) * (versions - 1) AS surplus_rows",
+    counted = affected.groupBy("token_address").agg(F.count("*").alias("transfers"))
+    return (
+        conflicts.join(counted, "token_address", "left")
+        .fillna(0, ["transfers"])
+        .withColumn("surplus_rows", F.col("transfers") * (F.col("versions") - 1))
+        .withColumnRenamed("token_address", "address")
     )
 
 
 def _listing_counts(tokens: DataFrame) -> DataFrame:
     """Per token: its listings, its distinct sets of metadata, and the columns in which these differ."""
-    differing = ", ".join(
-        f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in METADATA
-    )
     per_version = token_metadata(tokens).groupBy("token_address", *METADATA).count()
     return per_version.groupBy("token_address").agg(
-        *named(listings="sum(count)", versions="count(*)", differing_columns=f"concat_ws(',', {differing})")
+        F.sum("count").alias("listings"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *[F.when(_varies(name), name) for name in METADATA]).alias("differing_columns"),
     )
+
+
+def _varies(name: str) -> Column:
+    """Aggregate: whether the column takes several values, null counting as one."""
+    return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

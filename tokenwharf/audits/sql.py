@@ -59,10 +59,12 @@ UNKNOWN_TOKENS = f"""
 METADATA_CONFLICTS = f"""
     SELECT *, transfers * (versions - 1) AS surplus_rows FROM (
         SELECT address, count(*) AS listings, count(DISTINCT [symbol, name, decimals, total_supply]) AS versions,
-            concat_ws(',', if(count(DISTINCT [symbol]) > 1, 'symbol', NULL), if(count(DISTINCT [name]) > 1, 'name', NULL),
+            concat_ws(',', if(count(DISTINCT [symbol]) > 1, 'symbol', NULL),
+                if(count(DISTINCT [name]) > 1, 'name', NULL),
                 if(count(DISTINCT [decimals]) > 1, 'decimals', NULL),
                 if(count(DISTINCT [total_supply]) > 1, 'total_supply', NULL)) AS differing_columns,
-            (SELECT count(*) FROM (SELECT DISTINCT * FROM ({VALID_TRANSFERS})) WHERE token_address = address) AS transfers
+            (SELECT count(*) FROM (SELECT DISTINCT * FROM ({VALID_TRANSFERS})) WHERE token_address = address)
+                AS transfers
         FROM tokens WHERE address IS NOT NULL GROUP BY address
     ) WHERE versions > 1"""
 

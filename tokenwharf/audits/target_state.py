@@ -1,38 +1,40 @@
-"""Comparisons of the target's rows with a staged batch or with the sources."""
+"""Comparisons of the target's rows with a staged batch, with the sources or with another copy."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.functions.rows import digest
-from tokenwharf.operators.admission import HASH_BYTES, check_staged, to_staged
+from tokenwharf.functions.totals import sum_where
+from tokenwharf.operators.admission import check_staged, hash_bytes, to_staged
 from tokenwharf.operators.extract import enrich, listed_addresses, token_versions, valid_transfers
-from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows
+from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows, unmatched_rows
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
-from tokenwharf.schemas import BYTES, LOG_KEY, TARGET
+from tokenwharf.schemas import LOG_KEY, TARGET
 from tokenwharf.sources.storage import materialize
 
+# Of each row's digest, as many hex digits as fit a positive 64-bit number.
+_CHECKSUM_DIGITS = 15
+
 
 def dry_run(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per day, what a replace by timestamp would delete and keep, and how many deleted rows would not return."""
-    entries = batch_keys(staged.selectExpr(f"{HASH_BYTES} AS transaction_hash", "log_index"), LOG_KEY)
-    marked = lookup(stored.select(*LOG_KEY, "block_timestamp"), entries.selectExpr("*", "true AS returns"), LOG_KEY, "left")
-    both = staged.selectExpr("block_timestamp", "true AS in_batch", "true AS returns").union(
-        marked.selectExpr("block_timestamp", "false", "returns")
-    )
-    per_timestamp = both.groupBy("block_timestamp").agg(
-        *named(offered="count_if(in_batch)", held="count_if(NOT in_batch)", at_risk="count_if(returns IS NULL)")
-    )
-    return per_timestamp.groupBy(*named(block_date=BLOCK_DATE)).agg(
-        *named(
-            batch_rows="sum(offered)",
-            batch_timestamps="count_if(offered > 0)",
-            deleted_rows="sum(if(offered > 0, held, 0))",
-            kept_rows="sum(if(offered > 0, 0, held))",
-            lost_rows="sum(if(offered > 0, at_risk, 0))",
-        )
+    """Per day, what a replace by timestamp would delete and keep, and how many deleted rows would not return.
+
+    Of the rows that are kept, only the timestamps are counted, so the cost follows the batch.
+    """
+    deleted = matched_rows(stored.select(*LOG_KEY, "block_timestamp"), measured(batch_keys(staged)))
+    lost = unmatched_rows(deleted, batch_keys(staged.select(hash_bytes(), "log_index"), LOG_KEY))
+    sides = {"offered": staged, "held": stored, "lost": lost}
+    per_timestamp = count_copies(**{side: rows.select("block_timestamp") for side, rows in sides.items()})
+    in_batch = F.col("offered") > 0
+    return per_timestamp.groupBy(block_date()).agg(
+        F.sum("offered").alias("batch_rows"),
+        F.count_if(in_batch).alias("batch_timestamps"),
+        sum_where(in_batch, "held").alias("deleted_rows"),
+        sum_where(~in_batch, "held").alias("kept_rows"),
+        F.sum("lost").alias("lost_rows"),
     )
 
 
@@ -41,39 +43,35 @@ def change_feed(staged: DataFrame, stored: DataFrame) -> DataFrame:
     checked = check_staged(staged)
     batch = checked.drop("fault")
     copies = count_copies(inserted=batch, deleted=matched_rows(stored, measured(batch_keys(batch))))
-    changes = copies.where("inserted <> deleted").selectExpr(*batch.columns, "inserted - deleted AS copies_change")
-    return changes if checked.where("fault IS NOT NULL").isEmpty() else changes.where("false")
+    change = copies.inserted - copies.deleted
+    changes = copies.where(change != 0).select(*batch.columns, change.alias("copies_change"))
+    is_admitted = checked.where(checked.fault.isNotNull()).isEmpty()
+    return changes.where(F.lit(is_admitted))
 
 
 def reconcile(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day, how many rows of a fresh extract the target has and lacks, and how many it has beyond them."""
     # The comparison groups by whole rows, which removes the source's repeats without a shuffle of their own.
-    fresh = enrich(valid_transfers(transfers), token_versions(tokens))
-    return (
-        count_copies(fresh=fresh, stored=to_staged(stored))
-        .groupBy(*named(block_date=BLOCK_DATE))
-        .agg(
-            *named(
-                expected_rows="count_if(fresh > 0)",
-                target_rows="sum(stored)",
-                matched_rows="count_if(fresh > 0 AND stored > 0)",
-                missing_rows="count_if(stored = 0)",
-                unexpected_rows="count_if(fresh = 0)",
-                repeated_rows="sum(stored) - count_if(stored > 0)",
-            )
-        )
+    copies = count_copies(fresh=enrich(valid_transfers(transfers), token_versions(tokens)), stored=to_staged(stored))
+    is_expected, is_stored = copies.fresh > 0, copies.stored > 0
+    return copies.groupBy(block_date()).agg(
+        F.count_if(is_expected).alias("expected_rows"),
+        F.sum("stored").alias("target_rows"),
+        F.count_if(is_expected & is_stored).alias("matched_rows"),
+        F.count_if(~is_stored).alias("missing_rows"),
+        F.count_if(~is_expected).alias("unexpected_rows"),
+        (F.sum("stored") - F.count_if(is_stored)).alias("repeated_rows"),
     )
 
 
 def day_checksums(stored: DataFrame) -> DataFrame:
     """Per day, the number of rows and a checksum of them, by which two copies of the target can be compared.
 
-    The checksum adds up 60 bits of each row's digest, so it counts repeats and ignores order and storage.
+    The checksum adds up a part of each row's digest, so it counts repeats and ignores order and storage.
     """
-    columns = [f"hex({field.name})" if field.dataType == BYTES else field.name for field in TARGET]
-    number = f"CAST(conv(left({digest(columns)}, 15), 16, 10) AS DECIMAL(28, 0))"
-    return stored.groupBy(*named(block_date=BLOCK_DATE)).agg(
-        *named(stored_rows="count(*)", checksum=f"STRING(sum({number}))")
+    number = F.conv(F.substring(digest(TARGET), 1, _CHECKSUM_DIGITS), 16, 10).cast("decimal(28, 0)")
+    return stored.groupBy(block_date()).agg(
+        F.count("*").alias("stored_rows"), F.sum(number).cast("string").alias("checksum")
     )
 
 
@@ -85,23 +83,21 @@ def coverage_gaps(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) ->
     valid = valid_transfers(transfers)
     eligible = lookup(valid.distinct(), listed_addresses(tokens), "token_address", "left_semi", skewed_like=valid)
     per_block = eligible.groupBy("block_number").agg(
-        *named(transfers="count(*)", start_date=f"min({BLOCK_DATE})", end_date=f"max({BLOCK_DATE})")
+        F.count("*").alias("transfers"), F.min(block_date()).alias("start_date"), F.max(block_date()).alias("end_date")
     )
-    covered = batch_keys(stored, ["block_number"]).selectExpr("*", "block_number AS covered")
+    covered = batch_keys(stored, ["block_number"]).withColumn("covered", F.col("block_number"))
     blocks = materialize(per_block.join(covered, "block_number", "left"))
     return (
-        with_running(blocks, [], "block_number", gap=Running("max", "covered", "before"))
-        .where("covered IS NULL")
-        .groupBy("gap")
+        with_running(blocks, [], "block_number", covered_below=Running("max", F.col("covered"), "before"))
+        .where(F.isnull("covered"))
+        .groupBy("covered_below")
         .agg(
-            *named(
-                first_block="min(block_number)",
-                last_block="max(block_number)",
-                blocks="count(*)",
-                transfers="sum(transfers)",
-                start_date="min(start_date)",
-                end_date="max(end_date)",
-            )
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+            F.count("*").alias("blocks"),
+            F.sum("transfers").alias("transfers"),
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
         )
-        .drop("gap")
+        .drop("covered_below")
     )

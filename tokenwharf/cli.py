@@ -61,6 +61,7 @@ REPORTS: dict[str, tuple] = {
     "trace_minted_funds": (tracing.trace_mints, "transfers"),
     "address_segments": (segments.address_segments, "transfers"),
     "token_volume_forecast": (forecast.backtest, "transfers"),
+    "token_volume_outlook": (forecast.coming_week, "transfers"),
     "unusual_transfer_scores": (anomalies.transfer_scores, "transfers"),
 }
 

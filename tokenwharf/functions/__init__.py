@@ -1,13 +1 @@
-"""Spark SQL expressions, as text for `where`, `selectExpr` and `named`.
-
-All use built-in functions only and run inside the JVM. Text is used because a wide expression then
-reaches the JVM in one call, where the Column API needs several calls for each of its nodes.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns for `select` or `agg`, each computed by an SQL expression and named by its keyword."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+"""Column expressions on transfers. All are made of built-in functions, and so run inside the JVM."""

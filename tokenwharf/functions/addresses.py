@@ -1,21 +1,23 @@
-"""Expressions on account and token addresses."""
+"""Expressions on account and token addresses. Each takes the name of an address column."""
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Sender of every mint and receiver of every burn; nobody holds it.
 ZERO_ADDRESS = "0x" + "0" * 40
 
 
-def is_zero(address: str) -> str:
-    return f"({address} = '{ZERO_ADDRESS}')"
+def is_zero(name: str) -> Column:
+    return F.col(name) == ZERO_ADDRESS
 
 
-def is_account(address: str) -> str:
-    """True for an address that somebody can hold: neither null nor the zero address."""
-    return f"({address} IS NOT NULL AND NOT {is_zero(address)})"
+def is_account(name: str) -> Column:
+    """True for an address that somebody can hold, false for the zero address, and null for null."""
+    return F.col(name) != ZERO_ADDRESS
 
 
-def normal_form(address: str) -> str:
+def normal_form(name: str) -> Column:
     """The address without outer spaces, ASCII capitals or `0x`, so that misspellings compare equal."""
-    lowered = f"translate(trim({address}), '{ascii_uppercase}', '{ascii_lowercase}')"
-    return f"regexp_replace({lowered}, '^0x', '')"
+    return F.regexp_replace(F.translate(F.trim(name), ascii_uppercase, ascii_lowercase), "^0x", "")

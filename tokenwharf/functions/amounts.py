@@ -7,94 +7,98 @@ Carries are settled once, when a result becomes text.
 """
 
 from collections.abc import Iterable
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
 MAX_DIGITS = 78
 MAX_DECIMALS = 255
 
 _LIMBS = ("high", "middle", "low")
 _LIMB_DIGITS = 26
-_BASE = f"{10**_LIMB_DIGITS}BD"
-# While the middle limb is below this, it can be folded into the low one without overflow.
-_FOLDABLE = 10**10
+_BASE = Decimal(10**_LIMB_DIGITS)
 
 
-def is_amount(text: str) -> str:
+def is_amount(text: Column) -> Column:
     """True for 1 to 78 ASCII digits and nothing else, not even a final line break."""
-    return rf"({text} RLIKE r'\A[0-9]{{1,{MAX_DIGITS}}}\z')"
+    return text.rlike(rf"\A[0-9]{{1,{MAX_DIGITS}}}\z")
 
 
-def to_amount(digits: str) -> str:
-    """Split text that passed `is_amount` into limbs. Null gives an amount that sums ignore."""
+def to_amount(digits: Column) -> Column:
+    """Split text that passed `is_amount` into limbs. Absent limbs are null, which sums skip at no cost."""
 
-    def limb(lower_digits: int) -> str:
-        text = f"substring({digits}, {-lower_digits - _LIMB_DIGITS}, {_LIMB_DIGITS})"
-        return f"if(length({digits}) > {lower_digits}, CAST({text} AS DECIMAL(38, 0)), NULL)"
+    def limb(lower_digits: int) -> Column:
+        text = F.substring(digits, -lower_digits - _LIMB_DIGITS, _LIMB_DIGITS)
+        return F.when(F.octet_length(digits) > lower_digits, text.cast("decimal(38, 0)"))
 
     return _amount(limb(position * _LIMB_DIGITS) for position in (2, 1, 0))
 
 
-def negated(amount: str) -> str:
-    return _amount(f"-{amount}.{limb}" for limb in _LIMBS)
+def negated(amount: Column) -> Column:
+    return _amount(-amount[limb] for limb in _LIMBS)
 
 
-def difference(first: str, second: str) -> str:
-    return _amount(f"{a} - {b}" for a, b in zip(_limbs(first), _limbs(second)))
+def difference(first: Column, second: Column) -> Column:
+    return _amount(minuend - subtrahend for minuend, subtrahend in zip(_limbs(first), _limbs(second)))
 
 
-def sum_amounts(amount: str, over: str | None = None) -> str:
-    """Aggregate: the exact sum of the amounts of a group, or of the window that `over` specifies."""
-    window = f" OVER ({over})" if over else ""
-    return _amount(f"sum({amount}.{limb}){window}" for limb in _LIMBS)
+def sum_amounts(amount: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of the amounts of a group, or of the window `over`."""
+    sums = [F.sum(amount[limb]) for limb in _LIMBS]
+    return _amount(sums if over is None else [total.over(over) for total in sums])
 
 
-def amount_text(amount: str) -> str:
+def amount_text(amount: Column) -> Column:
     """The amount as decimal text without leading zeros, with `-` if negative; an empty sum reads `0`."""
     high, middle, low = _limbs(amount)
-    signed_top, _, _ = _carried(high, middle, low)
-    # Nearly every real amount takes the first branch, which needs none of the slow decimal divisions.
-    return f"""CASE
-        WHEN {high} = 0 AND abs({middle}) < {_FOLDABLE} THEN CAST({middle} * {_BASE} + {low} AS STRING)
-        WHEN {signed_top} < 0 THEN '-' || {_digits(f"-{high}", f"-{middle}", f"-{low}")}
-        ELSE {_digits(high, middle, low)}
-    END"""
+    settled = _carried(high, middle, low)
+    # Most real amounts take the first branch, which needs none of the slow decimal divisions.
+    return (
+        F.when((high == 0) & (middle == 0), low.cast("string"))
+        .when(settled[0] >= 0, _digits(*settled))
+        .otherwise(F.concat(F.lit("-"), _digits(*_carried(-high, -middle, -low))))
+    )
 
 
-def scaled_amount(value: str, decimals: str) -> str:
+def scaled_amount(value: Column, decimals: Column) -> Column:
     """`value` divided by ten to the power of `decimals`, as exact plain text; null if either is unreadable."""
-    places = f"try_cast({decimals} AS INT)"
-    readable = rf"{is_amount(value)} AND {decimals} RLIKE r'\A[0-9]{{1,3}}\z' AND {places} <= {MAX_DECIMALS}"
-    padded = f"repeat('0', {places}) || {value}"
-    whole = _without_leading_zeros(f"left({padded}, length({value}))")
-    fraction = f"trim(TRAILING '0' FROM substring({padded}, length({value}) + 1))"
-    return f"if({readable}, trim(TRAILING '.' FROM {whole} || '.' || {fraction}), NULL)"
+    zero, point = F.lit("0"), F.lit(".")
+    places = decimals.try_cast("int")
+    readable = is_amount(value) & decimals.rlike(r"\A[0-9]{1,3}\z") & (places <= MAX_DECIMALS)
+    padded = F.concat(F.repeat(zero, places), value)
+    whole = _without_leading_zeros(F.left(padded, F.length(value)))
+    fraction = F.rtrim(F.substr(padded, F.length(value) + 1), zero)
+    return F.when(readable, F.rtrim(F.concat(whole, point, fraction), point))
 
 
-def _amount(limbs: Iterable[str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {limb}" for name, limb in zip(_LIMBS, limbs)) + ")"
+def _amount(limbs: Iterable[Column]) -> Column:
+    return F.struct(*[limb.alias(name) for name, limb in zip(_LIMBS, limbs)])
 
 
-def _limbs(amount: str) -> list[str]:
-    return [f"coalesce({amount}.{limb}, 0)" for limb in _LIMBS]
+def _limbs(amount: Column) -> list[Column]:
+    return [F.coalesce(amount[limb], F.lit(0)) for limb in _LIMBS]
 
 
-def _carried(high: str, middle: str, low: str) -> tuple[str, str, str]:
+def _carried(high: Column, middle: Column, low: Column) -> tuple[Column, Column, Column]:
     """The same number with both lower limbs in range, so that the high limb alone bears the sign."""
+    carry, low = _divided_by_base(low)
+    carry, middle = _divided_by_base(middle + carry)
+    return high + carry, middle, low
 
-    def remainder(limb: str) -> str:
-        return f"pmod({limb}, {_BASE})"
-
-    def plus_carry(limb: str, lower: str) -> str:
-        return f"({limb} + ({lower} - {remainder(lower)}) DIV {_BASE})"
 
-    middle = plus_carry(middle, low)
-    return plus_carry(high, middle), remainder(middle), remainder(low)
+def _divided_by_base(limb: Column) -> tuple[Column, Column]:
+    """The quotient, rounded down, and the remainder."""
+    base = F.lit(_BASE)
+    remainder = F.pmod(limb, base)
+    return F.call_function("div", limb - remainder, base), remainder
 
 
-def _digits(high: str, middle: str, low: str) -> str:
-    top, *rest = [f"CAST({limb} AS STRING)" for limb in _carried(high, middle, low)]
-    return _without_leading_zeros(" || ".join([top, *[f"lpad({limb}, {_LIMB_DIGITS}, '0')" for limb in rest]]))
+def _digits(high: Column, middle: Column, low: Column) -> Column:
+    lower = [F.lpad(limb.cast("string"), _LIMB_DIGITS, "0") for limb in (middle, low)]
+    return _without_leading_zeros(F.concat(high.cast("string"), *lower))
 
 
-def _without_leading_zeros(digits: str) -> str:
+def _without_leading_zeros(digits: Column) -> Column:
     # Only zero trims down to the empty text, and only the empty text sorts before '0'.
-    return f"greatest(trim(LEADING '0' FROM {digits}), '0')"
+    return F.greatest(F.ltrim(digits, F.lit("0")), F.lit("0"))

@@ -5,6 +5,11 @@ is empty or holds a comma, quote or line break. An unquoted empty field is null,
 nothing is trimmed. Timestamps read `yyyy-MM-dd HH:mm:ss[.ffffff][ UTC]`.
 """
 
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tokenwharf.schemas import TIMESTAMP
@@ -17,57 +22,57 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?(?: UTC)?\z"
 _FULL_TIMESTAMP_CHARS = len("yyyy-MM-dd HH:mm:ss.ffffff")
 
-_QUOTE, _COMMA, _LINE_FEED, _CARRIAGE_RETURN = "'\"'", "','", "chr(10)", "chr(13)"
-_DOUBLED_QUOTE = "'\"\"'"
-
 
-def record_text(schema: StructType) -> str:
+def record_text(schema: StructType) -> Column:
     """The row as one CSV record, without a line end."""
-    # One function over all fields: spelling the rule out for each gives more code than the JVM will compile.
-    needs_quotes = f"text = '' OR {_has_any('text', _COMMA, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)}"
-    quoted = f"{_QUOTE} || replace(text, {_QUOTE}, {_DOUBLED_QUOTE}) || {_QUOTE}"
-    texts = ", ".join(map(_as_text, schema))
-    return f"array_join(transform(array({texts}), text -> if({needs_quotes}, {quoted}, text)), {_COMMA}, '')"
+    fields = F.transform(F.array(*map(_as_text, schema)), _quoted)
+    return F.array_join(fields, ",", null_replacement="").alias("csv_text")
 
 
-def split_records(text: str) -> str:
+def split_records(text: Column) -> Column:
     """The records of well-formed CSV text, without their line ends."""
-    return f"regexp_extract_all({text}, r'{_ENDED_RECORD}', 1)"
+    return F.regexp_extract_all(text, F.lit(_ENDED_RECORD), 1)
 
 
-def field_values(record: str) -> str:
+def field_values(record: Column) -> Column:
     """The values of the record's fields, or null if its quoting is broken."""
-    fields = f"""CASE
-        WHEN NOT {_has_any(record, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN)} THEN split({record}, {_COMMA}, -1)
-        WHEN {record} RLIKE r'{_RECORD}' THEN regexp_extract_all({record} || {_COMMA}, r'({_FIELD}),', 1)
-    END"""
-    inner = "substring(field, 2, length(field) - 2)"
-    return f"""transform({fields}, field -> CASE
-        WHEN startswith(field, {_QUOTE}) THEN replace({inner}, {_DOUBLED_QUOTE}, {_QUOTE})
-        WHEN field <> '' THEN field
-    END)"""
+    is_plain = ~_has_any(record, '"\r\n')
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), matched), _unquoted)
 
 
-def count_quotes(text: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, {_QUOTE})))"
+def count_quotes(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
-def parse_int32(text: str) -> str:
+def parse_int32(text: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits; null for anything else."""
-    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS INT), NULL)"
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_timestamp(text: str) -> str:
+def parse_timestamp(text: Column) -> Column:
     """A real date and time in the lake's form; null for anything else."""
-    return f"if({text} RLIKE r'{_TIMESTAMP}', try_cast(replace({text}, ' UTC') AS TIMESTAMP_NTZ), NULL)"
+    return F.when(text.rlike(_TIMESTAMP), F.replace(text, F.lit(" UTC")).try_cast("timestamp_ntz"))
+
+
+def _as_text(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    if field.dataType != TIMESTAMP:
+        return text
+    padded = F.when(text.contains("."), F.rpad(text, _FULL_TIMESTAMP_CHARS, "0")).otherwise(text)
+    return F.concat(padded, F.lit(" UTC"))
+
+
+def _quoted(text: Column) -> Column:
+    quote = F.lit('"')
+    in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when((text == "") | _has_any(text, ',"\r\n'), in_quotes).otherwise(text)
 
 
-def _as_text(field: StructField) -> str:
-    text = f"CAST({field.name} AS STRING)"
-    if field.dataType == TIMESTAMP:
-        return f"if(contains({text}, '.'), rpad({text}, {_FULL_TIMESTAMP_CHARS}, '0'), {text}) || ' UTC'"
-    return text
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
 
 
-def _has_any(text: str, *characters: str) -> str:
-    return "(" + " OR ".join(f"contains({text}, {character})" for character in characters) + ")"
+def _has_any(text: Column, characters: str) -> Column:
+    return reduce(or_, map(text.contains, characters))

@@ -1,14 +1,13 @@
 """Calendar expressions on zone-less timestamps. None of them consults the session's time zone."""
 
-from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
-Day = date | str
-
-BLOCK_DATE = "CAST(block_timestamp AS DATE)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# date_trunc would take a detour through the session's zone, which shifts the hour that summer time skips.
-HOUR_START = f"timestampadd(HOUR, hour(block_timestamp), CAST({BLOCK_DATE} AS TIMESTAMP_NTZ))"
+Day = date | str
+# In a set of days, None stands for the rows without a timestamp.
+Days = set[date | None]
 
 
 def as_date(day: Day) -> date:
@@ -16,25 +15,42 @@ def as_date(day: Day) -> date:
     return date.fromisoformat(str(day))
 
 
-def date_literal(day: Day | None) -> str:
-    return "NULL" if day is None else f"DATE '{as_date(day)}'"
+def date_literal(day: Day) -> Column:
+    return F.lit(as_date(day).isoformat()).cast("date")
+
+
+def timestamp_literal(moment: datetime) -> Column:
+    """Unlike `lit`, this does not read the moment in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def block_date() -> Column:
+    """The calendar day of `block_timestamp`."""
+    return F.col("block_timestamp").cast("date").alias("block_date")
+
+
+def hour_start() -> Column:
+    """`block_timestamp` cut to the hour. `date_trunc` would shift the hour that the session's summer time skips."""
+    midnight = block_date().cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour("block_timestamp"), midnight).alias("hour_start")
 
 
-def dated_between(first: Day | None, last: Day | None, zoned: bool = False) -> str:
+def dated_between(first: Day | None, last: Day | None, zoned: bool = False) -> Column:
     """True from the first instant of `first` to the last instant of `last`; None leaves that end open.
 
     The bounds apply to the bare `block_timestamp`, so they reach the scan. `zoned` is for a source whose
     timestamps are instants rather than zone-less.
     """
-    kind, zone = ("TIMESTAMP_LTZ", "Z") if zoned else ("TIMESTAMP_NTZ", "")
-    lower = "true" if first is None else f"block_timestamp >= {kind} '{as_date(first)} 00:00:00{zone}'"
-    upper = "true" if last is None else f"block_timestamp <= {kind} '{as_date(last)} 23:59:59.999999{zone}'"
-    return f"({lower} AND {upper})"
-
-
-def among_days(day: str, days: Iterable[Day | None]) -> str:
-    """True where the date expression `day` is one of `days`; None among them matches a null date."""
-    days = set(days)
-    dates = ", ".join(sorted(map(date_literal, days - {None})))
-    listed = f"{day} IN ({dates})" if dates else "false"
-    return f"({listed} OR {day} IS NULL)" if None in days else listed
+    kind, zone = ("timestamp_ltz", "Z") if zoned else ("timestamp_ntz", "")
+    moment, within = F.col("block_timestamp"), F.lit(True)
+    if first is not None:
+        within &= moment >= F.lit(f"{as_date(first)} 00:00:00{zone}").cast(kind)
+    if last is not None:
+        within &= moment <= F.lit(f"{as_date(last)} 23:59:59.999999{zone}").cast(kind)
+    return within
+
+
+def among_days(day: Column, days: Days) -> Column:
+    """True where the date `day` is one of `days`."""
+    listed = day.isin(sorted(each.isoformat() for each in days - {None}))
+    return listed | day.isNull() if None in days else listed

@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tokenwharf.schemas import STAGED
 
 MAX_CHARS = 50
@@ -16,18 +19,18 @@ def limited_texts(names: Iterable[str]) -> list[str]:
     return [name for name in names if name not in INTEGER_COLUMNS + UNLIMITED_COLUMNS]
 
 
-def too_long(texts: Iterable[str]) -> str:
-    """True if any of the texts has more than `MAX_CHARS` code points, else false; null always fits."""
-    lengths = ", ".join(f"length({text})" for text in texts)
-    return f"(greatest(0, {lengths}) > {MAX_CHARS})"
+def too_long(names: Iterable[str]) -> Column:
+    """True if a limited text among the columns has more than `MAX_CHARS` code points, else false; null fits."""
+    return F.greatest(F.lit(0), *map(F.length, limited_texts(names))) > MAX_CHARS
 
 
-def is_oversize(name: str) -> str:
+def is_oversize(name: str) -> Column:
     """True where the target could not hold this column's value."""
     if name in INTEGER_COLUMNS:
-        return f"({name} < {INT32_MIN} OR {name} > {INT32_MAX})"
-    return "false" if name in UNLIMITED_COLUMNS else too_long([name])
+        return ~F.col(name).between(INT32_MIN, INT32_MAX)
+    return F.lit(False) if name in UNLIMITED_COLUMNS else F.length(name) > MAX_CHARS
 
 
-# The name of the first column of a staged row that the target cannot hold, or null.
-MISFIT_COLUMN = "CASE " + " ".join(f"WHEN {is_oversize(name)} THEN '{name}'" for name in STAGED.names) + " END"
+def misfit_column() -> Column:
+    """The name of the first column of a staged row that the target cannot hold, or null."""
+    return F.coalesce(*[F.when(is_oversize(name), name) for name in STAGED.names])

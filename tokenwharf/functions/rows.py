@@ -1,16 +1,20 @@
 """Expressions on whole rows, in which nulls equal nulls and differ from empty text."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tokenwharf.schemas import BYTES
 
-def digest(columns: Sequence[str]) -> str:
+
+def digest(schema: StructType) -> Column:
     """The SHA-256 of the row in hex digits. Each value enters with its length, so no two rows read alike."""
-    texts = ", ".join(f"coalesce(octet_length(STRING({name})) || ':' || STRING({name}), '-')" for name in columns)
-    return f"sha2(concat({texts}), 256)"
+    texts = [F.hex(field.name) if field.dataType == BYTES else F.col(field.name).cast("string") for field in schema]
+    sized = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
+    return F.sha2(F.concat(*[F.coalesce(text, F.lit("-")) for text in sized]), 256)
 
 
-def seeded_hash(columns: Sequence[str], seed: int) -> str:
+def seeded_hash(schema: StructType, seed: int) -> Column:
     """A pseudo-random 64-bit number that depends on nothing but the row and the seed."""
     # xxhash64 skips nulls, so the flags are what tells a null sender from a null receiver.
-    fields = ", ".join(f"{name}, isnull({name})" for name in columns)
-    return f"xxhash64({int(seed)}L, {fields})"
+    return F.xxhash64(F.lit(seed), *schema.names, *map(F.isnull, schema.names))

@@ -1,18 +1,34 @@
 """The rules that a source row must meet to be extracted."""
 
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A transfer without one of these cannot be placed on the chain.
 REQUIRED = ["token_address", "transaction_hash", "log_index", "block_timestamp", "block_number", "block_hash"]
 
-IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED) + ")"
-IS_PREFIXED = "startswith(token_address, '0x')"
-# Zero is excluded too, which leaves out the first log entry of every block.
-IS_POSITIVE = "(block_number > 0 AND log_index > 0)"
 
-IS_VALID = f"({IS_COMPLETE} AND {IS_PREFIXED} AND {IS_POSITIVE})"
+def is_complete() -> Column:
+    return reduce(and_, map(F.isnotnull, REQUIRED))
+
+
+def is_prefixed() -> Column:
+    return F.col("token_address").startswith("0x")
+
+
+def is_positive() -> Column:
+    """Zero is excluded too, which leaves out the first log entry of every block."""
+    return (F.col("block_number") > 0) & (F.col("log_index") > 0)
+
+
+def is_valid() -> Column:
+    return is_complete() & is_prefixed() & is_positive()
+
 
-# The name of the first rule that a row breaks, or null.
-BROKEN_RULE = f"""CASE
-    WHEN NOT {IS_COMPLETE} THEN 'missing_field'
-    WHEN NOT {IS_PREFIXED} THEN 'bad_prefix'
-    WHEN NOT {IS_POSITIVE} THEN 'not_positive'
-END"""
+def broken_rule() -> Column:
+    """The name of the first rule that a row breaks, or null."""
+    return (
+        F.when(~is_complete(), "missing_field").when(~is_prefixed(), "bad_prefix").when(~is_positive(), "not_positive")
+    )

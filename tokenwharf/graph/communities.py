@@ -7,10 +7,11 @@ whole network into one community.
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+from tokenwharf.functions.totals import sum_where
 from tokenwharf.graph.components import connected_parts
-from tokenwharf.graph.network import Network, both_ways, relabel
+from tokenwharf.graph.network import Network, both_ways, relabel, without_loops
 from tokenwharf.operators.skew import HotKeys, lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
@@ -28,9 +29,10 @@ def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float =
         network = Network.of(transfers.distinct(), scratch)
         graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), sweeps, min_gain, scratch)
         members = _members(network.addresses, levels, scratch)
-        sizes = members.groupBy("node").agg(*named(community="min(address)", community_size="count(*)"))
+        sizes = members.groupBy("node").agg(F.min("address").alias("community"), F.count("*").alias("community_size"))
         communities = _in_main_network(sizes.join(_strengths(graph), "node"), graph, scratch)
-        described = communities.selectExpr("node", "community", "community_size", "inside / strength AS cohesion")
+        cohesion = (F.col("inside") / F.col("strength")).alias("cohesion")
+        described = communities.select("node", "community", "community_size", cohesion)
         return materialize(lookup(members, described, "node").drop("node"))
 
 
@@ -57,11 +59,12 @@ def _merge_levels(
 def _labels(graph: DataFrame, total: int, sweeps: int, scratch: Scratch) -> DataFrame:
     """One level: every `node` starts as a community of its own, and ends with the `label` it has moved to."""
     # The graph is symmetric, so the same nodes are hubs at both ends of its edges.
-    edges = graph.selectExpr("source AS node", "target AS neighbour", "weight").where("node <> neighbour")
+    edges = without_loops(graph).withColumnRenamed("source", "node")
     hubs = HotKeys.find(edges, ["node"])
-    state = _strengths(graph).selectExpr("node", "strength", "node AS label")
+    state = _strengths(graph).select("node", "strength", F.col("node").alias("label"))
     # Each edge knows the strength of the node that may move along it, which saves every sweep a join.
-    edges = scratch.keep(hubs.join(edges, state).selectExpr("neighbour AS node", "node AS mover", "strength", "weight"))
+    weighed = hubs.join(edges, state.drop("label"))
+    edges = scratch.keep(weighed.withColumnRenamed("node", "mover").withColumnRenamed("target", "node"))
     for sweep in range(sweeps):
         state = scratch.supersede(state, _moved(edges, state, hubs, total, downward=sweep % 2 == 0))
     scratch.release(edges)
@@ -74,20 +77,20 @@ def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downwa
     All nodes move at once, so two could swap places for ever. A sweep therefore allows moves only to lower
     labels, or only to higher ones.
     """
-    placed = lookup(state, state.groupBy("label").agg(*named(volume="sum(strength)")), "label")
-    joining = hubs.join(edges, placed.drop("strength")).selectExpr(
-        "mover AS node", "strength", "label", "volume", "weight", "false AS is_home"
-    )
-    staying = placed.selectExpr("*", "0L AS weight", "true AS is_home")
+    placed = lookup(state, state.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+    staying = placed.withColumns({"weight": F.lit(0), "is_home": F.lit(True)})
+    joining = hubs.join(edges, placed.drop("strength")).drop("node").withColumnRenamed("mover", "node")
     options = (
-        joining.unionByName(staying)
+        staying.unionByName(joining.withColumn("is_home", F.lit(False)))
         .groupBy("node", "strength", "label", "volume")
-        .agg(*named(weight="sum(weight)", is_home="bool_or(is_home)"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
     )
-    gain = f"weight - strength * ((volume - if(is_home, strength, 0)) / {total})"
-    best, home = f"max(struct({gain}, is_home, label)).label", "max(if(is_home, label, NULL))"
-    allowed = "least" if downward else "greatest"
-    return options.groupBy("node", "strength").agg(*named(label=f"{allowed}({home}, {best})"))
+    others = options.volume - F.when(options.is_home, options.strength).otherwise(0)
+    gain = options.weight - options.strength * (others / total)
+    best = F.max(F.struct(gain, "is_home", "label"))["label"]
+    home = F.max(F.when(options.is_home, options.label))
+    chosen = F.least(home, best) if downward else F.greatest(home, best)
+    return options.groupBy("node", "strength").agg(chosen.alias("label"))
 
 
 def _members(addresses: DataFrame, levels: list[DataFrame], scratch: Scratch) -> DataFrame:
@@ -104,22 +107,23 @@ def _members(addresses: DataFrame, levels: list[DataFrame], scratch: Scratch) ->
 def _in_main_network(communities: DataFrame, graph: DataFrame, scratch: Scratch) -> DataFrame:
     """A community never spans two components, so these are found on the small merged graph."""
     placed = scratch.keep(communities.join(connected_parts(graph, scratch), "node"))
-    parts = placed.groupBy("part").agg(*named(size="sum(community_size)", name="min(community)"))
+    parts = placed.groupBy("part").agg(F.sum("community_size").alias("size"), F.min("community").alias("name"))
     return placed.join(parts.orderBy(parts.size.desc(), "name").limit(1), "part", "left_semi")
 
 
 def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(*named(weight="sum(weight)"))
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _strengths(graph: DataFrame) -> DataFrame:
     """Per node, the weight of all its edges and of those `inside` it."""
-    sums = named(strength="sum(weight)", inside="sum(if(source = target, weight, 0))")
-    return graph.groupBy(*named(node="source")).agg(*sums)
+    return graph.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("strength"), sum_where(F.col("source") == F.col("target"), "weight").alias("inside")
+    )
 
 
 def _weight_and_modularity(graph: DataFrame) -> tuple[int, float]:
     """The total weight, and the modularity with each node as a community of its own."""
-    sums = _strengths(graph).selectExpr("sum(strength)", "sum(inside)", "sum(pow(strength, 2))")
+    sums = _strengths(graph).agg(F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2)))
     total, inside, squares = sums.first()
     return (total, inside / total - squares / total**2) if total else (0, 0.0)

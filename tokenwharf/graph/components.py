@@ -9,9 +9,9 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.graph.network import Network, relabel
+from tokenwharf.graph.network import Network, relabel, without_loops
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
@@ -24,7 +24,7 @@ def address_components(transfers: DataFrame) -> DataFrame:
     with Scratch(transfers.sparkSession, "components") as scratch:
         network = Network.of(transfers, scratch)
         members = materialize(network.addresses.join(connected_parts(network.edges, scratch), "node"))
-    parts = members.groupBy("part").agg(*named(component="min(address)", component_size="count(*)"))
+    parts = members.groupBy("part").agg(F.min("address").alias("component"), F.count("*").alias("component_size"))
     return lookup(members, parts, "part").select("address", "component", "component_size")
 
 
@@ -35,18 +35,22 @@ def connected_parts(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edge is left. Merged nodes are renamed by a hash, which is one-to-one on 64-bit numbers. In that random
     order each step removes a constant share of the nodes, so even a chain takes logarithmically many steps.
     """
+    new_name = F.xxhash64(F.min("target")).alias("merged")
     merges, stars = [], scratch.keep(_as_stars(edges))
     while not merges or not stars.isEmpty():
-        merges.append(scratch.keep(stars.groupBy(*named(node="source")).agg(*named(merged="xxhash64(min(target))"))))
-        between = relabel(stars, merges[-1]).where("source <> target").distinct()
-        stars = scratch.supersede(stars, _as_stars(between))
-
-    # A part is named after the step at which it became a single node, and after that node.
-    parts = merges[-1].select("node", *named(part=f"struct({len(merges) - 1} AS step, merged)"))
-    for step in reversed(range(len(merges) - 1)):
-        followed = lookup(merges[step], parts.toDF("merged", "part"), "merged", "left")
-        parts = followed.select("node", *named(part=f"coalesce(part, struct({step} AS step, merged))"))
-    return parts
+        merges.append(scratch.keep(stars.groupBy(F.col("source").alias("node")).agg(new_name)))
+        stars = scratch.supersede(stars, _as_stars(without_loops(relabel(stars, merges[-1])).distinct()))
+    return _final_parts(merges)
+
+
+def _final_parts(merges: list[DataFrame]) -> DataFrame:
+    """Follow nodes through all merges. A part is named after the node it ended as, and the step at which it did."""
+    first, *later = merges
+    ends_here = F.struct(F.lit(len(later)).alias("steps_left"), "merged")
+    if not later:
+        return first.select("node", ends_here.alias("part"))
+    followed = lookup(first, _final_parts(later).toDF("merged", "part"), "merged", "left")
+    return followed.select("node", F.coalesce("part", ends_here).alias("part"))
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:

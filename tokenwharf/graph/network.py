@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch
@@ -25,25 +25,31 @@ class Network:
     @classmethod
     def of(cls, transfers: DataFrame, scratch: Scratch) -> Network:
         """One edge per ordered pair of different accounts. Mints and burns would link everybody, and are left out."""
-        links = transfers.where(f"{is_account('from_address')} AND {is_account('to_address')} AND from_address <> to_address")
-        pairs = scratch.keep(links.groupBy(*named(source="from_address", target="to_address")).agg(*named(weight="count(*)")))
-        ordered = pairs.selectExpr("stack(2, source, target) AS address").distinct().orderBy("address")
-        addresses = scratch.keep(ordered.selectExpr("address", "monotonically_increasing_id() AS node"))
-        edges = scratch.keep(relabel(pairs, addresses))
-        scratch.release(pairs)
-        return cls(addresses, edges)
+        pairs = scratch.keep(
+            transfers.select(F.col("from_address").alias("source"), F.col("to_address").alias("target"))
+            .where(is_account("source") & is_account("target"))
+            .transform(without_loops)
+            .groupBy("source", "target")
+            .agg(F.count("*").alias("weight"))
+        )
+        ordered = pairs.select(F.explode(F.array("source", "target")).alias("address")).distinct().orderBy("address")
+        addresses = scratch.keep(ordered.withColumn("node", F.monotonically_increasing_id()))
+        return cls(addresses, scratch.supersede(pairs, relabel(pairs, addresses)))
 
 
 def relabel(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace both ends of each edge by way of `mapping`, whose two columns are the old and the new label."""
     relabelled = edges
     for end in ("source", "target"):
-        joined = lookup(relabelled, mapping.toDF(end, "_label"), end, skewed_like=edges)
-        relabelled = joined.selectExpr(*[f"_label AS {end}" if name == end else name for name in edges.columns])
+        joined = lookup(relabelled, mapping.toDF(end, "new_label"), end, skewed_like=edges)
+        relabelled = joined.withColumn(end, F.col("new_label")).select(edges.columns)
     return relabelled
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
-    others = [name for name in edges.columns if name not in ("source", "target")]
-    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
+    return edges.unionByName(edges.withColumns({"source": edges.target, "target": edges.source}))
+
+
+def without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("source") != F.col("target"))

@@ -1,8 +1,8 @@
 """PageRank of addresses, iterated until every single score is provably within a tolerance."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.graph.network import Network
 from tokenwharf.operators.sizing import tasks_for
 from tokenwharf.operators.skew import HotKeys
@@ -25,20 +25,21 @@ def address_pagerank(transfers: DataFrame, damping: float = 0.85, tolerance: flo
     with Scratch(spark, "pagerank") as scratch:
         network = Network.of(transfers, scratch)
         ranks = scratch.reopen(_converged_ranks(network, damping, tolerance / (1 + tolerance), scratch), spark)
-        (mean,) = ranks.selectExpr("coalesce(avg(rank), 1D)").first()
-        return materialize(network.addresses.join(ranks, "node").selectExpr("address", f"rank / {mean}D AS score"))
+        (mean,) = ranks.agg(F.avg("rank")).first()
+        score = (F.col("rank") / (mean or 1.0)).alias("score")
+        return materialize(network.addresses.join(ranks, "node").select("address", score))
 
 
 def _converged_ranks(network: Network, damping: float, shortfall: float, scratch: Scratch) -> DataFrame:
     """Sum the walks of length 0, 1, 2, … that end in each node; `gain` is what the last length added."""
-    start = f"{1 - damping}D"
     hubs = HotKeys.find(network.edges, ["source"], tasks_for(network.edges))
     flows = _in_fixed_partitions(scratch.keep(_flows(network, hubs, damping)), hubs, scratch)
+    start = F.lit(1.0 - damping)
     nodes = scratch.reopen(network.addresses, flows.sparkSession)
-    ranks, missing = nodes.selectExpr("node", f"{start} AS rank", f"{start} AS gain"), 1.0
+    ranks, missing = nodes.select("node", start.alias("rank"), start.alias("gain")), 1.0
     try:
         while missing > shortfall:
-            earlier, ranks = ranks, scratch.keep(_advanced(ranks, flows, hubs, start))
+            earlier, ranks = ranks, scratch.keep(_advanced(ranks, flows, hubs, damping))
             missing = _missing_share(earlier, ranks, damping)
             scratch.release(earlier)
     finally:
@@ -46,34 +47,18 @@ def _converged_ranks(network: Network, damping: float, shortfall: float, scratch
     return ranks
 
 
-def _missing_share(earlier: DataFrame, ranks: DataFrame, damping: float) -> float:
-    """An upper bound on the share of its true rank that any node still lacks.
-
-    If all gains have shrunk by some factor during a job, they do so during every later one, and what is still
-    to come is a geometric series on that job's growth. Where a gain exceeds this pace, the excess spreads as
-    the starting rank did, and so adds the same share at most to every rank. This holds for any factor below 1.
-    """
-    growth = "max(1 - earlier_rank / rank)"
-    factors = [damping ** (_STEPS_PER_JOB * pace) for pace in (0.75, 1, 1.5)]
-    bounds = [
-        f"({factor}D * {growth} + greatest(max(gain - {factor}D * earlier_gain), 0) / {1 - damping}D) / {1 - factor}D"
-        for factor in factors
-    ]
-    both = ranks.join(earlier.toDF("node", "earlier_rank", "earlier_gain"), "node")
-    return both.selectExpr(f"if(count(*) = 0, 0, least({', '.join(bounds)}))").first()[0]
-
-
 def _flows(network: Network, hubs: HotKeys, damping: float) -> DataFrame:
     """The `share` of its source's rank that each edge passes on; empty loops keep every node in the sums."""
-    shares = network.edges.groupBy("source").agg(*named(share=f"{float(damping)}D / count(*)"))
-    loops = network.addresses.selectExpr("node", "node", "0D")
-    return hubs.join(network.edges, shares).select("source", "target", "share").union(loops)
+    shares = network.edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
+    node = network.addresses.node
+    loops = network.addresses.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("share"))
+    return hubs.join(network.edges.drop("weight"), shares).unionByName(loops)
 
 
 def _in_fixed_partitions(flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:
     """Cache the flows by source, in a session whose sums arrive in the same partitions.
 
-    A step then shuffles nothing but its sums. A lost cache partition is rebuilt from the stored table.
+    A step then never shuffles the edges. A lost cache partition is rebuilt from the stored table.
     """
     settings = {
         "spark.sql.shuffle.partitions": str(tasks_for(flows)),
@@ -85,9 +70,26 @@ def _in_fixed_partitions(flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> D
     return hubs.scatter(reopened).repartition(*hubs.join_keys).persist()
 
 
-def _advanced(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, start: str) -> DataFrame:
-    sums = named(rank=f"{start} + sum(share * rank)", gain="sum(share * gain)")
+def _advanced(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+    rank = (1.0 - damping + F.sum(F.col("share") * F.col("rank"))).alias("rank")
+    gain = F.sum(F.col("share") * F.col("gain")).alias("gain")
     for _ in range(_STEPS_PER_JOB):
         senders = hubs.replicate(ranks.withColumnRenamed("node", "source")).hint("shuffle_hash")
-        ranks = flows.join(senders, hubs.join_keys).groupBy(*named(node="target")).agg(*sums)
+        ranks = flows.join(senders, hubs.join_keys).groupBy(F.col("target").alias("node")).agg(rank, gain)
     return ranks
+
+
+def _missing_share(earlier: DataFrame, ranks: DataFrame, damping: float) -> float:
+    """An upper bound on the share of its true rank that any node still lacks.
+
+    If all gains have shrunk by some factor during a job, they do so during every later one, and what is still
+    to come is a geometric series on that job's growth. Where a gain exceeds this pace, the excess spreads as
+    the starting rank did, and so adds the same share at most to every rank. This holds for any factor below 1.
+    """
+    factors = [damping ** (_STEPS_PER_JOB * pace) for pace in (0.75, 1, 1.5)]
+    extremes = ranks.join(earlier.toDF("node", "earlier_rank", "earlier_gain"), "node").agg(
+        F.max(1 - F.col("earlier_rank") / F.col("rank")),
+        *[F.max(F.col("gain") - factor * F.col("earlier_gain")) for factor in factors],
+    )
+    growth, *excesses = [max(extreme or 0.0, 0.0) for extreme in extremes.first()]
+    return min((factor * growth + excess / (1 - damping)) / (1 - factor) for factor, excess in zip(factors, excesses))

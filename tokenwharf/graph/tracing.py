@@ -10,8 +10,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import ZERO_ADDRESS, is_account
 from tokenwharf.operators.merge import batch_keys, matched_rows
 from tokenwharf.operators.sizing import tasks_for
@@ -30,29 +30,32 @@ def trace_mints(transfers: DataFrame) -> DataFrame:
 
     A chain starts with a mint, and each further transfer is sent by the previous receiver, strictly later.
     """
-    moves = transfers.select(_MOVE).dropna().where(f"{is_account('to_address')} AND from_address <> to_address")
+    leads_on = is_account("to_address") & (F.col("from_address") != F.col("to_address"))
+    moves = transfers.select(_MOVE).dropna().where(leads_on)
     with Scratch(transfers.sparkSession, "tracing") as scratch:
         distinct = scratch.keep(moves.distinct())
         slices = tasks_for(distinct)
         ranged = distinct.repartitionByRange(slices, *_MOVE)
-        sliced = scratch.supersede(distinct, ranged.selectExpr("*", "spark_partition_id() AS slice"))
+        sliced = scratch.supersede(distinct, ranged.withColumn("slice", F.spark_partition_id()))
         senders = scratch.keep(_senders_in_later_slices(sliced))
-        known = news = scratch.keep(_swept(sliced.selectExpr("*", "INT(NULL) AS hops"), slices))
+        known = news = scratch.keep(_swept(sliced.withColumn("hops", F.lit(None).cast("int")), slices))
         while not (handed := scratch.keep(_handed_on(news, senders))).isEmpty():
             onward = matched_rows(sliced.where(is_account("from_address")), batch_keys(handed, _RUN))
             found = _swept(onward.unionByName(handed, allowMissingColumns=True), slices)
             news = scratch.keep(_not_outdone(found, known))
             known = known.union(news)
-        return materialize(known.groupBy(_HOLDING).agg(*named(hops="min(hops)", first_block="min(block_number)")))
+        best = F.min("hops").alias("hops"), F.min("block_number").alias("first_block")
+        return materialize(known.groupBy(_HOLDING).agg(*best))
 
 
 def _senders_in_later_slices(sliced: DataFrame) -> DataFrame:
     """Who sends in which slice, for the tokens that span several."""
-    spans = sliced.groupBy("token_address").agg(*named(first="min(slice)", last="max(slice)")).where("first < last")
+    spans = sliced.groupBy("token_address").agg(F.min("slice").alias("lowest"), F.max("slice").alias("highest"))
+    later = F.explode(F.sequence(spans.lowest + 1, spans.highest)).alias("slice")
     # Each slice continues one token at most, which bounds the broadcast.
-    continued = spans.selectExpr("explode(sequence(first + 1, last)) AS slice", "token_address").hint("broadcast")
+    continued = F.broadcast(spans.where(spans.lowest < spans.highest).select(later, "token_address"))
     sent = sliced.join(continued, _RUN, "left_semi")
-    return sent.selectExpr("token_address", "from_address AS address", "slice AS later").distinct()
+    return sent.select("token_address", "from_address", "slice").toDF(*_HOLDING, "later").distinct()
 
 
 def _handed_on(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
@@ -61,17 +64,23 @@ def _handed_on(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
     One moment can straddle two slices, so an arrival travels with its moment. A slice gets the earliest
     arrival for each number of hops.
     """
-    useful = arrivals.join(senders, _HOLDING).where("slice < later")
-    earliest = useful.groupBy("later", *_HOLDING, "hops").agg(*named(moment=f"min(struct({', '.join(_MOMENT)}))"))
-    return earliest.selectExpr("later AS slice", "token_address", "address AS to_address", "hops", "moment.*")
+    return (
+        arrivals.join(senders, _HOLDING)
+        .where(F.col("slice") < F.col("later"))
+        .groupBy(F.col("later").alias("slice"), "token_address", F.col("address").alias("to_address"), "hops")
+        .agg(F.min(F.struct(*_MOMENT)).alias("moment"))
+        .select(*_RUN, "to_address", "hops", "moment.*")
+    )
 
 
 def _not_outdone(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """The arrivals for which none is known that is at least as early and at least as short."""
-    (outdone,) = named(
-        outdone="""new.token_address = old.token_address AND new.address = old.address AND old.hops <= new.hops
-            AND struct(old.block_number, old.log_index) <= struct(new.block_number, new.log_index)"""
-    )
+    outdone = [
+        F.col("old.token_address") == F.col("new.token_address"),
+        F.col("old.address") == F.col("new.address"),
+        F.col("old.hops") <= F.col("new.hops"),
+        F.struct("old.block_number", "old.log_index") <= F.struct("new.block_number", "new.log_index"),
+    ]
     return arrivals.alias("new").join(known.alias("old"), outdone, "left_anti")
 
 
@@ -104,5 +113,5 @@ def _swept(events: DataFrame, slices: int) -> DataFrame:
             found = batch.select([*_RUN, "to_address", *_MOMENT]).take(pa.array(positions, pa.int64()))
             yield found.rename_columns({"to_address": "address"}).add_column(3, "hops", pa.array(lengths, pa.int32()))
 
-    by_slice = events.selectExpr(*columns).repartitionById(slices, "slice")
+    by_slice = events.select(columns).repartitionById(slices, "slice")
     return by_slice.sortWithinPartitions(*_RUN, *_MOMENT).mapInArrow(sweep, _ARRIVALS)

@@ -6,23 +6,18 @@ borrows what is usual in general. A trait's score is in bits: 3 means that the t
 rarer than the token's most common one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.amounts import is_amount
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
-_UNKNOWN = -1
-_TRAITS = {
-    # The order of magnitude, two digits per class.
-    "amount": f"if({is_amount('value')}, (length(trim(LEADING '0' FROM value)) + 1) DIV 2, NULL)",
-    # The time of day, three hours per class.
-    "timing": "hour(block_timestamp) DIV 3",
-    # How often the party occurs in that role for this token: once, 2 to 7 times, 8 to 31 times, and so on.
-    "sender": "nvl2(from_address, floor((log2(coalesce(sent, 1)) + 1) / 2), NULL)",
-    "receiver": "nvl2(to_address, floor((log2(coalesce(received, 1)) + 1) / 2), NULL)",
-}
+TRAITS = ["amount", "timing", "sender", "receiver"]
+
+_UNKNOWN_CLASS = -1
+_DIGITS_PER_CLASS = 2
+_HOURS_PER_CLASS = 3
 # The habits of all tokens weigh as much as this many of the token's own transfers.
 _PRIOR_TRANSFERS = 5
 
@@ -30,48 +25,65 @@ _PRIOR_TRANSFERS = 5
 def transfer_scores(transfers: DataFrame) -> DataFrame:
     """Each distinct transfer of a token with a score per trait, their sum `score`, and the leading `reason`."""
     with Scratch(transfers.sparkSession, "anomalies") as scratch:
-        distinct = scratch.keep(transfers.where("token_address IS NOT NULL").distinct())
+        distinct = scratch.keep(transfers.dropna(subset=["token_address"]).distinct())
         described = materialize(_with_classes(distinct, scratch))
-    scores = {f"{trait}_score": f"{trait}_bits[{trait}]" for trait in _TRAITS}
-    traits = ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in _TRAITS)
+    scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
+    leading = F.greatest(*[F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in scores.items()])
     return (
         lookup(described, materialize(_habits(described)), "token_address")
-        .select(*transfers.columns, *named(**scores))
-        .select("*", *named(score=" + ".join(scores)))
-        .select("*", *named(reason=f"if(score > 0, greatest({traits}).trait, 'none')"))
+        .withColumns({f"{trait}_score": F.try_element_at(f"{trait}_bits", trait) for trait in TRAITS})
+        .select(*transfers.columns, *scores.values(), sum(scores.values()).alias("score"))
+        .withColumn("reason", F.when(F.col("score") > 0, leading.trait).otherwise("none"))
     )
 
 
 def _with_classes(transfers: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parties are counted by a hash, and most occur just once, which leaves little to join."""
-    counted = transfers
-    for address, count in (("from_address", "sent"), ("to_address", "received")):
-        party = named(party=f"xxhash64(token_address, {address})")
-        parties = transfers.select(*party)
-        regulars = scratch.keep(parties.groupBy("party").count().where("count > 1").toDF("party", count))
-        counted = lookup(counted.select("*", *party), regulars, "party", "left", skewed_like=parties).drop("party")
-    classes = {trait: f"INT(coalesce({value}, {_UNKNOWN}))" for trait, value in _TRAITS.items()}
-    return counted.select(*transfers.columns, *named(**classes))
+    value = F.col("value")
+    digits = F.when(is_amount(value), F.length(F.ltrim(value, F.lit("0"))))
+    described = _with_familiarity(transfers, transfers, "from_address", "sender", scratch)
+    described = _with_familiarity(described, transfers, "to_address", "receiver", scratch)
+    return (
+        described.withColumn("amount", F.ceil(digits / _DIGITS_PER_CLASS))
+        .withColumn("timing", F.floor(F.hour("block_timestamp") / _HOURS_PER_CLASS))
+        .fillna(_UNKNOWN_CLASS, TRAITS)
+    )
+
+
+def _with_familiarity(rows: DataFrame, transfers: DataFrame, address: str, trait: str, scratch: Scratch) -> DataFrame:
+    """Class each row by how often its address has that role for the token: once, 2 to 7 times, 8 to 31, and so on.
+
+    Parties are counted by a hash, and most occur just once, which leaves little to join.
+    """
+    party = F.xxhash64("token_address", address).alias("party")
+    parties = transfers.select(party)
+    regulars = scratch.keep(parties.groupBy("party").count().where(F.col("count") > 1))
+    familiarity = F.floor((F.log2(F.coalesce("count", F.lit(1))) + 1) / 2)
+    return (
+        lookup(rows.select("*", party), regulars, "party", "left", skewed_like=parties)
+        .withColumn(trait, F.when(F.isnotnull(address), familiarity))
+        .drop("party", "count")
+    )
 
 
 def _habits(described: DataFrame) -> DataFrame:
     """Per token and trait, a map from class to bits. All traits together have fewer than a hundred classes."""
-    pairs = ", ".join(f"'{trait}', {trait}" for trait in _TRAITS)
-    traits = described.selectExpr("token_address", f"stack({len(_TRAITS)}, {pairs}) AS (trait, class)")
-    prior = f"{_PRIOR_TRANSFERS} * count / sum(count) OVER (PARTITION BY trait)"
-    general = traits.groupBy("trait", "class").count().select("trait", "class", *named(prior=prior))
-    maps = {
-        f"{trait}_bits": f"map_from_entries(collect_list(struct(class, bits)) FILTER (WHERE trait = '{trait}'))"
-        for trait in _TRAITS
-    }
+    traits = described.unpivot("token_address", TRAITS, "trait", "class")
+    prior = _PRIOR_TRANSFERS * F.col("count") / F.sum("count").over(Window.partitionBy("trait"))
+    general = traits.groupBy("trait", "class").count().select("trait", "class", prior.alias("prior"))
+    heaviest = F.max("weight").over(Window.partitionBy("token_address", "trait"))
     return (
         traits.groupBy(traits.columns)
         .count()
-        .join(general.hint("broadcast"), ["trait", "class"])
+        .join(F.broadcast(general), ["trait", "class"])
         # A transfer is no evidence for itself, so it is taken out of its own class's count.
-        .select("*", *named(weight="count - 1 + prior"))
+        .withColumn("weight", F.col("count") - 1 + F.col("prior"))
         .repartition("token_address")
-        .select("*", *named(bits="log2(max(weight) OVER (PARTITION BY token_address, trait) / weight)"))
+        .withColumn("bits", F.log2(heaviest / F.col("weight")))
         .groupBy("token_address")
-        .agg(*named(**maps))
+        .agg(*map(_bits_by_class, TRAITS))
     )
+
+
+def _bits_by_class(trait: str) -> Column:
+    entry = F.when(F.col("trait") == trait, F.struct("class", "bits"))
+    return F.map_from_entries(F.collect_list(entry)).alias(f"{trait}_bits")

@@ -1,7 +1,7 @@
 """Forecast each regularly traded token's daily transfers a week ahead.
 
 One token's counts are too few to show a weekly rhythm, so the model has two parts. The market, all tokens
-together, has a trend and a factor per weekday, both taken as medians so that a spike or an outage does not
+together, has a trend and a level per weekday, both taken as medians so that a spike or an outage does not
 bend them. Each token has a share of the market, in which recent days count most.
 """
 
@@ -10,14 +10,15 @@ from itertools import combinations
 from statistics import median
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE, date_literal
+from tokenwharf.functions.days import block_date, date_literal
 from tokenwharf.sources.storage import materialize
 
 WEEK = 7
 MIN_ACTIVE_DAYS = 14
 
+_TOKEN_DAY = ["token_address", "block_date"]
 _MARKET_DAYS = 8 * WEEK
 _SHARE_HALF_LIFE_DAYS = 21
 
@@ -25,50 +26,62 @@ _SHARE_HALF_LIFE_DAYS = 21
 def backtest(transfers: DataFrame) -> DataFrame:
     """Forecast the latest week from the days before it, next to the `actual` counts and last week's, `naive`."""
     counts = materialize(daily_counts(transfers))
-    (latest,) = counts.selectExpr("max(block_date)").first()
-    predicted = forecast_week(counts, (latest or date.today()) - timedelta(days=WEEK - 1))
-    known = counts.selectExpr(
-        "token_address", f"stack(2, block_date, count, 0L, block_date + {WEEK}, 0L, count) AS (block_date, actual, naive)"
-    )
+    actual = counts.withColumnRenamed("count", "actual")
+    naive = counts.withColumnRenamed("count", "naive").withColumn("block_date", F.date_add("block_date", WEEK))
     return (
-        predicted.join(known, ["token_address", "block_date"], "left")
-        .groupBy("token_address", "block_date")
-        .agg(*named(actual="coalesce(sum(actual), 0)", naive="coalesce(sum(naive), 0)", forecast="max(forecast)"))
+        forecast_week(counts, _last_day(counts) - timedelta(days=WEEK - 1))
+        .join(actual, _TOKEN_DAY, "left")
+        .join(naive, _TOKEN_DAY, "left")
+        .select(*_TOKEN_DAY, "actual", "naive", "forecast")
+        .fillna(0)
     )
 
 
+def coming_week(transfers: DataFrame) -> DataFrame:
+    """Forecast the seven days after the latest transfer, to size their loads."""
+    counts = materialize(daily_counts(transfers))
+    return forecast_week(counts, _last_day(counts) + timedelta(days=1))
+
+
 def daily_counts(transfers: DataFrame) -> DataFrame:
     """The `count` of distinct transfers per token and day."""
     distinct = transfers.dropna(subset=["token_address", "block_timestamp"]).distinct()
-    return distinct.groupBy("token_address", *named(block_date=BLOCK_DATE)).count()
+    return distinct.groupBy("token_address", block_date()).count()
 
 
 def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     """A `forecast` for the week from `first_day`, from the `daily_counts` before it, for tokens active enough."""
-    history = counts.selectExpr("*", f"datediff(block_date, {date_literal(first_day)}) AS day").where("day < 0")
-    market = dict(history.groupBy("day").agg(*named(transfers="sum(count)")).collect())
+    start = date_literal(first_day)
+    history = counts.withColumn("day", F.datediff("block_date", start)).where(F.col("day") < 0)
+    # One total per calendar day, however many tokens and transfers there are.
+    market = dict(history.groupBy("day").sum("count").collect())
     decay = 0.5 ** (1 / _SHARE_HALF_LIFE_DAYS)
     weighted_market = sum(transfers * decay**-day for day, transfers in market.items()) or 1.0
-    shares = history.groupBy("token_address").agg(
-        *named(active_days="count(*)", share=f"sum(count * pow({decay}D, -day)) / {weighted_market}D")
-    )
-    expected = ", ".join(f"share * {level}D" for level in _market_forecast(market))
+    share = F.sum(F.col("count") * F.pow(decay, -F.col("day"))) / weighted_market
+    shares = history.groupBy("token_address").agg(F.count("*").alias("active_days"), share.alias("share"))
     # The median of a Poisson count, which is what minimises the absolute error, is near its mean plus a third.
+    forecast = F.floor(F.col("share") * F.col("market") + 1 / 3).cast("double")
     return (
-        shares.where(f"active_days >= {MIN_ACTIVE_DAYS}")
-        .selectExpr("token_address", f"posexplode(array({expected})) AS (day, mean)")
-        .selectExpr("token_address", f"{date_literal(first_day)} + day AS block_date", "DOUBLE(floor(mean + 1 / 3)) AS forecast")
+        shares.where(shares.active_days >= MIN_ACTIVE_DAYS)
+        .select("*", F.posexplode(F.lit(_market_forecast(market))).alias("day", "market"))
+        .select("token_address", F.date_add(start, "day").alias("block_date"), forecast.alias("forecast"))
     )
 
 
+def _last_day(counts: DataFrame) -> date:
+    """Without any counts there is no token to forecast, and any day will do."""
+    return counts.agg(F.max("block_date")).first()[0] or date(1970, 1, 1)
+
+
 def _market_forecast(market: dict[int, int]) -> list[float]:
     """The market's transfers on days 0 to 6, from its transfers on the days before, which count back from -1."""
     if not market:
         return [0.0] * WEEK
-    days = range(max(min(market), -_MARKET_DAYS), 0)
-    weekdays = [[day for day in days if day % WEEK == weekday] or days for weekday in range(WEEK)]
-    slopes = [(market.get(b, 0) - market.get(a, 0)) / (b - a) for same in weekdays for a, b in combinations(same, 2)]
-    trend = median(slopes or [0.0])
+    recent = {day: market.get(day, 0) for day in range(max(min(market), -_MARKET_DAYS), 0)}
+    weekdays = [[day for day in recent if day % WEEK == weekday] or list(recent) for weekday in range(WEEK)]
+    pairs = [pair for same_weekday in weekdays for pair in combinations(same_weekday, 2)]
+    trend = median([(recent[later] - recent[earlier]) / (later - earlier) for earlier, later in pairs] or [0.0])
     return [
-        max(0.0, median(market.get(day, 0) + trend * (ahead - day) for day in same)) for ahead, same in enumerate(weekdays)
+        max(0.0, median(recent[day] + trend * (ahead - day) for day in same_weekday))
+        for ahead, same_weekday in enumerate(weekdays)
     ]

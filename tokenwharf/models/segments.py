@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.analytics.activity import address_profiles
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_account
 from tokenwharf.sources.storage import Scratch, materialize
 
@@ -24,7 +23,7 @@ def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 5,
     """
     profiles = materialize(address_profiles(transfers).where(is_account("address")).select("address", *COUNTS))
     with Scratch(transfers.sparkSession, "segments") as scratch:
-        points = scratch.keep(profiles.groupBy(COUNTS).agg(*named(addresses="count(*)")).orderBy(COUNTS))
+        points = scratch.keep(profiles.groupBy(COUNTS).agg(F.count("*").alias("addresses")).orderBy(COUNTS))
         few = points.select(COUNTS).take(segments + 1)
         if len(few) <= segments:
             known = F.lit(sorted(map(list, few))).cast("array<array<bigint>>")
@@ -35,11 +34,9 @@ def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 5,
 
 def _best_fit(points: DataFrame, segments: int, seeds: range) -> KMeansModel:
     """The first fit that uses every segment and is good enough; failing that, the best of all seeds."""
-    spreads = [
-        f"sum(addresses * pow(log1p({name}), 2)) - pow(sum(addresses * log1p({name})), 2) / sum(addresses)"
-        for name in COUNTS
-    ]
-    variance = sum(points.selectExpr(*spreads).first())
+    weight, coordinates = points.addresses, [F.log1p(name) for name in COUNTS]
+    spreads = [F.sum(weight * each**2) - F.sum(weight * each) ** 2 / F.sum(weight) for each in coordinates]
+    variance = sum(points.agg(*spreads).first())
     flaws = {}
     for seed in seeds:
         k_means = KMeans(k=segments, weightCol="addresses", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed)

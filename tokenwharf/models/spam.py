@@ -12,45 +12,21 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import is_zero
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.sources.storage import Location, materialize
 
 THRESHOLD = 0.5
 
-log = logging.getLogger(__name__)
-
-_COUNTS = {
-    "transfers": "count(*)",
-    "senders": "count(DISTINCT from_address)",
-    "receivers": "count(DISTINCT to_address)",
-    "transactions": "count(DISTINCT transaction_hash)",
-    "amounts": "count(DISTINCT value)",
-    "days": f"count(DISTINCT {BLOCK_DATE})",
-    "mints": f"count_if({is_zero('from_address')})",
-}
-
-_FEATURES = {
-    "log_transfers": "log1p(transfers)",
-    **{f"{name}_per_transfer": f"{name} / transfers" for name in _COUNTS if name != "transfers"},
-    "fan_out": "log1p(receivers) - log1p(senders)",
-    "name_length": "length(name)",
-    "name_words": "size(split(name, ' '))",
-    "name_has_domain": r"name RLIKE r'\w\.[A-Za-z]{2,}'",
-    "name_is_capitalised": r"name RLIKE r'^\p{Lu}'",
-    "name_lower_case_words": r"regexp_count(name, r'(?:^| )\p{Ll}')",
-    "symbol_length": "length(symbol)",
-    "decimal_places": "try_cast(decimals AS INT)",
-    "supply_digits": "length(total_supply)",
-}
+# A quarter of the tokens with a verdict, picked by the address's last digit, is held out to measure quality.
+_TEST_ENDINGS = ["0", "1", "2", "3"]
 _MISSING = -1
 
-# A quarter of the tokens with a verdict, picked by the address's last digit, is held out to measure quality.
-_SPLIT = "CASE WHEN is_spam IS NULL THEN 'unlabelled' WHEN right(address, 1) IN ('0', '1', '2', '3') THEN 'test' ELSE 'train' END"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -66,23 +42,25 @@ def train(transfers: DataFrame, tokens: DataFrame, labels: DataFrame, home: Loca
 
     Without both kinds of token to learn from there is no model, and every score is `THRESHOLD`.
     """
-    labelled = token_features(transfers, tokens).join(labels, "address", "left")
-    examples = materialize(labelled.select("*", *named(split=_SPLIT, label="DOUBLE(is_spam)")))
-    classes = dict(examples.groupBy("split").agg(*named(classes="count(DISTINCT label)")).collect())
+    features = token_features(transfers, tokens)
+    labelled = features.join(labels, "address", "left")
+    examples = materialize(labelled.withColumns({"split": _split(), "label": F.col("is_spam").cast("double")}))
+    classes = dict(examples.groupBy("split").agg(F.count_distinct("label")).collect())
     if classes.get("train") == 2:
+        assembler = VectorAssembler(inputCols=features.drop("address").columns, outputCol="features")
         forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=2, seed=seed)
-        pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), forest])
-        model = pipeline.fit(examples.where("split = 'train'"))
+        model = Pipeline(stages=[assembler, forest]).fit(examples.where(F.col("split") == "train"))
         model.write().overwrite().save((home / "model").path)
         scored = _scored(model, examples)
     else:
-        scored = examples.select("*", *named(spam_score=f"{THRESHOLD}D"))
+        scored = examples.withColumn("spam_score", F.lit(THRESHOLD))
 
     test_auc = None
     if classes.get("test") == 2:
-        test_auc = BinaryClassificationEvaluator(rawPredictionCol="spam_score").evaluate(scored.where("split = 'test'"))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score")
+        test_auc = evaluator.evaluate(scored.where(F.col("split") == "test"))
     log.info("the spam model's area under the ROC curve on the test tokens is %s", test_auc)
-    (home / "quality").write_table(home.spark.sql("SELECT DOUBLE(:auc) AS test_auc", args={"auc": test_auc}))
+    (home / "quality").write_table(home.spark.range(1).select(F.lit(test_auc).cast("double").alias("test_auc")))
     return Training(_verdicts(scored, "split"), test_auc)
 
 
@@ -93,9 +71,46 @@ def score(transfers: DataFrame, tokens: DataFrame, home: Location) -> DataFrame:
 
 def token_features(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row of numbers per listed address, from its latest metadata and its distinct transfers."""
-    behaviour = transfers.distinct().groupBy(*named(address="token_address")).agg(*named(**_COUNTS))
-    features = {name: f"coalesce(DOUBLE({value}), {_MISSING})" for name, value in _FEATURES.items()}
-    return latest_listings(tokens).join(behaviour, "address", "left").select("address", *named(**features))
+    joined = _metadata_features(latest_listings(tokens)).join(_behaviour_features(transfers), "address", "left")
+    numbers = [F.col(name).cast("double") for name in joined.drop("address").columns]
+    return joined.select("address", *numbers).fillna(_MISSING)
+
+
+def _behaviour_features(transfers: DataFrame) -> DataFrame:
+    counts = {
+        "senders": F.count_distinct("from_address"),
+        "receivers": F.count_distinct("to_address"),
+        "transactions": F.count_distinct("transaction_hash"),
+        "amounts": F.count_distinct("value"),
+        "days": F.count_distinct(block_date()),
+        "mints": F.count_if(is_zero("from_address")),
+    }
+    per_token = transfers.distinct().groupBy(F.col("token_address").alias("address"))
+    return per_token.agg(
+        F.count("*").alias("transfers"),
+        (F.log1p(counts["receivers"]) - F.log1p(counts["senders"])).alias("fan_out"),
+        *[(count / F.count("*")).alias(f"{name}_per_transfer") for name, count in counts.items()],
+    )
+
+
+def _metadata_features(listings: DataFrame) -> DataFrame:
+    name = F.col("name")
+    return listings.select(
+        "address",
+        F.length(name).alias("name_length"),
+        F.regexp_count(name, F.lit(" ")).alias("name_spaces"),
+        name.rlike(r"\w\.[A-Za-z]{2,}").alias("name_has_domain"),
+        name.rlike(r"^\p{Lu}").alias("name_is_capitalised"),
+        F.regexp_count(name, F.lit(r"(?:^| )\p{Ll}")).alias("name_lower_case_words"),
+        F.length("symbol").alias("symbol_length"),
+        F.col("decimals").try_cast("int").alias("decimal_places"),
+        F.length("total_supply").alias("supply_digits"),
+    )
+
+
+def _split() -> Column:
+    is_held_out = F.substring("address", -1, 1).isin(_TEST_ENDINGS)
+    return F.when(F.isnull("is_spam"), "unlabelled").when(is_held_out, "test").otherwise("train")
 
 
 def _scored(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -104,4 +119,4 @@ def _scored(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, *extra: str) -> DataFrame:
-    return scored.selectExpr("address", *extra, "spam_score", f"spam_score >= {THRESHOLD} AS predicted_spam")
+    return scored.select("address", *extra, "spam_score", (scored.spam_score >= THRESHOLD).alias("predicted_spam"))

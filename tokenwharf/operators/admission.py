@@ -4,72 +4,70 @@ A *checked* frame has the 13 target columns and `fault`, which is null for a row
 and otherwise one of `quoting`, `field_count`, `too_long`, `bad_integer` and `bad_timestamp`.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tokenwharf.functions.csv_text import field_values, parse_int32, parse_timestamp
-from tokenwharf.functions.limits import INTEGER_COLUMNS, MISFIT_COLUMN, is_oversize, limited_texts, too_long
+from tokenwharf.functions.limits import INTEGER_COLUMNS, is_oversize, misfit_column, too_long
 from tokenwharf.schemas import STAGED, TARGET
 
-# The target stores the UTF-8 bytes of a hash's text, not its decoded hex digits.
-HASH_BYTES = "CAST(transaction_hash AS BINARY)"
+# How the fields of a CSV record that are not text are read.
+PARSERS = {"log_index": parse_int32, "block_timestamp": parse_timestamp, "block_number": parse_int32}
+
+
+def hash_bytes() -> Column:
+    """The target stores the UTF-8 bytes of a hash's text, not its decoded hex digits."""
+    return F.col("transaction_hash").cast("binary").alias("transaction_hash")
 
 
 def check_staged(staged: DataFrame) -> DataFrame:
     """Checked rows from rows in the staging layout."""
-    fault = f"""CASE
-        WHEN {too_long(limited_texts(STAGED.names))} THEN 'too_long'
-        WHEN {" OR ".join(map(is_oversize, INTEGER_COLUMNS))} THEN 'bad_integer'
-    END"""
-    return to_target(staged, f"{fault} AS fault")
+    too_large = is_oversize("log_index") | is_oversize("block_number")
+    fault = F.when(too_long(STAGED.names), "too_long").when(too_large, "bad_integer")
+    return to_target(staged.withColumn("fault", fault))
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Checked rows from raw CSV records in `csv_text`. The columns of `records` stay in front."""
-    fault = f"CASE WHEN fields IS NULL THEN 'quoting' WHEN size(fields) <> {len(TARGET)} THEN 'field_count' END"
-    texts = {name: f"get(fields, {index})" for index, name in enumerate(TARGET.names)}
-    return check_texts(_project(with_fields(records), [*records.columns, *texts, "fault"], {**texts, "fault": fault}))
+    fields = F.col("fields")
+    texts = [F.get(fields, index).alias(name) for index, name in enumerate(TARGET.names)]
+    fault = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(TARGET), "field_count")
+    return check_texts(with_fields(records).select(*records.columns, *texts, fault.alias("fault")))
+
+
+def check_texts(texts: DataFrame) -> DataFrame:
+    """Checked rows from 13 text columns with the target's names and a `fault` found while splitting them."""
+    parsed = {name: parse(texts[name]) for name, parse in PARSERS.items()}
+    unreadable = {name: texts[name].isNotNull() & value.isNull() for name, value in parsed.items()}
+    fault = (
+        F.when(texts.fault.isNotNull(), texts.fault)
+        .when(too_long(TARGET.names), "too_long")
+        .when(unreadable["log_index"] | unreadable["block_number"], "bad_integer")
+        .when(unreadable["block_timestamp"], "bad_timestamp")
+    )
+    return texts.withColumns({**parsed, "transaction_hash": hash_bytes(), "fault": fault})
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `fields`, the values in the raw CSV record `csv_text`, or null if its quoting is broken."""
     # Splitting inside a generator keeps a later filter from repeating the split for every field.
-    return records.selectExpr("*", f"explode(array({field_values('csv_text')})) AS fields")
-
-
-def check_texts(texts: DataFrame) -> DataFrame:
-    """Checked rows from 13 text columns with the target's names and a `fault` found while splitting them."""
-    parsed = {name: parse_int32(name) for name in INTEGER_COLUMNS}
-    parsed["block_timestamp"] = parse_timestamp("block_timestamp")
-    unreadable = {name: f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in parsed.items()}
-    fault = f"""CASE
-        WHEN fault IS NOT NULL THEN fault
-        WHEN {too_long(limited_texts(TARGET.names))} THEN 'too_long'
-        WHEN {unreadable["log_index"]} OR {unreadable["block_number"]} THEN 'bad_integer'
-        WHEN {unreadable["block_timestamp"]} THEN 'bad_timestamp'
-    END"""
-    return _project(texts, texts.columns, {**parsed, "transaction_hash": HASH_BYTES, "fault": fault})
+    return records.withColumn("fields", F.explode(F.array(field_values(records.csv_text))))
 
 
 def split_misfits(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The staged rows that fit, typed for the target, and the others, whole, with their `misfit_column`."""
-    marked = staged.selectExpr("*", f"{MISFIT_COLUMN} AS misfit_column")
-    return to_target(marked.where("misfit_column IS NULL")), marked.where("misfit_column IS NOT NULL")
+    misfit = misfit_column()
+    fitting = to_target(staged.where(misfit.isNull()))
+    return fitting, staged.where(misfit.isNotNull()).withColumn("misfit_column", misfit)
 
 
-def to_target(staged: DataFrame, *extra: str) -> DataFrame:
+def to_target(staged: DataFrame) -> DataFrame:
     """Staged rows in the target's names and types. An integer beyond 32 bits turns null: check rows first."""
-    narrowed = {name: f"try_cast({name} AS INT)" for name in INTEGER_COLUMNS}
-    return _project(staged, [*TARGET.names, *extra], {**narrowed, "transaction_hash": HASH_BYTES, "value": "eth_value"})
+    narrowed = {name: F.col(name).try_cast("int") for name in INTEGER_COLUMNS}
+    return staged.withColumns({**narrowed, "transaction_hash": hash_bytes()}).withColumnRenamed("eth_value", "value")
 
 
 def to_staged(stored: DataFrame) -> DataFrame:
     """Target rows in the staging layout, which holds every one of them without loss."""
-    widened = {name: f"CAST({name} AS BIGINT)" for name in INTEGER_COLUMNS}
-    as_text = {"transaction_hash": "CAST(transaction_hash AS STRING)", "eth_value": "value"}
-    return _project(stored, STAGED.names, {**widened, **as_text})
-
-
-def _project(frame: DataFrame, columns: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
-    return frame.selectExpr(*[f"{computed[name]} AS {name}" if name in computed else name for name in columns])
+    widened = {name: F.col(name).cast(STAGED[name].dataType) for name in [*INTEGER_COLUMNS, "transaction_hash"]}
+    return stored.withColumns(widened).withColumnRenamed("value", "eth_value")

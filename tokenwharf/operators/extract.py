@@ -1,9 +1,10 @@
 """The extract that every load shares: valid transfers with their token's metadata, each row once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Day, dated_between
-from tokenwharf.functions.rules import IS_VALID
+from tokenwharf.functions.rules import is_valid
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import LOG_KEY, METADATA, STAGED
 
@@ -30,12 +31,12 @@ def extract(
 
 def valid_transfers(transfers: DataFrame, first_day: Day | None = None, last_day: Day | None = None) -> DataFrame:
     """The source rows of these days, both included, that meet the extract's rules."""
-    return transfers.where(f"{dated_between(first_day, last_day)} AND {IS_VALID}")
+    return transfers.where(dated_between(first_day, last_day) & is_valid())
 
 
 def token_metadata(tokens: DataFrame) -> DataFrame:
     """The `token_address` and metadata of every listing, without the block columns that transfers have too."""
-    return tokens.where("address IS NOT NULL").selectExpr("address AS token_address", *METADATA)
+    return tokens.where(F.isnotnull("address")).select(F.col("address").alias("token_address"), *METADATA)
 
 
 def token_versions(tokens: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def enrich(transfers: DataFrame, versions: DataFrame, skewed_like: DataFrame | N
     return staging_layout(lookup(transfers, versions, "token_address", skewed_like=skewed_like))
 
 
-def staging_layout(enriched: DataFrame, *extra: str) -> DataFrame:
+def staging_layout(enriched: DataFrame, *extra: Column) -> DataFrame:
     """Put the columns of an enriched transfer in staging order, where the amount is called `eth_value`."""
-    return enriched.withColumnRenamed("value", "eth_value").selectExpr(*STAGED.names, *extra)
+    return enriched.withColumnRenamed("value", "eth_value").select(*STAGED.names, *extra)
 
 
 def first_rows(batch: DataFrame, limit: int) -> DataFrame:

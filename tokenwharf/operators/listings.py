@@ -1,8 +1,8 @@
 """Token metadata over time. A token can be listed many times, with the same or other metadata."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.operators.extract import staging_layout, valid_transfers
 from tokenwharf.operators.merge import matched_rows, unmatched_rows
 from tokenwharf.operators.running import Running, with_running
@@ -11,9 +11,6 @@ from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import METADATA
 
 _PLACE = ["token_address", "block_number"]
-_METADATA = f"struct({', '.join(METADATA)})"
-# Orders listings by block and, within one block, by metadata; nulls are lowest.
-_LISTING = f"struct(block_number, {', '.join(METADATA)})"
 
 
 def latest_listings(tokens: DataFrame) -> DataFrame:
@@ -21,26 +18,33 @@ def latest_listings(tokens: DataFrame) -> DataFrame:
 
     Applying this again to a union of its results gives the result for all their listings together.
     """
-    latest = tokens.where("address IS NOT NULL").groupBy("address").agg(*named(listing=f"max({_LISTING})"))
-    return latest.selectExpr("address", *[f"listing.{name}" for name in [*METADATA, "block_number"]])
+    latest = tokens.dropna(subset=["address"]).groupBy("address").agg(F.max(_listing()).alias("listing"))
+    return latest.select("address", "listing.*").select("address", *METADATA, "block_number")
 
 
 def metadata_history(tokens: DataFrame) -> DataFrame:
     """One row per version of a token's metadata, valid from its first block up to the next version's."""
-    placed = tokens.where("address IS NOT NULL AND block_number IS NOT NULL")
-    per_block = placed.groupBy("address", "block_number").agg(*named(metadata=f"max({_METADATA})"))
-    compared = with_running(
-        per_block, ["address"], "block_number", previous=Running("max", "struct(block_number, metadata)", "before")
+    per_block = (
+        tokens.dropna(subset=["address", "block_number"])
+        .groupBy("address", "block_number")
+        .agg(F.max(F.struct(*METADATA)).alias("metadata"))
     )
+    previous = Running("max", F.struct("block_number", "metadata"), "before")
+    compared = with_running(per_block, ["address"], "block_number", previous=previous)
+    changes = compared.where(~F.col("metadata").eqNullSafe(F.col("previous.metadata"))).drop("previous")
     versions = with_running(
-        compared.where("metadata IS DISTINCT FROM previous.metadata").drop("previous"),
+        changes,
         ["address"],
         "block_number",
-        version_no=Running("sum", "1", "through"),
-        valid_to_block=Running("min", "block_number", "after"),
+        version_no=Running("sum", F.lit(1), "through"),
+        valid_to_block=Running("min", F.col("block_number"), "after"),
     )
-    return versions.selectExpr(
-        "address", "INT(version_no) AS version_no", "metadata.*", "block_number AS valid_from_block", "valid_to_block"
+    return versions.select(
+        "address",
+        F.col("version_no").cast("int"),
+        "metadata.*",
+        F.col("block_number").alias("valid_from_block"),
+        "valid_to_block",
     )
 
 
@@ -51,33 +55,42 @@ def enrich_as_of(transfers: DataFrame, tokens: DataFrame, few_listings: int = 32
     tokens that would compare every transfer with every listing, so they take the way over a timeline.
     """
     valid = valid_transfers(transfers)
-    listed = tokens.selectExpr("address AS token_address", "block_number", f"{_LISTING} AS listing")
-    listed = listed.dropna(subset=_PLACE).distinct()
-    busy = measured(listed.groupBy("token_address").count().where(f"count > {int(few_listings)}").drop("count"))
+    listed = (
+        tokens.dropna(subset=["address", "block_number"])
+        .select(F.col("address").alias("token_address"), "block_number", _listing().alias("listing"))
+        .distinct()
+    )
+    busy = measured(listed.groupBy("token_address").count().where(F.col("count") > few_listings).drop("count"))
     if busy.isEmpty():
         enriched = _in_force_by_list(valid, listed)
     else:
         usual = _in_force_by_list(unmatched_rows(valid, busy), unmatched_rows(listed, busy))
         enriched = usual.unionByName(_in_force_by_timeline(matched_rows(valid, busy), matched_rows(listed, busy)))
-    metadata = [f"in_force.{name}" for name in METADATA]
-    unpacked = enriched.selectExpr(*valid.columns, *metadata, "in_force.block_number AS listed_at_block")
-    return staging_layout(unpacked, "listed_at_block")
+    in_force = F.col("in_force")
+    metadata = {name: in_force[name] for name in METADATA}
+    return staging_layout(enriched.withColumns(metadata), in_force["block_number"].alias("listed_at_block"))
+
+
+def _listing() -> Column:
+    """Orders listings by block and, within one block, by metadata; nulls are lowest."""
+    return F.struct("block_number", *METADATA)
 
 
 def _in_force_by_list(transfers: DataFrame, listed: DataFrame) -> DataFrame:
-    lists = listed.groupBy("token_address").agg(*named(listings="collect_list(listing)"))
+    lists = listed.groupBy("token_address").agg(F.collect_list("listing").alias("listings"))
     joined = lookup(transfers.distinct(), lists, "token_address", "left", skewed_like=transfers)
-    in_force = "array_max(filter(listings, listing -> listing.block_number <= block_number))"
-    return joined.select(*transfers.columns, *named(in_force=in_force))
+    earlier = F.filter("listings", lambda listing: listing["block_number"] <= F.col("block_number"))
+    return joined.withColumn("in_force", F.array_max(earlier)).drop("listings")
 
 
 def _in_force_by_timeline(transfers: DataFrame, listed: DataFrame) -> DataFrame:
     """The blocks in which a token is listed or moved form one timeline, along which listings are carried forward."""
     timeline = (
-        listed.unionByName(transfers.selectExpr(*_PLACE, "true AS moved"), allowMissingColumns=True)
+        listed.unionByName(transfers.select(*_PLACE, F.lit(True).alias("moved")), allowMissingColumns=True)
         .groupBy(_PLACE)
-        .agg(*named(listing="max(listing)", moved="max(moved)"))
+        .agg(F.max("listing").alias("listing"), F.bool_or("moved").alias("moved"))
     )
-    carried = with_running(timeline, ["token_address"], "block_number", in_force=Running("max", "listing", "through"))
+    latest = Running("max", F.col("listing"), "through")
+    carried = with_running(timeline, ["token_address"], "block_number", in_force=latest)
     in_force = carried.where("moved").select(*_PLACE, "in_force")
     return lookup(transfers.distinct(), in_force, _PLACE, "left", skewed_like=transfers)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.operators.skew import lookup
 
 TIMESTAMP_KEY = ["block_timestamp"]
@@ -18,18 +18,18 @@ def batch_keys(batch: DataFrame, key: Sequence[str] = TIMESTAMP_KEY) -> DataFram
 
 def matched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the distinct `keys`: what a replace deletes."""
-    return lookup(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def unmatched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have none of the distinct `keys`: what a replace keeps."""
-    return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_anti").select(rows.columns)
 
 
 def sole_values(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """The keys whose rows agree on one non-null value of `column`, with that value."""
-    extremes = rows.groupBy(*key).agg(*named(**{column: f"min({column})"}, _greatest=f"max({column})"))
-    return extremes.where(f"{column} = _greatest").drop("_greatest")
+    extremes = rows.groupBy(*key).agg(F.min(column).alias("least"), F.max(column).alias("greatest"))
+    return extremes.where(extremes.least == extremes.greatest).select(*key, extremes.least.alias(column))
 
 
 def count_copies(**sides: DataFrame) -> DataFrame:
@@ -37,13 +37,13 @@ def count_copies(**sides: DataFrame) -> DataFrame:
 
     Grouping the union compares nulls as equal, takes one shuffle and folds repeats before it.
     """
-    union = reduce(DataFrame.unionByName, [rows.selectExpr("*", f"'{side}' AS _side") for side, rows in sides.items()])
-    return union.groupBy(union.columns[:-1]).agg(*named(**{side: f"count_if(_side = '{side}')" for side in sides}))
+    union = reduce(DataFrame.unionByName, [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()])
+    return union.groupBy(union.columns[:-1]).agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
 
 
 def absent_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `rows` that equal no stored row in all columns."""
-    return count_copies(offered=rows, stored=stored).where("stored = 0").drop("offered", "stored")
+    return count_copies(offered=rows, stored=stored).where(F.col("stored") == 0).drop("offered", "stored")
 
 
 def last_file_wins(rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -53,6 +53,7 @@ def last_file_wins(rows: DataFrame, listing: DataFrame) -> DataFrame:
     `file_name`, and the rows without a timestamp of all files. It takes one pass, however many files.
     """
     claims = lookup(batch_keys(rows, ["file_name", "block_timestamp"]), listing, "file_name")
-    winners = claims.groupBy("block_timestamp").agg(*named(winner="max(struct(written_at, file_name)).file_name"))
-    marked = lookup(rows, winners, "block_timestamp", "left")
-    return marked.where("block_timestamp IS NULL OR winner = file_name").selectExpr(*rows.columns)
+    last_file = F.max(F.struct("written_at", "file_name"))["file_name"]
+    winners = claims.groupBy("block_timestamp").agg(last_file.alias("winner"))
+    survives = F.isnull("block_timestamp") | (F.col("winner") == F.col("file_name"))
+    return lookup(rows, winners, "block_timestamp", "left").where(survives).select(rows.columns)

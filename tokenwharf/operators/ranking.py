@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows of each group, with their `place` from 1. `order` holds SQL sort terms.
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each group, with their `place` from 1.
 
     Spark recognises this shape for counts below a thousand and cuts each group down before the shuffle, so a
     group's task receives `count` rows from each input partition, however large the group is.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {int(count)}")
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -3,23 +3,26 @@
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+Span = Literal["before", "through", "after"]
 
-_COMBINE = {
-    "min": "least({}, {})",
-    "max": "greatest({}, {})",
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+# Each kind's aggregate, and how two of its partial results combine.
+_KINDS = {
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+    "sum": (F.sum, lambda first, second: F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))),
 }
+_CHUNK = "_chunk"
 
 
 class Running(NamedTuple):
-    """An aggregate of the expression `value` over the rows before a row, through it, or after it."""
+    """An aggregate of `value` over the rows before a row, through it, or after it."""
 
     kind: Literal["min", "max", "sum"]
-    value: str
-    span: Literal["before", "through", "after"]
+    value: Column
+    span: Span
 
 
 def with_running(
@@ -28,27 +31,30 @@ def with_running(
     """Add one column per aggregate, computed along the integer `position` within each non-null key.
 
     A plain window would sort a whole key in one task. Here a window covers one chunk of 2^`chunk_bits`
-    positions, and a second window, over one summary row per chunk, carries results across chunks.
-    Positions must be unique within a key. Over no rows, a sum is 0 and a minimum or maximum is null.
-    With `max` of a struct that starts with the position, this is an as-of lookup.
+    positions, and a second window, over one summary row per chunk, carries results across chunks; all block
+    heights of 32 bits make 131,072 such rows. Positions must be unique within a key.
+
+    Over no rows, a sum is 0 and a minimum or maximum is null. With `max` of a struct that starts with the
+    position, this is an as-of lookup.
     """
-    chunk = [*keys, "_chunk"]
-    summaries, outside, inside, combined = {}, {}, {}, {}
+    chunk = [*keys, _CHUNK]
+    summaries, from_other_chunks, from_own_chunk, combined = [], [], {}, {}
     for name, (kind, value, span) in aggregates.items():
-        other_chunks = _window(keys, "_chunk", "after" if span == "after" else "before")
-        summaries[name] = f"{kind}({value})"
-        outside[f"_outside_{name}"] = f"{kind}({name}) OVER ({other_chunks})"
-        inside[f"_inside_{name}"] = f"{kind}({value}) OVER ({_window(chunk, position, span)})"
-        combined[name] = _COMBINE[kind].format(f"_inside_{name}", f"_outside_{name}")
+        aggregate, combine = _KINDS[kind]
+        other_chunks = _window(keys, _CHUNK, "after" if span == "after" else "before")
+        summaries.append(aggregate(value).alias(name))
+        from_other_chunks.append(aggregate(name).over(other_chunks).alias(f"_carried_{name}"))
+        from_own_chunk[name] = aggregate(value).over(_window(chunk, position, span))
+        combined[name] = combine(name, f"_carried_{name}")
 
-    chunked = frame.selectExpr("*", f"shiftright({position}, {chunk_bits}) AS _chunk")
-    carried = chunked.groupBy(chunk).agg(*named(**summaries)).select(*chunk, *named(**outside))
-    return chunked.select("*", *named(**inside)).join(carried, chunk).select(*frame.columns, *named(**combined))
+    chunked = frame.withColumn(_CHUNK, F.shiftright(position, chunk_bits))
+    carried = chunked.groupBy(chunk).agg(*summaries).select(*chunk, *from_other_chunks)
+    joined = chunked.withColumns(from_own_chunk).join(carried, chunk)
+    return joined.withColumns(combined).select(*frame.columns, *aggregates)
 
 
-def _window(partition: Sequence[str], order: str, span: str) -> str:
+def _window(partition: Sequence[str], position: str, span: Span) -> WindowSpec:
     # "After" is "before" in reverse order: Spark evaluates a frame that is open at its end in quadratic time.
-    direction = "DESC" if span == "after" else "ASC"
-    end = "CURRENT ROW" if span == "through" else "1 PRECEDING"
-    groups = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"{groups} ORDER BY {order} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    order = F.desc(position) if span == "after" else F.asc(position)
+    end = Window.currentRow if span == "through" else -1
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, end)

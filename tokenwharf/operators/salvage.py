@@ -4,12 +4,11 @@ Nothing is guessed: a transfer is salvaged only where the sources leave exactly
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.addresses import normal_form
-from tokenwharf.functions.csv_text import parse_int32, parse_timestamp
-from tokenwharf.functions.rules import IS_PREFIXED
-from tokenwharf.operators.admission import with_fields
+from tokenwharf.functions.rules import is_prefixed
+from tokenwharf.operators.admission import PARSERS, with_fields
 from tokenwharf.operators.extract import extract, listed_addresses
 from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
 from tokenwharf.operators.sizing import measured
@@ -19,25 +18,25 @@ from tokenwharf.schemas import CHAIN_ENTRY, TRANSFERS
 # The lake's older layout had the columns of a transfer, but neither its token nor that token's metadata.
 LEGACY_COLUMNS = [name for name in TRANSFERS.names if name != "token_address"]
 
-_PARSERS = {"log_index": parse_int32, "block_timestamp": parse_timestamp, "block_number": parse_int32}
-
 
 def misspelt_transfers(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The extract of the transfers whose token address is off only in case, outer spaces or prefix, respelt."""
-    listed = listed_addresses(tokens).where(IS_PREFIXED)
-    spelling = named(spelling=normal_form("token_address"))
-    meant = sole_values(listed.select("*", *spelling), ["spelling"], "token_address")
-    unlisted = unmatched_rows(transfers.where("token_address IS NOT NULL"), listed)
-    strays = measured(unlisted.select("*", *spelling).drop("token_address"))
+    listed = listed_addresses(tokens).where(is_prefixed())
+    spelling = normal_form("token_address")
+    meant = sole_values(listed.withColumn("spelling", spelling), ["spelling"], "token_address")
+    unlisted = unmatched_rows(transfers.dropna(subset=["token_address"]), listed)
+    strays = measured(unlisted.withColumn("spelling", spelling).drop("token_address"))
     return extract(lookup(strays, meant, "spelling").select(TRANSFERS.names), tokens)
 
 
 def legacy_transfers(records: DataFrame, transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """The extract of the lake records in the older layout; the source tells which token each of them moved."""
-    texts = {name: f"get(fields, {index})" for index, name in enumerate(LEGACY_COLUMNS)}
-    typed = texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()}
-    legacy = measured(with_fields(records).where(f"size(fields) = {len(LEGACY_COLUMNS)}").select(*named(**typed)))
+    legacy = measured(
+        with_fields(records)
+        .where(F.size("fields") == len(LEGACY_COLUMNS))
+        .select([F.get("fields", index).alias(name) for index, name in enumerate(LEGACY_COLUMNS)])
+        .withColumns({name: parse(F.col(name)).cast(TRANSFERS[name].dataType) for name, parse in PARSERS.items()})
+    )
     known = matched_rows(transfers.select(*CHAIN_ENTRY, "token_address"), batch_keys(legacy, CHAIN_ENTRY))
     completed = lookup(legacy, sole_values(known, CHAIN_ENTRY, "token_address"), CHAIN_ENTRY)
-    widened = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in TRANSFERS]
-    return extract(measured(completed.selectExpr(*widened)), tokens)
+    return extract(measured(completed), tokens)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.operators.sizing import broadcast_threshold, fits_broadcast, input_bytes, shuffle_partitions
@@ -47,7 +47,7 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    hashes: list[int]
     slices: int
 
     @classmethod
@@ -59,7 +59,7 @@ class HotKeys:
         if size <= max(broadcast_threshold(frame), 0):
             return cls(keys, [], slices)
         fraction = min(1.0, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION))
-        sample = frame.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
+        sample = frame.select(_key_hash(keys).alias("key")).sample(fraction, seed=0)
         heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
         total = heaviest.pop(None, 0)
         return cls(keys, [key for key, rows in heaviest.items() if 2 * rows * tasks > total], slices)
@@ -70,27 +70,30 @@ class HotKeys:
         return [*self.keys, _SLICE] if self.hashes else list(self.keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Put each row of a hot key into one slice, chosen by its content so that a retried task agrees."""
+        """Put each row of a hot key into one slice.
+
+        The slice follows from the row's content and partition. A retried task therefore makes the same choice,
+        and copies of one row are spread as well.
+        """
         if not self.hashes:
             return facts
-        chosen = f"CAST(pmod(xxhash64(*), {self.slices}) AS INT)"
-        return facts.selectExpr("*", f"if({self._is_hot}, {chosen}, 0) AS {_SLICE}")
+        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), self.slices).cast("int")
+        return facts.withColumn(_SLICE, F.when(self._is_hot(), chosen).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Copy each row of a hot key into every slice."""
         if not self.hashes:
             return dimension
-        last = f"if({self._is_hot}, {self.slices - 1}, 0)"
-        return dimension.selectExpr("*", f"explode(sequence(0, {last})) AS {_SLICE}")
+        last = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        return dimension.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         return self.scatter(facts).join(self.replicate(dimension), self.join_keys, how).drop(_SLICE)
 
-    @property
-    def _is_hot(self) -> str:
-        return f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.hashes)})"
+    def _is_hot(self) -> Column:
+        return _key_hash(self.keys).isin(self.hashes)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def _key_hash(keys: Sequence[str]) -> Column:
     """Keys are hashed as text, because the two sides of a join may hold them in integers of different widths."""
-    return "xxhash64(" + ", ".join(f"CAST({key} AS STRING)" for key in keys) + ")"
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])

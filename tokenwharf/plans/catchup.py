@@ -4,10 +4,11 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE, among_days, date_literal
+from tokenwharf.functions.days import Days, among_days, block_date
+from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.extract import extract
 from tokenwharf.operators.merge import count_copies
 from tokenwharf.plans.load import Outcome, summarize_by
@@ -15,8 +16,8 @@ from tokenwharf.plans.modes import replace_timestamps
 from tokenwharf.plans.runs import retry_once
 from tokenwharf.plans.site import Site
 from tokenwharf.schemas import INT64, TEXT, layout
-from tokenwharf.sources.storage import empty_frame, unique_name
-from tokenwharf.sources.target import Days, days_of
+from tokenwharf.sources.storage import empty_frame, text_frame, unique_name
+from tokenwharf.sources.target import days_of
 
 OUTCOMES = layout(block_date=DateType(), batch_rows=INT64, outcome=TEXT, deleted_rows=INT64, target_rows=INT64)
 
@@ -45,7 +46,7 @@ def recorded_outcomes(site: Site) -> DataFrame:
 
 
 def _run_days(site: Site, days: list[date]) -> None:
-    transfers = site.tables.transfers(days[0], days[-1]).where(among_days(BLOCK_DATE, days))
+    transfers = site.tables.transfers(days[0], days[-1]).where(among_days(block_date(), set(days)))
     batch, receipt = extract(transfers, site.tables.tokens()), unique_name(_SUFFIX)
     staged = retry_once(site, "extract", lambda: site.staging.replace(_SUFFIX, batch))
     names = retry_once(site, "export", lambda: site.lake.export_days(staged))
@@ -62,7 +63,7 @@ def _load_days(site: Site, days: Days, names: list[str], receipt: str) -> None:
         loaded = {day for file in files.values() if not file.faults for day in file.days}
         if refused := sorted(name for name, file in files.items() if file.faults):
             log.warning("%s refused %s", site.target.name, ", ".join(refused))
-            site.reports.write(f"refused_{receipt}", batch.where("fault IS NOT NULL"))
+            site.reports.write(f"refused_{receipt}", batch.where(batch.fault.isNotNull()))
         (site.folder(_SUFFIX) / receipt).write_table(_outcomes(batch, site.target.read(days), days, loaded))
         replace_timestamps(change, batch, loaded)
 
@@ -70,16 +71,19 @@ def _load_days(site: Site, days: Days, names: list[str], receipt: str) -> None:
 def _outcomes(batch: DataFrame, stored: DataFrame, days: Days, loaded: Days) -> DataFrame:
     """What loading the batch's rows of the `loaded` days does to each of `days`."""
     per_timestamp = count_copies(offered=batch.select("block_timestamp"), held=stored.select("block_timestamp"))
-    every_day = batch.sparkSession.sql(f"SELECT explode(array({', '.join(map(date_literal, days))})), 0L, 0L")
-    is_loaded = among_days("block_date", loaded)
-    counts = named(
-        batch_rows="sum(offered)", held="sum(held)", deleted_rows=f"sum(if({is_loaded} AND offered > 0, held, 0))"
+    per_day = per_timestamp.groupBy(block_date()).agg(
+        F.sum("offered").alias("batch_rows"),
+        F.sum("held").alias("held"),
+        sum_where(F.col("offered") > 0, "held").alias("replaceable"),
     )
-    per_day = per_timestamp.selectExpr(f"{BLOCK_DATE} AS block_date", "offered", "held").union(every_day)
-    outcome = f"if({is_loaded}, '{Outcome.LOADED}', if(batch_rows = 0, '{Outcome.EMPTY}', '{Outcome.REFUSED}'))"
+    calendar = text_frame(batch.sparkSession, "day", list(map(str, days))).select(F.to_date("day").alias("block_date"))
+    is_loaded, batch_rows = among_days(F.col("block_date"), loaded), F.col("batch_rows")
+    outcome = F.when(is_loaded, Outcome.LOADED).when(batch_rows == 0, Outcome.EMPTY).otherwise(Outcome.REFUSED)
+    deleted = F.when(is_loaded, F.col("replaceable")).otherwise(0)
+    inserted = F.when(is_loaded, batch_rows).otherwise(0)
     return (
-        per_day.groupBy("block_date")
-        .agg(*counts)
-        .select("*", *named(outcome=outcome, target_rows=f"held - deleted_rows + if({is_loaded}, batch_rows, 0)"))
+        calendar.join(per_day, "block_date", "left")
+        .fillna(0)
+        .withColumns({"outcome": outcome, "deleted_rows": deleted, "target_rows": F.col("held") - deleted + inserted})
         .select(OUTCOMES.names)
     )

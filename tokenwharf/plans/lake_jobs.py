@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+from tokenwharf.functions.days import Days
+from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.admission import check_records
 from tokenwharf.operators.merge import last_file_wins
 from tokenwharf.plans.load import summarize_by
@@ -18,7 +19,7 @@ from tokenwharf.plans.site import Site
 from tokenwharf.schemas import LAKE_RECORDS, TARGET
 from tokenwharf.sources.lake import LakeContent, listed_names
 from tokenwharf.sources.storage import Location, Scratch
-from tokenwharf.sources.target import Change, Days
+from tokenwharf.sources.target import Change
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +60,8 @@ def load_files(site: Site, lake: LakeContent, listing: DataFrame, receipt: str)
 
 def validate_records(site: Site, lake: LakeContent | None = None) -> DataFrame:
     """Quarantine every record that would make the target refuse its file, in the report `bad_lake_records`."""
-    bad = check_records((lake or site.lake).records()).where("fault IS NOT NULL")
-    return site.reports.write("bad_lake_records", bad.selectExpr(*LAKE_RECORDS.names, "fault AS reason"))
+    bad = check_records((lake or site.lake).records()).where(F.isnotnull("fault"))
+    return site.reports.write("bad_lake_records", bad.select(*LAKE_RECORDS.names, bad.fault.alias("reason")))
 
 
 def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: DataFrame | None = None) -> Retention:
@@ -84,15 +85,21 @@ def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: Data
 def retention_verdicts(listing: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Per listed file: its records, the bad ones, the good ones that equal no stored row, and `purged`."""
     # Structs compare with nulls equal. Both sides are reduced to distinct rows first, so no join key is hot.
-    row = f"struct({', '.join(TARGET.names)})"
-    offered = checked.groupBy("file_name", *named(content=f"if(fault IS NULL, {row}, NULL)")).count()
-    held = stored.select(*named(content=row, held="true")).distinct()
-    tallies = offered.join(held, "content", "left").selectExpr(
-        "file_name", "count", "content IS NULL AS bad", "content IS NOT NULL AND held IS NULL AS missing"
+    row = F.struct(*TARGET.names)
+    offered = checked.groupBy("file_name", F.when(checked.fault.isNull(), row).alias("content")).count()
+    held = stored.select(row.alias("content"), F.lit(True).alias("held")).distinct()
+    is_bad = F.isnull("content")
+    per_file = (
+        offered.join(held, "content", "left")
+        .groupBy("file_name")
+        .agg(
+            F.sum("count").alias("records"),
+            sum_where(is_bad, "count").alias("bad_records"),
+            sum_where(~is_bad & F.isnull("held"), "count").alias("missing_records"),
+        )
     )
-    counts = named(records="sum(count)", bad_records="sum(if(bad, count, 0))", missing_records="sum(if(missing, count, 0))")
-    per_file = tallies.union(listing.selectExpr("file_name", "0L", "false", "false")).groupBy("file_name").agg(*counts)
-    return per_file.selectExpr("*", "bad_records = 0 AND missing_records = 0 AS purged")
+    verdicts = listing.select("file_name").join(per_file, "file_name", "left").fillna(0)
+    return verdicts.withColumn("purged", (verdicts.bad_records == 0) & (verdicts.missing_records == 0))
 
 
 def _replay(site: Site, change: Change, lake: LakeContent, listing: DataFrame, report: str) -> tuple[DataFrame, Days]:
@@ -103,7 +110,7 @@ def _replay(site: Site, change: Change, lake: LakeContent, listing: DataFrame, r
     lake.verify({name: files[name].rows for name in names})
     if skipped := [name for name in names if files[name].faults]:
         log.warning("%s skips lake files with bad records: %s", site.target.name, ", ".join(skipped))
-        bad = checked.where("fault IS NOT NULL").groupBy("file_name", "fault").agg(*named(records="count(*)"))
+        bad = checked.where(checked.fault.isNotNull()).groupBy("file_name", "fault").agg(F.count("*").alias("records"))
         site.reports.write(report, bad)
     days = {day for file in files.values() if not file.faults for day in file.days}
     return last_file_wins(checked.where(~checked.file_name.isin(skipped)), listing), days

@@ -7,16 +7,16 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import Days, block_date
 from tokenwharf.operators.admission import check_staged
 from tokenwharf.plans.modes import Mode, replace_timestamps
 from tokenwharf.plans.site import Site
 from tokenwharf.sources.lake import LakeContent, file_name
 from tokenwharf.sources.staging import checked_suffix
-from tokenwharf.sources.target import Change, Days
+from tokenwharf.sources.target import Change
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,9 @@ class Summary:
     faults: Counter[str] = field(default_factory=Counter)
 
 
-def summarize_by(checked: DataFrame, group: str) -> defaultdict[object, Summary]:
-    """Summaries of checked rows per value of the expression `group`, from one pass."""
-    counts = checked.groupBy(*named(part=group, day=BLOCK_DATE, fault="fault")).count()
+def summarize_by(checked: DataFrame, group: Column | str) -> defaultdict[object, Summary]:
+    """Summaries of checked rows per value of `group`, from one pass that collects a few counts per day."""
+    counts = checked.groupBy(group, block_date(), "fault").count()
     summaries: defaultdict[object, Summary] = defaultdict(Summary)
     for part, day, fault, rows in counts.collect():
         summaries[part].rows += rows
@@ -64,7 +64,7 @@ def summarize_by(checked: DataFrame, group: str) -> defaultdict[object, Summary]
 
 
 def summarize(checked: DataFrame) -> Summary:
-    return summarize_by(checked, "true")[True]
+    return summarize_by(checked, F.lit("all"))["all"]
 
 
 def load_file(
@@ -115,7 +115,7 @@ def load_database(site: Site, checked: DataFrame, label: str = "staged") -> Load
 
 def refuse(site: Site, checked: DataFrame, summary: Summary, label: str) -> LoadResult:
     """Write the offending rows to the report `refused_<label>`."""
-    site.reports.write(f"refused_{checked_suffix(label)}", checked.where("fault IS NOT NULL"))
+    site.reports.write(f"refused_{checked_suffix(label)}", checked.where(checked.fault.isNotNull()))
     return LoadResult(label, Outcome.REFUSED, summary.rows, dict(summary.faults))
 
 

@@ -1,16 +1,17 @@
 """Repairs of the stored target. Each is one change, so a stop leaves either the old rows or the new."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+from tokenwharf.functions.days import Days
 from tokenwharf.functions.limits import too_long
-from tokenwharf.operators.admission import HASH_BYTES
+from tokenwharf.operators.admission import hash_bytes
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
 from tokenwharf.operators.skew import lookup
 from tokenwharf.plans.site import Site
-from tokenwharf.schemas import CHAIN_ENTRY, METADATA, TARGET
-from tokenwharf.sources.target import Days, days_of
+from tokenwharf.schemas import CHAIN_ENTRY, METADATA
+from tokenwharf.sources.target import days_of
 
 # What an extract stores for every amount if it quotes the column's name as a string.
 PLACEHOLDER = "value"
@@ -32,16 +33,14 @@ def refresh_metadata(site: Site, days: Days | None = None) -> DataFrame:
     as the report `oversize_metadata`.
     """
     with site.target.change() as change:
-        latest = latest_listings(site.tables.tokens())
-        skipped = site.reports.write("oversize_metadata", latest.where(too_long(METADATA)))
-        fitting = latest.where(f"NOT {too_long(METADATA)}").selectExpr(
-            "address AS token_address", f"struct({', '.join(METADATA)}) AS latest"
+        listings = latest_listings(site.tables.tokens())
+        skipped = site.reports.write("oversize_metadata", listings.where(too_long(METADATA)))
+        fitting = listings.where(~too_long(METADATA)).select(
+            F.col("address").alias("token_address"), F.struct(*METADATA).alias("latest")
         )
-        refreshed = [
-            f"if(latest IS NULL, {name}, latest.{name}) AS {name}" if name in METADATA else name for name in TARGET.names
-        ]
+        metadata = F.coalesce("latest", F.struct(*METADATA))
         joined = lookup(site.target.read(days), fitting, "token_address", "left")
-        rows = change.keep(joined.selectExpr(*refreshed).distinct())
+        rows = change.keep(joined.withColumns({name: metadata[name] for name in METADATA}).drop("latest").distinct())
         change.replace_days(days_of(rows), rows)
     return skipped
 
@@ -52,14 +51,15 @@ def repair_placeholders(site: Site) -> DataFrame:
     Only days with a repair are rewritten. The rows that stay damaged are returned, as the report
     `unrepaired_rows`.
     """
-    is_damaged = f"value = '{PLACEHOLDER}'"
+    is_damaged = F.col("value") == PLACEHOLDER
     with site.target.change() as change:
         damaged = change.keep(site.target.read().where(is_damaged))
         repairs = change.keep(_unambiguous_amounts(site.tables.transfers(), batch_keys(damaged, CHAIN_ENTRY)))
         unrepaired = site.reports.write("unrepaired_rows", unmatched_rows(damaged, repairs.select(CHAIN_ENTRY)))
-        days = days_of(matched_rows(damaged, repairs.select(CHAIN_ENTRY)))
-        (value,) = named(value=f"if({is_damaged}, coalesce(amount, value), value)")
-        change.replace_days(days, lookup(site.target.read(days), repairs, CHAIN_ENTRY, "left").withColumn("value", value))
+        if days := days_of(matched_rows(damaged, repairs.select(CHAIN_ENTRY))):
+            value = F.coalesce(F.when(is_damaged, F.col("amount")), "value")
+            repaired = lookup(site.target.read(days), repairs, CHAIN_ENTRY, "left").withColumn("value", value)
+            change.replace_days(days, repaired)
     return unrepaired
 
 
@@ -84,9 +84,10 @@ def roll_back_orphans(site: Site) -> DataFrame:
 
 def _unambiguous_amounts(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """The `amount` of those log entries for which the source holds exactly one value, and one that fits."""
-    source = transfers.selectExpr(f"{HASH_BYTES} AS transaction_hash", "log_index", "block_hash", "value AS amount")
-    amounts = sole_values(matched_rows(source, entries), CHAIN_ENTRY, "amount")
-    return amounts.where(f"amount <> '{PLACEHOLDER}' AND NOT {too_long(['amount'])}")
+    source = transfers.select(hash_bytes(), "log_index", "block_hash", "value")
+    values = sole_values(matched_rows(source, entries), CHAIN_ENTRY, "value")
+    usable = (F.col("value") != PLACEHOLDER) & ~too_long(["value"])
+    return values.where(usable).withColumnRenamed("value", "amount")
 
 
 def _orphaned_blocks(stored: DataFrame, chain: DataFrame) -> DataFrame:
@@ -94,8 +95,15 @@ def _orphaned_blocks(stored: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def _losses(removed: DataFrame, source: DataFrame) -> DataFrame:
-    mined = source.selectExpr(f"{HASH_BYTES} AS transaction_hash", "true AS remined")
+    mined = source.select(hash_bytes(), F.lit(True).alias("remined"))
     remined = matched_rows(mined, batch_keys(removed, ["transaction_hash"])).distinct()
     per_transaction = removed.groupBy(*_BLOCK, "transaction_hash").count()
-    counts = named(removed_rows="sum(count)", transactions="count(transaction_hash)", remined_transactions="count(remined)")
-    return lookup(per_transaction, remined, "transaction_hash", "left").groupBy(_BLOCK).agg(*counts)
+    return (
+        lookup(per_transaction, remined, "transaction_hash", "left")
+        .groupBy(_BLOCK)
+        .agg(
+            F.sum("count").alias("removed_rows"),
+            F.count("transaction_hash").alias("transactions"),
+            F.count("remined").alias("remined_transactions"),
+        )
+    )

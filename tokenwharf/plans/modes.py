@@ -6,12 +6,13 @@ They all take the open change, a batch whose rows all fit the target, and the da
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import BLOCK_DATE, among_days
+from tokenwharf.functions.days import Days, among_days, block_date
 from tokenwharf.operators.merge import TIMESTAMP_KEY, batch_keys, matched_rows, unmatched_rows
 from tokenwharf.operators.sizing import measured
 from tokenwharf.schemas import LOG_KEY
-from tokenwharf.sources.target import Change, Days, days_of
+from tokenwharf.sources.target import Change, days_of
 
 Mode = Callable[[Change, DataFrame, Days], None]
 
@@ -20,7 +21,7 @@ def replace_timestamps(change: Change, batch: DataFrame, days: Days) -> None:
     """On `days`, delete the stored rows whose exact timestamp occurs in the batch, and insert the batch's rows."""
     stored_days = days & change.target.days()
     if not stored_days:
-        change.append(batch.where(among_days(BLOCK_DATE, days)))
+        change.append(batch.where(among_days(block_date(), days)))
         return
     kept = unmatched_rows(change.target.read(stored_days), _keys(change, batch, TIMESTAMP_KEY))
     change.replace_days(days, batch, kept)
@@ -58,9 +59,9 @@ def _days_holding_entries(change: Change, batch: DataFrame) -> Days:
 
     This is the only step that looks at all history, so it joins on an 8-byte hash instead of the entry.
     """
-    entry = f"xxhash64({', '.join(LOG_KEY)}) AS entry"
-    stored = change.target.read().dropna(subset=LOG_KEY).selectExpr(entry, "block_timestamp")
-    return days_of(matched_rows(stored, _keys(change, batch.selectExpr(entry), ["entry"])))
+    entry = F.xxhash64(*LOG_KEY).alias("entry")
+    stored = change.target.read().dropna(subset=LOG_KEY).select(entry, "block_timestamp")
+    return days_of(matched_rows(stored, _keys(change, batch.select(entry), ["entry"])))
 
 
 def _keys(change: Change, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,12 +8,13 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Day
 from tokenwharf.operators import listings, salvage
 from tokenwharf.operators.admission import check_staged, to_staged
 from tokenwharf.plans import catchup, lake_jobs, load, maintenance, modes, runs, sync
-from tokenwharf.plans.mirror import FITS_DATABASE
+from tokenwharf.plans.mirror import fit_for_database
 from tokenwharf.plans.runs import BACKFILL, HISTORY_START, TRIAL_LIMIT
 from tokenwharf.plans.site import describe_target, empty_sandbox, loaded_sandbox, sandbox, set_up
 from tokenwharf.sources.database import Connection
@@ -98,7 +99,7 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     site = sandbox(spark, data_dir)
     site = replace(site, connection=Connection.from_session(spark) or Connection.embedded(site.folder("database")))
-    admitted = site.tables.loaded().where(FITS_DATABASE)
+    admitted = fit_for_database(site.tables.loaded())
     site.database.create()
     site.database.fill(admitted, admitted.count())
     load.load_database(site, check_staged(site.tables.staged()))
@@ -134,8 +135,9 @@ def full_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a new target and of its quarantine after loading all history, in the staging layout."""
     site = empty_sandbox(spark, data_dir)
     sync.load_history(site)
-    loaded = to_staged(site.target.read()).selectExpr("*", "'target' AS destination", "STRING(NULL) AS misfit_column")
-    return loaded.unionByName(site.quarantine.read().selectExpr("*", "'quarantine' AS destination"))
+    loaded = to_staged(site.target.read()).withColumn("destination", F.lit("target"))
+    set_aside = site.quarantine.read().withColumn("destination", F.lit("quarantine"))
+    return loaded.unionByName(set_aside, allowMissingColumns=True)
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

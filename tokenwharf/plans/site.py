@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.schemas import BYTES, INT32, TEXT, TIMESTAMP
 from tokenwharf.sources.database import Connection, DatabaseTarget
 from tokenwharf.sources.lake import Lake
@@ -79,13 +79,17 @@ def set_up(site: Site) -> None:
 def describe_target(target: Target) -> DataFrame:
     """One row per column of the stored target: its position, kind, length limit and non-null rows."""
     rows, limits = target.read(), target.max_chars()
-    counts = rows.agg(*named(**{name: f"count({name})" for name in rows.columns}))
     columns = [
-        f"{ordinal}, '{field.name}', '{_KINDS[field.dataType]}', INT({limits.get(field.name, 'NULL')}), {field.name}"
+        F.struct(
+            F.lit(ordinal).alias("ordinal"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(_KINDS[field.dataType]).alias("kind"),
+            F.lit(limits.get(field.name)).cast("int").alias("max_chars"),
+            F.count(field.name).alias("filled_rows"),
+        )
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    header = "ordinal, column_name, kind, max_chars, filled_rows"
-    return counts.selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS ({header})")
+    return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
 
 def sandbox(spark: SparkSession, data_dir: str) -> Site:

@@ -15,7 +15,8 @@ COMPLETE = """(token_address IS NOT NULL AND transaction_hash IS NOT NULL AND lo
     AND block_timestamp IS NOT NULL AND block_number IS NOT NULL AND block_hash IS NOT NULL)"""
 PREFIXED = "(token_address LIKE '0x%')"
 POSITIVE = "(block_number > 0 AND log_index > 0)"
-GREATEST_METADATA_FIRST = "symbol DESC NULLS LAST, name DESC NULLS LAST, decimals DESC NULLS LAST, total_supply DESC NULLS LAST"
+GREATEST_METADATA_FIRST = """symbol DESC NULLS LAST, name DESC NULLS LAST, decimals DESC NULLS LAST,
+    total_supply DESC NULLS LAST"""
 
 _ON_DAY = "block_timestamp::DATE = DATE '2023-05-05'"
 _IN_RANGE = "block_timestamp::DATE BETWEEN DATE '2023-04-01' AND DATE '2023-05-05'"
@@ -122,7 +123,8 @@ DATABASE_AFTER_STAGED_LOAD = _after_load(
     STAGED_BATCH, _SAME_TIMESTAMP, before=f"FROM loaded_transfers WHERE {MISFIT} IS NULL"
 )
 TARGET_AFTER_INCREMENT = _after_load(
-    f"FROM ({FITTING_EXTRACT}) WHERE coalesce(block_timestamp >= (SELECT max(block_timestamp) FROM loaded_transfers), true)",
+    f"""FROM ({FITTING_EXTRACT})
+        WHERE coalesce(block_timestamp >= (SELECT max(block_timestamp) FROM loaded_transfers), true)""",
     _SAME_TIMESTAMP,
 )
 
@@ -137,13 +139,13 @@ CATCHUP_OUTCOMES = f"""
     WITH batch AS ({as_batch(EXTRACT)}), days AS (
         SELECT block_date, count(block_timestamp) AS batch_rows,
             CASE WHEN batch_rows = 0 THEN 'empty' WHEN count({MISFIT}) > 0 THEN 'refused' ELSE 'loaded' END AS outcome
-        FROM (SELECT DISTINCT block_timestamp::DATE AS block_date FROM token_transfers WHERE block_timestamp IS NOT NULL)
+        FROM (SELECT DISTINCT block_timestamp::DATE AS block_date FROM token_transfers WHERE block_date IS NOT NULL)
         LEFT JOIN batch ON block_timestamp::DATE = block_date GROUP BY block_date)
     SELECT block_date, batch_rows, outcome,
         count(*) FILTER (outcome = 'loaded' AND block_timestamp IN (SELECT block_timestamp FROM batch)) AS deleted_rows,
-        count(block_timestamp) - count(*) FILTER (outcome = 'loaded' AND block_timestamp IN (SELECT block_timestamp FROM batch))
-            + if(outcome = 'loaded', batch_rows, 0) AS target_rows
-    FROM days LEFT JOIN loaded_transfers ON block_timestamp::DATE = block_date GROUP BY block_date, batch_rows, outcome"""
+        count(block_timestamp) - deleted_rows + if(outcome = 'loaded', batch_rows, 0) AS target_rows
+    FROM days LEFT JOIN loaded_transfers ON block_timestamp::DATE = block_date
+    GROUP BY block_date, batch_rows, outcome"""
 
 STALE_TIMESTAMPS = f"""
     WITH fresh AS ({FITTING_EXTRACT}), differences AS (
@@ -225,7 +227,8 @@ RESPELT_BATCH = _extract_of(f"""
 
 BAD_RECORDS = f"SELECT record_id, file_name, reason FROM ({_PARSED_RECORDS}) WHERE reason IS NOT NULL"
 GOOD_RECORDS = f"""
-    SELECT file_name, {TARGET_COLUMNS} FROM ({_PARSED_RECORDS}) JOIN lake_files USING (file_name) WHERE reason IS NULL"""
+    SELECT file_name, {TARGET_COLUMNS} FROM ({_PARSED_RECORDS}) JOIN lake_files USING (file_name)
+    WHERE reason IS NULL"""
 
 TARGET_FROM_LAKE = f"""
     WITH parsed AS ({_PARSED_RECORDS})
@@ -271,7 +274,8 @@ ORPHANED_BLOCKS = """
 
 LATEST_LISTINGS = f"""
     SELECT address, symbol, name, decimals, total_supply, block_number FROM tokens WHERE address IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY address ORDER BY block_number DESC NULLS LAST, {GREATEST_METADATA_FIRST}) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY address ORDER BY block_number DESC NULLS LAST, {GREATEST_METADATA_FIRST}) = 1"""
 
 TARGET_AFTER_REFRESH = f"""
     WITH latest AS (
@@ -279,7 +283,8 @@ TARGET_AFTER_REFRESH = f"""
         WHERE greatest(0, length(symbol), length(name), length(decimals), length(total_supply)) <= 50)
     SELECT * FROM loaded_transfers ANTI JOIN latest USING (token_address)
     UNION SELECT {TARGET_COLUMNS}
-    FROM (SELECT * EXCLUDE (symbol, name, decimals, total_supply) FROM loaded_transfers) JOIN latest USING (token_address)"""
+    FROM (SELECT * EXCLUDE (symbol, name, decimals, total_supply) FROM loaded_transfers)
+    JOIN latest USING (token_address)"""
 
 _LISTING_PER_BLOCK = f"""
     FROM tokens WHERE address IS NOT NULL AND block_number IS NOT NULL

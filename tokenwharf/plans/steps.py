@@ -6,7 +6,7 @@ Every function takes a session and that folder, and calls the same code as the j
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenwharf.functions.days import Day
-from tokenwharf.functions.rules import IS_COMPLETE, IS_POSITIVE, IS_PREFIXED
+from tokenwharf.functions.rules import is_complete, is_positive, is_prefixed
 from tokenwharf.operators.admission import check_staged
 from tokenwharf.operators.extract import enrich, extract, token_versions, valid_transfers
 from tokenwharf.operators.merge import batch_keys, matched_rows, unmatched_rows
@@ -42,17 +42,17 @@ def filter_date_range(
 
 def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that have all required columns."""
-    return Tables(spark, data_dir).transfers().where(IS_COMPLETE)
+    return Tables(spark, data_dir).transfers().where(is_complete())
 
 
 def filter_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows whose token address starts with `0x`."""
-    return Tables(spark, data_dir).transfers().where(IS_PREFIXED)
+    return Tables(spark, data_dir).transfers().where(is_prefixed())
 
 
 def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows with a positive block number and log index."""
-    return Tables(spark, data_dir).transfers().where(IS_POSITIVE)
+    return Tables(spark, data_dir).transfers().where(is_positive())
 
 
 def extract_filtered(spark: SparkSession, data_dir: str) -> DataFrame:

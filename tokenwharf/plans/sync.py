@@ -3,9 +3,12 @@
 Nobody picked their batch, so they do not refuse it for a bad row: such rows go to the quarantine.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
+from tokenwharf.functions.days import timestamp_literal
 from tokenwharf.operators.admission import split_misfits
 from tokenwharf.operators.extract import extract
 from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows, unmatched_rows
@@ -28,8 +31,8 @@ def load_increment(site: Site) -> None:
         if mark is None:
             transfers = site.tables.transfers()
         else:
-            day, _ = mark.split()
-            transfers = site.tables.transfers(first_day=day).where(f"block_timestamp >= TIMESTAMP_NTZ '{mark}'")
+            is_new = F.col("block_timestamp") >= timestamp_literal(mark)
+            transfers = site.tables.transfers(first_day=mark.date()).where(is_new)
         batch = fitting_rows(site, change, transfers)
         replace_timestamps(change, batch, days_of(batch))
 
@@ -57,15 +60,19 @@ def reload_changed(site: Site) -> DataFrame:
 
 def stale_timestamps(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The timestamps of `fresh` at which `stored` does not hold exactly the same rows."""
-    counts = named(rows_before="sum(stored)", rows_after="sum(fresh)", differs="bool_or(stored <> fresh)")
-    per_timestamp = count_copies(fresh=fresh, stored=stored).groupBy("block_timestamp").agg(*counts)
-    return per_timestamp.where("differs AND rows_after > 0").drop("differs")
+    copies = count_copies(fresh=fresh, stored=stored)
+    per_timestamp = copies.groupBy("block_timestamp").agg(
+        F.sum("stored").alias("rows_before"),
+        F.sum("fresh").alias("rows_after"),
+        F.bool_or(copies.stored != copies.fresh).alias("differs"),
+    )
+    return per_timestamp.where(F.col("differs") & (F.col("rows_after") > 0)).drop("differs")
 
 
-def latest_timestamp(target: Target) -> str | None:
-    """The target's greatest timestamp, as text. Only its last day with rows is read."""
+def latest_timestamp(target: Target) -> datetime | None:
+    """The target's greatest timestamp. Only its last day with rows is read."""
     for day in sorted(target.days() - {None}, reverse=True):
-        (mark,) = target.read({day}).selectExpr("CAST(max(block_timestamp) AS STRING)").first()
+        (mark,) = target.read({day}).agg(F.max("block_timestamp")).first()
         if mark is not None:
             return mark
     return None

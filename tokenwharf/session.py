@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods beyond this size, so Spark should not fuse operators into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and streams repeat their plans, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -6,9 +6,9 @@ one plain file from another producer, of any size and quality, which many tasks
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.csv_text import count_quotes, split_records
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.schemas import TARGET, TEXT, layout
@@ -18,8 +18,6 @@ from tokenwharf.sources.storage import materialize
 # record continues in a new row; its first row then shows the broken quoting.
 MAX_RECORD_LINES = 10_000
 
-_FOLDER_NAME = "split_part(_metadata.file_path, '/', -2)"
-
 
 def exported_fields(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The `file_name` of each record of these exports, and its fields as text under the target's column names."""
@@ -34,14 +32,14 @@ def exported_fields(spark: SparkSession, folders: list[str]) -> DataFrame:
         # With a null marker that no field holds, only an unquoted empty field reads as null.
         nullValue=uuid.uuid4().hex,
     )
-    return texts.selectExpr(f"{_FOLDER_NAME} AS file_name", "*")
+    return texts.select(_folder_name(), "*")
 
 
 def exported_records(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The raw records of these exports, without a shuffle."""
     pieces = spark.read.text(folders, wholetext=True)
-    records = pieces.selectExpr(f"{_FOLDER_NAME} AS file_name", f"explode({split_records('value')}) AS csv_text")
-    return records.selectExpr("monotonically_increasing_id() AS record_id", "*")
+    records = pieces.select(_folder_name(), F.explode(split_records(pieces.value)).alias("csv_text"))
+    return records.select(F.monotonically_increasing_id().alias("record_id"), "*")
 
 
 def delivered_records(spark: SparkSession, files: list[str], max_lines: int = MAX_RECORD_LINES) -> DataFrame:
@@ -54,24 +52,29 @@ def delivered_records(spark: SparkSession, files: list[str], max_lines: int = MA
         _placed_lines(spark, files),
         ["file_name"],
         "place",
-        line=Running("sum", "1", "through"),
-        quotes_before=Running("sum", count_quotes("value"), "before"),
+        line=Running("sum", F.lit(1), "through"),
+        quotes_before=Running("sum", count_quotes(F.col("value")), "before"),
     )
-    first_line = Running("max", "if(quotes_before % 2 = 0, line, NULL)", "through")
-    joined = (
+    line = F.col("line")
+    first_line = Running("max", F.when(F.col("quotes_before") % 2 == 0, line), "through")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    return (
         with_running(counted, ["file_name"], "line", first_line=first_line)
-        .groupBy(*named(record_id=f"line - (line - first_line) % {int(max_lines)}"), "file_name")
-        .agg(*named(text="array_join(sort_array(collect_list(struct(line, value))).value, chr(10))"))
+        .withColumn("record_id", line - (line - F.col("first_line")) % max_lines)
+        .groupBy("record_id", "file_name")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("csv_text"))
     )
-    without_line_end = "if(endswith(text, chr(13)), left(text, length(text) - 1), text)"
-    return joined.selectExpr("record_id", "file_name", f"{without_line_end} AS csv_text")
 
 
 def _placed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """Each line with a `place` that rises through its file. They are stored, since splits differ between reads."""
-    lines = spark.read.text(files, lineSep="\n").selectExpr(
-        "_metadata.file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id", "value"
+    lines = spark.read.text(files, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"), "value"
     )
+    in_split = F.row_number().over(Window.partitionBy("file_name", "file_block_start").orderBy("id"))
     # A split holds at most one line more than it has bytes, so doubled offsets leave room for all of them.
-    place = "2 * split + row_number() OVER (PARTITION BY file_name, split ORDER BY id)"
-    return materialize(lines.select("file_name", "value", *named(place=place)))
+    return materialize(lines.select("file_name", "value", (2 * lines.file_block_start + in_split).alias("place")))
+
+
+def _folder_name() -> Column:
+    return F.element_at(F.split("_metadata.file_path", "/"), -2).alias("file_name")

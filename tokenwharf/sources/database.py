@@ -11,10 +11,11 @@ from datetime import date
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenwharf.functions.days import Days
 from tokenwharf.functions.limits import INTEGER_COLUMNS, MAX_CHARS, limited_texts
 from tokenwharf.schemas import TARGET
 from tokenwharf.sources.storage import Location, is_single_process, unique_name
-from tokenwharf.sources.target import Days, checked_identifier
+from tokenwharf.sources.target import checked_identifier
 
 SETTINGS_PREFIX = "spark.tokenwharf.jdbc."
 
@@ -191,7 +192,7 @@ class DatabaseTarget:
 
     def _fill(self, empty_table: str, rows: DataFrame, count: int) -> None:
         """A task that is lost just after its commit writes its rows twice, so a wrong count means starting over."""
-        writer = rows.selectExpr(*TARGET.names).write.format("jdbc").mode("append")
+        writer = rows.select(TARGET.names).write.format("jdbc").mode("append")
         for _ in range(_FILL_ATTEMPTS):
             writer.options(dbtable=empty_table, **self.connection.options).save()
             if (written := self._count(empty_table)) == count:

@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
 from tokenwharf.functions.csv_text import record_text
-from tokenwharf.functions.days import BLOCK_DATE
+from tokenwharf.functions.days import block_date, dated_between
 from tokenwharf.operators.admission import check_records, check_texts
 from tokenwharf.schemas import LAKE_FILES, LAKE_RECORDS, STAGED
 from tokenwharf.sources.csv_files import delivered_records, exported_fields, exported_records
@@ -72,7 +72,7 @@ class Lake:
     def export(self, suffix: str, staged: DataFrame, batch_id: str | None = None) -> str:
         """Write a stored batch as the suffix's file, in place of an earlier export, and return its name."""
         name = file_name(suffix)
-        self._write(staged.selectExpr(record_text(STAGED))).text(self._file(name).path)
+        self._write(staged.select(record_text(STAGED))).text(self._file(name).path)
         (self._file(name) / _SEAL_FILE).write_json({"records": staged.count(), "batch_id": batch_id})
         self.announce([name])
         return name
@@ -82,15 +82,14 @@ class Lake:
 
         All days share one Spark job. Only a day that was exported before is written again, in place.
         """
-        counts = dict(staged.groupBy(*named(day=BLOCK_DATE)).count().collect())
+        counts = dict(staged.groupBy(block_date()).count().collect())
         with Scratch(self.spark, "export", parent=self.location) as scratch:
-            texts = staged.selectExpr(record_text(STAGED), f"{BLOCK_DATE} AS day").hint("rebalance", "day")
-            self._write(texts).partitionBy("day").text((scratch.location / "days").path)
+            texts = staged.select(record_text(STAGED), block_date()).hint("rebalance", "block_date")
+            self._write(texts).partitionBy("block_date").text((scratch.location / "days").path)
             for day, records in counts.items():
-                pieces, file = scratch.location / f"days/day={day}", self._file(file_name(str(day)))
+                pieces, file = scratch.location / f"days/block_date={day}", self._file(file_name(str(day)))
                 if file.exists():
-                    rows = staged.where(f"{BLOCK_DATE} = DATE '{day}'")
-                    self._write(rows.selectExpr(record_text(STAGED))).text(file.path)
+                    self._write(staged.where(dated_between(day, day)).select(record_text(STAGED))).text(file.path)
                 else:
                     pieces.move_to(file)
                 (file / _SEAL_FILE).write_json({"records": records, "batch_id": None})
@@ -125,7 +124,7 @@ class Lake:
         exports, deliveries = self._complete_files(names)
         if not exports:
             return _checked_rows(self.records(names))
-        rows = check_texts(exported_fields(self.spark, exports).selectExpr("*", "STRING(NULL) AS fault"))
+        rows = check_texts(exported_fields(self.spark, exports).withColumn("fault", F.lit(None).cast("string")))
         return rows.unionByName(_checked_rows(delivered_records(self.spark, deliveries))) if deliveries else rows
 
     def verify(self, counts: Mapping[str, int]) -> None:
@@ -181,7 +180,7 @@ class LakeArchive:
 
 def latest_arrivals(notices: DataFrame) -> DataFrame:
     """One row per file, with the time at which it was last written."""
-    return notices.groupBy("file_name").agg(*named(written_at="max(written_at)"))
+    return notices.groupBy("file_name").agg(F.max("written_at").alias("written_at"))
 
 
 def listed_names(listing: DataFrame) -> list[str]:

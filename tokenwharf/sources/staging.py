@@ -19,7 +19,7 @@ class Staging:
     def replace(self, suffix: str, batch: DataFrame) -> DataFrame:
         """Make `batch` the only content of the suffix's table, and return the stored rows."""
         table = self._table(suffix)
-        stored = table.write_table(batch.selectExpr(*STAGED.names))
+        stored = table.write_table(batch.select(STAGED.names))
         (table / _BATCH_FILE).write_json(unique_name("batch"))
         return stored
 

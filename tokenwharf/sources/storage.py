@@ -12,11 +12,12 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_WORKING_TABLES: ContextVar[Scratch | None] = ContextVar("working_tables", default=None)
+_WORKING_FOLDER: ContextVar[Location | None] = ContextVar("working_folder", default=None)
 
 
 class Location:
@@ -159,29 +160,35 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Store `frame` in the shared folder for a lazy result to read: until a `working_tables` block ends, if any."""
-    return (_WORKING_TABLES.get() or Scratch(frame.sparkSession, "result")).keep(frame)
+    """Store `frame` in the shared folder, for a lazy result to read."""
+    return Scratch(frame.sparkSession, "result").keep(frame)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the intermediate tables of the results that were defined in it."""
-    with Scratch(spark, "results") as scratch:
-        outer = _WORKING_TABLES.set(scratch)
+    """Remove, when the block ends, the intermediate tables and sandboxes made in it. Use its results before."""
+    with Scratch(spark, "work") as scratch:
+        outer = _WORKING_FOLDER.set(scratch.location)
         try:
             yield
         finally:
-            _WORKING_TABLES.reset(outer)
+            _WORKING_FOLDER.reset(outer)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
+
+
+def text_frame(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
+    """One row for each of a few texts, such as the names of columns or files."""
+    return spark.range(1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias(column))
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate tables, under the checkpoint folder that the cluster names."""
+    if working := _WORKING_FOLDER.get():
+        return Location(spark, working.path)
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tokenwharf import schemas
-from tokenwharf.functions.days import Day, date_literal, dated_between
+from tokenwharf.functions.days import Day, date_literal, dated_between, timestamp_literal
 
 LAYOUTS = {
     "token_transfers": schemas.TRANSFERS,
@@ -64,7 +65,7 @@ class Tables:
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
         # The braces make a pattern, through which the file source accepts a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}").selectExpr(*LAYOUTS[name].names)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}").select(LAYOUTS[name].names)
 
     def transfers(self, first_day: Day | None = None, last_day: Day | None = None) -> DataFrame:
         """The chain's transfer log as delivered, whole or for some days.
@@ -77,7 +78,7 @@ class Tables:
             return conform(rows, schemas.TRANSFERS)
         if "block_date" in rows.columns:
             first, last = date_literal(first_day or date.min), date_literal(last_day or date.max)
-            rows = rows.where(f"block_date >= {first} AND block_date <= {last}")
+            rows = rows.where(rows.block_date.between(first, last))
         if rows.schema["block_timestamp"].dataType == TimestampType():
             rows = rows.where(dated_between(first_day, last_day, zoned=True))
         return conform(rows, schemas.TRANSFERS).where(dated_between(first_day, last_day))
@@ -108,13 +109,13 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name and cast them to its types. A value that does not fit raises."""
     if frame.schema == schema:
         return frame
-    found = {column.name: column.dataType for column in frame.schema}
+    frame = frame.select(schema.names)
 
-    def cast(wanted: StructField) -> str:
-        column = f"`{wanted.name}`"
-        if found.get(wanted.name) == TimestampType():
+    def cast(wanted: StructField) -> Column:
+        column = frame[wanted.name]
+        if frame.schema[wanted.name].dataType == TimestampType():
             # A plain cast would give the instant's wall clock in the session's zone rather than in UTC.
-            column = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-        return f"CAST({column} AS {wanted.dataType.simpleString()}) AS `{wanted.name}`"
+            column = F.timestamp_add("MICROSECOND", F.unix_micros(column), timestamp_literal(datetime(1970, 1, 1)))
+        return column.cast(wanted.dataType).alias(wanted.name)
 
-    return frame.selectExpr(*map(cast, schema))
+    return frame.select(*map(cast, schema))

@@ -14,18 +14,16 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokenwharf.functions import named
-from tokenwharf.functions.days import BLOCK_DATE, among_days, as_date, date_literal
+from tokenwharf.functions.days import Days, among_days, as_date, block_date, timestamp_literal
 from tokenwharf.functions.limits import MAX_CHARS, limited_texts
 from tokenwharf.schemas import TARGET
 from tokenwharf.sources.storage import Location, Scratch, empty_frame
 
-# A set of partitions. None stands for the one that holds the rows without a timestamp.
-Days = set[date | None]
-
 _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
 _NULL_PARTITION = "block_date=__HIVE_DEFAULT_PARTITION__"
@@ -86,20 +84,20 @@ class Target:
         for buffer, commit in self._unfinished():
             settled -= _days(commit.filled + commit.emptied + commit.extended)
             changed = _days(commit.filled + commit.extended)
-            wanted = among_days(BLOCK_DATE, changed if days is None else changed & days)
+            wanted = among_days(block_date(), changed if days is None else changed & days)
             parts.append(self._committed_rows(buffer, commit).where(wanted))
-        parts.append(self.spark.table(self.name).where(among_days("block_date", settled)).drop("block_date"))
+        parts.append(self.spark.table(self.name).where(among_days(F.col("block_date"), settled)).drop("block_date"))
         return reduce(DataFrame.unionByName, parts)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share a timestamp with `rows`, from as few files as their times allow."""
-        spans = rows.dropna(subset=["block_timestamp"]).groupBy(*named(day=BLOCK_DATE))
-        spans = spans.agg(*named(first="STRING(min(block_timestamp))", last="STRING(max(block_timestamp))")).collect()
-        stored = self.read({span.day for span in spans})
+        moment = F.col("block_timestamp")
+        spans = rows.where(moment.isNotNull()).groupBy(block_date()).agg(F.min(moment), F.max(moment)).collect()
+        stored = self.read({day for day, _, _ in spans})
         if not 0 < len(spans) <= _MAX_PUSHED_SPANS:
             return stored
-        within = "block_timestamp BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
-        return stored.where(" OR ".join(within.format(span.first, span.last) for span in spans))
+        within = [moment.between(timestamp_literal(first), timestamp_literal(last)) for _, first, last in spans]
+        return stored.where(reduce(or_, within))
 
     @contextmanager
     def change(self, receipt: str | None = None) -> Iterator[Change]:
@@ -139,7 +137,7 @@ class Target:
         folders += [home / partition for partition in commit.extended for home in (self.location, buffer / _APPENDED)]
         paths = [folder.path for folder in folders if folder.name in commit.tables or folder.exists()]
         rows = self.spark.read.schema(TARGET).parquet(*paths) if paths else empty_frame(self.spark, TARGET)
-        return rows.where(among_days(BLOCK_DATE, _days(commit.filled + commit.extended)))
+        return rows.where(among_days(block_date(), _days(commit.filled + commit.extended)))
 
     def _apply(self, buffer: Location, commit: _Commit) -> None:
         """Carry a committed change into the table. Every step can be repeated."""
@@ -187,7 +185,7 @@ class Change:
     def replace_days(self, days: Days, *contents: DataFrame, emptied: Iterable[date | None] = ()) -> None:
         """Commit: each of `days` holds just its rows in `contents`, at least one, and `emptied` hold none."""
         buffered = [rows for rows in contents if self._buffer.location_of(rows)]
-        others = [rows.selectExpr(*TARGET.names) for rows in contents if not self._buffer.location_of(rows)]
+        others = [rows.select(TARGET.names) for rows in contents if not self._buffer.location_of(rows)]
         if days and others:
             buffered.append(self.keep(reduce(DataFrame.unionByName, others)))
         tables = [self._buffer.location_of(rows).name for rows in buffered]
@@ -221,7 +219,7 @@ class _Commit:
 
 def days_of(rows: DataFrame) -> Days:
     """The partitions that rows fall into. Their number is bounded by the calendar, not by the rows."""
-    return {row[0] for row in rows.selectExpr(BLOCK_DATE).distinct().collect()}
+    return {row.block_date for row in rows.select(block_date()).distinct().collect()}
 
 
 def checked_identifier(name: str) -> str:
@@ -236,7 +234,7 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
     In order of time, a block's rows compress well and a filter on the timestamp skips most of a file.
     """
-    dated = rows.selectExpr(*TARGET.names, f"{BLOCK_DATE} AS block_date")
+    dated = rows.select(*TARGET.names, block_date())
     return dated.hint("rebalance", "block_date").sortWithinPartitions("block_date", "block_timestamp")
 
 
@@ -249,4 +247,4 @@ def _partitions(days: Iterable[date | None]) -> list[str]:
 
 
 def _partition_clause(day: date | None) -> str:
-    return f"PARTITION (block_date = {date_literal(day)})"
+    return "PARTITION (block_date = NULL)" if day is None else f"PARTITION (block_date = DATE '{day}')"

@@ -29,7 +29,7 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int, thin_out: Fold | None = None) -> None:
         """Store a batch's rows. For a table without `fold`, `thin_out` picks the rows that a snapshot must keep."""
-        rows, condense = rows.selectExpr(*self.schema.names), self.fold or thin_out
+        rows, condense = rows.select(self.schema.names), self.fold or thin_out
         is_snapshot = condense is not None and (batch_id + 1) % self.snapshot_every == 0
         if is_snapshot:
             rows = condense(rows.union(self._stored(self._folders(batch_id))))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
@@ -34,8 +35,8 @@ class LateMatch:
         self._released = BatchTable(home / "released", STAGED)
 
     def start(self, transfers: DataFrame, listings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        moved = valid_transfers(transfers).selectExpr("*", "false AS is_version")
-        listed = token_metadata(listings).selectExpr("*", "true AS is_version")
+        moved = valid_transfers(transfers).withColumn("is_version", F.lit(False))
+        listed = token_metadata(listings).withColumn("is_version", F.lit(True))
         arrivals = first_arrivals(moved.unionByName(listed, allowMissingColumns=True))
         return start(arrivals, self.home, self._release, pace)
 
@@ -76,4 +77,4 @@ class LateMatch:
 
 
 def _transfers(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("NOT is_version").selectExpr(*TRANSFERS.names)
+    return arrivals.where(~arrivals.is_version).select(TRANSFERS.names)

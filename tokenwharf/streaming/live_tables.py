@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokenwharf.analytics.balances import HOLDING, postings, with_amounts
 from tokenwharf.audits.losses import with_outcome
-from tokenwharf.functions import named
 from tokenwharf.functions.amounts import amount_text, sum_amounts
-from tokenwharf.functions.days import HOUR_START
-from tokenwharf.functions.rules import BROKEN_RULE
+from tokenwharf.functions.days import hour_start
+from tokenwharf.functions.rules import broken_rule
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.schemas import INT64, METADATA, TEXT, TIMESTAMP, layout
 from tokenwharf.sources.storage import Location
@@ -47,10 +46,10 @@ class QualityCounts:
 
         def count(rows: DataFrame, batch_id: int) -> None:
             # Tallying first leaves a few rows per token and hour for the join, however popular the token.
-            tallies = rows.groupBy(rows.columns).agg(*named(row_count="count(*)"))
-            self._table.add(self._summed(with_outcome(tallies, tokens(), "broken_rule")), batch_id)
+            tallies = rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
+            self._table.add(self._summed(with_outcome(tallies, tokens())), batch_id)
 
-        judged = transfers.select("token_address", *named(hour_start=HOUR_START, broken_rule=BROKEN_RULE))
+        judged = transfers.select("token_address", hour_start(), broken_rule().alias("broken_rule"))
         return start(judged, self.home, count, pace)
 
     def read(self) -> DataFrame:
@@ -58,7 +57,7 @@ class QualityCounts:
 
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "outcome").agg(*named(row_count="sum(row_count)"))
+        return counts.groupBy("hour_start", "outcome").agg(F.sum("row_count").alias("row_count"))
 
 
 class TokenWindows:
@@ -73,9 +72,10 @@ class TokenWindows:
         windows = (
             first_arrivals(transfers.dropna(subset=["token_address", "block_timestamp"]))
             .groupBy("token_address", F.window("block_timestamp", self.length, self.slide))
-            .agg(*named(transfers="count(*)", last_block="max(block_number)"))
+            .agg(F.count("*").alias("transfers"), F.max("block_number").alias("last_block"))
+            .withColumn("window_start", F.col("window.start"))
         )
-        return start(windows.selectExpr("*", "window.start AS window_start"), self.home, self._table.add, pace, "update")
+        return start(windows, self.home, self._table.add, pace, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -83,8 +83,9 @@ class TokenWindows:
     @staticmethod
     def _latest(updates: DataFrame) -> DataFrame:
         """Both figures only ever grow, so a window's greatest are its latest."""
-        latest = named(transfers="max(transfers)", last_block="max(last_block)")
-        return updates.groupBy("token_address", "window_start").agg(*latest)
+        return updates.groupBy("token_address", "window_start").agg(
+            F.max("transfers").alias("transfers"), F.max("last_block").alias("last_block")
+        )
 
 
 class Balances:
@@ -96,17 +97,20 @@ class Balances:
         self._table = BatchTable(home / "balances", schema, fold=self._latest)
 
     def start(self, transfers: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        def store(changed: DataFrame, batch_id: int) -> None:
-            stamped = named(balance=amount_text("total"), batch_id=f"{batch_id}L")
-            self._table.add(changed.select(*HOLDING, *stamped), batch_id)
-
-        totals = postings(first_arrivals(with_amounts(transfers))).groupBy(HOLDING).agg(*named(total=sum_amounts("amount")))
-        return start(totals, self.home, store, pace, "update")
+        entries = postings(first_arrivals(with_amounts(transfers)))
+        totals = entries.groupBy(HOLDING).agg(sum_amounts(entries.amount).alias("total"))
+        return start(totals, self.home, self._store, pace, "update")
 
     def read(self) -> DataFrame:
         """The balances that are not zero."""
-        return self._table.read().where("balance <> '0'").drop("batch_id")
+        return self._table.read().where(F.col("balance") != "0").drop("batch_id")
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        stamped = {"balance": amount_text(changed.total), "batch_id": F.lit(batch_id).cast(INT64)}
+        self._table.add(changed.withColumns(stamped), batch_id)
 
     @staticmethod
     def _latest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy(HOLDING).agg(*named(balance="max_by(balance, batch_id)", batch_id="max(batch_id)"))
+        return updates.groupBy(HOLDING).agg(
+            F.max_by("balance", "batch_id").alias("balance"), F.max("batch_id").alias("batch_id")
+        )

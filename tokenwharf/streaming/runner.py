@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenwharf.functions.rows import digest
@@ -56,5 +57,4 @@ def start(
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however late its repeats come. The state holds a digest per row, not the row."""
-    marked = stream.selectExpr("*", f"unhex({digest(stream.columns)}) AS _digest")
-    return marked.dropDuplicates(["_digest"]).drop("_digest")
+    return stream.withColumn("digest", F.unhex(digest(stream.schema))).dropDuplicates(["digest"]).drop("digest")

@@ -26,4 +26,5 @@ TOKEN_WINDOWS = """
     WHERE token_address IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY ALL"""
 
 BALANCES = f"""
-    SELECT token_address, address, {as_text("sum(amount)")} AS balance FROM {POSTINGS} GROUP BY ALL HAVING balance <> '0'"""
+    SELECT token_address, address, {as_text("sum(amount)")} AS balance
+    FROM {POSTINGS} GROUP BY ALL HAVING balance <> '0'"""
