@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import TOO_WIDE, odd_tables
 from tests.rows import deliver, frame, staged, stored, token, transfer, values
 from tokenwharf.plans.sql import EXTRACT, TARGET_AND_QUARANTINE
-from tokenwharf.schemas import INT64, STAGED, TOKENS, layout
+from tokenwharf.schemas import INT64, STAGED, TOKENS, TRANSFERS, layout
 from tokenwharf.sources.lake import LakeArchive, file_name
 from tokenwharf.sources.storage import Location
 from tokenwharf.sources.tables import External, Tables
@@ -18,7 +18,7 @@ from tokenwharf.streaming.batch_table import BatchTable
 from tokenwharf.streaming.late_match import LateMatch
 from tokenwharf.streaming.live_tables import Balances, CurrentTokens, QualityCounts, TokenWindows
 from tokenwharf.streaming.loaders import start_ingest, start_lake_loader
-from tokenwharf.streaming.runner import Pace
+from tokenwharf.streaming.runner import Pace, without_nearby_repeats
 
 TABLES = odd_tables(seed=1)
 PACE = Pace(state_partitions=2)
@@ -128,6 +128,12 @@ def test_balance_that_returns_to_zero_disappears_while_the_stream_runs(make_site
         query.stop()
 
 
+def test_flood_of_one_row_is_thinned_out_before_the_shuffle(spark):
+    rows = [transfer(), transfer(value=None), transfer(value=""), dict.fromkeys(TRANSFERS.names)]
+    flood = frame(spark, TRANSFERS, rows * 1000).coalesce(1)
+    assert_same_rows(without_nearby_repeats(flood), values(rows))
+
+
 def start_match(match, site):
     return match.start(site.tables.stream("token_transfers"), site.tables.stream("tokens"), PACE)
 

@@ -75,7 +75,8 @@ def _last_day(counts: DataFrame) -> date:
 
 def _market_forecast(market: dict[int, int]) -> list[float]:
     """The market's transfers on days 0 to 6, from its transfers on the days before, which count back from -1."""
-    if not market:
+    # After a whole week of silence, the feed is expected to stay silent.
+    if not market or max(market) < -WEEK:
         return [0.0] * WEEK
     recent = {day: market.get(day, 0) for day in range(max(min(market), -_MARKET_DAYS), 0)}
     weekdays = [[day for day in recent if day % WEEK == weekday] or list(recent) for weekday in range(WEEK)]

@@ -1,9 +1,10 @@
 """How every stream is started: with a checkpoint on shared storage and its state on disk."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,4 +58,20 @@ def start(
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however late its repeats come. The state holds a digest per row, not the row."""
-    return stream.withColumn("digest", F.unhex(digest(stream.schema))).dropDuplicates(["digest"]).drop("digest")
+    marked = without_nearby_repeats(stream).withColumn("digest", F.unhex(digest(stream.schema)))
+    return marked.dropDuplicates(["digest"]).drop("digest")
+
+
+def without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no map-side step, and would send a flood of one row whole to one task.
+    """
+
+    # A nested function travels to the executors by value, so they need not have this package.
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
