@@ -87,6 +87,25 @@ def test_compaction_can_be_held_to_some_days(make_site):
     assert_same_rows(site.target.read(), values([stored(), stored(**EARLIER), stored(**EARLIER)]))
 
 
+def test_compaction_merges_small_files_and_leaves_tidy_days_alone(make_site):
+    site = make_site(loaded_transfers=[stored(), stored(**EARLIER)])
+    untouched = files_of(site, "05-04")
+    with site.target.change() as change:
+        change.append(frame(site.spark, TARGET, [stored(log_index=2)]))
+    maintenance.compact(site)
+    assert_same_rows(site.target.read(), values([stored(), stored(log_index=2), stored(**EARLIER)]))
+    assert (len(files_of(site, "05-05")), files_of(site, "05-04")) == (1, untouched)
+
+
+def test_refresh_rewrites_only_days_with_old_metadata_or_repeats(make_site):
+    timeless = stored(block_timestamp=None)
+    site = make_site(tokens=[token()], loaded_transfers=[stored(name=None), stored(**EARLIER), timeless, timeless])
+    untouched = files_of(site, "05-04")
+    maintenance.refresh_metadata(site)
+    assert_same_rows(site.target.read(), values([stored(), stored(**EARLIER), timeless]))
+    assert files_of(site, "05-04") == untouched
+
+
 def test_refresh_merges_versions_and_reports_oversize_listings(make_site):
     tokens = [token(), token(block_number=2, name=None)]
     tokens += [token(address="0xbb"), token(address="0xbb", block_number=2, name=TOO_WIDE)]

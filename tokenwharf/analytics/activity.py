@@ -4,9 +4,10 @@ Distinct counts are exact. Spark computes them by grouping on the counted value
 or address is spread over all tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenwharf.functions.addresses import is_account
 from tokenwharf.functions.amounts import amount_text, is_amount, sum_amounts, to_amount
 from tokenwharf.functions.days import block_date
 from tokenwharf.operators.ranking import top_per_group
@@ -75,3 +76,24 @@ def address_profiles(transfers: DataFrame) -> DataFrame:
             F.max("block_timestamp").alias("last_seen"),
         )
     )
+
+
+def weekly_cohorts(transfers: DataFrame) -> DataFrame:
+    """Of the accounts first seen in each week, from Monday: how many, and what share, were active `weeks_later`.
+
+    Accounts are first reduced to one row per active week, so no window holds more rows than there are weeks.
+    """
+    active = (
+        transfers.dropna(subset=["block_timestamp"])
+        .withColumn("address", F.explode(F.array("from_address", "to_address")))
+        .where(is_account("address"))
+        .select("address", F.trunc(block_date(), "week").alias("week"))
+        .distinct()
+    )
+    cohort_size = F.max("addresses").over(Window.partitionBy("first_week"))
+    return (
+        active.withColumn("first_week", F.min("week").over(Window.partitionBy("address")))
+        .groupBy("first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("addresses"))
+        .withColumn("retained_share", F.col("addresses") / cohort_size)
+    )

@@ -8,6 +8,7 @@ from tokenwharf.functions.amounts import (
     amount_text,
     difference,
     is_amount,
+    is_positive_text,
     negated,
     scaled_amount,
     sum_amounts,
@@ -62,9 +63,9 @@ def top_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
         .groupBy(HOLDING)
         .agg(sum_amounts(F.col("amount")).alias("total"))
         .withColumn("balance", amount_text(F.col("total")))
-        # Texts of zero and of negative numbers sort below '1'; among the rest, the longer is the larger.
-        .where(balance >= "1")
+        .where(is_positive_text(balance))
     )
+    # Without leading zeros, the longer text is the larger number.
     order = [F.length(balance).desc(), balance.desc(), "address"]
     largest = top_per_group(holders.drop("total"), "token_address", order, count)
     tokens = (
@@ -77,6 +78,19 @@ def top_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
     return joined.select("token_address", "place", "address", "balance", "holders", share)
 
 
+def holder_counts(transfers: DataFrame) -> DataFrame:
+    """Per token and day on which it moved: the holders that it `gained` and `lost`, and its `holders` at the end."""
+    holds, held = F.col("holds"), F.col("held")
+    return (
+        balance_history(transfers)
+        .select(*HOLDING, "block_date", is_positive_text(F.col("balance")).alias("holds"))
+        .withColumn("held", F.lag(holds, default=False).over(Window.partitionBy(HOLDING).orderBy("block_date")))
+        .groupBy("token_address", "block_date")
+        .agg(F.count_if(holds & ~held).alias("gained"), F.count_if(held & ~holds).alias("lost"))
+        .withColumn("holders", F.sum(F.col("gained") - F.col("lost")).over(_through_day("token_address")))
+    )
+
+
 def supply_history(transfers: DataFrame) -> DataFrame:
     """Per token and day with a mint or burn: both sums, and the change of supply up to and including that day."""
     is_mint, is_burn = is_zero("from_address"), is_zero("to_address")

@@ -1,11 +1,11 @@
 """Trading patterns that span several transfers."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import timestamp_literal
+from tokenwharf.functions.days import block_micros
 from tokenwharf.operators.merge import matched_rows
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
@@ -15,6 +15,7 @@ from tokenwharf.sources.storage import materialize
 _TRANSACTION = ["block_hash", "transaction_hash"]
 _LEG = ["log_index", "token_address", "from_address", "to_address"]
 
+_SENDER = ["token_address", "from_address"]
 # One amount of one token moving between two addresses, in either direction.
 _ROUTE = ["token_address", "value", "lower_address", "upper_address"]
 # 2^30 microseconds are about 18 minutes.
@@ -71,6 +72,40 @@ def round_trips(transfers: DataFrame, within: timedelta = timedelta(hours=24)) -
     )
 
 
+def airdrops(transfers: DataFrame, pause: timedelta = timedelta(hours=1), min_receivers: int = 20) -> DataFrame:
+    """The bursts in which one sender handed a token to `min_receivers` or more, never resting longer than `pause`.
+
+    No burst can end inside a slot of time as long as the pause. Bursts are therefore found among each sender's
+    slots, of which there are no more than the calendar allows, however many transfers it makes.
+    """
+    pause_micros = pause // timedelta.resolution
+    sent = transfers.dropna(subset=[*_SENDER, "to_address", "block_timestamp"])
+    busy = measured(sent.groupBy(_SENDER).count().where(F.col("count") >= min_receivers).drop("count"))
+    deliveries = materialize(
+        matched_rows(sent.select(*_SENDER, "to_address", "block_timestamp"), busy)
+        .groupBy(*_SENDER, "to_address", (block_micros() - F.pmod(block_micros(), pause_micros)).alias("slot"))
+        .agg(F.min("block_timestamp").alias("earliest"), F.max("block_timestamp").alias("latest"))
+    )
+    return (
+        lookup(deliveries, _burst_starts(deliveries, pause_micros), [*_SENDER, "slot"])
+        .groupBy(*_SENDER, "started_at")
+        .agg(F.max("latest").alias("ended_at"), F.count_distinct("to_address").alias("receivers"))
+        .where(F.col("receivers") >= min_receivers)
+    )
+
+
+def _burst_starts(deliveries: DataFrame, pause_micros: int) -> DataFrame:
+    """For each slot of a sender, when the burst that it belongs to `started_at`."""
+    in_order = Window.partitionBy(_SENDER).orderBy("slot")
+    rest = F.timestamp_diff("MICROSECOND", F.lag("latest").over(in_order), "earliest")
+    return (
+        deliveries.groupBy(*_SENDER, "slot")
+        .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+        .withColumn("opening", F.when(rest <= pause_micros, None).otherwise(F.col("earliest")))
+        .select(*_SENDER, "slot", F.max("opening").over(in_order).alias("started_at"))
+    )
+
+
 def _on_two_way_routes(transfers: DataFrame) -> DataFrame:
     """Drop the great majority of transfers, whose route is used one way only, by shuffling just a hash of it."""
     sender, receiver = F.col("from_address"), F.col("to_address")
@@ -78,7 +113,7 @@ def _on_two_way_routes(transfers: DataFrame) -> DataFrame:
         "lower_address": F.least(sender, receiver),
         "upper_address": F.greatest(sender, receiver),
         "upward": sender < receiver,
-        "moment": F.timestamp_diff("MICROSECOND", timestamp_literal(datetime(1970, 1, 1)), "block_timestamp"),
+        "moment": block_micros(),
     }
     moves = (
         transfers.dropna(subset=["token_address", "value", "block_timestamp"])

@@ -26,6 +26,11 @@ def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.address_profiles(Tables(spark, data_dir).transfers())
 
 
+def address_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new addresses came back in the weeks after."""
+    return activity.weekly_cohorts(Tables(spark, data_dir).transfers())
+
+
 def daily_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's exact running balance of every token, day by day."""
     return balances.balance_history(Tables(spark, data_dir).transfers())
@@ -36,6 +41,11 @@ def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.top_holders(Tables(spark, data_dir).transfers())
 
 
+def token_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many holders each token gained, lost and had, day by day."""
+    return balances.holder_counts(Tables(spark, data_dir).transfers())
+
+
 def mint_burn_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each token's supply moves through mints and burns."""
     return balances.supply_history(Tables(spark, data_dir).transfers())
@@ -51,6 +61,11 @@ def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.round_trips(Tables(spark, data_dir).transfers())
 
 
+def airdrop_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts in which one sender handed a token to many receivers, which inflate its activity."""
+    return patterns.airdrops(Tables(spark, data_dir).transfers())
+
+
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each token's active addresses per day and trailing week."""
     return estimates.active_addresses(Tables(spark, data_dir).transfers())

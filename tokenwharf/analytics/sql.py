@@ -122,3 +122,40 @@ HEAVY_ADDRESSES = " UNION ALL ".join(
         HAVING 500 * count(*) >= (SELECT count({column}) FROM token_transfers)"""
     for column in ("token_address", "from_address", "to_address")
 )
+
+HOLDER_COUNTS = f"""
+    WITH history AS (
+        SELECT *, balance::BIGNUM > 0::BIGNUM AS holds, balance::BIGNUM > net_change::BIGNUM AS held
+        FROM ({BALANCE_HISTORY}))
+    SELECT *, (sum(gained - lost) OVER (PARTITION BY token_address ORDER BY block_date))::BIGINT AS holders FROM (
+        SELECT token_address, block_date,
+            count(*) FILTER (holds AND NOT held) AS gained, count(*) FILTER (held AND NOT holds) AS lost
+        FROM history GROUP BY ALL)"""
+
+WEEKLY_COHORTS = f"""
+    WITH active AS (
+        SELECT DISTINCT * FROM (
+            SELECT unnest([from_address, to_address]) AS address, date_trunc('week', block_timestamp)::DATE AS week
+            FROM token_transfers
+        ) WHERE address <> {ZERO} AND week IS NOT NULL
+    ), newcomers AS (SELECT address, min(week) AS first_week FROM active GROUP BY address),
+    sizes AS (SELECT first_week, count(*) AS size FROM newcomers GROUP BY first_week)
+    SELECT first_week, ((week - first_week) // 7)::INT AS weeks_later, count(*) AS addresses,
+        count(*) / min(size) AS retained_share
+    FROM active JOIN newcomers USING (address) JOIN sizes USING (first_week) GROUP BY ALL"""
+
+AIRDROPS = """
+    WITH moments AS (
+        SELECT token_address, from_address, block_timestamp, list(to_address) AS receivers,
+            coalesce(block_timestamp > INTERVAL 1 HOUR + lag(block_timestamp) OVER (
+                PARTITION BY token_address, from_address ORDER BY block_timestamp), true) AS opens
+        FROM token_transfers
+        WHERE token_address IS NOT NULL AND from_address IS NOT NULL AND to_address IS NOT NULL
+            AND block_timestamp IS NOT NULL
+        GROUP BY token_address, from_address, block_timestamp)
+    SELECT token_address, from_address, min(block_timestamp) AS started_at, max(block_timestamp) AS ended_at,
+        len(list_distinct(flatten(list(receivers)))) AS receivers
+    FROM (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY token_address, from_address ORDER BY block_timestamp) AS burst
+        FROM moments) m
+    GROUP BY token_address, from_address, burst HAVING len(list_distinct(flatten(list(m.receivers)))) >= 20"""

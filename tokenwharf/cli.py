@@ -46,11 +46,14 @@ REPORTS: dict[str, tuple] = {
     "token_daily_activity": (activity.token_days, "transfers"),
     "top_tokens_per_day": (activity.top_tokens, "target"),
     "address_activity": (activity.address_profiles, "transfers"),
+    "address_retention_cohorts": (activity.weekly_cohorts, "transfers"),
     "daily_balance_history": (balances.balance_history, "transfers"),
     "top_holders": (balances.top_holders, "transfers"),
+    "token_holder_counts": (balances.holder_counts, "transfers"),
     "mint_burn_supply": (balances.supply_history, "transfers"),
     "transaction_swaps": (patterns.swaps, "transfers"),
     "round_trip_transfers": (patterns.round_trips, "transfers"),
+    "airdrop_bursts": (patterns.airdrops, "transfers"),
     "approx_active_addresses": (estimates.active_addresses, "transfers"),
     "approx_value_quantiles": (estimates.value_quantiles, "transfers"),
     "approx_heavy_addresses": (estimates.heavy_addresses, "transfers"),
@@ -65,7 +68,7 @@ REPORTS: dict[str, tuple] = {
     "unusual_transfer_scores": (anomalies.transfer_scores, "transfers"),
 }
 
-STREAMS = ("ingest", "lake_loader", "tokens", "late_match", "quality", "windows", "balances")
+STREAMS = ("ingest", "lake_loader", "tokens", "late_match", "quality", "forks", "windows", "balances")
 
 _OPTIONS = {
     "ds": {"type": date.fromisoformat, "required": True, "help": "the run's day, as yyyy-mm-dd"},
@@ -123,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("reload-changed", sync.reload_changed)
     command("rebuild", lake_jobs.rebuild_target)
     command("validate-lake", lake_jobs.validate_records)
+    command("lake-lineage", lake_jobs.trace_files)
     command("lake-retention", lake_jobs.purge_loaded_files)
     command("compact", maintenance.compact, "days")
     command("refresh-metadata", maintenance.refresh_metadata, "days")
@@ -184,6 +188,8 @@ def _start_stream(site: Site, name: str, pace: Pace) -> StreamingQuery:
             return late_match.LateMatch(home).start(stream("token_transfers"), stream("tokens"), pace)
         case "quality":
             return live_tables.QualityCounts(home).start(stream("token_transfers"), site.tables.tokens, pace)
+        case "forks":
+            return live_tables.Forks(home).start(stream("token_transfers"), pace)
         case "windows":
             return live_tables.TokenWindows(home).start(stream("token_transfers"), pace)
         case "balances":

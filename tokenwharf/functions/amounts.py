@@ -61,6 +61,11 @@ def amount_text(amount: Column) -> Column:
     )
 
 
+def is_positive_text(text: Column) -> Column:
+    """Whether a result of `amount_text` is above zero. Both `0` and `-` sort below `1`."""
+    return text >= "1"
+
+
 def scaled_amount(value: Column, decimals: Column) -> Column:
     """`value` divided by ten to the power of `decimals`, as exact plain text; null if either is unreadable."""
     zero, point = F.lit("0"), F.lit(".")

@@ -9,6 +9,8 @@ Day = date | str
 # In a set of days, None stands for the rows without a timestamp.
 Days = set[date | None]
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def as_date(day: Day) -> date:
     """Accept a date or its ISO text, and nothing else."""
@@ -29,6 +31,11 @@ def block_date() -> Column:
     return F.col("block_timestamp").cast("date").alias("block_date")
 
 
+def block_micros() -> Column:
+    """`block_timestamp` in microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", timestamp_literal(EPOCH), "block_timestamp")
+
+
 def hour_start() -> Column:
     """`block_timestamp` cut to the hour. `date_trunc` would shift the hour that the session's summer time skips."""
     midnight = block_date().cast("timestamp_ntz")

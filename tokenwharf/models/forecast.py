@@ -12,7 +12,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import block_date, date_literal
+from tokenwharf.functions.days import EPOCH, block_date, date_literal
 from tokenwharf.sources.storage import materialize
 
 WEEK = 7
@@ -70,7 +70,7 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
 
 def _last_day(counts: DataFrame) -> date:
     """Without any counts there is no token to forecast, and any day will do."""
-    return counts.agg(F.max("block_date")).first()[0] or date(1970, 1, 1)
+    return counts.agg(F.max("block_date")).first()[0] or EPOCH.date()
 
 
 def _market_forecast(market: dict[int, int]) -> list[float]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenwharf.functions.days import Days
 from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.admission import check_records
-from tokenwharf.operators.merge import last_file_wins
+from tokenwharf.operators.merge import last_file_wins, matched_rows
 from tokenwharf.plans.load import summarize_by
 from tokenwharf.plans.modes import replace_timestamps
 from tokenwharf.plans.site import Site
@@ -64,6 +64,26 @@ def validate_records(site: Site, lake: LakeContent | None = None) -> DataFrame:
     return site.reports.write("bad_lake_records", bad.select(*LAKE_RECORDS.names, bad.fault.alias("reason")))
 
 
+def trace_files(site: Site, lake: LakeContent | None = None) -> DataFrame:
+    """Report, as `lake_file_lineage`, how many records of each lake file a rebuild would take.
+
+    A file with a bad record gives none. In the others, a record is superseded if a later file has its timestamp.
+    """
+    lake = lake or site.lake
+    listing = lake.listing()
+    with Scratch(site.spark, "lineage") as scratch:
+        tallies = scratch.keep(
+            lake.read(listed_names(listing))
+            .groupBy("file_name", "block_timestamp")
+            .agg(F.count("*").alias("records"), F.count("fault").alias("bad_records"))
+        )
+        files = tallies.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in ("records", "bad_records")])
+        loadable = matched_rows(tallies, files.where(files.bad_records == 0).select("file_name"))
+        taken = last_file_wins(loadable, listing).groupBy("file_name").agg(F.sum("records").alias("effective_records"))
+        lineage = listing.join(files, "file_name", "left").join(taken, "file_name", "left").fillna(0)
+        return site.reports.write("lake_file_lineage", lineage)
+
+
 def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: DataFrame | None = None) -> Retention:
     """Copy the lake, and purge from the copy each file whose records are all among the `stored` target rows.
 

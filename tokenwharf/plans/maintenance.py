@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import Days
+from tokenwharf.functions.days import Days, block_date
 from tokenwharf.functions.limits import too_long
+from tokenwharf.functions.rows import seeded_hash
 from tokenwharf.operators.admission import hash_bytes
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
@@ -17,31 +18,37 @@ from tokenwharf.sources.target import days_of
 PLACEHOLDER = "value"
 
 _BLOCK = ["block_number", "block_hash"]
+# A day whose files hold fewer rows than this on average is worth merging.
+_ROWS_PER_FILE = 50_000
 
 
 def compact(site: Site, days: Days | None = None) -> None:
-    """Drop rows that were loaded twice and merge small files, on the given days or on all."""
+    """Drop rows that were loaded twice and merge small files, on those of the days, or of all, that have either."""
     with site.target.change() as change:
-        rows = change.keep(site.target.read(days).distinct())
-        change.replace_days(days_of(rows), rows)
+        stored = site.target.read(days)
+        if untidy := _days_with_repeats(stored) | _days_with_small_files(stored):
+            change.replace_days(untidy, site.target.read(untidy).distinct())
 
 
 def refresh_metadata(site: Site, days: Days | None = None) -> DataFrame:
-    """Give rows their token's latest metadata, and merge rows that differed only in that.
+    """Give rows their token's latest metadata, and merge the rows that are then equal.
 
-    A token whose latest metadata is too long for the target keeps what it has. These tokens are returned,
-    as the report `oversize_metadata`.
+    Only days that change are rewritten. A token whose latest metadata is too long for the target keeps what it
+    has. These tokens are returned, as the report `oversize_metadata`.
     """
     with site.target.change() as change:
-        listings = latest_listings(site.tables.tokens())
+        listings = change.keep(latest_listings(site.tables.tokens()))
         skipped = site.reports.write("oversize_metadata", listings.where(too_long(METADATA)))
-        fitting = listings.where(~too_long(METADATA)).select(
+        latest = listings.where(~too_long(METADATA)).select(
             F.col("address").alias("token_address"), F.struct(*METADATA).alias("latest")
         )
-        metadata = F.coalesce("latest", F.struct(*METADATA))
-        joined = lookup(site.target.read(days), fitting, "token_address", "left")
-        rows = change.keep(joined.withColumns({name: metadata[name] for name in METADATA}).drop("latest").distinct())
-        change.replace_days(days_of(rows), rows)
+        outdated = _days_with_old_metadata(site.target.read(days), latest)
+        others = (site.target.days() if days is None else days) - outdated
+        if changing := outdated | _days_with_repeats(site.target.read(others)):
+            metadata = F.coalesce("latest", F.struct(*METADATA))
+            joined = lookup(site.target.read(changing), latest, "token_address", "left")
+            refreshed = joined.withColumns({name: metadata[name] for name in METADATA})
+            change.replace_days(changing, refreshed.drop("latest").distinct())
     return skipped
 
 
@@ -82,6 +89,25 @@ def roll_back_orphans(site: Site) -> DataFrame:
     return report
 
 
+def _days_with_repeats(stored: DataFrame) -> Days:
+    """Rows are compared by a hash, which keeps the shuffle small. A collision only costs a needless rewrite."""
+    copies = stored.groupBy("block_timestamp", seeded_hash(stored.schema, seed=0)).count()
+    return days_of(copies.where(F.col("count") > 1))
+
+
+def _days_with_small_files(stored: DataFrame) -> Days:
+    files = stored.select(block_date(), F.input_file_name().alias("file")).groupBy("block_date", "file").count()
+    is_scattered = (F.count("*") > 1) & (F.avg("count") < _ROWS_PER_FILE)
+    return {day for day, scattered in files.groupBy("block_date").agg(is_scattered).collect() if scattered}
+
+
+def _days_with_old_metadata(stored: DataFrame, latest: DataFrame) -> Days:
+    copied = F.struct(*METADATA).alias("copied")
+    versions = stored.select(block_date(), "token_address", copied).distinct()
+    outdated = lookup(versions, latest, "token_address", skewed_like=stored).where(F.col("copied") != F.col("latest"))
+    return {row.block_date for row in outdated.select("block_date").distinct().collect()}
+
+
 def _unambiguous_amounts(transfers: DataFrame, entries: DataFrame) -> DataFrame:
     """The `amount` of those log entries for which the source holds exactly one value, and one that fits."""
     source = transfers.select(hash_bytes(), "log_index", "block_hash", "value")

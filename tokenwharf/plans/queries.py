@@ -172,6 +172,12 @@ def validate_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_jobs.validate_records(site, LakeArchive(site.tables)).drop("csv_text")
 
 
+def lake_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file of the archived lake, how many of its records no later file has superseded."""
+    site = sandbox(spark, data_dir)
+    return lake_jobs.trace_files(site, LakeArchive(site.tables))
+
+
 def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the archived lake, whether the target holds all of it, so that it was purged."""
     site = sandbox(spark, data_dir)

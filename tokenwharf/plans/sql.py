@@ -243,6 +243,16 @@ TARGET_AFTER_LAKE_FILE = _after_load(
     _SAME_TIMESTAMP,
 )
 
+FILE_LINEAGE = f"""
+    WITH parsed AS ({_PARSED_RECORDS}), effective AS (
+        SELECT record_id FROM parsed JOIN lake_files USING (file_name)
+        WHERE file_name NOT IN (SELECT file_name FROM parsed WHERE reason IS NOT NULL)
+        QUALIFY block_timestamp IS NULL
+            OR rank() OVER (PARTITION BY block_timestamp ORDER BY written_at DESC, file_name DESC) = 1)
+    SELECT file_name, written_at, count(record_id) AS records, count(reason) AS bad_records,
+        count(*) FILTER (record_id IN (FROM effective)) AS effective_records
+    FROM lake_files LEFT JOIN parsed USING (file_name) GROUP BY file_name, written_at"""
+
 RETENTION_VERDICTS = f"""
     WITH parsed AS ({_PARSED_RECORDS}), judged AS (
         SELECT record_id, file_name, reason, reason IS NULL AND NOT EXISTS (

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tokenwharf import schemas
-from tokenwharf.functions.days import Day, date_literal, dated_between, timestamp_literal
+from tokenwharf.functions.days import EPOCH, Day, date_literal, dated_between, timestamp_literal
 
 LAYOUTS = {
     "token_transfers": schemas.TRANSFERS,
@@ -115,7 +115,7 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
         column = frame[wanted.name]
         if frame.schema[wanted.name].dataType == TimestampType():
             # A plain cast would give the instant's wall clock in the session's zone rather than in UTC.
-            column = F.timestamp_add("MICROSECOND", F.unix_micros(column), timestamp_literal(datetime(1970, 1, 1)))
+            column = F.timestamp_add("MICROSECOND", F.unix_micros(column), timestamp_literal(EPOCH))
         return column.cast(wanted.dataType).alias(wanted.name)
 
     return frame.select(*map(cast, schema))

@@ -17,14 +17,15 @@ from tokenwharf.streaming.runner import CATCH_UP, Pace, first_arrivals, start
 _TOKEN = ["token_address"]
 _VERSIONS = layout(token_address=TEXT, **dict.fromkeys(METADATA, TEXT))
 _ARRIVALS = StructType([*TRANSFERS, *layout(**dict.fromkeys(METADATA, TEXT), is_version=BooleanType())])
+_MAX_PUSHED_TOKENS = 1000
 
 
 class LateMatch:
     """Releases each distinct valid transfer once with each version of its token's metadata.
 
     A stream-stream join would keep all transfers of a popular token in one partition of its state for good.
-    Here they lie in Parquet. A token's first listing needs only the few transfers that were held back; the
-    history is read just when a token that is already known gets new metadata.
+    Here they lie in Parquet, sorted by token. A token's first listing needs only the few transfers that were
+    held back; the history is read just when a token that is already known gets new metadata.
     """
 
     def __init__(self, home: Location, snapshot_every: int = BatchTable.snapshot_every):
@@ -60,7 +61,7 @@ class LateMatch:
 
     def _release(self, rows: DataFrame, batch_id: int) -> None:
         """A pair is released by the batch that brings the later of its two halves."""
-        self._arrivals.add(rows, batch_id)
+        self._arrivals.add(rows.sortWithinPartitions(_TOKEN), batch_id)
         arrived = self._arrivals.read_batch(batch_id)
         transfers, new_versions = _transfers(arrived), arrived.where("is_version").select(_VERSIONS.names)
         self._versions.add(new_versions, batch_id, thin_out=lambda versions: versions)
@@ -72,9 +73,15 @@ class LateMatch:
         first_listings, relistings = unmatched_rows(new_versions, known), matched_rows(new_versions, known)
         released = enrich(transfers, versions).union(enrich(self._held.read(before=batch_id), first_listings))
         if not relistings.isEmpty():
-            released = released.union(enrich(_transfers(self._arrivals.read(before=batch_id)), relistings))
+            released = released.union(enrich(self._history(relistings, batch_id), relistings))
         self._released.add(released, batch_id)
 
+    def _history(self, relistings: DataFrame, batch_id: int) -> DataFrame:
+        """At least the earlier transfers of the relisted tokens. For a few tokens, the scan skips all others."""
+        history = _transfers(self._arrivals.read(before=batch_id))
+        tokens = [row.token_address for row in batch_keys(relistings, _TOKEN).take(_MAX_PUSHED_TOKENS + 1)]
+        return history if len(tokens) > _MAX_PUSHED_TOKENS else history.where(history.token_address.isin(tokens))
+
 
 def _transfers(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(~arrivals.is_version).select(TRANSFERS.names)

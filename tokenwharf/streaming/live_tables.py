@@ -60,6 +60,33 @@ class QualityCounts:
         return counts.groupBy("hour_start", "outcome").agg(F.sum("row_count").alias("row_count"))
 
 
+class Forks:
+    """The heights that the feed has delivered with more than one hash, so that a rollback may be due.
+
+    The state holds just two hashes per height, which differ as soon as any two do.
+    """
+
+    def __init__(self, home: Location):
+        self.home = home
+        schema = layout(block_number=INT64, least_hash=TEXT, greatest_hash=TEXT)
+        self._table = BatchTable(home / "forks", schema, fold=self._extremes)
+
+    def start(self, transfers: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+        placed = transfers.where((transfers.block_number > 0) & transfers.block_hash.isNotNull())
+        heights = self._extremes(placed.withColumns(dict.fromkeys(["least_hash", "greatest_hash"], placed.block_hash)))
+        forks = heights.where(heights.least_hash != heights.greatest_hash)
+        return start(forks, self.home, self._table.add, pace, "update")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    @staticmethod
+    def _extremes(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("block_number").agg(
+            F.min("least_hash").alias("least_hash"), F.max("greatest_hash").alias("greatest_hash")
+        )
+
+
 class TokenWindows:
     """Each token's distinct transfers and highest block in sliding windows of time."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenwharf.plans.site import empty_sandbox, loaded_sandbox, sandbox
 from tokenwharf.sources.lake import LakeArchive
 from tokenwharf.streaming.late_match import LateMatch
-from tokenwharf.streaming.live_tables import Balances, CurrentTokens, QualityCounts, TokenWindows
+from tokenwharf.streaming.live_tables import Balances, CurrentTokens, Forks, QualityCounts, TokenWindows
 from tokenwharf.streaming.loaders import start_ingest, start_lake_loader
 from tokenwharf.streaming.runner import Pace
 
@@ -51,6 +51,14 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
+def stream_fork_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block heights that have streamed in with more than one hash."""
+    site = sandbox(spark, data_dir)
+    forks = Forks(site.folder("streams/forks"))
+    forks.start(site.tables.stream("token_transfers"), _pace(spark)).awaitTermination()
+    return forks.read()
+
+
 def stream_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's streamed activity in one-hour windows that advance every quarter of an hour."""
     site = sandbox(spark, data_dir)

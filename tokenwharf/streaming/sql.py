@@ -28,3 +28,7 @@ TOKEN_WINDOWS = """
 BALANCES = f"""
     SELECT token_address, address, {as_text("sum(amount)")} AS balance
     FROM {POSTINGS} GROUP BY ALL HAVING balance <> '0'"""
+
+FORKED_HEIGHTS = """
+    SELECT block_number, min(block_hash) AS least_hash, max(block_hash) AS greatest_hash
+    FROM token_transfers WHERE block_number > 0 GROUP BY block_number HAVING count(DISTINCT block_hash) > 1"""
