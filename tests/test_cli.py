@@ -46,6 +46,15 @@ def test_steps_can_be_run_one_by_one_with_a_report_in_between(spark, config):
     assert_same_rows(site.target.read(), values([stored()]))
 
 
+def test_report_can_be_held_to_some_days(spark, config):
+    site = read_site(spark, config)
+    run(config, "load-history")
+    run(config, "report reconcile_source_target --last-day 2023-05-05")
+    assert_same_rows(site.reports.read("reconcile_source_target"), [(at().date(), 1, 1, 1, 0, 0, 0)])
+    run(config, "report reconcile_source_target --first-day 2023-05-06")
+    assert_same_rows(site.reports.read("reconcile_source_target"), [(at(days=1).date(), 1, 0, 0, 1, 0, 0)])
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -1,6 +1,7 @@
 """The lake's format and the jobs on the lake as a whole."""
 
 import random
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -17,7 +18,8 @@ from tokenwharf.plans.load import load_file
 from tokenwharf.schemas import LAKE_RECORDS, STAGED
 from tokenwharf.session import overridden
 from tokenwharf.sources.csv_files import delivered_records
-from tokenwharf.sources.lake import IncompleteExport, file_name
+from tokenwharf.sources.lake import IncompleteExport, file_name, listed_names
+from tokenwharf.streaming.loaders import start_lake_loader
 
 
 def export(site, suffix, rows):
@@ -161,6 +163,17 @@ def test_rebuild_equals_loading_the_files_one_by_one(make_site):
     assert_same_rows(site.reports.read("skipped_files"), [(file_name("c"), "too_long", 1)])
 
 
+def test_expired_file_leaves_the_listing_and_stops_no_job(make_site):
+    site = make_site()
+    expired, kept = [export(site, str(days), [staged(block_timestamp=at(days=days))]) for days in (1, 0)]
+    shutil.rmtree(Path(site.lake.location.path, expired))
+    assert listed_names(site.lake.listing()) == [kept]
+    start_lake_loader(site, site.lake).awaitTermination()
+    assert_same_rows(site.target.read(), values([stored()]))
+    lake_jobs.rebuild_target(site)
+    assert_same_rows(site.target.read(), values([stored()]))
+
+
 def test_bad_records_are_quarantined_with_their_raw_text(make_site):
     site = make_site()
     # A made-up file in an older layout of eight columns with a header, and a blank line.

@@ -16,7 +16,7 @@ from tokenwharf.sources.tables import External, Tables
 from tokenwharf.streaming import sql
 from tokenwharf.streaming.batch_table import BatchTable
 from tokenwharf.streaming.late_match import LateMatch
-from tokenwharf.streaming.live_tables import Balances, CurrentTokens, QualityCounts, TokenWindows
+from tokenwharf.streaming.live_tables import Balances, CurrentTokens, Forks, QualityCounts, TokenWindows
 from tokenwharf.streaming.loaders import start_ingest, start_lake_loader
 from tokenwharf.streaming.runner import Pace, without_nearby_repeats
 
@@ -104,7 +104,9 @@ def test_quality_counts(make_site):
 
 
 @pytest.mark.parametrize(
-    ("kind", "statement"), [(TokenWindows, sql.TOKEN_WINDOWS), (Balances, sql.BALANCES)], ids=["windows", "balances"]
+    ("kind", "statement"),
+    [(TokenWindows, sql.TOKEN_WINDOWS), (Balances, sql.BALANCES), (Forks, sql.FORKED_HEIGHTS)],
+    ids=["windows", "balances", "forks"],
 )
 def test_stateful_tables(make_site, kind, statement):
     site = make_site()

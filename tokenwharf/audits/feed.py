@@ -57,7 +57,7 @@ def inconsistent_blocks(transfers: DataFrame) -> DataFrame:
 
 
 def source_profile(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The `column_profile` of both sources."""
+    """How empty, repetitive and wide each column of both sources is."""
     return column_profile(transfers, "token_transfers").unionByName(column_profile(tokens, "tokens"))
 
 

@@ -3,7 +3,9 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +70,16 @@ REPORTS: dict[str, tuple] = {
     "unusual_transfer_scores": (anomalies.transfer_scores, "transfers"),
 }
 
-STREAMS = ("ingest", "lake_loader", "tokens", "late_match", "quality", "forks", "windows", "balances")
+STREAMS: dict[str, Callable] = {
+    "ingest": loaders.start_ingest,
+    "lake_loader": loaders.start_lake_loader,
+    "tokens": live_tables.CurrentTokens,
+    "late_match": late_match.LateMatch,
+    "quality": live_tables.QualityCounts,
+    "forks": live_tables.Forks,
+    "windows": live_tables.TokenWindows,
+    "balances": live_tables.Balances,
+}
 
 _OPTIONS = {
     "ds": {"type": date.fromisoformat, "required": True, "help": "the run's day, as yyyy-mm-dd"},
@@ -79,7 +90,7 @@ _OPTIONS = {
     "query_limit": {"type": int, "help": "take only the earliest rows, for a trial"},
     "suffix": {"default": runs.BACKFILL, "help": "the run's day, or %(default)s"},
     "table": {"help": "default: the site's table"},
-    "mode": {"choices": list(MODES), "default": "timestamp"},
+    "mode": {"choices": list(MODES), "default": "timestamp", "help": "which stored rows give way"},
     "interval": {"help": "such as '1 minute'; without it, take what has arrived and stop"},
 }
 
@@ -90,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tokenwharf").setLevel(logging.INFO)
     site = read_site(build_session(), options.pop("site"))
     # A session without a metastore starts with an empty catalog, so the target is declared before every job.
-    set_up(site)
+    set_up(replace(site, connection=None))
     with working_tables(site.spark):
         outcome = options.pop("job")(site, **options)
     results = outcome if isinstance(outcome, list) else [outcome]
@@ -100,16 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tokenwharf", description=__doc__)
     parser.add_argument("--site", required=True, help="the TOML file that describes the site")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, job: Callable, *options: str) -> argparse.ArgumentParser:
-        summary = (job.__doc__ or name).splitlines()[0]
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(job=job)
-        for option in options:
-            subparser.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
-        return subparser
-
+    command = _commands_of(parser, "command")
     command("setup", set_up)
     command("daily", runs.run_daily, "ds", "query_limit")
     command("backfill", runs.run_backfill, "start_date", "ds", "query_limit")
@@ -135,11 +137,32 @@ def build_parser() -> argparse.ArgumentParser:
     command("sync-database", mirror.sync_database, "days")
     command("train-spam", train_spam)
     command("score-spam", score_spam)
-    command("report", write_report, "suffix").add_argument("name", choices=list(REPORTS))
-    command("stream", run_stream, "interval").add_argument("name", choices=STREAMS)
+
+    report = _commands_of(command("report", write_report), "report")
+    for name, (function, *inputs) in REPORTS.items():
+        options = ["suffix"] if "staged" in inputs else [] if inputs == ["tokens"] else ["first_day", "last_day"]
+        report(name, partial(write_report, name=name), *options, described_by=function)
+    stream = _commands_of(command("stream", run_stream), "stream")
+    for name, starter in STREAMS.items():
+        stream(name, partial(run_stream, name=name), "interval", described_by=starter)
     return parser
 
 
+def _commands_of(parser: argparse.ArgumentParser, kind: str) -> Callable[..., argparse.ArgumentParser]:
+    """A function that adds a command to the parser, with the first line of a docstring as its help."""
+    commands = parser.add_subparsers(required=True, metavar=kind)
+
+    def command(name: str, job: Callable, *options: str, described_by: object = None) -> argparse.ArgumentParser:
+        summary = ((described_by or job).__doc__ or name).splitlines()[0]
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(job=job)
+        for option in options:
+            subparser.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
+        return subparser
+
+    return command
+
+
 def load_file(site: Site, suffix: str, table: str | None, mode: str) -> load.LoadResult:
     """Load one lake file, replacing by timestamp unless another mode is chosen."""
     return load.load_file(site, suffix, table, MODES[mode])
@@ -158,12 +181,14 @@ def score_spam(site: Site) -> DataFrame:
     return site.reports.write("spam_scores", scores)
 
 
-def write_report(site: Site, name: str, suffix: str) -> DataFrame:
-    """Compute an audit or analysis from the site's live tables, and store it under `reports`."""
+def write_report(
+    site: Site, name: str, suffix: str = runs.BACKFILL, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Compute an audit or analysis from the site's live tables, whole or for some days, and store it as a report."""
     readers = {
-        "transfers": site.tables.transfers,
+        "transfers": lambda: site.tables.transfers(first_day, last_day),
         "tokens": site.tables.tokens,
-        "target": site.target.read,
+        "target": lambda: site.target.read_between(first_day, last_day),
         "staged": lambda: site.staging.read(suffix),
     }
     report, *inputs = REPORTS[name]
@@ -188,10 +213,5 @@ def _start_stream(site: Site, name: str, pace: Pace) -> StreamingQuery:
             return late_match.LateMatch(home).start(stream("token_transfers"), stream("tokens"), pace)
         case "quality":
             return live_tables.QualityCounts(home).start(stream("token_transfers"), site.tables.tokens, pace)
-        case "forks":
-            return live_tables.Forks(home).start(stream("token_transfers"), pace)
-        case "windows":
-            return live_tables.TokenWindows(home).start(stream("token_transfers"), pace)
-        case "balances":
-            return live_tables.Balances(home).start(stream("token_transfers"), pace)
-    raise ValueError(f"there is no stream {name!r}")
+        case _:
+            return STREAMS[name](home).start(stream("token_transfers"), pace)

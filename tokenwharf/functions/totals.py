@@ -1,4 +1,4 @@
-"""Aggregates that the audits share."""
+"""Conditional aggregates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

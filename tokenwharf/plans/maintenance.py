@@ -23,7 +23,7 @@ _ROWS_PER_FILE = 50_000
 
 
 def compact(site: Site, days: Days | None = None) -> None:
-    """Drop rows that were loaded twice and merge small files, on those of the days, or of all, that have either."""
+    """Drop rows that were loaded twice and merge small files. Days that have neither are left alone."""
     with site.target.change() as change:
         stored = site.target.read(days)
         if untidy := _days_with_repeats(stored) | _days_with_small_files(stored):
@@ -53,7 +53,7 @@ def refresh_metadata(site: Site, days: Days | None = None) -> DataFrame:
 
 
 def repair_placeholders(site: Site) -> DataFrame:
-    """Put the source's amount into rows that hold `PLACEHOLDER`, where the source has just one that fits.
+    """Put the source's amount into rows that hold the word `value` instead, where the source has just one that fits.
 
     Only days with a repair are rewritten. The rows that stay damaged are returned, as the report
     `unrepaired_rows`.

@@ -109,7 +109,9 @@ class Lake:
         return seal is not None and seal["batch_id"] == batch_id
 
     def listing(self) -> DataFrame:
-        return latest_arrivals(self.spark.read.schema(LAKE_FILES).json(self._notices.path))
+        """A file that has been expired from the folder is no longer listed."""
+        notices = self.spark.read.schema(LAKE_FILES).json(self._notices.path)
+        return latest_arrivals(notices.where(notices.file_name.isin([file.name for file in self.location.children()])))
 
     def arrivals(self) -> DataFrame:
         return self.spark.readStream.schema(LAKE_FILES).json(self._notices.path)

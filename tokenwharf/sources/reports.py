@@ -1,5 +1,7 @@
 """Side tables: what the jobs turned down, skipped or found."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,8 @@ from tokenwharf.sources.storage import Location, empty_frame, unique_name
 
 QUARANTINED = StructType(list(STAGED)).add("misfit_column", TEXT)
 
+log = logging.getLogger(__name__)
+
 
 class Reports:
     """Named Parquet tables, each holding the latest findings of one job."""
@@ -18,7 +22,9 @@ class Reports:
 
     def write(self, name: str, findings: DataFrame) -> DataFrame:
         """Replace the report, and return its stored rows."""
-        return (self.location / name).write_table(findings)
+        stored = (self.location / name).write_table(findings)
+        log.info("wrote the report %s", (self.location / name).path)
+        return stored
 
     def read(self, name: str) -> DataFrame:
         return self.location.spark.read.parquet((self.location / name).path)

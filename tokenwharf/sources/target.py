@@ -89,6 +89,13 @@ class Target:
         parts.append(self.spark.table(self.name).where(among_days(F.col("block_date"), settled)).drop("block_date"))
         return reduce(DataFrame.unionByName, parts)
 
+    def read_between(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The rows from the first day through the last; None leaves that end open, and two give all rows."""
+        if first_day is None and last_day is None:
+            return self.read()
+        first, last = first_day or date.min, last_day or date.max
+        return self.read({day for day in self.days() - {None} if first <= day <= last})
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share a timestamp with `rows`, from as few files as their times allow."""
         moment = F.col("block_timestamp")

@@ -42,6 +42,7 @@ def start_lake_loader(site: Site, lake: LakeContent, pace: Pace = CATCH_UP) -> S
     def load_arrivals(notices: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, so the receipt also names the checkpoint.
         checkpoint_id = (home / "checkpoint/metadata").read_json()["id"]
-        load_files(site, lake, latest_arrivals(notices), receipt=f"stream_{checkpoint_id}_{batch_id}")
+        still_there = matched_rows(latest_arrivals(notices), lake.listing().select("file_name"))
+        load_files(site, lake, still_there, receipt=f"stream_{checkpoint_id}_{batch_id}")
 
     return start(lake.arrivals(), home, load_arrivals, pace)
