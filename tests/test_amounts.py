@@ -7,7 +7,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.rows import frame
-from tokenwharf.functions.amounts import amount_text, is_amount, negated, scaled_amount, sum_amounts, to_amount
+from tokenwharf.functions.amounts import (
+    amount_text,
+    is_above_zero,
+    is_amount,
+    negated,
+    scaled_amount,
+    sum_amounts,
+    to_amount,
+)
 from tokenwharf.schemas import INT64, TEXT, layout
 
 EDGE_DIGITS = (1, 25, 26, 27, 35, 36, 37, 38, 51, 52, 53, 77)
@@ -33,8 +41,8 @@ def test_signed_sums_are_exact(spark, groups):
         .groupBy("group")
         .agg(sum_amounts(F.col("amount")).alias("total"))
     )
-    texts = dict(sums.select("group", amount_text(sums.total)).collect())
-    assert texts == {number: str(sum(addends)) for number, addends in enumerate(groups)}
+    results = sorted(sums.select("group", amount_text(sums.total), is_above_zero(sums.total)).collect())
+    assert results == [(number, str(sum(addends)), sum(addends) > 0) for number, addends in enumerate(groups)]
 
 
 def test_only_plain_digits_are_amounts(spark):

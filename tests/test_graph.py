@@ -9,12 +9,13 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import ZERO, frame, transfer
-from tokenwharf.graph import queries
+from tokenwharf.graph import network, queries
 from tokenwharf.graph.communities import address_communities
 from tokenwharf.graph.components import address_components
 from tokenwharf.graph.pagerank import address_pagerank
 from tokenwharf.graph.tracing import trace_mints
 from tokenwharf.schemas import TRANSFERS
+from tokenwharf.session import overridden
 from tokenwharf.sources.tables import Tables
 
 NOT_LINKS = [(ZERO, "lonely"), ("lonely", ZERO), ("lonely", "lonely"), (None, "lonely"), ("lonely", None)]
@@ -35,13 +36,17 @@ def mixed_network():
     return chain + hub + ring * 2 + scattered + [("", "HUB"), ("🪙", "￿")]
 
 
-def test_components_match_a_flood_fill(spark, without_broadcast):
+@pytest.mark.parametrize("hash_bits", [network.HASH_BITS, 9], ids=["unique hashes", "colliding hashes"])
+def test_components_match_a_flood_fill(spark, without_broadcast, monkeypatch, hash_bits):
+    monkeypatch.setattr(network, "HASH_BITS", hash_bits)
     pairs, groups = mixed_network(), {}
     for pair in pairs:
         merged = set().union(*[groups.get(address, {address}) for address in pair])
         groups.update(dict.fromkeys(merged, merged))
     expected = [(address, min(group), len(group)) for address, group in groups.items()]
-    assert_same_rows(address_components(transfers_of(spark, pairs)), expected)
+    # Without merged partitions no task sees the whole network, as on a cluster.
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(address_components(transfers_of(spark, pairs)), expected)
 
 
 def exact_pagerank(pairs):

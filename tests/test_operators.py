@@ -33,7 +33,7 @@ def test_copies_of_one_row_are_spread_too(spark, without_broadcast):
 
 def test_hot_keys_are_spread_over_the_tasks(without_broadcast, facts):
     hot = HotKeys.find(facts, ["key"])
-    assert len(hot.hashes) == 2
+    assert sorted(hot.slices.values()) == [22, 43]
     tasks = hot.scatter(facts).repartition(8, *hot.join_keys).selectExpr("spark_partition_id() AS task")
     assert max(rows for _, rows in tasks.groupBy("task").count().collect()) < 6000 / 5
 

@@ -7,8 +7,8 @@ from tokenwharf.functions.addresses import is_account, is_zero
 from tokenwharf.functions.amounts import (
     amount_text,
     difference,
+    is_above_zero,
     is_amount,
-    is_positive_text,
     negated,
     scaled_amount,
     sum_amounts,
@@ -17,6 +17,7 @@ from tokenwharf.functions.amounts import (
 from tokenwharf.functions.days import block_date
 from tokenwharf.operators.ranking import top_per_group
 from tokenwharf.schemas import LOG_KEY
+from tokenwharf.sources.storage import materialize
 
 HOLDING = ["token_address", "address"]
 
@@ -46,24 +47,18 @@ def postings(transfers: DataFrame) -> DataFrame:
 
 def balance_history(transfers: DataFrame) -> DataFrame:
     """Per token, address and day on which it moved the token: that day's net change and the balance after it."""
-    return (
-        postings(with_amounts(transfers).dropna(subset=["block_timestamp"]).distinct())
-        .groupBy(*HOLDING, block_date())
-        .agg(sum_amounts(F.col("amount")).alias("net_change"))
-        .withColumn("balance", sum_amounts(F.col("net_change"), _through_day(*HOLDING)))
-        .transform(_as_texts, "net_change", "balance")
-    )
+    return _as_texts(_daily_balances(transfers), "net_change", "balance")
 
 
 def top_holders(transfers: DataFrame, count: int = 10) -> DataFrame:
     """Each token's `count` largest positive balances, its number of holders, and each one's share of all held."""
     balance = F.col("balance")
-    holders = (
+    holders = materialize(
         postings(with_amounts(transfers).distinct())
         .groupBy(HOLDING)
         .agg(sum_amounts(F.col("amount")).alias("total"))
+        .where(is_above_zero(F.col("total")))
         .withColumn("balance", amount_text(F.col("total")))
-        .where(is_positive_text(balance))
     )
     # Without leading zeros, the longer text is the larger number.
     order = [F.length(balance).desc(), balance.desc(), "address"]
@@ -82,8 +77,8 @@ def holder_counts(transfers: DataFrame) -> DataFrame:
     """Per token and day on which it moved: the holders that it `gained` and `lost`, and its `holders` at the end."""
     holds, held = F.col("holds"), F.col("held")
     return (
-        balance_history(transfers)
-        .select(*HOLDING, "block_date", is_positive_text(F.col("balance")).alias("holds"))
+        _daily_balances(transfers)
+        .select(*HOLDING, "block_date", is_above_zero(F.col("balance")).alias("holds"))
         .withColumn("held", F.lag(holds, default=False).over(Window.partitionBy(HOLDING).orderBy("block_date")))
         .groupBy("token_address", "block_date")
         .agg(F.count_if(holds & ~held).alias("gained"), F.count_if(held & ~holds).alias("lost"))
@@ -111,6 +106,15 @@ def supply_history(transfers: DataFrame) -> DataFrame:
     )
 
 
+def _daily_balances(transfers: DataFrame) -> DataFrame:
+    return (
+        postings(with_amounts(transfers).dropna(subset=["block_timestamp"]).distinct())
+        .groupBy(*HOLDING, block_date())
+        .agg(sum_amounts(F.col("amount")).alias("net_change"))
+        .withColumn("balance", sum_amounts(F.col("net_change"), _through_day(*HOLDING)))
+    )
+
+
 def _through_day(*keys: str) -> WindowSpec:
     """Running sums follow a grouping by day, so this window holds one row per calendar day at most."""
     return Window.partitionBy(*keys).orderBy("block_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

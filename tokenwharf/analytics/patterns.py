@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import block_micros
-from tokenwharf.operators.merge import matched_rows
+from tokenwharf.operators.merge import frequent_keys, matched_rows
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
@@ -80,7 +80,7 @@ def airdrops(transfers: DataFrame, pause: timedelta = timedelta(hours=1), min_re
     """
     pause_micros = pause // timedelta.resolution
     sent = transfers.dropna(subset=[*_SENDER, "to_address", "block_timestamp"])
-    busy = measured(sent.groupBy(_SENDER).count().where(F.col("count") >= min_receivers).drop("count"))
+    busy = measured(frequent_keys(sent, _SENDER, at_least=min_receivers))
     deliveries = materialize(
         matched_rows(sent.select(*_SENDER, "to_address", "block_timestamp"), busy)
         .groupBy(*_SENDER, "to_address", (block_micros() - F.pmod(block_micros(), pause_micros)).alias("slot"))

@@ -7,8 +7,10 @@ from tokenwharf.functions.days import block_date
 from tokenwharf.functions.limits import is_oversize
 from tokenwharf.functions.rows import seeded_hash
 from tokenwharf.functions.totals import sum_where
+from tokenwharf.operators.merge import frequent_keys, matched_rows
 from tokenwharf.operators.ranking import top_per_group
 from tokenwharf.operators.running import Running, with_running
+from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import LOG_KEY, TEXT
 from tokenwharf.sources.storage import materialize, text_frame
@@ -17,8 +19,13 @@ _BASELINE_DAYS = 7
 
 
 def duplicate_log_keys(transfers: DataFrame) -> DataFrame:
-    """The log entries that occur more than once: as a harmless `repeat`, in a `fork`, or as a `conflict`."""
-    variants = transfers.dropna(subset=LOG_KEY).groupBy(transfers.columns).count()
+    """The log entries that occur more than once: as a harmless `repeat`, in a `fork`, or as a `conflict`.
+
+    Few do, so a count of hashes first picks the rows that are worth comparing.
+    """
+    keyed = transfers.dropna(subset=LOG_KEY).withColumn("entry", F.xxhash64(*LOG_KEY))
+    suspects = measured(frequent_keys(keyed, ["entry"]))
+    variants = matched_rows(keyed, suspects).groupBy(transfers.columns).count()
     entries = variants.groupBy(LOG_KEY).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("variants"),

@@ -61,9 +61,10 @@ def amount_text(amount: Column) -> Column:
     )
 
 
-def is_positive_text(text: Column) -> Column:
-    """Whether a result of `amount_text` is above zero. Both `0` and `-` sort below `1`."""
-    return text >= "1"
+def is_above_zero(amount: Column) -> Column:
+    high, middle, low = _limbs(amount)
+    settled = _carried(high, middle, low)
+    return F.when((high == 0) & (middle == 0), low > 0).otherwise((settled[0] >= 0) & (F.greatest(*settled) > 0))
 
 
 def scaled_amount(value: Column, decimals: Column) -> Column:

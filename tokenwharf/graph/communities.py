@@ -15,6 +15,8 @@ from tokenwharf.graph.network import Network, both_ways, relabel, without_loops
 from tokenwharf.operators.skew import HotKeys, lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
+_TIE_BREAK = 1e-8
+
 log = logging.getLogger(__name__)
 
 
@@ -26,7 +28,7 @@ def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float =
     into one node; levels stop when one adds less than `min_gain` to the modularity.
     """
     with Scratch(transfers.sparkSession, "communities") as scratch:
-        network = Network.of(transfers.distinct(), scratch)
+        network = Network.of(transfers, scratch, weighted=True)
         graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), sweeps, min_gain, scratch)
         members = _members(network.addresses, levels, scratch)
         sizes = members.groupBy("node").agg(F.min("address").alias("community"), F.count("*").alias("community_size"))
@@ -87,7 +89,9 @@ def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downwa
     )
     others = options.volume - F.when(options.is_home, options.strength).otherwise(0)
     gain = options.weight - options.strength * (others / total)
-    best = F.max(F.struct(gain, "is_home", "label"))["label"]
+    # Among equal gains the node stays at home, or else picks by label. One number keeps the aggregation sort-free.
+    preference = F.when(options.is_home, 1.0).otherwise(options.label / 2.0**63)
+    best = F.max_by("label", gain + _TIE_BREAK * preference)
     home = F.max(F.when(options.is_home, options.label))
     chosen = F.least(home, best) if downward else F.greatest(home, best)
     return options.groupBy("node", "strength").agg(chosen.alias("label"))

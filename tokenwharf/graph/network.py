@@ -4,43 +4,51 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.addresses import is_account
+from tokenwharf.functions.rows import seeded_hash
+from tokenwharf.operators.merge import frequent_keys, matched_rows
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch
 
+# Hashes are never negative, which leaves the negative numbers for addresses that share one.
+HASH_BITS = 63
+
+_ENDS = ["source", "target"]
+
 
 @dataclass(frozen=True)
 class Network:
-    """`addresses` has `address` and `node`; `edges` has `source`, `target` and `weight`, the number of transfers.
-
-    Node numbers rise with the address, so comparing nodes gives the same answer on any cluster.
-    """
+    """Two stored tables: `addresses` has `address` and `node`, and `edges` has the nodes `source` and `target`."""
 
     addresses: DataFrame
     edges: DataFrame
 
     @classmethod
-    def of(cls, transfers: DataFrame, scratch: Scratch) -> Network:
-        """One edge per ordered pair of different accounts. Mints and burns would link everybody, and are left out."""
-        pairs = scratch.keep(
-            transfers.select(F.col("from_address").alias("source"), F.col("to_address").alias("target"))
-            .where(is_account("source") & is_account("target"))
-            .transform(without_loops)
-            .groupBy("source", "target")
-            .agg(F.count("*").alias("weight"))
-        )
-        ordered = pairs.select(F.explode(F.array("source", "target")).alias("address")).distinct().orderBy("address")
-        addresses = scratch.keep(ordered.withColumn("node", F.monotonically_increasing_id()))
-        return cls(addresses, scratch.supersede(pairs, relabel(pairs, addresses)))
+    def of(cls, transfers: DataFrame, scratch: Scratch, weighted: bool = False) -> Network:
+        """One edge per ordered pair of different accounts. Mints and burns would link everybody, and are left out.
+
+        If `weighted`, edges also have a `weight`, their number of distinct transfers.
+        """
+        is_link = is_account("from_address") & is_account("to_address") & (F.col("from_address") != F.col("to_address"))
+        links = transfers.where(is_link)
+        either_end = F.explode(F.array("from_address", "to_address")).alias("address")
+        addresses = scratch.keep(links.select(either_end).distinct())
+        spares = _spare_numbers(addresses, scratch)
+        numbered = _with_node(_with_node(links, "from_address", "source", spares), "to_address", "target", spares)
+        if weighted:
+            edges = numbered.groupBy(_ENDS).agg(F.count_distinct(seeded_hash(links.schema, seed=0)).alias("weight"))
+        else:
+            edges = numbered.select(_ENDS).distinct()
+        return cls(scratch.supersede(addresses, _with_node(addresses, "address", "node", spares)), scratch.keep(edges))
 
 
 def relabel(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace both ends of each edge by way of `mapping`, whose two columns are the old and the new label."""
     relabelled = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         joined = lookup(relabelled, mapping.toDF(end, "new_label"), end, skewed_like=edges)
         relabelled = joined.withColumn(end, F.col("new_label")).select(edges.columns)
     return relabelled
@@ -53,3 +61,25 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target"))
+
+
+def _with_node(rows: DataFrame, address: str, node: str, spares: DataFrame | None) -> DataFrame:
+    """An address's number is its hash, which takes no join, unless it has a spare number."""
+    if spares is None:
+        return rows.withColumn(node, _hashed(address))
+    joined = lookup(rows, spares.toDF(address, "spare"), address, "left")
+    return joined.withColumn(node, F.coalesce("spare", _hashed(address))).drop("spare")
+
+
+def _spare_numbers(addresses: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """A number of its own for each address that shares its hash with another; None if, as usual, none does."""
+    hashed = addresses.withColumn("node", _hashed("address"))
+    shared = scratch.keep(frequent_keys(hashed, ["node"]))
+    if shared.isEmpty():
+        return None
+    in_order = matched_rows(hashed, shared).orderBy("address")
+    return scratch.keep(in_order.select("address", (-1 - F.monotonically_increasing_id()).alias("spare")))
+
+
+def _hashed(address: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(address), 64 - HASH_BITS)

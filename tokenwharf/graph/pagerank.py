@@ -52,7 +52,7 @@ def _flows(network: Network, hubs: HotKeys, damping: float) -> DataFrame:
     shares = network.edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     node = network.addresses.node
     loops = network.addresses.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("share"))
-    return hubs.join(network.edges.drop("weight"), shares).unionByName(loops)
+    return hubs.join(network.edges, shares).unionByName(loops)
 
 
 def _in_fixed_partitions(flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:

@@ -38,12 +38,14 @@ def trace_mints(transfers: DataFrame) -> DataFrame:
         ranged = distinct.repartitionByRange(slices, *_MOVE)
         sliced = scratch.supersede(distinct, ranged.withColumn("slice", F.spark_partition_id()))
         senders = scratch.keep(_senders_in_later_slices(sliced))
-        known = news = scratch.keep(_swept(sliced.withColumn("hops", F.lit(None).cast("int")), slices))
-        while not (handed := scratch.keep(_handed_on(news, senders))).isEmpty():
+        known = scratch.keep(_swept(sliced.withColumn("hops", F.lit(None).cast("int")), slices))
+        handed = scratch.keep(_handed_on(known, senders))
+        while not handed.isEmpty():
             onward = matched_rows(sliced.where(is_account("from_address")), batch_keys(handed, _RUN))
             found = _swept(onward.unionByName(handed, allowMissingColumns=True), slices)
-            news = scratch.keep(_not_outdone(found, known))
-            known = known.union(news)
+            news = scratch.supersede(handed, _not_outdone(found, known))
+            known = scratch.supersede(known, known.unionByName(news))
+            handed = scratch.supersede(news, _handed_on(news, senders))
         best = F.min("hops").alias("hops"), F.min("block_number").alias("first_block")
         return materialize(known.groupBy(_HOLDING).agg(*best))
 
@@ -65,11 +67,13 @@ def _handed_on(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
     arrival for each number of hops.
     """
     return (
-        arrivals.join(senders, _HOLDING)
-        .where(F.col("slice") < F.col("later"))
-        .groupBy(F.col("later").alias("slice"), "token_address", F.col("address").alias("to_address"), "hops")
-        .agg(F.min(F.struct(*_MOMENT)).alias("moment"))
-        .select(*_RUN, "to_address", "hops", "moment.*")
+        arrivals.groupBy(*_HOLDING, "hops")
+        .agg(F.min(F.struct("slice", *_MOMENT)).alias("earliest"))
+        .join(senders, _HOLDING)
+        .where(F.col("earliest.slice") < F.col("later"))
+        .select("token_address", F.col("address").alias("to_address"), "hops", "earliest.*", "later")
+        .drop("slice")
+        .withColumnRenamed("later", "slice")
     )
 
 
@@ -85,7 +89,11 @@ def _not_outdone(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _swept(events: DataFrame, slices: int) -> DataFrame:
-    """The arrivals that follow within each slice from its transfers and, where `hops` is set, earlier arrivals."""
+    """The arrivals that follow within each slice from its transfers and, where `hops` is set, earlier arrivals.
+
+    The sweep keeps the fewest hops to each address of the current token. What is `arriving` at one moment becomes
+    `usable` only at the next, since a chain must move strictly forward. Its memory is bounded by one slice.
+    """
     columns = [*_RUN, *_MOMENT, "from_address", "to_address", "hops"]
 
     # A nested function travels to the executors by value, so they need not have this package.

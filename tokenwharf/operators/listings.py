@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.operators.extract import staging_layout, valid_transfers
-from tokenwharf.operators.merge import matched_rows, unmatched_rows
+from tokenwharf.operators.merge import frequent_keys, matched_rows, unmatched_rows
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
@@ -60,7 +60,7 @@ def enrich_as_of(transfers: DataFrame, tokens: DataFrame, few_listings: int = 32
         .select(F.col("address").alias("token_address"), "block_number", _listing().alias("listing"))
         .distinct()
     )
-    busy = measured(listed.groupBy("token_address").count().where(F.col("count") > few_listings).drop("count"))
+    busy = measured(frequent_keys(listed, ["token_address"], at_least=few_listings + 1))
     if busy.isEmpty():
         enriched = _in_force_by_list(valid, listed)
     else:

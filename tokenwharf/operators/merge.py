@@ -16,6 +16,11 @@ def batch_keys(batch: DataFrame, key: Sequence[str] = TIMESTAMP_KEY) -> DataFram
     return batch.select(*key).dropna().distinct()
 
 
+def frequent_keys(rows: DataFrame, key: Sequence[str], at_least: int = 2) -> DataFrame:
+    """The distinct keys that have `at_least` this many rows."""
+    return rows.groupBy(*key).count().where(F.col("count") >= at_least).drop("count")
+
+
 def matched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the distinct `keys`: what a replace deletes."""
     return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tokenwharf.operators.sizing import broadcast_threshold, fits_broadcast, input_bytes, shuffle_partitions
 
 _SLICE = "_slice"
-# Slices are hashed to tasks, so it takes a few per task to even them out.
-_SLICES_PER_TASK = 4
-_SAMPLE_BYTES = 256 * 2**20
+# Slices are hashed to tasks, so they must be much smaller than a task's share to even out.
+_SLICES_PER_TASK = 16
+# This much input per task gives a hot key some thousand rows in the sample.
+_SAMPLE_BYTES_PER_TASK = 2**19
 _MIN_SAMPLE_FRACTION = 1e-4
 # Keys lighter than the heaviest thousand hold under 0.1% of the rows each; adaptive execution splits those.
 _MAX_HOT_KEYS = 1000
@@ -28,7 +30,7 @@ def lookup(
 ) -> DataFrame:
     """Equi-join `facts`, in which a key may be hot, to a `dimension` that has few rows per key.
 
-    Both sides grow with the data, so nothing is broadcast by force. If a side is within the session's
+    Both sides grow with the data, so nothing is broadcast by force. If the dimension is within the session's
     broadcast threshold, Spark's own plan is safe. Otherwise hot keys are spread over all tasks. `how` is
     inner, left, left_semi or left_anti. When `facts` is costly to compute, `skewed_like` names a cheaper
     frame with the same hot keys.
@@ -41,33 +43,36 @@ def lookup(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overload one task of a shuffle, by hash, and how many slices to cut each into.
+    """The keys that would overload one task of a shuffle: `slices` says, by key hash, into how many to cut each.
 
-    The set affects only where rows are joined, never which rows come out.
+    This affects only where rows are joined, never which rows come out.
     """
 
     keys: Sequence[str]
-    hashes: list[int]
-    slices: int
+    slices: dict[int, int]
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
-        """Count the keys in a sample. A key is hot if it would fill more than half of an average task."""
+        """Count the keys in a sample. A key is hot if it would fill more than half of an average task.
+
+        Its slices are in proportion to its share, so all hot keys together have a bounded number per task.
+        """
         tasks = tasks or shuffle_partitions(frame)
-        slices = tasks * _SLICES_PER_TASK
         size = input_bytes(frame)
         if size <= max(broadcast_threshold(frame), 0):
-            return cls(keys, [], slices)
-        fraction = min(1.0, max(_SAMPLE_BYTES / size, _MIN_SAMPLE_FRACTION))
-        sample = frame.select(_key_hash(keys).alias("key")).sample(fraction, seed=0)
+            return cls(keys, {})
+        fraction = min(1.0, max(tasks * _SAMPLE_BYTES_PER_TASK / size, _MIN_SAMPLE_FRACTION))
+        sample = frame.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
         heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
         total = heaviest.pop(None, 0)
-        return cls(keys, [key for key, rows in heaviest.items() if 2 * rows * tasks > total], slices)
+        tasks_filled = {key: tasks * rows / total for key, rows in heaviest.items()}
+        slices = {key: math.ceil(filled * _SLICES_PER_TASK) for key, filled in tasks_filled.items() if filled > 0.5}
+        return cls(keys, slices)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which a scattered and a replicated frame meet."""
-        return [*self.keys, _SLICE] if self.hashes else list(self.keys)
+        return [*self.keys, _SLICE] if self.slices else list(self.keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Put each row of a hot key into one slice.
@@ -75,23 +80,26 @@ class HotKeys:
         The slice follows from the row's content and partition. A retried task therefore makes the same choice,
         and copies of one row are spread as well.
         """
-        if not self.hashes:
+        if not self.slices:
             return facts
-        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), self.slices).cast("int")
+        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), self._slice_count()).cast("int")
         return facts.withColumn(_SLICE, F.when(self._is_hot(), chosen).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
-        """Copy each row of a hot key into every slice."""
-        if not self.hashes:
+        """Copy each row of a hot key into every slice of that key."""
+        if not self.slices:
             return dimension
-        last = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        last = F.when(self._is_hot(), self._slice_count() - 1).otherwise(0)
         return dimension.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         return self.scatter(facts).join(self.replicate(dimension), self.join_keys, how).drop(_SLICE)
 
     def _is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(self.hashes)
+        return _key_hash(self.keys).isin(list(self.slices))
+
+    def _slice_count(self) -> Column:
+        return F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))[_key_hash(self.keys)]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ from tokenwharf.plans.site import Site
 from tokenwharf.schemas import LAKE_RECORDS, TARGET
 from tokenwharf.sources.lake import LakeContent, listed_names
 from tokenwharf.sources.storage import Location, Scratch
-from tokenwharf.sources.target import Change
+from tokenwharf.sources.target import Change, days_of
 
 log = logging.getLogger(__name__)
 
@@ -85,18 +85,22 @@ def trace_files(site: Site, lake: LakeContent | None = None) -> DataFrame:
 
 
 def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: DataFrame | None = None) -> Retention:
-    """Copy the lake, and purge from the copy each file whose records are all among the `stored` target rows.
+    """Copy the lake, and purge from the copy each file whose records are all in the target.
 
     The verdicts are taken from the same copy, so a file that is exported anew meanwhile cannot be misjudged.
     The lake itself is not touched: the report `lake_retention` says which of its files may be expired.
+    `stored` names rows to compare with in place of the site's target, such as a snapshot.
     """
-    lake, stored = lake or site.lake, site.target.read() if stored is None else stored
+    lake = lake or site.lake
     names = listed_names(lake.listing())
     listing = site.spark.range(1).select(F.posexplode(F.lit(names).cast("array<string>")).alias("file_no", "file_name"))
     archive = Scratch(site.spark, "lake", parent=site.folder("archives"))
     numbered = lake.records(names).join(listing, "file_name").select(*LAKE_RECORDS.names, "file_no")
     copy = archive.keep(numbered, partition_by=["file_no"])
-    verdicts = site.reports.write("lake_retention", retention_verdicts(listing, check_records(copy), stored))
+    checked = check_records(copy)
+    if stored is None:
+        stored = site.target.read(days_of(checked))
+    verdicts = site.reports.write("lake_retention", retention_verdicts(listing, checked, stored))
     purged = set(listed_names(verdicts.where("purged")))
     archive.release_partitions(copy, [number for number, name in enumerate(names) if name in purged])
     return Retention(verdicts, archive.location_of(copy))

@@ -8,7 +8,7 @@ from tokenwharf.functions.limits import too_long
 from tokenwharf.functions.rows import seeded_hash
 from tokenwharf.operators.admission import hash_bytes
 from tokenwharf.operators.listings import latest_listings
-from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
+from tokenwharf.operators.merge import batch_keys, frequent_keys, matched_rows, sole_values, unmatched_rows
 from tokenwharf.operators.skew import lookup
 from tokenwharf.plans.site import Site
 from tokenwharf.schemas import CHAIN_ENTRY, METADATA
@@ -91,8 +91,8 @@ def roll_back_orphans(site: Site) -> DataFrame:
 
 def _days_with_repeats(stored: DataFrame) -> Days:
     """Rows are compared by a hash, which keeps the shuffle small. A collision only costs a needless rewrite."""
-    copies = stored.groupBy("block_timestamp", seeded_hash(stored.schema, seed=0)).count()
-    return days_of(copies.where(F.col("count") > 1))
+    hashed = stored.select("block_timestamp", seeded_hash(stored.schema, seed=0).alias("row"))
+    return days_of(frequent_keys(hashed, hashed.columns))
 
 
 def _days_with_small_files(stored: DataFrame) -> Days:

@@ -92,7 +92,8 @@ def lake_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all files of the archived lake, in the target's types."""
     lake = LakeArchive(Tables(spark, data_dir))
-    return lake.read(listed_names(lake.listing())).where("fault IS NULL").drop("fault")
+    checked = lake.read(listed_names(lake.listing()))
+    return checked.where(checked.fault.isNull()).drop("fault")
 
 
 def replace_keys(spark: SparkSession, data_dir: str) -> DataFrame:

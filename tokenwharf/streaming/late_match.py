@@ -57,7 +57,7 @@ class LateMatch:
             released_rows=self.released().select(_TOKEN),
             pending_transfers=self.pending().select(_TOKEN),
         )
-        return counts.where("transfers > 0")
+        return counts.where(counts.transfers > 0)
 
     def _release(self, rows: DataFrame, batch_id: int) -> None:
         """A pair is released by the batch that brings the later of its two halves."""
