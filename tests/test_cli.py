@@ -61,6 +61,7 @@ def test_report_can_be_held_to_some_days(spark, config):
         *"setup resume catchup load-history load-increment reload-changed rebuild validate-lake lake-retention".split(),
         *"refresh-metadata repair-placeholders roll-back-orphans train-spam score-spam".split(),
         *"stage-salvage load-missing-blocks lake-lineage sync-database".split(),
+        "announce --suffix 2023-05-05",
         "backfill --ds 2023-05-05",
         "bootstrap --start-date 2023-05-01 --ds 2023-05-05 --query-limit 10",
         "compact --days 2023-05-04,2023-05-05",

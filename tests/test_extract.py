@@ -72,6 +72,14 @@ def test_limit_takes_the_same_earliest_rows_in_any_order(extract_of):
         assert [row.eth_value for row in extract_of(ordering, limit=3).collect()] == ["9", None, "10"]
 
 
+@pytest.mark.parametrize(("limit", "hours"), [(0, []), (2, [3, 4]), (9, [3, 4, 5])])
+def test_limit_counts_neither_repeats_nor_unlisted_tokens(extract_of, limit, hours):
+    unlisted = [transfer(token_address="0xbb", block_timestamp=at(hours=hour)) for hour in range(3)]
+    listed = [transfer(block_timestamp=at(hours=hour)) for hour in (3, 4, 5)]
+    expected = values(staged(block_timestamp=at(hours=hour)) for hour in hours)
+    assert_same_rows(extract_of(unlisted + listed * 3, limit=limit), expected)
+
+
 def test_external_source_is_cast_and_its_instants_mean_utc(spark, tmp_path):
     loose = frame(spark, TRANSFERS, [transfer()]).selectExpr(
         "* EXCEPT (value, log_index, block_number, block_timestamp)",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenwharf.audits import feed, losses, target_state
-from tokenwharf.plans.site import sandbox
+from tokenwharf.plans.sandbox import sandbox
 from tokenwharf.sources.tables import Tables
 
 

@@ -20,6 +20,7 @@ from tokenwharf.plans import catchup, lake_jobs, load, maintenance, mirror, runs
 from tokenwharf.plans.modes import MODES
 from tokenwharf.plans.site import Site, set_up
 from tokenwharf.session import build_session
+from tokenwharf.sources.lake import file_name
 from tokenwharf.sources.storage import working_tables
 from tokenwharf.streaming import late_match, live_tables, loaders
 from tokenwharf.streaming.runner import Pace
@@ -119,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("stage", runs.stage, "suffix", "first_day", "last_day", "query_limit")
     command("stage-salvage", runs.stage_salvage)
     command("export", runs.export, "suffix")
+    command("announce", announce, "suffix")
     command("load", load_file, "suffix", "table", "mode")
     command("resume", runs.resume, "suffix")
     command("catchup", catchup.catch_up)
@@ -163,6 +165,11 @@ def _commands_of(parser: argparse.ArgumentParser, kind: str) -> Callable[..., ar
     return command
 
 
+def announce(site: Site, suffix: str) -> None:
+    """Enter a CSV file that another producer has put into the lake in the lake's listing."""
+    site.lake.announce([file_name(suffix)])
+
+
 def load_file(site: Site, suffix: str, table: str | None, mode: str) -> load.LoadResult:
     """Load one lake file, replacing by timestamp unless another mode is chosen."""
     return load.load_file(site, suffix, table, MODES[mode])

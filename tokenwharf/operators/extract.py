@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import Day, dated_between
+from tokenwharf.functions.days import Day, dated_between, timestamp_literal
 from tokenwharf.functions.rules import is_valid
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import LOG_KEY, METADATA, STAGED
@@ -25,6 +25,8 @@ def extract(
     but shuffles nine columns instead of thirteen and never multiplies a repeat.
     """
     valid = valid_transfers(transfers, first_day, last_day)
+    if limit is not None:
+        valid = _of_earliest_timestamps(valid, tokens, limit)
     batch = enrich(valid.distinct(), token_versions(tokens), skewed_like=valid)
     return batch if limit is None else first_rows(batch, limit)
 
@@ -62,3 +64,15 @@ def staging_layout(enriched: DataFrame, *extra: Column) -> DataFrame:
 def first_rows(batch: DataFrame, limit: int) -> DataFrame:
     """The earliest `limit` rows. The order is total, so a trial run picks the same rows every time."""
     return batch.orderBy(_LIMIT_ORDER).limit(limit)
+
+
+def _of_earliest_timestamps(valid: DataFrame, tokens: DataFrame, limit: int) -> DataFrame:
+    """The transfers that can be among the extract's `first_rows`, so that a trial run shuffles no others.
+
+    Every timestamp with a transfer of a listed token gives at least one row, so `limit` of them are enough.
+    """
+    moments = valid.select("token_address", "block_timestamp").distinct()
+    listed = lookup(moments, listed_addresses(tokens), "token_address", "left_semi", skewed_like=valid)
+    earliest = listed.select("block_timestamp").distinct().orderBy("block_timestamp").limit(limit)
+    (last,) = earliest.agg(F.max("block_timestamp")).first()
+    return valid if last is None else valid.where(F.col("block_timestamp") <= timestamp_literal(last))

@@ -16,7 +16,8 @@ from tokenwharf.operators.admission import check_staged, to_staged
 from tokenwharf.plans import catchup, lake_jobs, load, maintenance, modes, runs, sync
 from tokenwharf.plans.mirror import fit_for_database
 from tokenwharf.plans.runs import BACKFILL, HISTORY_START, TRIAL_LIMIT
-from tokenwharf.plans.site import describe_target, empty_sandbox, loaded_sandbox, sandbox, set_up
+from tokenwharf.plans.sandbox import empty_sandbox, loaded_sandbox, sandbox
+from tokenwharf.plans.site import describe_target, set_up
 from tokenwharf.sources.database import Connection
 from tokenwharf.sources.lake import LakeArchive
 from tokenwharf.sources.tables import Tables

@@ -13,7 +13,7 @@ from tokenwharf.operators.merge import batch_keys, matched_rows, unmatched_rows
 from tokenwharf.plans.load import load_staged
 from tokenwharf.plans.queries import HANDOVER_DAY
 from tokenwharf.plans.runs import BACKFILL, HISTORY_START, TRIAL_LIMIT
-from tokenwharf.plans.site import loaded_sandbox, sandbox
+from tokenwharf.plans.sandbox import loaded_sandbox, sandbox
 from tokenwharf.sources.lake import LakeArchive, listed_names
 from tokenwharf.sources.tables import Tables
 

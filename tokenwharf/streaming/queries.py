@@ -5,7 +5,7 @@ Every function takes a session and that folder, works in a sandbox, and returns
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenwharf.plans.site import empty_sandbox, loaded_sandbox, sandbox
+from tokenwharf.plans.sandbox import empty_sandbox, loaded_sandbox, sandbox
 from tokenwharf.sources.lake import LakeArchive
 from tokenwharf.streaming.late_match import LateMatch
 from tokenwharf.streaming.live_tables import Balances, CurrentTokens, Forks, QualityCounts, TokenWindows
