@@ -1,6 +1,7 @@
 """Exact arithmetic, against Python's own integers."""
 
 from decimal import Context, Decimal
+from itertools import product
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame
 from tokenwharf.functions.amounts import (
+    AMOUNT,
     amount_text,
     is_above_zero,
     is_amount,
@@ -45,6 +47,15 @@ def test_signed_sums_are_exact(spark, groups):
     assert results == [(number, str(sum(addends)), sum(addends) > 0) for number, addends in enumerate(groups)]
 
 
+def test_limb_sums_of_up_to_37_digits_stay_exact(spark):
+    sizes = [int(("1234567891" * 4)[:digits]) for digits in (34, 35, 36, 37)]
+    limbs = list(product([0, *sizes, *(-size for size in sizes)], repeat=3))
+    sums = spark.createDataFrame([(tuple(map(Decimal, each)),) for each in limbs], layout(total=AMOUNT))
+    numbers = [high * 10**52 + middle * 10**26 + low for high, middle, low in limbs]
+    results = sums.select(amount_text(sums.total), amount_text(negated(sums.total)), is_above_zero(sums.total))
+    assert results.collect() == [(str(number), str(-number), number > 0) for number in numbers]
+
+
 def test_only_plain_digits_are_amounts(spark):
     good = ["0", "000731", "9" * 78]
     bad = [None, "", "9" * 79, "1e18", "-250", "+1", " 4200", "42\n", "1.0", "１２"]

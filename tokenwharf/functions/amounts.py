@@ -2,7 +2,7 @@
 
 A Spark decimal holds 38 digits. An amount is therefore a struct of three limbs of 26 digits, each in a
 `DECIMAL(38, 0)`. Limbs are summed on their own by Spark's ordinary `sum`, which keeps map-side
-aggregation, windows and streaming state available; the 12 spare digits hold 10^12 addends per group.
+aggregation and windows available; the 12 spare digits hold 10^12 addends per group.
 Carries are settled once, when a result becomes text.
 """
 
@@ -11,6 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from tokenwharf.schemas import layout
 
 MAX_DIGITS = 78
 MAX_DECIMALS = 255
@@ -19,6 +22,8 @@ _LIMBS = ("high", "middle", "low")
 _LIMB_DIGITS = 26
 _BASE = Decimal(10**_LIMB_DIGITS)
 
+AMOUNT = layout(**dict.fromkeys(_LIMBS, DecimalType(38, 0)))
+
 
 def is_amount(text: Column) -> Column:
     """True for 1 to 78 ASCII digits and nothing else, not even a final line break."""
@@ -36,7 +41,8 @@ def to_amount(digits: Column) -> Column:
 
 
 def negated(amount: Column) -> Column:
-    return _amount(-amount[limb] for limb in _LIMBS)
+    # Spark's unary minus rounds a decimal to 34 digits; subtraction is exact.
+    return _amount(F.lit(0) - amount[limb] for limb in _LIMBS)
 
 
 def difference(first: Column, second: Column) -> Column:
@@ -57,7 +63,7 @@ def amount_text(amount: Column) -> Column:
     return (
         F.when((high == 0) & (middle == 0), low.cast("string"))
         .when(settled[0] >= 0, _digits(*settled))
-        .otherwise(F.concat(F.lit("-"), _digits(*_carried(-high, -middle, -low))))
+        .otherwise(F.concat(F.lit("-"), _digits(*_carried(*_limbs(negated(amount))))))
     )
 
 
