@@ -16,20 +16,22 @@ from tokenwharf.operators.skew import HotKeys, lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
 _TIE_BREAK = 1e-8
+# A smaller change of the modularity is rounding, not a rise.
+_ROUNDING = 1e-9
 
 log = logging.getLogger(__name__)
 
 
-def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+def address_communities(transfers: DataFrame) -> DataFrame:
     """Each address of the largest connected network, with its `community`, named by its least address.
 
     `community_size` counts its addresses, and `cohesion` is the share of their dealings, in distinct
-    transfers, that stay inside it. Each level moves nodes for `sweeps` sweeps and then merges every community
-    into one node; levels stop when one adds less than `min_gain` to the modularity.
+    transfers, that stay inside it. Each level moves nodes until the modularity stops rising, and then merges
+    every community into one node; levels follow each other as long as they raise it.
     """
     with Scratch(transfers.sparkSession, "communities") as scratch:
         network = Network.of(transfers, scratch, weighted=True)
-        graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), sweeps, min_gain, scratch)
+        graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), scratch)
         members = _members(network.addresses, levels, scratch)
         sizes = members.groupBy("node").agg(F.min("address").alias("community"), F.count("*").alias("community_size"))
         communities = _in_main_network(sizes.join(_strengths(graph), "node"), graph, scratch)
@@ -38,28 +40,26 @@ def address_communities(transfers: DataFrame, sweeps: int = 3, min_gain: float =
         return materialize(lookup(members, described, "node").drop("node"))
 
 
-def _merge_levels(
-    graph: DataFrame, sweeps: int, min_gain: float, scratch: Scratch
-) -> tuple[DataFrame, list[DataFrame]]:
+def _merge_levels(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
     """The graph whose nodes are the final communities, and each level's mapping from `node` to `label`."""
     levels = []
     total, modularity = _weight_and_modularity(graph)
     while total:
-        level = _labels(graph, total, sweeps, scratch)
-        merged = scratch.keep(_summed(relabel(graph, level)))
-        gain = _weight_and_modularity(merged)[1] - modularity
-        if gain > 0:
-            scratch.release(graph)
-            graph, modularity = merged, modularity + gain
-            levels.append(level)
-        if gain <= min_gain:
+        level, gain = _labels(graph, total, scratch)
+        if not gain:
             break
+        graph, modularity = scratch.supersede(graph, _summed(relabel(graph, level))), modularity + gain
+        levels.append(level)
     log.info("communities reach a modularity of %.3f after %d levels", modularity, len(levels))
     return graph, levels
 
 
-def _labels(graph: DataFrame, total: int, sweeps: int, scratch: Scratch) -> DataFrame:
-    """One level: every `node` starts as a community of its own, and ends with the `label` it has moved to."""
+def _labels(graph: DataFrame, total: int, scratch: Scratch) -> tuple[DataFrame, float]:
+    """One level: the `label` to which each `node` moves from a community of its own, and the modularity gained.
+
+    Moves that are good one by one can be bad together, so the best labels so far are kept. The level ends when a
+    sweep in each direction has failed to beat them.
+    """
     # The graph is symmetric, so the same nodes are hubs at both ends of its edges.
     edges = without_loops(graph).withColumnRenamed("source", "node")
     hubs = HotKeys.find(edges, ["node"])
@@ -67,17 +67,25 @@ def _labels(graph: DataFrame, total: int, sweeps: int, scratch: Scratch) -> Data
     # Each edge knows the strength of the node that may move along it, which saves every sweep a join.
     weighed = hubs.join(edges, state.drop("label"))
     edges = scratch.keep(weighed.withColumnRenamed("node", "mover").withColumnRenamed("target", "node"))
-    for sweep in range(sweeps):
-        state = scratch.supersede(state, _moved(edges, state, hubs, total, downward=sweep % 2 == 0))
-    scratch.release(edges)
-    return state.select("node", "label")
+    best, best_sweep, merits = state, 0, []
+    while (sweep := len(merits)) <= best_sweep + 2:
+        outdated = {state, best}
+        state = scratch.keep(_moved(edges, state.drop("home", "merit"), hubs, total, downward=sweep % 2 == 0))
+        merits.append(state.agg(F.sum("merit")).first()[0])
+        if sweep == 0 or merits[sweep] > merits[best_sweep] + _ROUNDING:
+            best, best_sweep = state, sweep
+        scratch.release(*outdated - {best})
+    scratch.release(edges, state)
+    log.debug("a level settled after %d sweeps", best_sweep)
+    return best.select("node", best.home.alias("label")), merits[best_sweep] - merits[0]
 
 
 def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downward: bool) -> DataFrame:
     """One sweep: every node picks the neighbouring community that adds most to the modularity.
 
     All nodes move at once, so two could swap places for ever. A sweep therefore allows moves only to lower
-    labels, or only to higher ones.
+    labels, or only to higher ones. A node also reports the `home` that it came from and its `merit` there, which,
+    but for a constant, add up to the modularity before the sweep.
     """
     placed = lookup(state, state.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
     staying = placed.withColumns({"weight": F.lit(0), "is_home": F.lit(True)})
@@ -94,7 +102,8 @@ def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downwa
     best = F.max_by("label", gain + _TIE_BREAK * preference)
     home = F.max(F.when(options.is_home, options.label))
     chosen = F.least(home, best) if downward else F.greatest(home, best)
-    return options.groupBy("node", "strength").agg(chosen.alias("label"))
+    merit = F.max(F.when(options.is_home, options.weight - options.strength * (options.volume / total))) / total
+    return options.groupBy("node", "strength").agg(chosen.alias("label"), home.alias("home"), merit.alias("merit"))
 
 
 def _members(addresses: DataFrame, levels: list[DataFrame], scratch: Scratch) -> DataFrame:

@@ -2,13 +2,13 @@
 
 One token's counts are too few to show a weekly rhythm, so the model has two parts. The market, all tokens
 together, has a trend and a level per weekday, both taken as medians so that a spike or an outage does not
-bend them. Each token has a share of the market, in which recent days count most.
+bend them, and a current pace against these. Each token has a share of the market. Every estimate uses all days,
+weighted by their age.
 """
 
 from datetime import date, timedelta
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,8 @@ WEEK = 7
 MIN_ACTIVE_DAYS = 14
 
 _TOKEN_DAY = ["token_address", "block_date"]
-_MARKET_DAYS = 8 * WEEK
+_RHYTHM_HALF_LIFE_DAYS = 28
+_PACE_HALF_LIFE_DAYS = 5
 _SHARE_HALF_LIFE_DAYS = 21
 
 
@@ -75,14 +76,30 @@ def _last_day(counts: DataFrame) -> date:
 
 def _market_forecast(market: dict[int, int]) -> list[float]:
     """The market's transfers on days 0 to 6, from its transfers on the days before, which count back from -1."""
-    # After a whole week of silence, the feed is expected to stay silent.
-    if not market or max(market) < -WEEK:
+    if not market:
         return [0.0] * WEEK
-    recent = {day: market.get(day, 0) for day in range(max(min(market), -_MARKET_DAYS), 0)}
-    weekdays = [[day for day in recent if day % WEEK == weekday] or list(recent) for weekday in range(WEEK)]
-    pairs = [pair for same_weekday in weekdays for pair in combinations(same_weekday, 2)]
-    trend = median([(recent[later] - recent[earlier]) / (later - earlier) for earlier, later in pairs] or [0.0])
-    return [
-        max(0.0, median(recent[day] + trend * (ahead - day) for day in same_weekday))
-        for ahead, same_weekday in enumerate(weekdays)
-    ]
+    days = np.arange(min(market), 0)
+    counts = np.array([market.get(day, 0) for day in days.tolist()], float)
+    trend = _trend(days, counts)
+    weekdays = [days % WEEK == weekday if len(days) >= WEEK else days < 0 for weekday in range(WEEK)]
+    levels = np.array([_aged_median((counts - trend * days)[same], days[same]) for same in weekdays])
+    usual = levels[days % WEEK] + trend * days
+    busy = usual > 0
+    pace = _aged_median(counts[busy] / usual[busy], days[busy], _PACE_HALF_LIFE_DAYS)
+    return np.maximum(pace * (levels + trend * np.arange(WEEK)), 0.0).tolist()
+
+
+def _trend(days: np.ndarray, counts: np.ndarray) -> float:
+    """The typical slope from a day to the same weekday one, two, four, eight and so on weeks later."""
+    lags = [WEEK << power for power in range(max(len(days) // WEEK, 1).bit_length())]
+    slopes = np.concatenate([(counts[lag:] - counts[:-lag]) / lag for lag in lags])
+    return _aged_median(slopes, np.concatenate([days[:-lag] for lag in lags]))
+
+
+def _aged_median(values: np.ndarray, days: np.ndarray, half_life: float = _RHYTHM_HALF_LIFE_DAYS) -> float:
+    """The median of values whose weights halve with every `half_life` of their days' age; zero if there are none."""
+    if not len(values):
+        return 0.0
+    order = np.argsort(values)
+    weight_so_far = np.cumsum(0.5 ** ((days.max() - days[order]) / half_life))
+    return float(values[order][np.searchsorted(weight_so_far, weight_so_far[-1] / 2)])

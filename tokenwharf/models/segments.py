@@ -13,13 +13,19 @@ COUNTS = ["sent", "received", "token_count", "active_days"]
 
 # A fit is good enough when its segments leave no more than this share of the variance unexplained.
 _UNEXPLAINED = 0.25
+# Segments that leave more than this are of no use.
+_USELESS = 1 / 3
+# Spark wants a bound, but k-means always converges by itself.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
-def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 5, seed: int = 0) -> DataFrame:
+def address_segments(transfers: DataFrame, segments: int = 8, patience: int = 5, seed: int = 0) -> DataFrame:
     """Each account with its `COUNTS` and its `segment`, from 0.
 
     Most addresses share their counts with very many others, so k-means runs on the distinct combinations,
-    weighted by their number of addresses. That is the same problem on a fraction of the rows.
+    weighted by their number of addresses. That is the same problem on a fraction of the rows. Every fit runs
+    until it converges. A poor one is repeated from other starts, until `patience` of them in a row are no better;
+    if the best then leaves a segment empty or over a third of the variance unexplained, this raises.
     """
     profiles = materialize(address_profiles(transfers).where(is_account("address")).select("address", *COUNTS))
     with Scratch(transfers.sparkSession, "segments") as scratch:
@@ -28,23 +34,24 @@ def address_segments(transfers: DataFrame, segments: int = 8, attempts: int = 5,
         if len(few) <= segments:
             known = F.lit(sorted(map(list, few))).cast("array<array<bigint>>")
             return profiles.withColumn("segment", (F.array_position(known, F.array(COUNTS)) - 1).cast("int"))
-        model = _best_fit(points, segments, range(seed, seed + attempts))
+        model = _best_fit(points, segments, seed, patience)
     return model.transform(_with_features(profiles)).drop("features")
 
 
-def _best_fit(points: DataFrame, segments: int, seeds: range) -> KMeansModel:
-    """The first fit that uses every segment and is good enough; failing that, the best of all seeds."""
+def _best_fit(points: DataFrame, segments: int, first_seed: int, patience: int) -> KMeansModel:
     weight, coordinates = points.addresses, [F.log1p(name) for name in COUNTS]
     spreads = [F.sum(weight * each**2) - F.sum(weight * each) ** 2 / F.sum(weight) for each in coordinates]
     variance = sum(points.agg(*spreads).first())
-    flaws = {}
-    for seed in seeds:
-        k_means = KMeans(k=segments, weightCol="addresses", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed)
-        model = k_means.fit(_with_features(points))
-        flaws[model] = (segments - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost)
-        if flaws[model] <= (0, _UNEXPLAINED * variance):
-            break
-    return min(flaws, key=flaws.get)
+    k_means = KMeans(k=segments, weightCol="addresses", predictionCol="segment", maxIter=_UNTIL_CONVERGED)
+    models, flaws, best = [], [], 0
+    while not flaws or (flaws[best] > (0, _UNEXPLAINED) and len(flaws) <= best + patience):
+        models.append(k_means.setSeed(first_seed + len(models)).fit(_with_features(points)))
+        summary = models[-1].summary
+        flaws.append((segments - sum(map(bool, summary.clusterSizes)), summary.trainingCost / variance))
+        best = flaws.index(min(flaws))
+    if flaws[best] > (0, _USELESS):
+        raise RuntimeError(f"the addresses form no {segments} segments: {flaws[best][1]:.0%} of their variance is left")
+    return models[best]
 
 
 def _with_features(counts: DataFrame) -> DataFrame:

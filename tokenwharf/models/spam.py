@@ -57,7 +57,7 @@ def train(transfers: DataFrame, tokens: DataFrame, labels: DataFrame, home: Loca
 
     test_auc = None
     if classes.get("test") == 2:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score", numBins=0)
         test_auc = evaluator.evaluate(scored.where(F.col("split") == "test"))
     log.info("the spam model's area under the ROC curve on the test tokens is %s", test_auc)
     (home / "quality").write_table(home.spark.range(1).select(F.lit(test_auc).cast("double").alias("test_auc")))
