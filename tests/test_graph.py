@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import ZERO, frame, transfer
-from tokenwharf.graph import network, queries
+from tokenwharf.graph import communities, network, queries, tracing
 from tokenwharf.graph.communities import address_communities
 from tokenwharf.graph.components import address_components
 from tokenwharf.graph.pagerank import address_pagerank
@@ -98,6 +98,23 @@ def test_communities_of_the_sample_are_modular(spark, sample_dir):
     assert all(row.cohesion == pytest.approx(inside[row.community] / ends[row.community]) for row in result)
 
 
+def test_a_level_is_swept_until_its_modularity_stops_rising(spark, monkeypatch):
+    sweeps, moved = [], communities._moved
+
+    def recording(*arguments, **options):
+        result = moved(*arguments, **options)
+        rows = result.collect()
+        sweeps.append((len(rows), round(sum(row.merit for row in rows), 9)))
+        return result
+
+    monkeypatch.setattr(communities, "_moved", recording)
+    draw = random.Random(3)
+    address_communities(transfers_of(spark, [tuple(map(str, draw.sample(range(60), 2))) for _ in range(150)]))
+    levels = [[merit for _, merit in level] for _, level in groupby(sweeps, key=lambda sweep: sweep[0])]
+    assert all(max(merits[-2:]) <= max(merits[:-2]) == merits[-3] for merits in levels)
+    assert len(levels[0]) > 5 and max(levels[-1]) == levels[-1][0]
+
+
 def brute_force_traces(moves):
     """Relax over pairs of transfers until no chain gets shorter."""
     hops = {move: 1 for move in moves if move[1] == ZERO}
@@ -116,9 +133,9 @@ def brute_force_traces(moves):
     return [(*key, *map(min, zip(*found))) for key, found in arrivals.items() if key[1] != ZERO]
 
 
-def traces_of(spark, moves):
+def traces_of(spark, moves, slices=None):
     columns = ["token_address", "from_address", "to_address", "block_number", "log_index"]
-    return trace_mints(frame(spark, TRANSFERS, [transfer(**dict(zip(columns, move))) for move in moves]))
+    return trace_mints(frame(spark, TRANSFERS, [transfer(**dict(zip(columns, move))) for move in moves]), slices)
 
 
 @pytest.mark.parametrize("blocks", [3, 60])
@@ -139,6 +156,29 @@ def test_long_chain_is_followed_to_its_end_and_a_late_shortcut_counts(spark):
     assert_same_rows(traces_of(spark, [*moves, ("t", ZERO, "a500", 2000, 0), ("t", None, "x", 1, 1)]), expected)
 
 
+@pytest.mark.parametrize("slices", [4, 12, 36])
+def test_passes_over_a_chain_do_not_grow_with_its_slices(spark, monkeypatch, slices):
+    passes, swept = [], tracing._swept
+    monkeypatch.setattr(tracing, "_swept", lambda *arguments: passes.append(1) or swept(*arguments))
+    parties = [ZERO, *[f"a{number}" for number in range(1, 241)]]
+    moves = [("t", *pair, block, 0) for block, pair in enumerate(pairwise(parties), start=1)]
+    traces = traces_of(spark, [*moves, ("t", "stranger", "a100", 1, 1)], slices)
+    assert_same_rows(traces, [("t", f"a{number}", number, number) for number in range(1, 241)])
+    assert len(passes) <= 3
+
+
+@pytest.mark.parametrize("slices", [1, 9])
+def test_traces_match_brute_force_around_hubs_and_relays(spark, without_broadcast, slices):
+    draw, moves = random.Random(9), [("t", "ring1", "ring2", 5, 0), ("t", "ring2", "ring1", 6, 0)]
+    for walk in range(60):
+        stops = [draw.choice([ZERO, "hub", "hub", "a", "b"]), *[f"w{walk}-{n}" for n in range(draw.randrange(9))]]
+        block = draw.randrange(-50, 50)
+        for pair in pairwise([*stops, draw.choice(["hub", "a", "b", f"w{draw.randrange(60)}-2"])]):
+            block += draw.choice([-1, 0, 1, 1, 2, 2, 3, 5])
+            moves.append(("t", *pair, block, draw.randrange(2)))
+    assert_same_rows(traces_of(spark, moves, slices), brute_force_traces(set(moves)))
+
+
 @pytest.mark.parametrize("query", [queries.address_components, queries.address_pagerank, queries.address_communities])
 def test_no_transfers_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -1,125 +1,144 @@
 """Follow minted tokens forward in time.
 
-In time order, a single pass over a token's transfers finds every chain, however long. Transfers are
-therefore cut into equal slices by token and time, which are swept in parallel. Most tokens lie within one
-slice and are done at once. A popular token spans many, and what one slice finds is handed to the later ones
-until nothing new turns up.
+Transfers are cut into equal slices by token and time, and each task follows all chains within its slice. Most
+tokens lie within one slice and are done at once. A popular token spans many, and what one slice finds is handed
+to the later ones until nothing new turns up. So that a long chain does not take one pass per slice, the stretches
+in which a popular token is merely passed on are first collapsed into single links, by doubling.
 """
 
-from collections.abc import Iterator
+import math
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.addresses import ZERO_ADDRESS, is_account
-from tokenwharf.operators.merge import batch_keys, matched_rows
+from tokenwharf.functions.addresses import is_account, is_zero
+from tokenwharf.graph.chains import ARRIVALS, follow_chains
 from tokenwharf.operators.sizing import tasks_for
+from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
-_MOMENT = ["block_number", "log_index"]
-_MOVE = ["token_address", *_MOMENT, "from_address", "to_address"]
+_MOVE = ["token_address", "from_address", "to_address", "block_number", "log_index"]
 _HOLDING = ["token_address", "address"]
+_SLICE_ORDER = ["token_address", "sent", "address", "sender"]
 _RUN = ["slice", "token_address"]
-# From this moment on, minted tokens can have reached the address in this many transfers.
-_ARRIVALS = "slice int, token_address string, address string, hops int, block_number bigint, log_index bigint"
 
 
-def trace_mints(transfers: DataFrame) -> DataFrame:
+def trace_mints(transfers: DataFrame, slices: int | None = None) -> DataFrame:
     """Per token and address that minted tokens can have reached: the fewest `hops` and the `first_block`.
 
-    A chain starts with a mint, and each further transfer is sent by the previous receiver, strictly later.
+    A chain starts with a mint, and each further transfer is sent by the previous receiver, strictly later. The
+    number of `slices` follows the size of the input unless it is given, and does not affect the result.
     """
-    leads_on = is_account("to_address") & (F.col("from_address") != F.col("to_address"))
-    moves = transfers.select(_MOVE).dropna().where(leads_on)
     with Scratch(transfers.sparkSession, "tracing") as scratch:
-        distinct = scratch.keep(moves.distinct())
-        slices = tasks_for(distinct)
-        ranged = distinct.repartitionByRange(slices, *_MOVE)
-        sliced = scratch.supersede(distinct, ranged.withColumn("slice", F.spark_partition_id()))
-        senders = scratch.keep(_senders_in_later_slices(sliced))
-        known = scratch.keep(_swept(sliced.withColumn("hops", F.lit(None).cast("int")), slices))
-        handed = scratch.keep(_handed_on(known, senders))
-        while not handed.isEmpty():
-            onward = matched_rows(sliced.where(is_account("from_address")), batch_keys(handed, _RUN))
-            found = _swept(onward.unionByName(handed, allowMissingColumns=True), slices)
-            news = scratch.supersede(handed, _not_outdone(found, known))
-            known = scratch.supersede(known, known.unionByName(news))
-            handed = scratch.supersede(news, _handed_on(news, senders))
-        best = F.min("hops").alias("hops"), F.min("block_number").alias("first_block")
-        return materialize(known.groupBy(_HOLDING).agg(*best))
-
-
-def _senders_in_later_slices(sliced: DataFrame) -> DataFrame:
-    """Who sends in which slice, for the tokens that span several."""
-    spans = sliced.groupBy("token_address").agg(F.min("slice").alias("lowest"), F.max("slice").alias("highest"))
-    later = F.explode(F.sequence(spans.lowest + 1, spans.highest)).alias("slice")
-    # Each slice continues one token at most, which bounds the broadcast.
-    continued = F.broadcast(spans.where(spans.lowest < spans.highest).select(later, "token_address"))
-    sent = sliced.join(continued, _RUN, "left_semi")
-    return sent.select("token_address", "from_address", "slice").toDF(*_HOLDING, "later").distinct()
-
-
-def _handed_on(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
-    """For each later slice in which a reached address sends, the fewest hops that it starts the slice with.
-
-    One moment can straddle two slices, so an arrival travels with its moment. A slice gets the earliest
-    arrival for each number of hops.
+        links = scratch.keep(_links(transfers))
+        slices = slices or tasks_for(links)
+        ranged = _with_shortcuts(links, slices, scratch).repartitionByRange(slices, *_SLICE_ORDER)
+        sliced = scratch.supersede(links, ranged.withColumn("slice", F.spark_partition_id()))
+        spanning = scratch.keep(_spanning_tokens(sliced))
+        senders = scratch.keep(_senders(_only(sliced, spanning)))
+
+        within = scratch.keep(_swept(sliced, slices))
+        known = [scratch.keep(_earliest(_only(within, spanning)))]
+        while not (handed := scratch.keep(_handed_on(known[-1], senders, slices))).isEmpty():
+            onward = _only(sliced.where(F.isnotnull("sender")), handed.select(_RUN).distinct())
+            found = _earliest(_swept(onward.unionByName(handed, allowMissingColumns=True), slices))
+            known.append(scratch.supersede(handed, _not_outdone(found, _together(known))))
+        best = F.min("hops").alias("hops"), F.min("received.block_number").alias("first_block")
+        return materialize(_together([within, *known[1:]]).groupBy(_HOLDING).agg(*best))
+
+
+def _links(transfers: DataFrame) -> DataFrame:
+    """What `sender` has `sent` at one moment, `address` has `received` at another, after so many `hops`.
+
+    A link without a sender needs no chain before it: a mint, or later on an arrival found in another slice.
     """
-    return (
-        arrivals.groupBy(*_HOLDING, "hops")
-        .agg(F.min(F.struct("slice", *_MOMENT)).alias("earliest"))
-        .join(senders, _HOLDING)
-        .where(F.col("earliest.slice") < F.col("later"))
-        .select("token_address", F.col("address").alias("to_address"), "hops", "earliest.*", "later")
-        .drop("slice")
-        .withColumnRenamed("later", "slice")
+    moment = F.struct("block_number", "log_index")
+    leads_on = is_account("to_address") & (F.col("from_address") != F.col("to_address"))
+    moves = transfers.select(_MOVE).dropna().where(leads_on).distinct()
+    return moves.select(
+        "token_address",
+        F.when(~is_zero("from_address"), F.col("from_address")).alias("sender"),
+        moment.alias("sent"),
+        F.col("to_address").alias("address"),
+        moment.alias("received"),
+        F.lit(1).alias("hops"),
     )
 
 
+def _with_shortcuts(links: DataFrame, slices: int, scratch: Scratch) -> DataFrame:
+    """The same chains, with every relay of a popular token linked straight to the head of its stretch.
+
+    A relay receives the token just once, so all chains through it take that one link. Each step joins a relay's
+    link to that of its sender, which halves the stretches; a link that was sent too early leads nowhere.
+    """
+    popular = links.groupBy("token_address").count().where(F.col("count") * slices > 2 * links.count())
+    if (popular := scratch.keep(popular.drop("count"))).isEmpty():
+        return links
+    receipts = _only(links, popular).groupBy(_HOLDING).agg(F.count("*").alias("count"), F.max(F.struct("*")).alias("link"))
+    relays = scratch.keep(receipts.where(F.col("count") == 1).select("link.*"))
+    others = scratch.keep(lookup(links, relays.select(_HOLDING), _HOLDING, "left_anti"))
+
+    before = F.col("before")
+    extended = {
+        "sender": F.when(before.isNull(), F.col("sender")).otherwise(before.sender),
+        "sent": F.coalesce(before.sent, "sent"),
+        "hops": F.coalesce(before.hops, F.lit(0)) + F.col("hops"),
+        "is_extended": before.isNotNull(),
+    }
+    while True:
+        feeding = relays.select(*_HOLDING, F.struct("sender", "sent", "received", "hops"))
+        joined = lookup(relays, feeding.toDF("token_address", "sender", "before"), ["token_address", "sender"], "left")
+        in_time = joined.where(before.isNull() | (before.received < F.col("sent")))
+        relays = scratch.supersede(relays, in_time.withColumns(extended).drop("before"))
+        if relays.where("is_extended").isEmpty():
+            return others.unionByName(relays.drop("is_extended"))
+
+
+def _swept(links: DataFrame, slices: int) -> DataFrame:
+    """The arrivals that follow within each slice. A task's memory is bounded by its one slice."""
+    return links.repartitionById(slices, "slice").groupBy("slice").applyInArrow(follow_chains, ARRIVALS)
+
+
+def _spanning_tokens(sliced: DataFrame) -> DataFrame:
+    spans = sliced.groupBy("token_address").agg((F.min("slice") < F.max("slice")).alias("spans"))
+    return spans.where("spans").drop("spans")
+
+
+def _senders(sliced: DataFrame) -> DataFrame:
+    """Who sends in which slice, and `until` when."""
+    sending = sliced.where(F.isnotnull("sender")).groupBy("token_address", "sender", "slice")
+    return sending.agg(F.max("sent")).toDF(*_HOLDING, "sends_in", "until")
+
+
+def _handed_on(news: DataFrame, senders: DataFrame, slices: int) -> DataFrame:
+    """Each arrival once for every other slice in which its address sends afterwards.
+
+    A hub sends in all slices. Its arrivals are first copied to groups of slices, which salts the join with them.
+    """
+    salted = senders.withColumn("salt", F.col("sends_in") % math.isqrt(slices))
+    spread = news.join(salted.select(*_HOLDING, "salt").distinct(), _HOLDING).join(salted, [*_HOLDING, "salt"])
+    useful = spread.where((F.col("slice") != F.col("sends_in")) & (F.col("received") < F.col("until")))
+    return useful.select(F.col("sends_in").alias("slice"), *_HOLDING, "received", "hops", F.col("received").alias("sent"))
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    """One arrival per address and number of hops, however many slices found one."""
+    first = arrivals.groupBy(*_HOLDING, "hops").agg(F.min(F.struct("received", "slice")).alias("first"))
+    return first.select(*_HOLDING, "hops", "first.*")
+
+
 def _not_outdone(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """The arrivals for which none is known that is at least as early and at least as short."""
-    outdone = [
-        F.col("old.token_address") == F.col("new.token_address"),
-        F.col("old.address") == F.col("new.address"),
-        F.col("old.hops") <= F.col("new.hops"),
-        F.struct("old.block_number", "old.log_index") <= F.struct("new.block_number", "new.log_index"),
-    ]
-    return arrivals.alias("new").join(known.alias("old"), outdone, "left_anti")
+    same = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in _HOLDING]
+    as_good = [F.col(f"old.{name}") <= F.col(f"new.{name}") for name in ("hops", "received")]
+    return arrivals.alias("new").join(known.alias("old"), same + as_good, "left_anti")
 
 
-def _swept(events: DataFrame, slices: int) -> DataFrame:
-    """The arrivals that follow within each slice from its transfers and, where `hops` is set, earlier arrivals.
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of some tokens that fill or cross slices. There are at most two such keys per slice."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
-    The sweep keeps the fewest hops to each address of the current token. What is `arriving` at one moment becomes
-    `usable` only at the next, since a chain must move strictly forward. Its memory is bounded by one slice.
-    """
-    columns = [*_RUN, *_MOMENT, "from_address", "to_address", "hops"]
-
-    # A nested function travels to the executors by value, so they need not have this package.
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = moment = None
-        usable, arriving = {}, {}
-        for batch in batches:
-            positions, lengths = [], []
-            rows = zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns])
-            for position, (part, token, block, index, sender, receiver, hops) in enumerate(rows):
-                if (part, token) != run:
-                    run, usable, arriving = (part, token), {ZERO_ADDRESS: 0}, {}
-                if (block, index) != moment:
-                    usable.update(arriving)
-                    moment, arriving = (block, index), {}
-                if sender is not None:
-                    if sender not in usable:
-                        continue
-                    hops = usable[sender] + 1
-                if hops < arriving.get(receiver, usable.get(receiver, hops + 1)):
-                    arriving[receiver] = int(hops)
-                    if sender is not None:
-                        positions.append(position)
-                        lengths.append(hops)
-            found = batch.select([*_RUN, "to_address", *_MOMENT]).take(pa.array(positions, pa.int64()))
-            yield found.rename_columns({"to_address": "address"}).add_column(3, "hops", pa.array(lengths, pa.int32()))
-
-    by_slice = events.select(columns).repartitionById(slices, "slice")
-    return by_slice.sortWithinPartitions(*_RUN, *_MOMENT).mapInArrow(sweep, _ARRIVALS)
+
+def _together(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
