@@ -1,4 +1,4 @@
-"""Estimates and samples stay within their stated errors; the similarity search misses nothing."""
+"""Estimates and samples stay within their stated errors; the similarity search agrees with brute force."""
 
 import math
 import random
@@ -12,7 +12,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import ZERO, at, frame, transfer
-from tokenwharf.analytics import estimates, queries
+from tokenwharf.analytics import estimates, queries, similarity
 from tokenwharf.analytics.similarity import similar_tokens
 from tokenwharf.audits.feed import daily_sample
 from tokenwharf.audits.queries import audit_sample
@@ -97,6 +97,22 @@ def test_similar_tokens_equal_a_comparison_of_all_pairs(spark, threshold):
     assert_same_rows(similar_tokens(frame(spark, TRANSFERS, rows), threshold), expected)
 
 
+def test_tokens_that_share_a_pool_of_receivers_give_few_candidates(spark, monkeypatch):
+    draw, counted, verify = random.Random(8), [], similarity._with_similarity
+    monkeypatch.setattr(similarity, "_with_similarity", lambda *both: counted.append(both[0].count()) or verify(*both))
+    audiences = {f"t{number:04d}": sorted(draw.sample(range(200), 6)) for number in range(4000)}
+    rows = [transfer(token_address=name, to_address=str(each)) for name, audience in audiences.items() for each in audience]
+    # Two audiences of six are half alike exactly if they have four receivers in common.
+    holders = defaultdict(list)
+    for name, audience in audiences.items():
+        for four in combinations(audience, 4):
+            holders[four].append(name)
+    expected = {pair for names in holders.values() for pair in combinations(names, 2)}
+    found = {row[:2] for row in similar_tokens(frame(spark, TRANSFERS, rows)).collect()}
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 10
+    assert counted[0] < 40_000
+
+
 def day_of(row):
     return row.block_timestamp and row.block_timestamp.date()
 

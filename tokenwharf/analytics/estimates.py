@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,21 +49,18 @@ def value_quantiles(transfers: DataFrame) -> DataFrame:
 def heavy_addresses(transfers: DataFrame, share: float = 0.002, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """The addresses that make up at least `share` of a column's non-null entries, with their rows.
 
-    A first pass finds candidates in a frequent-items sketch. A second counts only these, and all other
-    addresses together, so the addresses of the long tail are never shuffled.
+    A first pass finds every column's candidates in a frequent-items sketch. A second counts only these, and
+    all other addresses together, so the addresses of the long tail are never shuffled.
     """
-    return reduce(DataFrame.unionByName, [_heavy_values(transfers, column, share) for column in columns])
-
-
-def _heavy_values(transfers: DataFrame, column: str, share: float) -> DataFrame:
-    entries = transfers.select(F.col(column).alias("entry")).dropna()
-    candidates = entries.freqItems(["entry"], support=share / 2).select(F.explode("entry_freqItems").alias("address"))
-    # The sketch holds at most 2 / share candidates, which bounds both the broadcast and the list of counts.
-    marked = entries.join(F.broadcast(candidates), F.col("entry") == F.col("address"), "left")
-    counts = marked.groupBy("address").count()
+    entries = transfers.unpivot([], list(columns), "column_name", "entry").dropna()
+    sketches = transfers.freqItems(list(columns), support=share / 2).toDF(*columns)
+    listed = sketches.unpivot([], list(columns), "column_name", "entries")
+    candidates = listed.select("column_name", F.explode("entries").alias("entry"), F.lit(True).alias("is_candidate"))
+    # A sketch holds at most 2 / share candidates, which bounds both the broadcast and the window.
+    marked = entries.join(F.broadcast(candidates), ["column_name", "entry"], "left")
+    counts = marked.groupBy("column_name", F.when(F.col("is_candidate"), F.col("entry")).alias("address")).count()
     return (
-        counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("address", "count")).alias("counts"))
-        .select("total", F.inline("counts"))
+        counts.withColumn("total", F.sum("count").over(Window.partitionBy("column_name")))
         .where(F.isnotnull("address") & (F.col("count") >= F.col("total") * Decimal(str(share))))
-        .select(F.lit(column).alias("column_name"), "address", F.col("count").alias("estimated_rows"))
+        .select("column_name", "address", F.col("count").alias("estimated_rows"))
     )

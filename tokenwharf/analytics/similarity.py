@@ -1,36 +1,48 @@
 """Tokens that were sent to largely the same receivers, found without comparing all pairs.
 
-The search uses prefix filtering (Chaudhuri, Ganti and Kaushik 2006; Xiao, Wang, Lin and Yu 2008). With
-receivers ordered from rare to common, two similar audiences must share one of their rarest receivers. So
-only rare receivers propose pairs, a hub that receives every token proposes none, and no pair is missed.
+Candidates come from banded MinHash (Broder 1997): two tokens meet if their audiences have the same least hash
+under every function of some band. Each candidate is then checked exactly, and no bucket is cut short.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.addresses import is_account
+from tokenwharf.operators.merge import frequent_keys, matched_rows
 from tokenwharf.operators.sizing import shuffle_partitions
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize
 
-# Receivers of about equal frequency are spread over this many levels of the rarity order.
-_LEVELS_PER_FREQUENCY = 1024
+# Bands are made as long as this many of them allow, since longer ones propose fewer false candidates.
+_AFFORDABLE_BANDS = 128
+_LONGEST_BAND = 8
+# A larger audience is hashed by several tasks.
+_RECEIVERS_PER_PIECE = 2**12
 # Keeps rounding from tightening a bound that is met exactly.
 _SLACK = 1e-9
 
 
-def similar_tokens(transfers: DataFrame, threshold: float = 0.5, min_audience: int = 5) -> DataFrame:
-    """The pairs of tokens whose sets of receivers have a Jaccard similarity of at least `threshold`."""
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+def similar_tokens(
+    transfers: DataFrame, threshold: float = 0.5, min_audience: int = 5, miss_chance: float = 0.001
+) -> DataFrame:
+    """The pairs of tokens whose sets of receivers have a Jaccard similarity of at least `threshold`.
+
+    A pair right at the threshold is missed with `miss_chance`, a more similar one far less often, and one of equal
+    audiences never.
+    """
+    if not (0 < threshold <= 1 and 0 < miss_chance < 1):
+        raise ValueError("the threshold must be above 0 and at most 1, and the chance of a miss between 0 and 1")
     received = transfers.where(F.isnotnull("token_address") & is_account("to_address"))
     with Scratch(transfers.sparkSession, "similarity") as scratch:
         audiences = scratch.keep(received.select("token_address", "to_address").toDF("token", "receiver").distinct())
         tokens = materialize(_with_stand_ins(audiences, min_audience, scratch))
-        stand_ins = tokens.where(tokens.token == tokens.stand_in).select("token", "size")
-        members = scratch.keep(_with_rarity(lookup(audiences, stand_ins, "token"), audiences))
-        prefixes = scratch.keep(_prefixes(members, threshold - _SLACK))
-        candidates = scratch.keep(_candidates(prefixes, threshold - _SLACK))
+        searched = scratch.keep(_worth_searching(tokens, audiences, threshold - _SLACK))
+        members = scratch.keep(lookup(audiences, searched, "token"))
+        buckets = scratch.keep(_buckets(members, *_banding(threshold - _SLACK, miss_chance)))
+        crowded = scratch.supersede(buckets, matched_rows(buckets, frequent_keys(buckets, ["bucket"])))
+        candidates = scratch.keep(_candidates(crowded, threshold - _SLACK))
         pairs = materialize(_with_similarity(candidates, members).where(F.col("similarity") >= threshold))
     return _for_all_twins(pairs, tokens)
 
@@ -44,55 +56,41 @@ def _with_stand_ins(audiences: DataFrame, min_audience: int, scratch: Scratch) -
     return lookup(tokens, stand_ins, ["size", "digest"]).drop("digest")
 
 
-def _with_rarity(members: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Add each receiver's `level`. There are few enough levels for a window over one token's to stay small."""
-    frequency = F.floor(2 * F.log2("count"))
-    level = frequency * _LEVELS_PER_FREQUENCY + F.pmod(F.xxhash64("receiver"), _LEVELS_PER_FREQUENCY)
-    levels = audiences.groupBy("receiver").count().select("receiver", level.alias("level"))
-    return lookup(members, levels, "receiver", skewed_like=audiences)
+def _worth_searching(tokens: DataFrame, audiences: DataFrame, threshold: float) -> DataFrame:
+    """The stand-ins, with their `size`, unless too many of their receivers got no other token for any to be similar."""
+    receivers = audiences.groupBy("receiver").agg(F.count("*").alias("tokens"), F.min("token").alias("token"))
+    exclusive = receivers.where(F.col("tokens") == 1).groupBy("token").count()
+    stand_ins = tokens.where(tokens.token == tokens.stand_in).join(exclusive, "token", "left").fillna(0)
+    return stand_ins.where(F.col("size") - F.col("count") >= threshold * F.col("size")).select("token", "size")
 
 
-def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
-    """Each token's rarest receivers, with where its prefix ends `as_larger` and `as_smaller` of a pair.
-
-    The larger of two similar audiences shares `threshold` of itself. The smaller shares even more, so its
-    prefix can be shorter.
-    """
-    so_far = F.sum("count").over(Window.partitionBy("token").orderBy("level"))
-    levels = members.groupBy("token", "size", "level").count().withColumn("rest", F.col("size") - so_far)
-    ends = levels.groupBy("token").agg(
-        _prefix_end(threshold).alias("as_larger"), _prefix_end(2 * threshold / (1 + threshold)).alias("as_smaller")
-    )
-    # The lowest levels hold the receivers of a single token, which nobody shares.
-    shareable = members.where(members.level >= _LEVELS_PER_FREQUENCY)
-    return lookup(shareable, ends, "token").where(F.col("level") <= F.col("as_larger.level"))
+def _banding(threshold: float, miss_chance: float) -> tuple[int, int]:
+    """The number of bands, and of hash functions in each."""
+    bands = {
+        length: math.ceil(math.log(miss_chance) / math.log1p(-(threshold**length)))
+        for length in range(1, _LONGEST_BAND + 1)
+    }
+    length = max((length for length, count in bands.items() if count <= _AFFORDABLE_BANDS), default=1)
+    return bands[length], length
 
 
-def _prefix_end(shared: float) -> Column:
-    """Aggregate: the first `level` beyond which the `rest` of the audience is less than `shared` of it."""
-    is_beyond = F.col("rest") < shared * F.col("size")
-    return F.struct(
-        F.min(F.when(is_beyond, F.col("level"))).alias("level"), F.max(F.when(is_beyond, F.col("rest"))).alias("rest")
-    )
+def _buckets(members: DataFrame, bands: int, length: int) -> DataFrame:
+    """Each token's `bucket` in every band. Its receivers are brought together first, so that only minima travel."""
+    piece = F.pmod(F.xxhash64("receiver"), F.ceil(F.col("size") / _RECEIVERS_PER_PIECE))
+    hashed = members.select("token", "size", piece.alias("piece"), F.xxhash64("receiver").alias("receiver"))
+    gathered = hashed.repartition(shuffle_partitions(members), "token", "piece")
+    banded = gathered.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = [F.min(F.xxhash64("receiver", F.col("band") * length + place)) for place in range(length)]
+    return banded.groupBy("token", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a `token` and a `partner` at least as large that can still reach the threshold."""
-    own, other = F.col("as_smaller"), F.col("as_larger")
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a `token` and a `partner` at least as large that share a bucket and are near enough in size."""
     size, partner_size = F.col("size"), F.col("partner_size")
-    smaller = prefixes.where(F.col("level") <= own.level).select("receiver", "token", "size", own)
-    larger = prefixes.select("receiver", F.col("token").alias("partner"), size.alias("partner_size"), other)
+    partners = buckets.select("bucket", F.col("token").alias("partner"), size.alias("partner_size"))
     in_order = (size < partner_size) | ((size == partner_size) & (F.col("token") < F.col("partner")))
-    # Up to the end of the prefix that ends first, all shared receivers meet here; beyond it, all might be shared.
-    unseen = F.when(own.level <= other.level, own.rest).otherwise(other.rest)
-    return (
-        lookup(larger, smaller, "receiver")
-        .where(in_order & (size >= threshold * partner_size))
-        .groupBy("token", "size", "partner", "partner_size")
-        .agg((F.count("*") + F.max(unseen)).alias("shared_at_most"))
-        .where(F.col("shared_at_most") >= threshold / (1 + threshold) * (size + partner_size))
-        .select("token", "partner", "partner_size")
-    )
+    meetings = lookup(buckets, partners, "bucket").where(in_order & (size >= threshold * partner_size))
+    return meetings.select("token", "partner", "partner_size").distinct()
 
 
 def _with_similarity(candidates: DataFrame, members: DataFrame) -> DataFrame:
