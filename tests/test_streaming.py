@@ -7,18 +7,19 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import TOO_WIDE, odd_tables
-from tests.rows import deliver, frame, staged, stored, token, transfer, values
+from tests.rows import at, deliver, frame, staged, stored, token, transfer, values
 from tokenwharf.plans.sql import EXTRACT, TARGET_AND_QUARANTINE
 from tokenwharf.schemas import INT64, STAGED, TOKENS, TRANSFERS, layout
 from tokenwharf.sources.lake import LakeArchive, file_name
-from tokenwharf.sources.storage import Location
+from tokenwharf.sources.storage import Location, Scratch
 from tokenwharf.sources.tables import External, Tables
 from tokenwharf.streaming import sql
 from tokenwharf.streaming.batch_table import BatchTable
 from tokenwharf.streaming.late_match import LateMatch
 from tokenwharf.streaming.live_tables import Balances, CurrentTokens, Forks, QualityCounts, TokenWindows
 from tokenwharf.streaming.loaders import start_ingest, start_lake_loader
-from tokenwharf.streaming.runner import Pace, without_nearby_repeats
+from tokenwharf.streaming.runner import Pace
+from tokenwharf.streaming.seen_rows import SeenRows
 
 TABLES = odd_tables(seed=1)
 PACE = Pace(state_partitions=2)
@@ -130,10 +131,15 @@ def test_balance_that_returns_to_zero_disappears_while_the_stream_runs(make_site
         query.stop()
 
 
-def test_flood_of_one_row_is_thinned_out_before_the_shuffle(spark):
+def test_batch_is_held_against_its_own_days_only_and_a_flood_counts_once(spark, tmp_path):
+    seen, scratch = SeenRows(Location(spark, tmp_path / "seen")), Scratch(spark, "batch", Location(spark, tmp_path))
     rows = [transfer(), transfer(value=None), transfer(value=""), dict.fromkeys(TRANSFERS.names)]
-    flood = frame(spark, TRANSFERS, rows * 1000).coalesce(1)
-    assert_same_rows(without_nearby_repeats(flood), values(rows))
+    history = rows + [transfer(block_timestamp=at(days=days)) for days in (1, 2, 400)]
+    assert_same_rows(seen.admit(frame(spark, TRANSFERS, history * 1000), 0, scratch), values(history))
+    late = frame(spark, TRANSFERS, [*rows, transfer(log_index=2)])
+    for batch_id, expected in [(1, [transfer(log_index=2)]), (1, [transfer(log_index=2)]), (2, [])]:
+        assert_same_rows(seen.admit(late, batch_id, scratch), values(expected))
+    assert {Path(file).parents[1].name for file in seen.earlier(late, 3).inputFiles()} == {"day=2023-05-05", "day=undated"}
 
 
 def start_match(match, site):
@@ -170,3 +176,11 @@ def test_batch_table_reads_back_to_its_last_snapshot_and_ignores_torn_batches(sp
     assert_same_rows(table.read(), [(1111,)])
     assert_same_rows(table.read(before=2), [(11,)])
     assert {Path(file).parent.name[-1] for file in table.read().inputFiles()} == {"2", "3"}
+
+
+def test_table_that_only_grows_is_read_from_a_few_snapshots(spark, tmp_path):
+    table = BatchTable(Location(spark, tmp_path), layout(id=INT64), snapshot_every=2)
+    for batch_id in range(11):
+        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_same_rows(table.read(), spark.range(11))
+    assert {Path(file).parent.name[-2:] for file in table.read().inputFiles()} == {"07", "09", "10"}

@@ -1,5 +1,5 @@
 """Continuous versions of the loads and reports, on Structured Streaming.
 
 Transfers arrive days late and their repeats later still, and none may be dropped or counted twice. So no
-stream has a watermark: what must be remembered lies on disk, in RocksDB state or in the stored tables.
+stream has a watermark: what must be remembered lies in stored tables, of which a batch reads only its own days.
 """

@@ -11,15 +11,17 @@ from tokenwharf.sources.storage import Location, empty_frame
 Fold = Callable[[DataFrame], DataFrame]
 
 _COMPLETE_FILE = "_complete.json"
+_PREFIX = "batch-"
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """One Parquet folder per micro-batch. A replayed batch overwrites its own folder, so nothing doubles.
 
-    `fold` merges rows of several batches into the table's rows, for instance by summing counts, and must
-    accept its own output again. Every `snapshot_every`-th batch stores the whole folded table, so a reader
-    never goes back further than that, and older folders may be expired. Without `fold`, rows only add up.
+    `fold` merges rows of several batches into the table's rows, for instance by summing counts, and must accept its
+    own output again; without it, rows only add up. With `snapshot_every` 50, every 50th batch stores a snapshot of
+    the last 50, every 2,500th one of the last 2,500, and so on. So the folders that a reader opens, and the times
+    that a row is copied, grow only with the logarithm of the stream's age. Folders within a snapshot may be expired.
     """
 
     location: Location
@@ -27,39 +29,39 @@ class BatchTable:
     fold: Fold | None = None
     snapshot_every: int = 50
 
+    def __post_init__(self) -> None:
+        if self.snapshot_every < 2:
+            raise ValueError("a snapshot takes in at least two batches")
+
     def add(self, rows: DataFrame, batch_id: int, thin_out: Fold | None = None) -> None:
         """Store a batch's rows. For a table without `fold`, `thin_out` picks the rows that a snapshot must keep."""
-        rows, condense = rows.select(self.schema.names), self.fold or thin_out
-        is_snapshot = condense is not None and (batch_id + 1) % self.snapshot_every == 0
-        if is_snapshot:
-            rows = condense(rows.union(self._stored(self._folders(batch_id))))
-        self._folder(batch_id).write_table(rows)
-        (self._folder(batch_id) / _COMPLETE_FILE).write_json({"snapshot": is_snapshot})
+        rows, condense, span = rows.select(self.schema.names), self.fold or thin_out, 1
+        while (batch_id + 1) % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        first_batch = batch_id + 1 - span
+        if span > 1:
+            rows = rows.union(self._stored(first_batch, batch_id))
+            rows = condense(rows) if condense else rows.hint("rebalance")
+        self._folder(batch_id).write_table(rows.sortWithinPartitions(self.schema.names[0]))
+        (self._folder(batch_id) / _COMPLETE_FILE).write_json({"first_batch": first_batch})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table after its last complete batch, or as it was before the batch of the given number."""
-        rows = self._stored(self._folders(before))
+        if before is None:
+            before = max((int(each.name.removeprefix(_PREFIX)) + 1 for each in self.location.children()), default=0)
+        rows = self._stored(0, before)
         return self.fold(rows) if self.fold else rows
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """What one batch stored."""
-        return self._stored([self._folder(batch_id)])
-
     def _folder(self, batch_id: int) -> Location:
-        return self.location / f"batch-{batch_id:012d}"
+        return self.location / f"{_PREFIX}{batch_id:012d}"
 
-    def _folders(self, before: int | None) -> list[Location]:
-        """The complete batches, from the newest back to the last snapshot."""
-        folders = []
-        for folder in reversed(self.location.children()):
-            if before is not None and folder.name >= self._folder(before).name:
-                continue
+    def _stored(self, first_batch: int, before: int) -> DataFrame:
+        """The rows of the complete batches in that range, found by going back from snapshot to snapshot."""
+        spark, paths = self.location.spark, []
+        while before > first_batch:
+            before -= 1
+            folder = self._folder(before)
             if (marker := (folder / _COMPLETE_FILE).read_json()) is not None:
-                folders.append(folder)
-                if marker["snapshot"]:
-                    break
-        return folders
-
-    def _stored(self, folders: list[Location]) -> DataFrame:
-        spark, paths = self.location.spark, [folder.path for folder in folders]
+                paths.append(folder.path)
+                before = marker["first_batch"]
         return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)

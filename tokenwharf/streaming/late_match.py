@@ -5,18 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructType
 
 from tokenwharf.operators.extract import enrich, token_metadata, valid_transfers
-from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows, unmatched_rows
+from tokenwharf.operators.merge import absent_rows, batch_keys, count_copies, matched_rows, unmatched_rows
 from tokenwharf.schemas import METADATA, STAGED, TEXT, TRANSFERS, layout
-from tokenwharf.sources.storage import Location
+from tokenwharf.sources.storage import Location, Scratch
 from tokenwharf.streaming.batch_table import BatchTable
-from tokenwharf.streaming.runner import CATCH_UP, Pace, first_arrivals, start
+from tokenwharf.streaming.runner import CATCH_UP, Pace, start
+from tokenwharf.streaming.seen_rows import SeenRows
 
 _TOKEN = ["token_address"]
 _VERSIONS = layout(token_address=TEXT, **dict.fromkeys(METADATA, TEXT))
-_ARRIVALS = StructType([*TRANSFERS, *layout(**dict.fromkeys(METADATA, TEXT), is_version=BooleanType())])
 _MAX_PUSHED_TOKENS = 1000
 
 
@@ -30,16 +29,16 @@ class LateMatch:
 
     def __init__(self, home: Location, snapshot_every: int = BatchTable.snapshot_every):
         self.home = home
-        self._arrivals = BatchTable(home / "arrivals", _ARRIVALS)
+        self._seen = SeenRows(home / "seen")
+        self._arrivals = BatchTable(home / "arrivals", TRANSFERS, snapshot_every=snapshot_every)
         self._versions = BatchTable(home / "versions", _VERSIONS, snapshot_every=snapshot_every)
         self._held = BatchTable(home / "held", TRANSFERS, snapshot_every=snapshot_every)
-        self._released = BatchTable(home / "released", STAGED)
+        self._released = BatchTable(home / "released", STAGED, snapshot_every=snapshot_every)
 
     def start(self, transfers: DataFrame, listings: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         moved = valid_transfers(transfers).withColumn("is_version", F.lit(False))
         listed = token_metadata(listings).withColumn("is_version", F.lit(True))
-        arrivals = first_arrivals(moved.unionByName(listed, allowMissingColumns=True))
-        return start(arrivals, self.home, self._release, pace)
+        return start(moved.unionByName(listed, allowMissingColumns=True), self.home, self._take, pace)
 
     def released(self) -> DataFrame:
         """All rows released so far, in the staging layout."""
@@ -52,19 +51,23 @@ class LateMatch:
     def status(self) -> DataFrame:
         """Per token with transfers: how many of them, of versions, of released rows and of pending transfers."""
         counts = count_copies(
-            transfers=_transfers(self._arrivals.read()).select(_TOKEN),
+            transfers=self._arrivals.read().select(_TOKEN),
             versions=self._versions.read().select(_TOKEN),
             released_rows=self.released().select(_TOKEN),
             pending_transfers=self.pending().select(_TOKEN),
         )
         return counts.where(counts.transfers > 0)
 
-    def _release(self, rows: DataFrame, batch_id: int) -> None:
+    def _take(self, rows: DataFrame, batch_id: int) -> None:
+        with Scratch(self.home.spark, "batch") as scratch:
+            transfers = self._seen.admit(rows.where(~rows.is_version).select(TRANSFERS.names), batch_id, scratch)
+            listed = rows.where(rows.is_version).select(_VERSIONS.names)
+            self._release(transfers, scratch.keep(absent_rows(listed, self._versions.read(before=batch_id))), batch_id)
+
+    def _release(self, transfers: DataFrame, new_versions: DataFrame, batch_id: int) -> None:
         """A pair is released by the batch that brings the later of its two halves."""
-        self._arrivals.add(rows.sortWithinPartitions(_TOKEN), batch_id)
-        arrived = self._arrivals.read_batch(batch_id)
-        transfers, new_versions = _transfers(arrived), arrived.where("is_version").select(_VERSIONS.names)
-        self._versions.add(new_versions, batch_id, thin_out=lambda versions: versions)
+        self._arrivals.add(transfers, batch_id)
+        self._versions.add(new_versions, batch_id)
         versions = self._versions.read(before=batch_id + 1)
         unlisted = partial(unmatched_rows, keys=batch_keys(versions, _TOKEN))
         self._held.add(unlisted(transfers), batch_id, thin_out=unlisted)
@@ -78,10 +81,6 @@ class LateMatch:
 
     def _history(self, relistings: DataFrame, batch_id: int) -> DataFrame:
         """At least the earlier transfers of the relisted tokens. For a few tokens, the scan skips all others."""
-        history = _transfers(self._arrivals.read(before=batch_id))
+        history = self._arrivals.read(before=batch_id)
         tokens = [row.token_address for row in batch_keys(relistings, _TOKEN).take(_MAX_PUSHED_TOKENS + 1)]
         return history if len(tokens) > _MAX_PUSHED_TOKENS else history.where(history.token_address.isin(tokens))
-
-
-def _transfers(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(~arrivals.is_version).select(TRANSFERS.names)

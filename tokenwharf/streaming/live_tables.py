@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokenwharf.analytics.balances import HOLDING, postings, with_amounts
 from tokenwharf.audits.losses import with_outcome
-from tokenwharf.functions.amounts import amount_text, sum_amounts
+from tokenwharf.functions.amounts import AMOUNT, amount_text, sum_amounts
 from tokenwharf.functions.days import hour_start
 from tokenwharf.functions.rules import broken_rule
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.schemas import INT64, METADATA, TEXT, TIMESTAMP, layout
 from tokenwharf.sources.storage import Location
 from tokenwharf.streaming.batch_table import BatchTable
-from tokenwharf.streaming.runner import CATCH_UP, Pace, first_arrivals, start
+from tokenwharf.streaming.runner import CATCH_UP, Pace, start, start_on_new_rows
 
 
 class CurrentTokens:
@@ -93,51 +93,50 @@ class TokenWindows:
     def __init__(self, home: Location, length: str = "1 hour", slide: str = "15 minutes"):
         self.home, self.length, self.slide = home, length, slide
         schema = layout(token_address=TEXT, window_start=TIMESTAMP, transfers=INT64, last_block=INT64)
-        self._table = BatchTable(home / "windows", schema, fold=self._latest)
+        self._table = BatchTable(home / "windows", schema, fold=self._summed)
 
     def start(self, transfers: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        windows = (
-            first_arrivals(transfers.dropna(subset=["token_address", "block_timestamp"]))
-            .groupBy("token_address", F.window("block_timestamp", self.length, self.slide))
-            .agg(F.count("*").alias("transfers"), F.max("block_number").alias("last_block"))
-            .withColumn("window_start", F.col("window.start"))
-        )
-        return start(windows, self.home, self._table.add, pace, "update")
+        dated = transfers.dropna(subset=["token_address", "block_timestamp"])
+        return start_on_new_rows(dated, self.home, self._count, pace)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _count(self, transfers: DataFrame, batch_id: int) -> None:
+        sightings = transfers.select(
+            "token_address",
+            F.window("block_timestamp", self.length, self.slide)["start"].alias("window_start"),
+            F.lit(1).alias("transfers"),
+            F.col("block_number").alias("last_block"),
+        )
+        self._table.add(self._summed(sightings), batch_id)
+
     @staticmethod
-    def _latest(updates: DataFrame) -> DataFrame:
-        """Both figures only ever grow, so a window's greatest are its latest."""
-        return updates.groupBy("token_address", "window_start").agg(
-            F.max("transfers").alias("transfers"), F.max("last_block").alias("last_block")
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("token_address", "window_start").agg(
+            F.sum("transfers").alias("transfers"), F.max("last_block").alias("last_block")
         )
 
 
 class Balances:
-    """Every address's exact net balance of every token."""
+    """Every address's exact net balance of every token. A batch stores its net changes, which snapshots add up."""
 
     def __init__(self, home: Location):
         self.home = home
-        schema = layout(token_address=TEXT, address=TEXT, balance=TEXT, batch_id=INT64)
-        self._table = BatchTable(home / "balances", schema, fold=self._latest)
+        schema = layout(token_address=TEXT, address=TEXT, amount=AMOUNT)
+        self._table = BatchTable(home / "balances", schema, fold=self._summed)
 
     def start(self, transfers: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        entries = postings(first_arrivals(with_amounts(transfers)))
-        totals = entries.groupBy(HOLDING).agg(sum_amounts(entries.amount).alias("total"))
-        return start(totals, self.home, self._store, pace, "update")
+        return start_on_new_rows(with_amounts(transfers), self.home, self._post, pace)
 
     def read(self) -> DataFrame:
         """The balances that are not zero."""
-        return self._table.read().where(F.col("balance") != "0").drop("batch_id")
+        balances = self._table.read().select(*HOLDING, amount_text(F.col("amount")).alias("balance"))
+        return balances.where(balances.balance != "0")
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        stamped = {"balance": amount_text(changed.total), "batch_id": F.lit(batch_id).cast(INT64)}
-        self._table.add(changed.withColumns(stamped), batch_id)
+    def _post(self, transfers: DataFrame, batch_id: int) -> None:
+        self._table.add(self._summed(postings(transfers)), batch_id)
 
     @staticmethod
-    def _latest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy(HOLDING).agg(
-            F.max_by("balance", "batch_id").alias("balance"), F.max("batch_id").alias("batch_id")
-        )
+    def _summed(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(HOLDING).agg(sum_amounts(entries.amount).alias("amount"))

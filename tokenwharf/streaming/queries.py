@@ -39,7 +39,7 @@ def stream_late_token_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, the transfers released and still held when transfers and listings both stream in."""
     site = sandbox(spark, data_dir)
     match = LateMatch(site.folder("streams/late_match"))
-    match.start(site.tables.stream("token_transfers"), site.tables.stream("tokens"), _pace(spark)).awaitTermination()
+    match.start(site.tables.stream("token_transfers"), site.tables.stream("tokens")).awaitTermination()
     return match.status()
 
 
@@ -63,7 +63,7 @@ def stream_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's streamed activity in one-hour windows that advance every quarter of an hour."""
     site = sandbox(spark, data_dir)
     windows = TokenWindows(site.folder("streams/windows"))
-    windows.start(site.tables.stream("token_transfers"), _pace(spark)).awaitTermination()
+    windows.start(site.tables.stream("token_transfers")).awaitTermination()
     return windows.read()
 
 
@@ -71,7 +71,7 @@ def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero balance, kept exactly from a stream of transfers."""
     site = sandbox(spark, data_dir)
     balances = Balances(site.folder("streams/balances"))
-    balances.start(site.tables.stream("token_transfers"), _pace(spark)).awaitTermination()
+    balances.start(site.tables.stream("token_transfers")).awaitTermination()
     return balances.read()
 
 

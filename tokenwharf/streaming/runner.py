@@ -1,17 +1,15 @@
 """How every stream is started: with a checkpoint on shared storage and its state on disk."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenwharf.functions.rows import digest
 from tokenwharf.session import overridden
-from tokenwharf.sources.storage import Location
+from tokenwharf.sources.storage import Location, Scratch
+from tokenwharf.streaming.seen_rows import SeenRows
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +28,8 @@ class Pace:
     """When a stream runs and how wide its state is.
 
     With an `interval` such as "1 minute" it keeps running; without, it takes what has arrived and stops.
-    `state_partitions` is fixed at a stream's first start, and defaults to the session's shuffle partitions.
+    `state_partitions` matters to a stream with a state store. It is fixed at the first start, and defaults to the
+    session's shuffle partitions.
     """
 
     interval: str | None = None
@@ -56,22 +55,14 @@ def start(
         return writer.option("checkpointLocation", (home / "checkpoint").path).start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however late its repeats come. The state holds a digest per row, not the row."""
-    marked = without_nearby_repeats(stream).withColumn("digest", F.unhex(digest(stream.schema)))
-    return marked.dropDuplicates(["digest"]).drop("digest")
-
-
-def without_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch, without a shuffle.
-
-    On a stream, `dropDuplicates` has no map-side step, and would send a flood of one row whole to one task.
-    """
+def start_on_new_rows(
+    stream: DataFrame, home: Location, on_batch: Callable[[DataFrame, int], None], pace: Pace
+) -> StreamingQuery:
+    """Like `start`, but `on_batch` gets each distinct transfer once, however late its repeats come."""
+    seen = SeenRows(home / "seen")
 
-    # A nested function travels to the executors by value, so they need not have this package.
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    def without_repeats(rows: DataFrame, batch_id: int) -> None:
+        with Scratch(home.spark, "batch") as scratch:
+            on_batch(seen.admit(rows, batch_id, scratch), batch_id)
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return start(stream, home, without_repeats, pace)
