@@ -134,7 +134,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "unlisted": [csv_record(row) for row in draw.sample(fitting, 6)],
     }
     records = [(f"token_transfers_{suffix}.csv", text) for suffix, texts in files.items() for text in texts]
-    return {
+    tables = {
         "token_transfers": transfers,
         "tokens": tokens,
         "token_labels": [{"address": address, "is_spam": draw.random() < 0.4} for address in _TOKENS[1:]],
@@ -148,3 +148,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"record_id": number, "file_name": name, "csv_text": text} for number, (name, text) in enumerate(records)
         ],
     }
+    return tables | {"mirrored_transfers": _drifted(tables["loaded_transfers"])}
+
+
+def _drifted(loaded: list[dict]) -> list[dict]:
+    """A copy that lacks one day, has another of its own, and has turned nulls into empty text on a third."""
+
+    def day(row: dict) -> str:
+        return str(row["block_timestamp"])[:10]
+
+    blanked = [row | {"name": row["name"] or ""} if day(row) == "2023-05-05" else row for row in loaded]
+    return [row for row in blanked if day(row) != "2023-05-04"] + [stored(block_timestamp=datetime(2023, 1, 1))]

@@ -55,12 +55,22 @@ def test_report_can_be_held_to_some_days(spark, config):
     assert_same_rows(site.reports.read("reconcile_source_target"), [(at(days=1).date(), 1, 0, 0, 1, 0, 0)])
 
 
+def test_cumulative_report_of_some_days_still_counts_all_history(spark, config):
+    site = read_site(spark, config)
+    deliver(site.tables.folder, token_transfers=[transfer(block_timestamp=at(days=2), value="1", from_address=None)])
+    run(config, "report daily_balance_history --first-day 2023-05-06")
+    assert_same_rows(site.reports.read("daily_balance_history"), [("0xaa", "0x02", at(days=2).date(), "1", "101")])
+    with pytest.raises(SystemExit):
+        run(config, "report top_holders --first-day 2023-05-06")
+
+
 @pytest.mark.parametrize(
     "line",
     [
         *"setup resume catchup load-history load-increment reload-changed rebuild validate-lake lake-retention".split(),
         *"refresh-metadata repair-placeholders roll-back-orphans train-spam score-spam".split(),
-        *"stage-salvage load-missing-blocks lake-lineage sync-database".split(),
+        *"stage-salvage load-missing-blocks lake-lineage sync-database widen".split(),
+        "catchup --retry-refused",
         "announce --suffix 2023-05-05",
         "backfill --ds 2023-05-05",
         "bootstrap --start-date 2023-05-01 --ds 2023-05-05 --query-limit 10",

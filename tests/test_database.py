@@ -2,22 +2,26 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows
+from tests.faults import killed_at
 from tests.odd_tables import TOO_WIDE, WIDEST
 from tests.rows import at, frame, staged, stored, token, transfer, values
 from tokenwharf.operators.admission import check_staged
-from tokenwharf.plans.load import load_database
+from tokenwharf.plans.load import load_database, load_file
 from tokenwharf.plans.mirror import sync_database
-from tokenwharf.plans.runs import run_daily
+from tokenwharf.plans.modes import upsert_log_keys
+from tokenwharf.plans.runs import export, resume, run_daily
 from tokenwharf.plans.site import set_up
 from tokenwharf.schemas import STAGED, TARGET
 from tokenwharf.session import overridden
-from tokenwharf.sources.database import SETTINGS_PREFIX, Connection
+from tokenwharf.sources.database import SETTINGS_PREFIX, Connection, DatabaseTarget
+from tokenwharf.sources.lake import IncompleteExport
 
 KEPT = [stored(block_timestamp=at(microseconds=1)), stored(block_timestamp=None), dict.fromkeys(TARGET.names)]
 BEFORE = [stored(value="old"), *KEPT]
@@ -85,17 +89,55 @@ def test_daily_run_loads_the_database_too(site):
     assert_same_rows(site.target.read(), values([stored()]))
 
 
+def test_lake_file_is_loaded_into_both_stores_or_neither(site):
+    for suffix, rows in {"good": [staged()], "bad": [staged(eth_value="1"), staged(name=TOO_WIDE)]}.items():
+        site.lake.export(suffix, frame(site.spark, STAGED, rows))
+        assert load_file(site, suffix).refused == (suffix == "bad")
+        assert_holds(site, [*KEPT, stored()])
+        assert_same_rows(site.target.read(), values([stored()]))
+
+
+def test_torn_export_changes_neither_store(site):
+    site.staging.replace("torn", frame(site.spark, STAGED, [staged(log_index=n) for n in range(8)]).repartition(2))
+    max(Path(site.lake.location.path, export(site, "torn")).glob("part-*")).unlink()
+    with pytest.raises(IncompleteExport):
+        resume(site, "torn")
+    assert_holds(site, BEFORE)
+    assert site.target.read().isEmpty()
+
+
+def test_load_in_another_mode_reaches_the_database_even_after_a_stop(site):
+    with site.target.change() as change:
+        change.append(frame(site.spark, TARGET, BEFORE))
+    site.lake.export("moved", frame(site.spark, STAGED, [staged(block_timestamp=at(days=1))]))
+    with killed_at(DatabaseTarget, "replace_days"):
+        load_file(site, "moved", mode=upsert_log_keys, receipt="once")
+    load_file(site, "moved", mode=upsert_log_keys, receipt="once")
+    assert_holds(site, [dict.fromkeys(TARGET.names), stored(block_timestamp=at(days=1))])
+
+
+def test_rows_that_only_a_widened_target_holds_are_reported(site):
+    site.target.widen()
+    site.lake.export("wide", frame(site.spark, STAGED, [staged(block_timestamp=at(days=1), log_index=n) for n in (1, 2**40)]))
+    assert load_file(site, "wide").rows == site.target.read().count() == 2
+    assert_holds(site, [*BEFORE, stored(block_timestamp=at(days=1))])
+    assert [row.misfit_column for row in site.reports.read("left_out_of_database").collect()] == ["log_index"]
+
+
 def test_sync_copies_only_the_days_that_differ(site):
     same, added = [stored(block_timestamp=at(days=days), name="two\nlines") for days in (1, 2)]
     site.database.replace_timestamps(frame(site.spark, TARGET, [same]), 1)
     wanted = [same, added, added, stored(block_timestamp=None)]
     with site.target.change() as change:
         change.append(frame(site.spark, TARGET, [*wanted, added | {"name": TOO_WIDE}]))
-    assert sync_database(site, {date(2023, 5, 6), date(2023, 5, 7)}) == {date(2023, 5, 7)}
+    fifth, sixth, seventh = (date(2023, 5, day) for day in (5, 6, 7))
+    assert_same_rows(sync_database(site, {sixth, seventh}), [(sixth, "kept", 1, 1, 0), (seventh, "added", 0, 2, 1)])
     assert_holds(site, [*BEFORE, same, added, added])
-    assert sync_database(site) == {date(2023, 5, 5), None}
+    kept = [(sixth, "kept", 1, 1, 0), (seventh, "kept", 2, 2, 1)]
+    assert_same_rows(sync_database(site), [*kept, (fifth, "removed", 2, 0, 0), (None, "replaced", 2, 1, 0)])
     assert_holds(site, wanted)
-    assert sync_database(site) == set()
+    assert_same_rows(sync_database(site), [*kept, (None, "kept", 1, 1, 0)])
+    assert_same_rows(site.reports.read("left_out_of_database"), [(*(added | {"name": TOO_WIDE}).values(), "name")])
 
 
 def test_only_an_empty_table_can_be_filled_directly(site):

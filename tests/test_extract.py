@@ -1,16 +1,19 @@
 """The extract and the readers that feed it."""
 
+import re
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import NumberFormatException, PySparkException
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.rows import at, frame, staged, token, transfer, values
 from tokenwharf.functions.days import block_date
 from tokenwharf.functions.rules import REQUIRED
 from tokenwharf.operators.extract import extract
 from tokenwharf.schemas import STAGED, TEXT, TOKENS, TRANSFERS, layout
+from tokenwharf.session import overridden
 from tokenwharf.sources.tables import External, Tables, conform
 
 
@@ -106,6 +109,26 @@ def test_a_value_that_cannot_be_cast_raises(spark):
         conform(texts, TRANSFERS).collect()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("value", ["'seven'", "'1.5'", "1.5", "9223372036854775808", "1e30D"])
+def test_no_setting_turns_a_bad_integer_into_null_or_cuts_it(spark, ansi, value):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="CAST_|is no bigint"):
+        conform(frame(spark, TRANSFERS, [transfer()]).withColumn("log_index", F.expr(value)), TRANSFERS).collect()
+
+
+def test_folder_with_other_types_is_cast_and_still_filtered_in_the_scan(spark, tmp_path):
+    instants = F.explode(F.expr("array(TIMESTAMP '2023-05-05 23:30:00Z', TIMESTAMP '2023-05-04 23:30:00Z')"))
+    loose = frame(spark, TRANSFERS, [transfer()]).withColumns({"log_index": F.lit("01"), "block_timestamp": instants})
+    loose.write.parquet(str(tmp_path / "token_transfers.parquet"))
+    frame(spark, TOKENS, [token()]).withColumn("decimals", F.lit(18)).write.parquet(str(tmp_path / "tokens.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    batch = extract(tables.transfers("2023-05-05", "2023-05-05"), tables.tokens())
+    assert batch.schema.simpleString() == STAGED.simpleString()
+    assert_same_rows(batch, values([staged(block_timestamp=datetime(2023, 5, 5, 23, 30))]))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(batch)))
+    assert "GreaterThanOrEqual(block_timestamp" in pushed and "StringStartsWith(token_address,0x)" in pushed
+
+
 def test_other_days_of_a_partitioned_source_are_not_opened(spark, tmp_path):
     source = tmp_path / "token_transfers.parquet"
     rows = frame(spark, TRANSFERS, [transfer()]).select("*", block_date())

@@ -81,12 +81,56 @@ def test_unclosed_quote_does_not_gather_the_rest_of_its_file_in_one_row(make_sit
     # A deliberately corrupted file, made up for the test.
     lines = ["first", '"never closed', *map(str, range(9))]
     path = (site.lake.location / deliver_file(site, "torn", lines)).path
-    records = delivered_records(site.spark, [path], max_lines=4).orderBy("record_id").collect()
-    assert [record.record_id for record in records] == [1, 2, 6, 10]
-    assert "\n".join(record.csv_text for record in records) == "\n".join(lines)
+    records = delivered_records(site.spark, [path]).drop("file_name")
+    assert_same_rows(records, [(1, "first", 1), (2, '"never closed', 11)])
     assert load_file(site, "torn").faults == {"field_count": 1, "quoting": 1}
 
 
+def test_record_of_twenty_thousand_lines_is_loaded(make_site):
+    site, rows = make_site(), [staged(block_hash='a "line",\n' * 20_000), staged(log_index=2)]
+    deliver_file(site, "long", map(csv_record, rows))
+    load_file(site, "long")
+    assert_same_rows(site.target.read(), values(stored(**row) for row in rows))
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_stray_quote_spoils_only_its_own_record_and_every_fault_is_reported(spark, make_site, split_bytes):
+    site, records = make_site(), [csv_record(staged(log_index=number)) for number in range(100)]
+    # Deliberately corrupted records, made up for the test.
+    records[1], records[40], records[70] = records[1].replace("Token A", '5" disk'), "too,few", records[70] + ","
+    deliver_file(site, "stray", records)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        result = load_file(site, "stray")
+    assert (result.rows, result.faults) == (100, {"quoting": 1, "field_count": 2})
+    faults = {2: "quoting", 41: "field_count", 71: "field_count"}
+    expected = [(line, records[line - 1], line, reason) for line, reason in faults.items()]
+    assert_same_rows(site.reports.read("bad_records_stray").drop("file_name"), expected)
+
+
+def record_spans(text):
+    """The first and last line of each record, by reading one character at a time."""
+    moves = {"start": {'"': "quoted"}, "plain": {'"': "plain"}, "quoted": {'"': "closed"}, "closed": {'"': "quoted"}}
+    state, first, line = "start", 1, 0
+    for char in text:
+        state = moves[state].get(char, "quoted" if state == "quoted" else "start" if char in ",\n" else "plain")
+        line += char == "\n"
+        if char == "\n" and state == "start":
+            yield first, line
+            first = line + 1
+    if first <= line:
+        yield first, line
+
+
+def test_records_of_random_noise_end_where_a_sequential_reader_ends_them(spark, make_site):
+    site, draw = make_site(), random.Random(5)
+    texts = ["".join(draw.choices('"",,\n\na', k=20_000)) for _ in range(4)]
+    names = [deliver_file(site, f"noise{number}", [text]) for number, text in enumerate(texts)]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        records = delivered_records(spark, [(site.lake.location / name).path for name in names]).drop("csv_text")
+    expected = [(first, name, last) for name, text in zip(names, texts) for first, last in record_spans(text + "\n")]
+    assert_same_rows(records, expected)
+
+
 def test_exports_and_deliveries_are_read_together(make_site):
     site, rows = make_site(), [staged(name="two\nlines"), staged(name="")]
     names = [export(site, "own", rows), deliver_file(site, "foreign", map(csv_record, rows))]

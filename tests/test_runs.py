@@ -1,6 +1,7 @@
 """Daily runs, backfills, their chain, restarts and catching up."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -156,3 +157,13 @@ def test_catch_up_isolates_days_and_skips_finished_ones_after_a_stop(make_site):
     assert files <= data_files(site.target.location)
     assert_same_rows(site.target.read(), values(on_days(stored, -3, 0) + old[2:]))
     assert listed_names(site.lake.listing()) == [file_name(f"2023-05-0{day}") for day in (2, 3, 5)]
+
+
+def test_refused_day_is_caught_up_on_request_once_its_source_is_corrected(make_site):
+    site = make_site(token_transfers=[*on_days(transfer, -1), transfer(value=TOO_LARGE)], tokens=[token()])
+    before = catch_up(site).collect()
+    corrected = replace(site, tables=make_site(token_transfers=on_days(transfer, -1, 0), tokens=[token()]).tables)
+    assert_same_rows(catch_up(corrected), before)
+    expected = [(at(days=days).date(), 1, "loaded", 0, 1) for days in (-1, 0)]
+    assert_same_rows(catch_up(corrected, retry_refused=True), expected)
+    assert_same_rows(site.target.read(), values(on_days(stored, -1, 0)))

@@ -2,6 +2,7 @@
 
 import logging
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -17,7 +18,7 @@ from tokenwharf.plans.modes import MODES
 from tokenwharf.plans.site import set_up
 from tokenwharf.schemas import STAGED, TARGET
 from tokenwharf.sources.storage import Location
-from tokenwharf.sources.target import Change, Target
+from tokenwharf.sources.target import Change, ConcurrentChange, Target
 
 SAME_ENTRY = stored(value="old")
 SAME_BLOCK = stored(log_index=2)
@@ -155,3 +156,22 @@ def test_finished_leftover_is_not_applied_over_later_loads(make_site):
     load(site, [staged(eth_value="second")])
     site.target.recover()
     assert_same_rows(site.target.read(), values([stored(value="second")]))
+
+
+def test_later_of_two_overlapping_commits_is_refused_and_can_be_repeated(make_site):
+    site, first, second = make_site(loaded_transfers=[SAME_DAY]), stored(), stored(block_timestamp=at(hours=2))
+    with pytest.raises(ConcurrentChange), site.target.change() as slow:
+        kept = slow.keep(site.target.read())
+        load(site, [staged()])
+        slow.replace_days({at().date()}, kept, frame(site.spark, TARGET, [second]))
+    assert_same_rows(site.target.read(), values([SAME_DAY, first]))
+    assert site.target.buffers.children() == []
+    load(site, [staged(block_timestamp=at(hours=2))])
+    assert_same_rows(site.target.read(), values([SAME_DAY, first, second]))
+
+
+def test_exactly_one_of_many_simultaneous_claims_wins(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for attempt in range(10):
+            place = Location(spark, tmp_path / str(attempt))
+            assert sum(pool.map(place.claim, ["owner.json"] * 8, range(8))) == 1

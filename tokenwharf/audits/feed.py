@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import block_date
-from tokenwharf.functions.limits import is_oversize
+from tokenwharf.functions.limits import NARROW
 from tokenwharf.functions.rows import seeded_hash
 from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.merge import frequent_keys, matched_rows
@@ -74,7 +74,7 @@ def column_profile(table: DataFrame, table_name: str) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).cast("string").alias("value"),
-            is_oversize(name).alias("oversize"),
+            NARROW.is_oversize(name).alias("oversize"),
         )
         for name in table.columns
     ]

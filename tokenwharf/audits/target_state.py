@@ -1,9 +1,10 @@
 """Comparisons of the target's rows with a staged batch, with the sources or with another copy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import block_date
+from tokenwharf.functions.limits import Limits
 from tokenwharf.functions.rows import digest
 from tokenwharf.functions.totals import sum_where
 from tokenwharf.operators.admission import check_staged, hash_bytes, to_staged
@@ -40,7 +41,7 @@ def dry_run(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def change_feed(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose number of copies a replace by timestamp changes; none if the batch would be refused."""
-    checked = check_staged(staged)
+    checked = check_staged(staged, Limits.of(stored.schema))
     batch = checked.drop("fault")
     copies = count_copies(inserted=batch, deleted=matched_rows(stored, measured(batch_keys(batch))))
     change = copies.inserted - copies.deleted
@@ -69,12 +70,16 @@ def day_checksums(stored: DataFrame) -> DataFrame:
 
     The checksum adds up a part of each row's digest, so it counts repeats and ignores order and storage.
     """
-    number = F.conv(F.substring(digest(TARGET), 1, _CHECKSUM_DIGITS), 16, 10).cast("decimal(28, 0)")
     return stored.groupBy(block_date()).agg(
-        F.count("*").alias("stored_rows"), F.sum(number).cast("string").alias("checksum")
+        F.count("*").alias("stored_rows"), F.sum(row_checksum()).cast("string").alias("checksum")
     )
 
 
+def row_checksum() -> Column:
+    """What one target row adds to the checksum of its day."""
+    return F.conv(F.substring(digest(TARGET), 1, _CHECKSUM_DIGITS), 16, 10).cast("decimal(28, 0)")
+
+
 def coverage_gaps(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs of blocks that have loadable transfers but no target row, as ranges to backfill.
 

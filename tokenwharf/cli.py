@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tokenwharf.analytics import activity, balances, estimates, patterns, similarity
 from tokenwharf.audits import feed, losses, target_state
 from tokenwharf.config import read_site
+from tokenwharf.functions.days import date_literal
 from tokenwharf.graph import communities, components, pagerank, tracing
 from tokenwharf.models import anomalies, forecast, segments, spam
 from tokenwharf.operators import listings
-from tokenwharf.plans import catchup, lake_jobs, load, maintenance, mirror, runs, sync
+from tokenwharf.plans import catchup, lake_jobs, load, maintenance, mirror, runs, sync, widening
 from tokenwharf.plans.modes import MODES
 from tokenwharf.plans.site import Site, set_up
 from tokenwharf.session import build_session
@@ -71,6 +72,15 @@ REPORTS: dict[str, tuple] = {
     "unusual_transfer_scores": (anomalies.transfer_scores, "transfers"),
 }
 
+# Reports whose figures rest on all earlier days. With a date column they are computed from all history and then cut
+# to the days asked for; without one, they take no first day.
+CUMULATIVE: dict[str, str | None] = {
+    **dict.fromkeys(["daily_balance_history", "token_holder_counts", "mint_burn_supply"], "block_date"),
+    **dict.fromkeys(["daily_volume_alerts", "approx_active_addresses"], "block_date"),
+    "address_retention_cohorts": "first_week",
+    **dict.fromkeys(["top_holders", "trace_minted_funds", "token_volume_forecast", "token_volume_outlook"]),
+}
+
 STREAMS: dict[str, Callable] = {
     "ingest": loaders.start_ingest,
     "lake_loader": loaders.start_lake_loader,
@@ -89,6 +99,7 @@ _OPTIONS = {
     "last_day": {"type": date.fromisoformat, "help": "default: no bound"},
     "days": {"type": lambda text: set(map(date.fromisoformat, text.split(","))), "help": "comma-separated"},
     "query_limit": {"type": int, "help": "take only the earliest rows, for a trial"},
+    "retry_refused": {"action": "store_true", "help": "run refused days again"},
     "suffix": {"default": runs.BACKFILL, "help": "the run's day, or %(default)s"},
     "table": {"help": "default: the site's table"},
     "mode": {"choices": list(MODES), "default": "timestamp", "help": "which stored rows give way"},
@@ -123,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("announce", announce, "suffix")
     command("load", load_file, "suffix", "table", "mode")
     command("resume", runs.resume, "suffix")
-    command("catchup", catchup.catch_up)
+    command("catchup", catchup.catch_up, "retry_refused")
     command("load-history", sync.load_history)
     command("load-increment", sync.load_increment)
     command("load-missing-blocks", sync.load_missing_blocks)
@@ -136,13 +147,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-metadata", maintenance.refresh_metadata, "days")
     command("repair-placeholders", maintenance.repair_placeholders)
     command("roll-back-orphans", maintenance.roll_back_orphans)
+    command("widen", widening.widen_target)
     command("sync-database", mirror.sync_database, "days")
     command("train-spam", train_spam)
     command("score-spam", score_spam)
 
     report = _commands_of(command("report", write_report), "report")
     for name, (function, *inputs) in REPORTS.items():
-        options = ["suffix"] if "staged" in inputs else [] if inputs == ["tokens"] else ["first_day", "last_day"]
+        days = ["last_day"] if name in CUMULATIVE and not CUMULATIVE[name] else ["first_day", "last_day"]
+        options = ["suffix"] if "staged" in inputs else [] if inputs == ["tokens"] else days
         report(name, partial(write_report, name=name), *options, described_by=function)
     stream = _commands_of(command("stream", run_stream), "stream")
     for name, starter in STREAMS.items():
@@ -192,14 +205,19 @@ def write_report(
     site: Site, name: str, suffix: str = runs.BACKFILL, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Compute an audit or analysis from the site's live tables, whole or for some days, and store it as a report."""
+    if first_day and name in CUMULATIVE and not CUMULATIVE[name]:
+        raise ValueError(f"{name} rests on all history, and takes no first day")
     readers = {
-        "transfers": lambda: site.tables.transfers(first_day, last_day),
+        "transfers": lambda: site.tables.transfers(None if name in CUMULATIVE else first_day, last_day),
         "tokens": site.tables.tokens,
         "target": lambda: site.target.read_between(first_day, last_day),
         "staged": lambda: site.staging.read(suffix),
     }
     report, *inputs = REPORTS[name]
-    return site.reports.write(name, report(*[readers[table]() for table in inputs]))
+    rows = report(*[readers[table]() for table in inputs])
+    if first_day and name in CUMULATIVE:
+        rows = rows.where(rows[CUMULATIVE[name]] >= date_literal(first_day))
+    return site.reports.write(name, rows)
 
 
 def run_stream(site: Site, name: str, interval: str | None) -> None:

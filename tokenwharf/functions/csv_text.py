@@ -10,7 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tokenwharf.schemas import TIMESTAMP
 
@@ -18,6 +18,8 @@ from tokenwharf.schemas import TIMESTAMP
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDED_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_OPEN_RECORD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?(?: UTC)?\z"
 _FULL_TIMESTAMP_CHARS = len("yyyy-MM-dd HH:mm:ss.ffffff")
@@ -41,13 +43,15 @@ def field_values(record: Column) -> Column:
     return F.transform(F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), matched), _unquoted)
 
 
-def count_quotes(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of the line. A quote opens a field only at the field's start."""
+    from_record_start = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), from_record_start.rlike(_OPEN_RECORD)).otherwise(starts_in_quotes)
 
 
-def parse_int32(text: Column) -> Column:
-    """An optional sign and ASCII digits within 32 bits; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def parse_integer(text: Column, kind: DataType) -> Column:
+    """An optional sign and ASCII digits within the range of `kind`; null for anything else."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
 def parse_timestamp(text: Column) -> Column:

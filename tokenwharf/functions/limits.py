@@ -1,11 +1,15 @@
-"""What the target's types can hold: 50 characters per text, hashes aside, and 32-bit integers."""
+"""What the target's types can hold."""
+
+from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tokenwharf.schemas import STAGED
+from tokenwharf.schemas import INT32, INT64, STAGED, TARGET, layout
 
 MAX_CHARS = 50
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -14,23 +18,44 @@ INTEGER_COLUMNS = ["log_index", "block_number"]
 UNLIMITED_COLUMNS = ["transaction_hash", "block_timestamp", "block_hash"]
 
 
-def limited_texts(names: Iterable[str]) -> list[str]:
-    """Those of the columns that are held to `MAX_CHARS`."""
-    return [name for name in names if name not in INTEGER_COLUMNS + UNLIMITED_COLUMNS]
+@dataclass(frozen=True)
+class Limits:
+    """The most characters of a text, hashes aside, or None for any number; and the type of the integers."""
+
+    max_chars: int | None
+    integer: DataType
+
+    @staticmethod
+    def of(stored: StructType) -> Limits:
+        """The limits of the target whose rows have this schema."""
+        return WIDE if stored["log_index"].dataType == WIDE.integer else NARROW
 
+    @property
+    def schema(self) -> StructType:
+        return layout(**{field.name: field.dataType for field in TARGET} | dict.fromkeys(INTEGER_COLUMNS, self.integer))
 
-def too_long(names: Iterable[str]) -> Column:
-    """True if a limited text among the columns has more than `MAX_CHARS` code points, else false; null fits."""
-    return F.greatest(F.lit(0), *map(F.length, limited_texts(names))) > MAX_CHARS
+    def too_long(self, names: Iterable[str]) -> Column:
+        """True if a limited text among the columns has too many code points, else false; null fits."""
+        if self.max_chars is None:
+            return F.lit(False)
+        return F.greatest(F.lit(0), *map(F.length, limited_texts(names))) > self.max_chars
 
+    def is_oversize(self, name: str) -> Column:
+        """True where the target could not hold this column's value."""
+        if name in INTEGER_COLUMNS and self.integer == INT32:
+            return ~F.col(name).between(INT32_MIN, INT32_MAX)
+        return self.too_long([name]) if limited_texts([name]) else F.lit(False)
 
-def is_oversize(name: str) -> Column:
-    """True where the target could not hold this column's value."""
-    if name in INTEGER_COLUMNS:
-        return ~F.col(name).between(INT32_MIN, INT32_MAX)
-    return F.lit(False) if name in UNLIMITED_COLUMNS else F.length(name) > MAX_CHARS
+    def misfit_column(self, names: Iterable[str] = tuple(STAGED.names)) -> Column:
+        """The name of the first column of a row that the target cannot hold, or null."""
+        return F.coalesce(*[F.when(self.is_oversize(name), name) for name in names])
 
 
-def misfit_column() -> Column:
-    """The name of the first column of a staged row that the target cannot hold, or null."""
-    return F.coalesce(*[F.when(is_oversize(name), name) for name in STAGED.names])
+# A new target, like its copy in a database, is narrow. A widened one holds every value of the sources.
+NARROW = Limits(MAX_CHARS, INT32)
+WIDE = Limits(None, INT64)
+
+
+def limited_texts(names: Iterable[str]) -> list[str]:
+    """Those of the columns whose length a narrow target limits."""
+    return [name for name in names if name not in INTEGER_COLUMNS + UNLIMITED_COLUMNS]

@@ -7,12 +7,15 @@ and otherwise one of `quoting`, `field_count`, `too_long`, `bad_integer` and `ba
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.csv_text import field_values, parse_int32, parse_timestamp
-from tokenwharf.functions.limits import INTEGER_COLUMNS, is_oversize, misfit_column, too_long
+from tokenwharf.functions.csv_text import field_values, parse_integer, parse_timestamp
+from tokenwharf.functions.limits import INTEGER_COLUMNS, NARROW, Limits
 from tokenwharf.schemas import STAGED, TARGET
 
-# How the fields of a CSV record that are not text are read.
-PARSERS = {"log_index": parse_int32, "block_timestamp": parse_timestamp, "block_number": parse_int32}
+
+def parsed_fields(limits: Limits = NARROW) -> dict[str, Column]:
+    """The fields of a CSV record that are not text, read from text columns; null where that is not possible."""
+    integers = {name: parse_integer(F.col(name), limits.integer) for name in INTEGER_COLUMNS}
+    return integers | {"block_timestamp": parse_timestamp(F.col("block_timestamp"))}
 
 
 def hash_bytes() -> Column:
@@ -20,28 +23,28 @@ def hash_bytes() -> Column:
     return F.col("transaction_hash").cast("binary").alias("transaction_hash")
 
 
-def check_staged(staged: DataFrame) -> DataFrame:
+def check_staged(staged: DataFrame, limits: Limits = NARROW) -> DataFrame:
     """Checked rows from rows in the staging layout."""
-    too_large = is_oversize("log_index") | is_oversize("block_number")
-    fault = F.when(too_long(STAGED.names), "too_long").when(too_large, "bad_integer")
-    return to_target(staged.withColumn("fault", fault))
+    too_large = limits.is_oversize("log_index") | limits.is_oversize("block_number")
+    fault = F.when(limits.too_long(STAGED.names), "too_long").when(too_large, "bad_integer")
+    return to_target(staged.withColumn("fault", fault), limits)
 
 
-def check_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, limits: Limits = NARROW) -> DataFrame:
     """Checked rows from raw CSV records in `csv_text`. The columns of `records` stay in front."""
     fields = F.col("fields")
     texts = [F.get(fields, index).alias(name) for index, name in enumerate(TARGET.names)]
     fault = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(TARGET), "field_count")
-    return check_texts(with_fields(records).select(*records.columns, *texts, fault.alias("fault")))
+    return check_texts(with_fields(records).select(*records.columns, *texts, fault.alias("fault")), limits)
 
 
-def check_texts(texts: DataFrame) -> DataFrame:
+def check_texts(texts: DataFrame, limits: Limits = NARROW) -> DataFrame:
     """Checked rows from 13 text columns with the target's names and a `fault` found while splitting them."""
-    parsed = {name: parse(texts[name]) for name, parse in PARSERS.items()}
+    parsed = parsed_fields(limits)
     unreadable = {name: texts[name].isNotNull() & value.isNull() for name, value in parsed.items()}
     fault = (
         F.when(texts.fault.isNotNull(), texts.fault)
-        .when(too_long(TARGET.names), "too_long")
+        .when(limits.too_long(TARGET.names), "too_long")
         .when(unreadable["log_index"] | unreadable["block_number"], "bad_integer")
         .when(unreadable["block_timestamp"], "bad_timestamp")
     )
@@ -54,16 +57,16 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", F.explode(F.array(field_values(records.csv_text))))
 
 
-def split_misfits(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_misfits(staged: DataFrame, limits: Limits = NARROW) -> tuple[DataFrame, DataFrame]:
     """The staged rows that fit, typed for the target, and the others, whole, with their `misfit_column`."""
-    misfit = misfit_column()
-    fitting = to_target(staged.where(misfit.isNull()))
+    misfit = limits.misfit_column()
+    fitting = to_target(staged.where(misfit.isNull()), limits)
     return fitting, staged.where(misfit.isNotNull()).withColumn("misfit_column", misfit)
 
 
-def to_target(staged: DataFrame) -> DataFrame:
-    """Staged rows in the target's names and types. An integer beyond 32 bits turns null: check rows first."""
-    narrowed = {name: F.col(name).try_cast("int") for name in INTEGER_COLUMNS}
+def to_target(staged: DataFrame, limits: Limits = NARROW) -> DataFrame:
+    """Staged rows in the target's names and types. An integer that is too large turns null: check rows first."""
+    narrowed = {name: F.col(name).try_cast(limits.integer) for name in INTEGER_COLUMNS}
     return staged.withColumns({**narrowed, "transaction_hash": hash_bytes()}).withColumnRenamed("eth_value", "value")
 
 

@@ -9,6 +9,7 @@ from tokenwharf.operators.running import Running, with_running
 from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
 from tokenwharf.schemas import METADATA
+from tokenwharf.sources.storage import materialize
 
 _PLACE = ["token_address", "block_number"]
 
@@ -24,7 +25,7 @@ def latest_listings(tokens: DataFrame) -> DataFrame:
 
 def metadata_history(tokens: DataFrame) -> DataFrame:
     """One row per version of a token's metadata, valid from its first block up to the next version's."""
-    per_block = (
+    per_block = materialize(
         tokens.dropna(subset=["address", "block_number"])
         .groupBy("address", "block_number")
         .agg(F.max(F.struct(*METADATA)).alias("metadata"))
@@ -33,7 +34,7 @@ def metadata_history(tokens: DataFrame) -> DataFrame:
     compared = with_running(per_block, ["address"], "block_number", previous=previous)
     changes = compared.where(~F.col("metadata").eqNullSafe(F.col("previous.metadata"))).drop("previous")
     versions = with_running(
-        changes,
+        materialize(changes),
         ["address"],
         "block_number",
         version_no=Running("sum", F.lit(1), "through"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tokenwharf.functions.addresses import normal_form
 from tokenwharf.functions.rules import is_prefixed
-from tokenwharf.operators.admission import PARSERS, with_fields
+from tokenwharf.operators.admission import parsed_fields, with_fields
 from tokenwharf.operators.extract import extract, listed_addresses
 from tokenwharf.operators.merge import batch_keys, matched_rows, sole_values, unmatched_rows
 from tokenwharf.operators.sizing import measured
@@ -35,7 +35,7 @@ def legacy_transfers(records: DataFrame, transfers: DataFrame, tokens: DataFrame
         with_fields(records)
         .where(F.size("fields") == len(LEGACY_COLUMNS))
         .select([F.get("fields", index).alias(name) for index, name in enumerate(LEGACY_COLUMNS)])
-        .withColumns({name: parse(F.col(name)).cast(TRANSFERS[name].dataType) for name, parse in PARSERS.items()})
+        .withColumns({name: value.cast(TRANSFERS[name].dataType) for name, value in parsed_fields().items()})
     )
     known = matched_rows(transfers.select(*CHAIN_ENTRY, "token_address"), batch_keys(legacy, CHAIN_ENTRY))
     completed = lookup(legacy, sole_values(known, CHAIN_ENTRY, "token_address"), CHAIN_ENTRY)

@@ -26,13 +26,15 @@ _SUFFIX = "catchup"
 log = logging.getLogger(__name__)
 
 
-def catch_up(site: Site, days_per_pass: int = 92) -> DataFrame:
+def catch_up(site: Site, days_per_pass: int = 92, retry_refused: bool = False) -> DataFrame:
     """Export and load each source day that has no recorded outcome yet, and return all outcomes.
 
     Days stand alone: one with a bad row is refused while the others load. They still share their Spark jobs,
-    `days_per_pass` at a time, which is also the most work that a stop can cost.
+    `days_per_pass` at a time, which is also the most work that a stop can cost. With `retry_refused`, days that
+    were refused are run again, for instance after their source was corrected.
     """
-    finished = {row.block_date for row in recorded_outcomes(site).select("block_date").collect()}
+    outcomes = recorded_outcomes(site).select("block_date", "outcome").collect()
+    finished = {day for day, outcome in outcomes if not (retry_refused and outcome == Outcome.REFUSED)}
     waiting = sorted(days_of(site.tables.transfers()) - finished - {None})
     for start in range(0, len(waiting), days_per_pass):
         _run_days(site, waiting[start : start + days_per_pass])
@@ -40,14 +42,20 @@ def catch_up(site: Site, days_per_pass: int = 92) -> DataFrame:
 
 
 def recorded_outcomes(site: Site) -> DataFrame:
-    """One row per finished day. A pass's record counts once the target has committed that pass."""
+    """The latest outcome of each finished day. A pass's record counts once the target has committed that pass."""
     paths = [record.path for record in site.folder(_SUFFIX).children() if site.target.has_applied(record.name)]
-    return site.spark.read.schema(OUTCOMES).parquet(*paths) if paths else empty_frame(site.spark, OUTCOMES)
+    if not paths:
+        return empty_frame(site.spark, OUTCOMES)
+    records = site.spark.read.schema(OUTCOMES).parquet(*paths)
+    latest = F.max_by(F.struct(*OUTCOMES.names), "_metadata.file_path")
+    return records.groupBy("block_date").agg(latest.alias("latest")).select("latest.*")
 
 
 def _run_days(site: Site, days: list[date]) -> None:
     transfers = site.tables.transfers(days[0], days[-1]).where(among_days(block_date(), set(days)))
-    batch, receipt = extract(transfers, site.tables.tokens()), unique_name(_SUFFIX)
+    batch = extract(transfers, site.tables.tokens())
+    # Records sort by name in the order of their passes.
+    receipt = unique_name(f"{_SUFFIX}_pass{len(site.folder(_SUFFIX).children()):06d}")
     staged = retry_once(site, "extract", lambda: site.staging.replace(_SUFFIX, batch))
     names = retry_once(site, "export", lambda: site.lake.export_days(staged))
     retry_once(site, "load", lambda: _load_days(site, set(days), names, receipt))
@@ -57,7 +65,7 @@ def _load_days(site: Site, days: Days, names: list[str], receipt: str) -> None:
     if site.target.has_applied(receipt):
         return
     with site.target.change(receipt) as change:
-        batch = change.keep(site.lake.read(names))
+        batch = change.keep(site.lake.read(names, site.target.limits))
         files = summarize_by(batch, "file_name")
         site.lake.verify({name: files[name].rows for name in names})
         loaded = {day for file in files.values() if not file.faults for day in file.days}

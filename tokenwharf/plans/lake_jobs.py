@@ -60,8 +60,7 @@ def load_files(site: Site, lake: LakeContent, listing: DataFrame, receipt: str)
 
 def validate_records(site: Site, lake: LakeContent | None = None) -> DataFrame:
     """Quarantine every record that would make the target refuse its file, in the report `bad_lake_records`."""
-    bad = check_records((lake or site.lake).records()).where(F.isnotnull("fault"))
-    return site.reports.write("bad_lake_records", bad.select(*LAKE_RECORDS.names, bad.fault.alias("reason")))
+    return site.reports.write("bad_lake_records", (lake or site.lake).bad_records(None, site.target.limits))
 
 
 def trace_files(site: Site, lake: LakeContent | None = None) -> DataFrame:
@@ -73,7 +72,7 @@ def trace_files(site: Site, lake: LakeContent | None = None) -> DataFrame:
     listing = lake.listing()
     with Scratch(site.spark, "lineage") as scratch:
         tallies = scratch.keep(
-            lake.read(listed_names(listing))
+            lake.read(listed_names(listing), site.target.limits)
             .groupBy("file_name", "block_timestamp")
             .agg(F.count("*").alias("records"), F.count("fault").alias("bad_records"))
         )
@@ -97,7 +96,7 @@ def purge_loaded_files(site: Site, lake: LakeContent | None = None, stored: Data
     archive = Scratch(site.spark, "lake", parent=site.folder("archives"))
     numbered = lake.records(names).join(listing, "file_name").select(*LAKE_RECORDS.names, "file_no")
     copy = archive.keep(numbered, partition_by=["file_no"])
-    checked = check_records(copy)
+    checked = check_records(copy, site.target.limits)
     if stored is None:
         stored = site.target.read(days_of(checked))
     verdicts = site.reports.write("lake_retention", retention_verdicts(listing, checked, stored))
@@ -129,7 +128,7 @@ def retention_verdicts(listing: DataFrame, checked: DataFrame, stored: DataFrame
 def _replay(site: Site, change: Change, lake: LakeContent, listing: DataFrame, report: str) -> tuple[DataFrame, Days]:
     """The net rows of the listed files that have no bad record, and their days."""
     names = listed_names(listing)
-    checked = change.keep(lake.read(names))
+    checked = change.keep(lake.read(names, site.target.limits))
     files = summarize_by(checked, "file_name")
     lake.verify({name: files[name].rows for name in names})
     if skipped := [name for name in names if files[name].faults]:

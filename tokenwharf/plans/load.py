@@ -1,9 +1,13 @@
-"""The load job: validate a whole batch first, then change the target once. One bad row refuses the batch."""
+"""The load job: validate a whole batch first, then change the target, and the site's database, once.
+
+One bad row refuses the batch for both.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
@@ -11,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Days, block_date
+from tokenwharf.functions.limits import NARROW
 from tokenwharf.operators.admission import check_staged
+from tokenwharf.plans.mirror import sync_database
 from tokenwharf.plans.modes import Mode, replace_timestamps
 from tokenwharf.plans.site import Site
 from tokenwharf.sources.lake import LakeContent, file_name
@@ -77,6 +83,8 @@ def load_file(
 ) -> LoadResult:
     """Load the lake file of `suffix` into `table`; both the table and the lake default to the site's own.
 
+    The file is read once, into a buffer that is verified and validated before either store changes. A refusal also
+    lists the bad records as they stand in the file, in the report `bad_records_<suffix>`.
     With a `receipt`, the load happens at most once however often it is called.
     """
     if table not in (None, site.table):
@@ -84,33 +92,32 @@ def load_file(
         site.target.create()
     lake, name = lake or site.lake, file_name(suffix)
     if receipt is not None and site.target.has_applied(receipt):
+        _follow_up(site, mode, receipt)
         return LoadResult(suffix, Outcome.ALREADY_LOADED)
-    with site.target.change(receipt) as change:
-        batch = change.keep(lake.read([name]))
+
+    def read(change: Change) -> tuple[DataFrame, Summary]:
+        batch = change.keep(lake.read([name], site.target.limits))
         summary = summarize(batch)
         lake.verify({name: summary.rows})
-        result = _admit(site, change, batch, summary, suffix, mode)
-    return _logged(result, site.target.name)
+        if summary.faults:
+            site.reports.write(f"bad_records_{suffix}", lake.bad_records([name], site.target.limits))
+        return batch, summary
+
+    return _load(site, read, suffix, mode, receipt)
 
 
 def load_staged(site: Site, staged: DataFrame, label: str = "staged", mode: Mode = replace_timestamps) -> LoadResult:
     """Load a stored batch in the staging layout directly, without the detour through the lake."""
-    batch = check_staged(staged)
-    with site.target.change() as change:
-        result = _admit(site, change, batch, summarize(batch), label, mode)
-    return _logged(result, site.target.name)
+    batch = check_staged(staged, site.target.limits)
+    return _load(site, lambda change: (batch, summarize(batch)), label, mode)
 
 
 def load_database(site: Site, checked: DataFrame, label: str = "staged") -> LoadResult:
-    """Load checked rows into the site's database, replacing by timestamp in one transaction."""
+    """Load checked rows into the site's database alone, replacing by timestamp in one transaction."""
     summary = summarize(checked)
     if summary.faults:
-        result = refuse(site, checked, summary, label)
-    else:
-        site.database.create()
-        site.database.replace_timestamps(checked, summary.rows)
-        result = _accepted(summary, label)
-    return _logged(result, f"database table {site.database.name}")
+        return _logged(refuse(site, checked, summary, label), f"database table {site.database.name}")
+    return _replace_in_database(site, checked, summary, label)
 
 
 def refuse(site: Site, checked: DataFrame, summary: Summary, label: str) -> LoadResult:
@@ -119,12 +126,37 @@ def refuse(site: Site, checked: DataFrame, summary: Summary, label: str) -> Load
     return LoadResult(label, Outcome.REFUSED, summary.rows, dict(summary.faults))
 
 
-def _admit(site: Site, change: Change, batch: DataFrame, summary: Summary, label: str, mode: Mode) -> LoadResult:
-    if summary.faults:
-        return refuse(site, batch, summary, label)
-    if summary.rows:
-        mode(change, batch, summary.days)
-    return _accepted(summary, label)
+def _load(
+    site: Site, read: Callable[[Change], tuple[DataFrame, Summary]], label: str, mode: Mode, receipt: str | None = None
+) -> LoadResult:
+    """The database takes the batch first, so that the target's receipt marks the end of the whole load."""
+    with site.target.change(receipt) as change:
+        batch, summary = read(change)
+        if summary.faults:
+            return _logged(refuse(site, batch, summary, label), site.target.name)
+        if site.connection is not None and _suits_database(site, mode):
+            change.ensure_unchallenged()
+            _replace_in_database(site, batch, summary, label)
+        if summary.rows:
+            mode(change, batch, summary.days)
+    _follow_up(site, mode, change.receipt)
+    return _logged(_accepted(summary, label), site.target.name)
+
+
+def _suits_database(site: Site, mode: Mode) -> bool:
+    return mode is replace_timestamps and site.target.limits is NARROW
+
+
+def _follow_up(site: Site, mode: Mode, receipt: str) -> None:
+    """A load in another mode, or of wider rows, reaches the database afterwards, as the days that it changed."""
+    if site.connection is not None and not _suits_database(site, mode):
+        sync_database(site, site.target.days_changed_by(receipt))
+
+
+def _replace_in_database(site: Site, batch: DataFrame, summary: Summary, label: str) -> LoadResult:
+    site.database.create()
+    site.database.replace_timestamps(batch, summary.rows)
+    return _logged(_accepted(summary, label), f"database table {site.database.name}")
 
 
 def _accepted(summary: Summary, label: str) -> LoadResult:

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Days, block_date
-from tokenwharf.functions.limits import too_long
+from tokenwharf.functions.limits import Limits
 from tokenwharf.functions.rows import seeded_hash
 from tokenwharf.operators.admission import hash_bytes
 from tokenwharf.operators.listings import latest_listings
 from tokenwharf.operators.merge import batch_keys, frequent_keys, matched_rows, sole_values, unmatched_rows
+from tokenwharf.operators.sizing import measured
 from tokenwharf.operators.skew import lookup
 from tokenwharf.plans.site import Site
 from tokenwharf.schemas import CHAIN_ENTRY, METADATA
-from tokenwharf.sources.target import days_of
+from tokenwharf.sources.target import Change, days_of
 
 # What an extract stores for every amount if it quotes the column's name as a string.
 PLACEHOLDER = "value"
@@ -38,8 +39,9 @@ def refresh_metadata(site: Site, days: Days | None = None) -> DataFrame:
     """
     with site.target.change() as change:
         listings = change.keep(latest_listings(site.tables.tokens()))
-        skipped = site.reports.write("oversize_metadata", listings.where(too_long(METADATA)))
-        latest = listings.where(~too_long(METADATA)).select(
+        too_long = site.target.limits.too_long(METADATA)
+        skipped = site.reports.write("oversize_metadata", listings.where(too_long))
+        latest = listings.where(~too_long).select(
             F.col("address").alias("token_address"), F.struct(*METADATA).alias("latest")
         )
         outdated = _days_with_old_metadata(site.target.read(days), latest)
@@ -61,7 +63,8 @@ def repair_placeholders(site: Site) -> DataFrame:
     is_damaged = F.col("value") == PLACEHOLDER
     with site.target.change() as change:
         damaged = change.keep(site.target.read().where(is_damaged))
-        repairs = change.keep(_unambiguous_amounts(site.tables.transfers(), batch_keys(damaged, CHAIN_ENTRY)))
+        entries = batch_keys(damaged, CHAIN_ENTRY)
+        repairs = change.keep(_unambiguous_amounts(site.tables.transfers(), entries, site.target.limits))
         unrepaired = site.reports.write("unrepaired_rows", unmatched_rows(damaged, repairs.select(CHAIN_ENTRY)))
         if days := days_of(matched_rows(damaged, repairs.select(CHAIN_ENTRY))):
             value = F.coalesce(F.when(is_damaged, F.col("amount")), "value")
@@ -81,7 +84,7 @@ def roll_back_orphans(site: Site) -> DataFrame:
         stored = site.target.read().select(*_BLOCK, "transaction_hash", "block_timestamp")
         orphans = change.keep(_orphaned_blocks(batch_keys(stored, _BLOCK), batch_keys(source, _BLOCK)))
         removed = change.keep(matched_rows(stored, orphans))
-        report = site.reports.write("orphaned_blocks", _losses(removed, source))
+        report = site.reports.write("orphaned_blocks", _losses(change, removed, source))
         if days := days_of(removed):
             kept = change.keep(unmatched_rows(site.target.read(days), orphans))
             filled = days_of(kept)
@@ -108,24 +111,25 @@ def _days_with_old_metadata(stored: DataFrame, latest: DataFrame) -> Days:
     return {row.block_date for row in outdated.select("block_date").distinct().collect()}
 
 
-def _unambiguous_amounts(transfers: DataFrame, entries: DataFrame) -> DataFrame:
+def _unambiguous_amounts(transfers: DataFrame, entries: DataFrame, limits: Limits) -> DataFrame:
     """The `amount` of those log entries for which the source holds exactly one value, and one that fits."""
     source = transfers.select(hash_bytes(), "log_index", "block_hash", "value")
     values = sole_values(matched_rows(source, entries), CHAIN_ENTRY, "value")
-    usable = (F.col("value") != PLACEHOLDER) & ~too_long(["value"])
+    usable = (F.col("value") != PLACEHOLDER) & ~limits.too_long(["value"])
     return values.where(usable).withColumnRenamed("value", "amount")
 
 
 def _orphaned_blocks(stored: DataFrame, chain: DataFrame) -> DataFrame:
-    return matched_rows(stored.join(chain, _BLOCK, "left_anti"), batch_keys(chain, ["block_number"]))
+    """Both sides hold each block once, so these joins have no hot key to look for."""
+    return stored.join(chain, _BLOCK, "left_anti").join(chain, "block_number", "left_semi")
 
 
-def _losses(removed: DataFrame, source: DataFrame) -> DataFrame:
+def _losses(change: Change, removed: DataFrame, source: DataFrame) -> DataFrame:
     mined = source.select(hash_bytes(), F.lit(True).alias("remined"))
-    remined = matched_rows(mined, batch_keys(removed, ["transaction_hash"])).distinct()
+    remined = matched_rows(mined, measured(batch_keys(removed, ["transaction_hash"]), change.keep)).distinct()
     per_transaction = removed.groupBy(*_BLOCK, "transaction_hash").count()
     return (
-        lookup(per_transaction, remined, "transaction_hash", "left")
+        per_transaction.join(remined, "transaction_hash", "left")
         .groupBy(_BLOCK)
         .agg(
             F.sum("count").alias("removed_rows"),

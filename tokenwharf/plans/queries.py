@@ -4,7 +4,6 @@ Every function takes a session and that folder, runs the job in a sandbox of its
 job left behind, read back from storage. The folder itself is only read.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,10 @@ from pyspark.sql import functions as F
 from tokenwharf.functions.days import Day
 from tokenwharf.operators import listings, salvage
 from tokenwharf.operators.admission import check_staged, to_staged
-from tokenwharf.plans import catchup, lake_jobs, load, maintenance, modes, runs, sync
-from tokenwharf.plans.mirror import fit_for_database
+from tokenwharf.plans import catchup, lake_jobs, load, maintenance, mirror, modes, runs, sync, widening
 from tokenwharf.plans.runs import BACKFILL, HISTORY_START, TRIAL_LIMIT
-from tokenwharf.plans.sandbox import empty_sandbox, loaded_sandbox, sandbox
+from tokenwharf.plans.sandbox import empty_sandbox, loaded_sandbox, sandbox, with_database
 from tokenwharf.plans.site import describe_target, set_up
-from tokenwharf.sources.database import Connection
 from tokenwharf.sources.lake import LakeArchive
 from tokenwharf.sources.tables import Tables
 
@@ -93,20 +90,37 @@ def load_lake_file(spark: SparkSession, data_dir: str, suffix: str = BACKFILL) -
 
 
 def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database copy of the target after loading the staged batch.
-
-    The copy gets a new schema in the database that the session's settings name. Without such settings, a
-    local session uses a database embedded in its own process.
-    """
+    """A database copy of the target after loading the staged batch."""
     site = sandbox(spark, data_dir)
-    site = replace(site, connection=Connection.from_session(spark) or Connection.embedded(site.folder("database")))
-    admitted = fit_for_database(site.tables.loaded())
-    site.database.create()
-    site.database.fill(admitted, admitted.count())
+    site = with_database(site, site.tables.loaded())
     load.load_database(site, check_staged(site.tables.staged()))
     return site.database.read()
 
 
+def load_lake_file_into_database(spark: SparkSession, data_dir: str, suffix: str = BACKFILL) -> DataFrame:
+    """The rows of the target and of its database copy, by `store`, after loading one file of the archived lake."""
+    site = empty_sandbox(spark, data_dir)
+    site = with_database(site, site.tables.loaded())
+    with site.target.change() as change:
+        change.append(mirror.fit_for_database(site.tables.loaded()))
+    load.load_file(site, suffix, site.table, lake=LakeArchive(site.tables))
+    in_target = site.target.read().select(F.lit("target").alias("store"), "*")
+    return in_target.union(site.database.read().select(F.lit("database"), "*"))
+
+
+def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bringing a database that holds `mirrored_transfers` in line with the target did to each day."""
+    site = loaded_sandbox(spark, data_dir)
+    return mirror.sync_database(with_database(site, site.tables.read("mirrored_transfers")))
+
+
+def widen_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after its types were widened and the days that needed this were loaded."""
+    site = loaded_sandbox(spark, data_dir)
+    widening.widen_target(site)
+    return site.target.read()
+
+
 def daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each source day when all of them are caught up on."""
     return catchup.catch_up(loaded_sandbox(spark, data_dir))
@@ -170,7 +184,7 @@ def rebuild_target_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived lake that the target would refuse, each with the reason."""
     site = sandbox(spark, data_dir)
-    return lake_jobs.validate_records(site, LakeArchive(site.tables)).drop("csv_text")
+    return lake_jobs.validate_records(site, LakeArchive(site.tables)).drop("csv_text", "last_line")
 
 
 def lake_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

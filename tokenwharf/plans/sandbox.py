@@ -1,8 +1,12 @@
 """Private sites for trying a job out on a folder of tables, without touching a real target."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tokenwharf.plans.mirror import fit_for_database
 from tokenwharf.plans.site import Site, set_up
+from tokenwharf.sources.database import Connection
 from tokenwharf.sources.storage import Scratch
 from tokenwharf.sources.tables import Tables
 
@@ -26,3 +30,16 @@ def loaded_sandbox(spark: SparkSession, data_dir: str) -> Site:
     with site.target.change() as change:
         change.append(site.tables.loaded())
     return site
+
+
+def with_database(site: Site, rows: DataFrame) -> Site:
+    """The sandbox with a database table that holds those of the rows that fit.
+
+    The table gets a new schema in the database that the session's settings name. Without such settings, a local
+    session uses a database embedded in its own process.
+    """
+    site = replace(site, connection=Connection.from_session(site.spark) or Connection.embedded(site.folder("database")))
+    admitted = fit_for_database(rows)
+    site.database.create()
+    site.database.fill(admitted, admitted.count())
+    return site

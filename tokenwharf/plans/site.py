@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenwharf.schemas import BYTES, INT32, TEXT, TIMESTAMP
+from tokenwharf.schemas import BYTES, INT32, INT64, TEXT, TIMESTAMP
 from tokenwharf.sources.database import Connection, DatabaseTarget
 from tokenwharf.sources.lake import Lake
 from tokenwharf.sources.reports import Quarantine, Reports
@@ -16,14 +16,14 @@ from tokenwharf.sources.storage import Location
 from tokenwharf.sources.tables import Tables
 from tokenwharf.sources.target import Target
 
-_KINDS = {TEXT: "text", BYTES: "bytes", INT32: "int32", TIMESTAMP: "timestamp"}
+_KINDS = {TEXT: "text", BYTES: "bytes", INT32: "int32", INT64: "int64", TIMESTAMP: "timestamp"}
 
 
 @dataclass(frozen=True)
 class Site:
     """Everything that the jobs write lies under `root`, except for a lake with a `lake_path` of its own.
 
-    With a `connection`, runs also load their batch into that database, under the same table name.
+    With a `connection`, runs and loads also put their batch into that database, under the same table name.
     """
 
     tables: Tables

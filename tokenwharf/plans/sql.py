@@ -237,11 +237,31 @@ TARGET_FROM_LAKE = f"""
     QUALIFY block_timestamp IS NULL
         OR rank() OVER (PARTITION BY block_timestamp ORDER BY written_at DESC, file_name DESC) = 1"""
 TARGET_AFTER_ALL_LAKE_FILES = _after_load(TARGET_FROM_LAKE, _SAME_TIMESTAMP)
-TARGET_AFTER_LAKE_FILE = _after_load(
-    f"""SELECT {TARGET_COLUMNS} FROM ({_PARSED_RECORDS}) WHERE file_name = 'token_transfers_backfill.csv'
-        QUALIFY count(reason) OVER () = 0""",
-    _SAME_TIMESTAMP,
-)
+_BACKFILL_FILE = f"""
+    SELECT {TARGET_COLUMNS} FROM ({_PARSED_RECORDS}) WHERE file_name = 'token_transfers_backfill.csv'
+    QUALIFY count(reason) OVER () = 0"""
+TARGET_AFTER_LAKE_FILE = _after_load(_BACKFILL_FILE, _SAME_TIMESTAMP)
+STORES_AFTER_LAKE_FILE = f"""
+    SELECT unnest(['target', 'database']) AS store, *
+    FROM ({_after_load(_BACKFILL_FILE, _SAME_TIMESTAMP, before=f"FROM loaded_transfers WHERE {MISFIT} IS NULL")})"""
+
+SYNC_ACTIONS = f"""
+    WITH wanted AS (FROM loaded_transfers WHERE {MISFIT} IS NULL),
+        held AS (FROM mirrored_transfers WHERE {MISFIT} IS NULL), sides AS (
+        SELECT block_timestamp, if({MISFIT} IS NULL, 'after', 'left out') AS side FROM loaded_transfers
+        UNION ALL SELECT block_timestamp, 'before' FROM held
+        UNION ALL SELECT block_timestamp, 'differs' FROM (FROM wanted EXCEPT ALL FROM held)
+        UNION ALL SELECT block_timestamp, 'differs' FROM (FROM held EXCEPT ALL FROM wanted))
+    SELECT block_timestamp::DATE AS block_date,
+        CASE WHEN NOT bool_or(side = 'differs') THEN 'kept' WHEN NOT bool_or(side = 'before') THEN 'added'
+            WHEN NOT bool_or(side = 'after') THEN 'removed' ELSE 'replaced' END AS action,
+        count(*) FILTER (side = 'before') AS rows_before, count(*) FILTER (side = 'after') AS rows_after,
+        count(*) FILTER (side = 'left out') AS rows_left_out
+    FROM sides GROUP BY block_date"""
+
+TARGET_AFTER_WIDENING = f"""
+    WITH batch AS (FROM ({as_batch(EXTRACT)}) QUALIFY count({MISFIT}) OVER (PARTITION BY block_timestamp::DATE) > 0)
+    FROM batch UNION ALL FROM loaded_transfers ANTI JOIN batch USING (block_timestamp)"""
 
 FILE_LINEAGE = f"""
     WITH parsed AS ({_PARSED_RECORDS}), effective AS (

@@ -80,6 +80,6 @@ def latest_timestamp(target: Target) -> datetime | None:
 
 def fitting_rows(site: Site, change: Change, transfers: DataFrame) -> DataFrame:
     """Extract once, quarantine what the target cannot hold, and return the rest in the target's types."""
-    fitting, misfits = split_misfits(change.keep(extract(transfers, site.tables.tokens())))
+    fitting, misfits = split_misfits(change.keep(extract(transfers, site.tables.tokens())), site.target.limits)
     site.quarantine.add(misfits)
     return fitting

@@ -9,14 +9,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.csv_text import count_quotes, split_records
+from tokenwharf.functions.csv_text import ends_in_quotes, split_records
 from tokenwharf.operators.running import Running, with_running
 from tokenwharf.schemas import TARGET, TEXT, layout
 from tokenwharf.sources.storage import materialize
 
-# A quote that is never closed would join the rest of its file into one record. After this many lines the
-# record continues in a new row; its first row then shows the broken quoting.
-MAX_RECORD_LINES = 10_000
+_CHUNK_BITS = 14
 
 
 def exported_fields(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -42,38 +40,67 @@ def exported_records(spark: SparkSession, folders: list[str]) -> DataFrame:
     return records.select(F.monotonically_increasing_id().alias("record_id"), "*")
 
 
-def delivered_records(spark: SparkSession, files: list[str], max_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """The raw records of these deliveries, with the number of the line on which each starts as `record_id`.
+def delivered_records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The raw records of these deliveries, of any length, from the line numbered `record_id` to their `last_line`.
 
-    A line starts a record when the quotes before it are paired. Spark's CSV reader cannot do this job: it
+    A record ends at a line end outside quoted fields. One whose quote never closes runs to the end of its file; as
+    its text it has only its first line, which shows the broken quoting. Spark's CSV reader cannot do this job: it
     repairs broken quoting, skips blank lines, and gives a file with quoted line breaks to a single task.
     """
-    counted = with_running(
-        _placed_lines(spark, files),
-        ["file_name"],
-        "place",
-        line=Running("sum", F.lit(1), "through"),
-        quotes_before=Running("sum", count_quotes(F.col("value")), "before"),
+    line, continues, is_open = F.col("line"), F.col("starts_in_quotes"), F.col("ends_in_quotes")
+    lines = _along_files(
+        _with_quote_states(_placed_lines(spark, files)),
+        record_id=Running("max", F.when(~continues, line), "through"),
+        next_closing=Running("min", F.when(~is_open, line), "after"),
+        file_end=Running("max", line, "after"),
     )
-    line = F.col("line")
-    first_line = Running("max", F.when(F.col("quotes_before") % 2 == 0, line), "through")
+    never_closes = is_open & F.isnull("next_closing")
+    last_line = F.max(F.when(never_closes, F.coalesce("file_end", line)).otherwise(line))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
     return (
-        with_running(counted, ["file_name"], "line", first_line=first_line)
-        .withColumn("record_id", line - (line - F.col("first_line")) % max_lines)
+        lines.where(~(never_closes & continues))
         .groupBy("record_id", "file_name")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("csv_text"))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("csv_text"), last_line.alias("last_line"))
     )
 
 
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add each line's number, and whether it `starts_in_quotes` and `ends_in_quotes`.
+
+    A line passes on the state in which it starts, or flips it, or ends alike either way. So a state is that of the
+    last line of the third kind, flipped once for every line of the second kind since.
+    """
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    flips = Running("sum", (from_outside & ~from_inside).cast("int"), "before")
+    counted = _along_files(lines, line=Running("sum", F.lit(1), "through"), flips=flips)
+    is_flipped = F.col("flips") % 2 == 1
+    settled = F.when(from_outside == from_inside, F.struct("line", (from_outside != is_flipped).alias("unflipped")))
+    anchored = _along_files(counted, anchor=Running("max", settled, "before"))
+    starts = F.coalesce("anchor.unflipped", F.lit(False)) != is_flipped
+    ends = F.when(starts, from_inside).otherwise(from_outside)
+    return anchored.withColumns({"starts_in_quotes": starts, "ends_in_quotes": ends})
+
+
+def _along_files(lines: DataFrame, **aggregates: Running) -> DataFrame:
+    return with_running(lines, ["file_name"], "place", _CHUNK_BITS, **aggregates)
+
+
 def _placed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """Each line with a `place` that rises through its file. They are stored, since splits differ between reads."""
     lines = spark.read.text(files, lineSep="\n").select(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"), "value"
     )
     in_split = F.row_number().over(Window.partitionBy("file_name", "file_block_start").orderBy("id"))
-    # A split holds at most one line more than it has bytes, so doubled offsets leave room for all of them.
-    return materialize(lines.select("file_name", "value", (2 * lines.file_block_start + in_split).alias("place")))
+    placed = lines.select(
+        "file_name",
+        "value",
+        # A split holds at most one line more than it has bytes, so doubled offsets leave room for all of them.
+        (2 * lines.file_block_start + in_split).alias("place"),
+        ends_in_quotes(lines.value, starts_in_quotes=False).alias("open_from_outside"),
+        ends_in_quotes(lines.value, starts_in_quotes=True).alias("open_from_inside"),
+    )
+    # All running aggregates share this one partitioning.
+    return materialize(placed).repartition("file_name", F.shiftright("place", _CHUNK_BITS))
 
 
 def _folder_name() -> Column:

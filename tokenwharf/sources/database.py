@@ -158,10 +158,11 @@ class DatabaseTarget:
             in_batch = f"SELECT 1 FROM {buffer} batch WHERE batch.block_timestamp = stored.block_timestamp"
             self._replace(f"EXISTS ({in_batch})", buffer)
 
-    def replace_day(self, day: date | None, rows: DataFrame, count: int) -> None:
-        """In one transaction, make `count` rows the only ones of their day; None is the day of null timestamps."""
-        with self._buffer(rows, count) as buffer:
-            self._replace(_is_dated(day), buffer)
+    def replace_days(self, rows: DataFrame, counts: Mapping[date | None, int]) -> None:
+        """Make `rows` the only ones of the counted days, each in one transaction; None is that of null timestamps."""
+        with self._buffer(rows, sum(counts.values())) as buffer:
+            for day in sorted(counts, key=str):
+                self._replace(_is_dated(day), f"{buffer} WHERE {_is_dated(day)}")
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of these days, or of all, fetched in parallel by ranges of blocks."""
@@ -172,9 +173,9 @@ class DatabaseTarget:
         reader = self.spark.read.format("jdbc").options(dbtable=source, **ranges, **self.connection.options)
         return reader.load().toDF(*TARGET.names)
 
-    def _replace(self, condition: str, buffer: str) -> None:
+    def _replace(self, condition: str, source: str) -> None:
         self._transaction(
-            f"DELETE FROM {self.name} stored WHERE {condition}", f"INSERT INTO {self.name} SELECT * FROM {buffer}"
+            f"DELETE FROM {self.name} stored WHERE {condition}", f"INSERT INTO {self.name} SELECT * FROM {source}"
         )
 
     @contextmanager

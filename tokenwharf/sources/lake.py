@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.csv_text import record_text
-from tokenwharf.functions.days import block_date, dated_between
+from tokenwharf.functions.days import block_date
+from tokenwharf.functions.limits import NARROW, Limits
 from tokenwharf.operators.admission import check_records, check_texts
 from tokenwharf.schemas import LAKE_FILES, LAKE_RECORDS, STAGED
 from tokenwharf.sources.csv_files import delivered_records, exported_fields, exported_records
@@ -46,9 +47,12 @@ class LakeContent(Protocol):
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
         """The raw records of these files, or of all: `record_id`, `file_name` and `csv_text`."""
 
-    def read(self, names: Sequence[str]) -> DataFrame:
+    def read(self, names: Sequence[str], limits: Limits = NARROW) -> DataFrame:
         """The records of these files as checked target rows with their `file_name`."""
 
+    def bad_records(self, names: Sequence[str] | None, limits: Limits) -> DataFrame:
+        """The raw records that a load would refuse, with the `reason` and, in a plain file, their `last_line`."""
+
     def verify(self, counts: Mapping[str, int]) -> None:
         """Raise `IncompleteExport` unless these are the numbers of records that the files were written with."""
 
@@ -80,7 +84,7 @@ class Lake:
     def export_days(self, staged: DataFrame) -> list[str]:
         """Write each day of a stored batch as that day's file, and return the names.
 
-        All days share one Spark job. Only a day that was exported before is written again, in place.
+        All days share one Spark job. A day that was exported before is then copied over its earlier file.
         """
         counts = dict(staged.groupBy(block_date()).count().collect())
         with Scratch(self.spark, "export", parent=self.location) as scratch:
@@ -89,7 +93,7 @@ class Lake:
             for day, records in counts.items():
                 pieces, file = scratch.location / f"days/block_date={day}", self._file(file_name(str(day)))
                 if file.exists():
-                    self._write(staged.where(dated_between(day, day)).select(record_text(STAGED))).text(file.path)
+                    self._write(exported_records(self.spark, [pieces.path]).select("csv_text")).text(file.path)
                 else:
                     pieces.move_to(file)
                 (file / _SEAL_FILE).write_json({"records": records, "batch_id": None})
@@ -118,16 +122,25 @@ class Lake:
 
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
         exports, deliveries = self._complete_files(listed_names(self.listing()) if names is None else names)
-        records = exported_records(self.spark, exports) if exports else empty_frame(self.spark, LAKE_RECORDS)
-        return records.unionByName(delivered_records(self.spark, deliveries)) if deliveries else records
+        records = self._exported_records(exports)
+        return records.union(delivered_records(self.spark, deliveries).drop("last_line")) if deliveries else records
 
-    def read(self, names: Sequence[str]) -> DataFrame:
+    def read(self, names: Sequence[str], limits: Limits = NARROW) -> DataFrame:
         """Exports are well formed, so Spark's CSV reader takes them; deliveries are checked to the letter."""
         exports, deliveries = self._complete_files(names)
         if not exports:
-            return _checked_rows(self.records(names))
-        rows = check_texts(exported_fields(self.spark, exports).withColumn("fault", F.lit(None).cast("string")))
-        return rows.unionByName(_checked_rows(delivered_records(self.spark, deliveries))) if deliveries else rows
+            return _checked_rows(self.records(names), limits)
+        rows = check_texts(exported_fields(self.spark, exports).withColumn("fault", F.lit(None).cast("string")), limits)
+        if deliveries:
+            rows = rows.unionByName(_checked_rows(delivered_records(self.spark, deliveries), limits))
+        return rows
+
+    def bad_records(self, names: Sequence[str] | None, limits: Limits) -> DataFrame:
+        exports, deliveries = self._complete_files(listed_names(self.listing()) if names is None else names)
+        bad = _bad_records(self._exported_records(exports), limits)
+        if deliveries:
+            bad = bad.union(_bad_records(delivered_records(self.spark, deliveries), limits, F.col("last_line")))
+        return bad
 
     def verify(self, counts: Mapping[str, int]) -> None:
         for name, records in counts.items():
@@ -135,6 +148,9 @@ class Lake:
             if seal is not None and seal["records"] != records:
                 raise IncompleteExport(f"{name} was written with {seal['records']} records, but {records} were read")
 
+    def _exported_records(self, exports: list[str]) -> DataFrame:
+        return exported_records(self.spark, exports) if exports else empty_frame(self.spark, LAKE_RECORDS)
+
     def _file(self, name: str) -> Location:
         if name != file_name(name.removeprefix(_PREFIX).removesuffix(_EXTENSION)):
             raise ValueError(f"{name!r} is not the name of a lake file")
@@ -173,8 +189,11 @@ class LakeArchive:
         records = self.tables.read("lake_records")
         return records if names is None else records.where(records.file_name.isin(list(names)))
 
-    def read(self, names: Sequence[str]) -> DataFrame:
-        return _checked_rows(self.records(names))
+    def read(self, names: Sequence[str], limits: Limits = NARROW) -> DataFrame:
+        return _checked_rows(self.records(names), limits)
+
+    def bad_records(self, names: Sequence[str] | None, limits: Limits) -> DataFrame:
+        return _bad_records(self.records(names), limits)
 
     def verify(self, counts: Mapping[str, int]) -> None:
         """A table has no pieces to lose."""
@@ -190,5 +209,10 @@ def listed_names(listing: DataFrame) -> list[str]:
     return sorted(row.file_name for row in listing.select("file_name").collect())
 
 
-def _checked_rows(records: DataFrame) -> DataFrame:
-    return check_records(records).drop("record_id", "csv_text")
+def _checked_rows(records: DataFrame, limits: Limits) -> DataFrame:
+    return check_records(records, limits).drop("record_id", "csv_text", "last_line")
+
+
+def _bad_records(records: DataFrame, limits: Limits, last_line: Column | None = None) -> DataFrame:
+    bad = check_records(records, limits).where(F.isnotnull("fault"))
+    return bad.select(*LAKE_RECORDS.names, F.lit(last_line).cast("long").alias("last_line"), bad.fault.alias("reason"))

@@ -75,6 +75,17 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def claim(self, name: str, content: Any) -> bool:
+        """Make this folder, with one JSON file in it, unless somebody else does so first; say who won.
+
+        A folder is renamed into place because, unlike a file, it replaces nothing on any file system.
+        """
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{unique_name('draft')}")
+        if not self.exists():
+            (draft / name).write_json(content)
+            self._files.rename(draft._path, self._path)
+        return (self / name).read_json() == content
+
     def read_json(self) -> Any:
         """The content of a small JSON file, or None if there is no such file."""
         if not self.is_file():

@@ -1,4 +1,4 @@
-"""Readers for the input tables, each with its declared schema."""
+"""Readers for the input tables, which cast whatever types are stored to the declared ones."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType, TimestampType
 
 from tokenwharf import schemas
 from tokenwharf.functions.days import EPOCH, Day, date_literal, dated_between, timestamp_literal
@@ -19,6 +20,7 @@ LAYOUTS = {
     "token_labels": schemas.TOKEN_LABELS,
     "staged_transfers": schemas.STAGED,
     "loaded_transfers": schemas.TARGET,
+    "mirrored_transfers": schemas.TARGET,
     "lake_files": schemas.LAKE_FILES,
     "lake_records": schemas.LAKE_RECORDS,
 }
@@ -54,6 +56,7 @@ class Tables:
     spark: SparkSession
     folder: str
     external: Mapping[str, External] = field(default_factory=dict)
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
         return conform(self._as_stored(name), LAYOUTS[name])
@@ -63,9 +66,9 @@ class Tables:
         if name in self.external:
             return conform(self.external[name].stream(self.spark), LAYOUTS[name])
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(self._stored_schema(name)).option("maxBytesPerTrigger", batch_bytes)
         # The braces make a pattern, through which the file source accepts a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}").select(LAYOUTS[name].names)
+        return conform(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), LAYOUTS[name])
 
     def transfers(self, first_day: Day | None = None, last_day: Day | None = None) -> DataFrame:
         """The chain's transfer log as delivered, whole or for some days.
@@ -102,7 +105,20 @@ class Tables:
     def _as_stored(self, name: str) -> DataFrame:
         if name in self.external:
             return self.external[name].read(self.spark)
-        return self.spark.read.schema(LAYOUTS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(self._stored_schema(name)).parquet(f"{self.folder}/{name}.parquet")
+
+    def _stored_schema(self, name: str) -> StructType:
+        """The types in the table's files, which are looked up once. A table without files has the declared ones."""
+        if name not in self._schemas:
+            try:
+                # Only this look at one footer passes over a damaged file; reading its rows still fails.
+                files = self.spark.read.option("ignoreCorruptFiles", True).parquet(f"{self.folder}/{name}.parquet")
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                return LAYOUTS[name]
+            self._schemas[name] = files.schema
+        return self._schemas[name]
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -110,12 +126,20 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     if frame.schema == schema:
         return frame
     frame = frame.select(schema.names)
-
-    def cast(wanted: StructField) -> Column:
-        column = frame[wanted.name]
-        if frame.schema[wanted.name].dataType == TimestampType():
-            # A plain cast would give the instant's wall clock in the session's zone rather than in UTC.
-            column = F.timestamp_add("MICROSECOND", F.unix_micros(column), timestamp_literal(EPOCH))
-        return column.cast(wanted.dataType).alias(wanted.name)
-
-    return frame.select(*map(cast, schema))
+    return frame.select([_cast(wanted.name, found.dataType, wanted.dataType) for found, wanted in zip(frame.schema, schema)])
+
+
+def _cast(name: str, stored: DataType, wanted: DataType) -> Column:
+    """A cast that neither gives null nor drops a fraction, whatever the session's ANSI setting."""
+    column = F.col(name)
+    if stored == TimestampType():
+        # A plain cast would give the instant's wall clock in the session's zone rather than in UTC.
+        return F.timestamp_add("MICROSECOND", F.unix_micros(column), timestamp_literal(EPOCH)).cast(wanted).alias(name)
+    cast = column.cast(wanted)
+    if wanted in (stored, StringType()) or (isinstance(stored, IntegralType) and wanted == schemas.INT64):
+        return cast.alias(name)
+    is_lost = column.isNotNull() & (cast.isNull() | column.try_cast(wanted).isNull())
+    if isinstance(stored, FractionalType):
+        is_lost |= cast != column
+    complaint = F.concat(F.lit(f"{name} is no {wanted.simpleString()}: "), column.cast("string"))
+    return F.when(is_lost, F.raise_error(complaint)).otherwise(cast).alias(name)

@@ -3,13 +3,16 @@
 Parquet tables have no transactions, and a stop in the middle of an `INSERT OVERWRITE` can lose a day. So a
 change first writes its rows to a load buffer, then commits by publishing one small file, and only then
 touches the table. A stop before the commit changes nothing. After it, `read` already shows the whole change
-and the next writer finishes the work. There must be only one writer at a time.
+and the next writer finishes the work. Commits are numbered, and of two changes that were opened on the same
+state only the first gets the next number; the other is refused.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -20,18 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Days, among_days, as_date, block_date, timestamp_literal
-from tokenwharf.functions.limits import MAX_CHARS, limited_texts
+from tokenwharf.functions.limits import NARROW, WIDE, Limits, limited_texts
 from tokenwharf.schemas import TARGET
-from tokenwharf.sources.storage import Location, Scratch, empty_frame
+from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_name
 
 _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
 _NULL_PARTITION = "block_date=__HIVE_DEFAULT_PARTITION__"
 _LIMIT_COMMENT = "at most {} characters"
+_PARALLEL_MOVES = 16
 # Beyond this many spans of time, a filter costs more than reading their days whole.
 _MAX_PUSHED_SPANS = 32
 
 
+class ConcurrentChange(Exception):
+    """Another job changed the target after this change was opened. Nothing was written, so it can be repeated."""
+
+
 class Target:
     """The table `<namespace>.<table>`, stored under `warehouse`."""
 
@@ -42,6 +50,13 @@ class Target:
         self.location = self._namespace / table
         self.buffers = self._namespace / f"{table}-buffers"
         self._receipts = self._namespace / f"{table}-receipts"
+        self._commits = self._namespace / f"{table}-commits"
+        self._widened = self._namespace / f"{table}-widened.json"
+
+    @property
+    def limits(self) -> Limits:
+        """What loads admit. This is stored beside the rows, since a catalog may not outlive its session."""
+        return WIDE if self._widened.exists() else NARROW
 
     def create(self) -> None:
         """Create the namespace and the table where absent. Rows already stored there are kept.
@@ -49,22 +64,22 @@ class Target:
         Loads enforce the length limits, and column comments state them. VARCHAR types would cut trailing
         spaces without a word, and could not hold older rows that exceed them.
         """
-        if self.spark.catalog.tableExists(self.name):
-            if not self.max_chars():
-                raise ValueError(f"{self.name} exists, but was not created as a target")
-            return
-        had_rows = self.location.exists()
-        comments = dict.fromkeys(limited_texts(TARGET.names), f"COMMENT '{_LIMIT_COMMENT.format(MAX_CHARS)}'")
-        columns = [f"{name} {TARGET[name].dataType.simpleString()} {comments.get(name, '')}" for name in TARGET.names]
-        schema = f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION :place"
-        table = f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}, block_date DATE)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (block_date) LOCATION :place
+        if not self.spark.catalog.tableExists(self.name):
+            self._declare()
+        elif self.limits is NARROW and not self.max_chars():
+            raise ValueError(f"{self.name} exists, but was not created as a target")
+        elif Limits.of(self.spark.table(self.name).schema) is not self.limits:
+            self._declare()
+
+    def widen(self) -> None:
+        """Lift the limits for good. Parquet readers widen stored integers, so only the table's definition changes.
+
+        If this stops half way, the next `create` finishes it.
         """
-        self.spark.sql(schema, args={"place": self._namespace.uri})
-        self.spark.sql(table, args={"place": self.location.create().uri})
-        if had_rows:
-            self.spark.catalog.recoverPartitions(self.name)
+        self.create()
+        if self.limits is NARROW:
+            self._widened.write_json(True)
+            self._declare()
 
     def max_chars(self) -> dict[str, int]:
         """The length that loads admit per text column, as the table's definition states it."""
@@ -81,11 +96,11 @@ class Target:
         self.spark.catalog.refreshTable(self.name)
         settled = self.days() if days is None else set(days)
         parts = []
-        for buffer, commit in self._unfinished():
-            settled -= _days(commit.filled + commit.emptied + commit.extended)
+        if commit := self._unfinished(self._version()):
+            settled -= commit.days
             changed = _days(commit.filled + commit.extended)
             wanted = among_days(block_date(), changed if days is None else changed & days)
-            parts.append(self._committed_rows(buffer, commit).where(wanted))
+            parts.append(self._committed_rows(commit).where(wanted))
         parts.append(self.spark.table(self.name).where(among_days(F.col("block_date"), settled)).drop("block_date"))
         return reduce(DataFrame.unionByName, parts)
 
@@ -112,48 +127,91 @@ class Target:
 
         `receipt` names the change, so that after a restart `has_applied` can tell whether it happened.
         """
-        self.recover()
+        place = self._commits / str(self.recover() + 1)
         buffer = Scratch(self.spark, "load", parent=self.buffers)
         try:
-            yield Change(self, buffer, receipt or buffer.location.name)
+            yield Change(self, buffer, receipt or buffer.location.name, place)
         finally:
-            commit = _Commit.read(buffer.location)
-            if commit is not None:
-                self._apply(buffer.location, commit)
+            commit = _Commit.read(place)
+            if commit is not None and commit.buffer == buffer.location.name:
+                self._apply(commit)
             buffer.remove()
 
     def has_applied(self, receipt: str) -> bool:
         """Whether the change of this name has been committed."""
-        self.recover()
+        if not (self._receipts / receipt).exists():
+            self.recover()
         return (self._receipts / receipt).exists()
 
-    def recover(self) -> None:
-        """Finish a change that stopped after its commit. Its buffer then lies idle, and may be cleared away."""
-        for buffer, commit in self._unfinished():
-            self._apply(buffer, commit)
+    def days_changed_by(self, receipt: str) -> Days:
+        """The days that the change of this name wrote or emptied; none if it was never committed."""
+        return _Commit(**(self._receipts / receipt).read_json()).days if self.has_applied(receipt) else set()
+
+    def recover(self) -> int:
+        """Finish a change that stopped after its commit, and return the number of commits that the table holds.
+
+        That change's buffer then lies idle, and may be cleared away.
+        """
+        version = self._version()
+        if commit := self._unfinished(version):
+            self._apply(commit)
+        return version
+
+    def _declare(self) -> None:
+        """Put the table into the catalog. It gets its name only once it shows all stored days."""
+        limits, had_rows = self.limits, self.location.exists()
+        name = f"{self._namespace.name}.{unique_name('draft')}" if had_rows else self.name
+        limited = limited_texts(TARGET.names) if limits.max_chars else []
+        comments = dict.fromkeys(limited, f"COMMENT '{_LIMIT_COMMENT.format(limits.max_chars)}'")
+        columns = [f"{each.name} {each.dataType.simpleString()} {comments.get(each.name, '')}" for each in limits.schema]
+        schema = f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION :place"
+        table = f"""
+            CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)}, block_date DATE)
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (block_date) LOCATION :place
+        """
+        self.spark.sql(schema, args={"place": self._namespace.uri})
+        self.spark.sql(table, args={"place": self.location.create().uri})
+        if had_rows:
+            self.spark.catalog.recoverPartitions(name)
+            # A table with a location of its own leaves its files alone when it is dropped or renamed.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {self.name}")
+
+    def _version(self) -> int:
+        """The number of the last commit, by bisection, since a stream makes too many of them to list."""
 
-    def _unfinished(self) -> list[tuple[Location, _Commit]]:
-        commits = [(buffer, _Commit.read(buffer)) for buffer in self.buffers.children()]
-        return [
-            (buffer, commit) for buffer, commit in commits if commit and not (self._receipts / commit.receipt).exists()
-        ]
+        def is_free(number: int) -> bool:
+            return not (self._commits / str(number)).exists()
 
-    def _committed_rows(self, buffer: Location, commit: _Commit) -> DataFrame:
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+
+    def _unfinished(self, version: int) -> _Commit | None:
+        """Every change first finishes the one before it, so only the last can be unfinished."""
+        commit = _Commit.read(self._commits / str(version))
+        return None if commit is None or (self._receipts / commit.receipt).exists() else commit
+
+    def _committed_rows(self, commit: _Commit) -> DataFrame:
         """What the days that a change fills or extends hold once it is complete."""
+        buffer, schema = self.buffers / commit.buffer, self.limits.schema
         folders = [buffer / table for table in commit.tables]
         folders += [home / partition for partition in commit.extended for home in (self.location, buffer / _APPENDED)]
         paths = [folder.path for folder in folders if folder.name in commit.tables or folder.exists()]
-        rows = self.spark.read.schema(TARGET).parquet(*paths) if paths else empty_frame(self.spark, TARGET)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
         return rows.where(among_days(block_date(), _days(commit.filled + commit.extended)))
 
-    def _apply(self, buffer: Location, commit: _Commit) -> None:
-        """Carry a committed change into the table. Every step can be repeated."""
+    def _apply(self, commit: _Commit) -> None:
+        """Carry a committed change into the table, unless the next writer has done so. Every step can be repeated."""
+        if (self._receipts / commit.receipt).exists():
+            return
         if commit.filled:
-            self._overwrite_days(self._committed_rows(buffer, commit))
+            self._overwrite_days(self._committed_rows(commit))
         for day in _days(commit.emptied):
             self._empty_day(day)
         if commit.extended:
-            self._adopt_files(buffer / _APPENDED, _days(commit.extended))
+            self._adopt_files(self.buffers / commit.buffer / _APPENDED, _days(commit.extended))
         (self._receipts / commit.receipt).write_json(asdict(commit))
 
     def _overwrite_days(self, rows: DataFrame) -> None:
@@ -170,8 +228,10 @@ class Target:
         present = {partition.name for partition in self.location.children()}
         for partition in folder.children():
             if partition.name in present:
-                for file in partition.children():
-                    file.move_to(self.location / partition.name / file.name)
+                files = partition.children()
+                # On an object store a move is a copy, so many run at once.
+                with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                    list(pool.map(Location.move_to, files, [self.location / partition.name / each.name for each in files]))
             else:
                 partition.move_to(self.location / partition.name)
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, days))}")
@@ -180,10 +240,16 @@ class Target:
 class Change:
     """One change to the target, from `Target.change`. It can be committed once."""
 
-    def __init__(self, target: Target, buffer: Scratch, receipt: str):
+    def __init__(self, target: Target, buffer: Scratch, receipt: str, place: Location):
         self.target = target
+        self.receipt = receipt
         self._buffer = buffer
-        self._receipt = receipt
+        self._place = place
+
+    def ensure_unchallenged(self) -> None:
+        """Raise `ConcurrentChange` if it is already certain that the commit will be refused."""
+        if self._place.exists():
+            raise self._overtaken()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store rows in the load buffer until the change is over."""
@@ -205,7 +271,12 @@ class Change:
         self._commit(extended=[partition.name for partition in folder.children()])
 
     def _commit(self, **effects: list[str]) -> None:
-        (self._buffer.location / _COMMIT_FILE).write_json(asdict(_Commit(self._receipt, **effects)))
+        commit = _Commit(self.receipt, self._buffer.location.name, **effects)
+        if not self._place.claim(_COMMIT_FILE, asdict(commit)):
+            raise self._overtaken()
+
+    def _overtaken(self) -> ConcurrentChange:
+        return ConcurrentChange(f"another job has changed {self.target.name} since this change was opened")
 
 
 @dataclass(frozen=True)
@@ -213,14 +284,19 @@ class _Commit:
     """What a committed change does: the buffer's `tables` fill some partitions; others are emptied or extended."""
 
     receipt: str
+    buffer: str
     tables: list[str] = field(default_factory=list)
     filled: list[str] = field(default_factory=list)
     emptied: list[str] = field(default_factory=list)
     extended: list[str] = field(default_factory=list)
 
+    @property
+    def days(self) -> Days:
+        return _days(self.filled + self.emptied + self.extended)
+
     @classmethod
-    def read(cls, buffer: Location) -> _Commit | None:
-        content = (buffer / _COMMIT_FILE).read_json()
+    def read(cls, place: Location) -> _Commit | None:
+        content = (place / _COMMIT_FILE).read_json()
         return None if content is None else cls(**content)
 
 
