@@ -5,6 +5,7 @@ one n-gram for every `ngram` consecutive words, or a single shorter one if it ha
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import materialize, unique_name
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# The ASCII characters other than digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+_GAP = "[" + "".join(f"\\x{ord(char):02x}" for char in _SEPARATORS) + "]*"
 # What a broadcast entry takes besides its text and item ids.
 _ENTRY_BYTES = 96
 
@@ -122,8 +123,9 @@ def _slide(texts: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """One translation both folds case and turns separators into spaces, so no regular expression has to run."""
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _without_words(text: Column, positions: Column) -> Column:
@@ -132,8 +134,8 @@ def _without_words(text: Column, positions: Column) -> Column:
         return F.array_join(F.transform(kept, lambda position: pieces[position]), "")
 
     # Passing the pieces through an array of one splits the text once, instead of once per kept word.
-    pieces = F.array(F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0))
-    return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(pieces, others)[0])
+    pieces = F.array(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0))
+    return F.concat(F.regexp_extract(text, _GAP, 0), F.transform(pieces, others)[0])
 
 
 def _identity() -> Column:
