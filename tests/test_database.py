@@ -118,7 +118,8 @@ def test_load_in_another_mode_reaches_the_database_even_after_a_stop(site):
 
 def test_rows_that_only_a_widened_target_holds_are_reported(site):
     site.target.widen()
-    site.lake.export("wide", frame(site.spark, STAGED, [staged(block_timestamp=at(days=1), log_index=n) for n in (1, 2**40)]))
+    rows = [staged(block_timestamp=at(days=1), log_index=index) for index in (1, 2**40)]
+    site.lake.export("wide", frame(site.spark, STAGED, rows))
     assert load_file(site, "wide").rows == site.target.read().count() == 2
     assert_holds(site, [*BEFORE, stored(block_timestamp=at(days=1))])
     assert [row.misfit_column for row in site.reports.read("left_out_of_database").collect()] == ["log_index"]

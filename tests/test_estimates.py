@@ -101,7 +101,7 @@ def test_tokens_that_share_a_pool_of_receivers_give_few_candidates(spark, monkey
     draw, counted, verify = random.Random(8), [], similarity._with_similarity
     monkeypatch.setattr(similarity, "_with_similarity", lambda *both: counted.append(both[0].count()) or verify(*both))
     audiences = {f"t{number:04d}": sorted(draw.sample(range(200), 6)) for number in range(4000)}
-    rows = [transfer(token_address=name, to_address=str(each)) for name, audience in audiences.items() for each in audience]
+    rows = [transfer(token_address=name, to_address=str(each)) for name in audiences for each in audiences[name]]
     # Two audiences of six are half alike exactly if they have four receivers in common.
     holders = defaultdict(list)
     for name, audience in audiences.items():

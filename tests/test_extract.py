@@ -112,7 +112,7 @@ def test_a_value_that_cannot_be_cast_raises(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("value", ["'seven'", "'1.5'", "1.5", "9223372036854775808", "1e30D"])
 def test_no_setting_turns_a_bad_integer_into_null_or_cuts_it(spark, ansi, value):
-    with overridden(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="CAST_|is no bigint"):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="CAST_|no bigint"):
         conform(frame(spark, TRANSFERS, [transfer()]).withColumn("log_index", F.expr(value)), TRANSFERS).collect()
 
 

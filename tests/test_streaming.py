@@ -139,7 +139,8 @@ def test_batch_is_held_against_its_own_days_only_and_a_flood_counts_once(spark,
     late = frame(spark, TRANSFERS, [*rows, transfer(log_index=2)])
     for batch_id, expected in [(1, [transfer(log_index=2)]), (1, [transfer(log_index=2)]), (2, [])]:
         assert_same_rows(seen.admit(late, batch_id, scratch), values(expected))
-    assert {Path(file).parents[1].name for file in seen.earlier(late, 3).inputFiles()} == {"day=2023-05-05", "day=undated"}
+    opened = {Path(file).parents[1].name for file in seen.earlier(late, 3).inputFiles()}
+    assert opened == {"day=2023-05-05", "day=undated"}
 
 
 def start_match(match, site):

@@ -66,7 +66,9 @@ def test_duplicate_log_keys_are_repeats_forks_or_conflicts(spark):
 def test_each_kind_of_inconsistent_block_is_found(spark):
     sightings = [(0, 9, "a"), (1, 0, "a"), (2, 1, "a"), (2, 1, "A"), (3, 2, "a"), (3, 4, "a"), (4, 4, "a")]
     sightings += [(5, 8, "a"), (5, 9, None), (100_000, 6, "a"), (100_001, 7, "a")]
-    rows = [transfer(block_number=block, block_timestamp=at(hours=hour), block_hash=name) for block, hour, name in sightings]
+    rows = [
+        transfer(block_number=block, block_timestamp=at(hours=hour), block_hash=name) for block, hour, name in sightings
+    ]
     expected = [
         (2, 2, 1, at(hours=1), False, False),
         (3, 1, 2, at(hours=2), True, False),
@@ -90,14 +92,15 @@ def test_profile_counts_nulls_empty_texts_and_oversize_values(spark):
 
 def test_alerts_compare_each_day_with_the_median_of_the_week_before(spark):
     counts = [4, 4, 4, 4, 4, 4, 4, 8, 2, 9, 0, 1]
-    rows = [transfer(block_timestamp=at(days=day), log_index=n) for day, count in enumerate(counts) for n in range(count)]
+    rows = [transfer(block_timestamp=at(days=day), log_index=n) for day in range(12) for n in range(counts[day])]
     verdicts = [(None, None)] * 7 + [(4, alert) for alert in ("normal", "normal", "high", "low", "low")]
     expected = [(at(days=day).date(), counts[day], *verdict) for day, verdict in enumerate(verdicts)]
     assert_same_rows(feed.volume_alerts(frame(spark, TRANSFERS, rows + rows[:9])), expected)
 
 
 def test_change_feed_lists_net_changes_and_none_for_a_refused_batch(spark):
-    before = [stored(log_index=1), *[stored(log_index=2)] * 3, stored(log_index=3, name=None), stored(block_timestamp=None)]
+    before = [stored(log_index=1), *[stored(log_index=2)] * 3, stored(log_index=3, name=None)]
+    before += [stored(block_timestamp=None)]
     batch = [staged(log_index=1), staged(log_index=2), staged(log_index=3, name="")]
     changes = [(stored(log_index=2), -2), (stored(log_index=3, name=None), -1), (stored(log_index=3, name=""), 1)]
     for rows, expected in ((batch, changes), ([*batch, staged(name=TOO_WIDE)], [])):

@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 
 # From the moment `received` on, minted tokens can have reached the address in this many transfers.
 ARRIVALS = (
-    "slice int, token_address string, address string, received struct<block_number: bigint, log_index: bigint>, hops int"
+    "slice int, token_address string, address string, "
+    "received struct<block_number: bigint, log_index: bigint>, hops int"
 )
 
 _UNREACHED = 2**31
@@ -19,7 +20,7 @@ def follow_chains(links: pa.Table) -> pa.Table:
     """The arrivals that the links lead to, as far as no other is at least as early and at least as short."""
     tokens = np.tile(_codes(links["token_address"]), 2)
     senders, receivers = _ranks(tokens, _codes(links["sender"], links["address"])).reshape(2, -1)
-    moments = pa.chunked_array([links[end].combine_chunks().cast(links["received"].type) for end in ("sent", "received")])
+    moments = pa.chunked_array(links["sent"].cast(links["received"].type).chunks + links["received"].chunks)
     sent, received = _ranks(*(part.to_numpy() for part in moments.flatten())).reshape(2, -1)
 
     order, span = np.lexsort((sent, senders)), 2 * len(links)
@@ -37,7 +38,9 @@ def follow_chains(links: pa.Table) -> pa.Table:
     return arrivals.append_column("hops", pa.array(hops[best], pa.int32()))
 
 
-def _fewest_hops(starts: np.ndarray, lengths: np.ndarray, first_onward: np.ndarray, end_onward: np.ndarray) -> np.ndarray:
+def _fewest_hops(
+    starts: np.ndarray, lengths: np.ndarray, first_onward: np.ndarray, end_onward: np.ndarray
+) -> np.ndarray:
     """The shortest chain from one of `starts` that ends with each link.
 
     Links are sorted by sender and time, so those that can follow a link are a range of them. Each step offers the

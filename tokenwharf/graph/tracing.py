@@ -75,7 +75,8 @@ def _with_shortcuts(links: DataFrame, slices: int, scratch: Scratch) -> DataFram
     popular = links.groupBy("token_address").count().where(F.col("count") * slices > 2 * links.count())
     if (popular := scratch.keep(popular.drop("count"))).isEmpty():
         return links
-    receipts = _only(links, popular).groupBy(_HOLDING).agg(F.count("*").alias("count"), F.max(F.struct("*")).alias("link"))
+    by_receiver = _only(links, popular).groupBy(_HOLDING)
+    receipts = by_receiver.agg(F.count("*").alias("count"), F.max(F.struct("*")).alias("link"))
     relays = scratch.keep(receipts.where(F.col("count") == 1).select("link.*"))
     others = scratch.keep(lookup(links, relays.select(_HOLDING), _HOLDING, "left_anti"))
 
@@ -119,7 +120,7 @@ def _handed_on(news: DataFrame, senders: DataFrame, slices: int) -> DataFrame:
     salted = senders.withColumn("salt", F.col("sends_in") % math.isqrt(slices))
     spread = news.join(salted.select(*_HOLDING, "salt").distinct(), _HOLDING).join(salted, [*_HOLDING, "salt"])
     useful = spread.where((F.col("slice") != F.col("sends_in")) & (F.col("received") < F.col("until")))
-    return useful.select(F.col("sends_in").alias("slice"), *_HOLDING, "received", "hops", F.col("received").alias("sent"))
+    return useful.select(useful.sends_in.alias("slice"), *_HOLDING, useful.received.alias("sent"), "received", "hops")
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:

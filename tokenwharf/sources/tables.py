@@ -126,7 +126,7 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     if frame.schema == schema:
         return frame
     frame = frame.select(schema.names)
-    return frame.select([_cast(wanted.name, found.dataType, wanted.dataType) for found, wanted in zip(frame.schema, schema)])
+    return frame.select([_cast(each.name, frame.schema[each.name].dataType, each.dataType) for each in schema])
 
 
 def _cast(name: str, stored: DataType, wanted: DataType) -> Column:

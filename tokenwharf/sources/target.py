@@ -163,7 +163,8 @@ class Target:
         name = f"{self._namespace.name}.{unique_name('draft')}" if had_rows else self.name
         limited = limited_texts(TARGET.names) if limits.max_chars else []
         comments = dict.fromkeys(limited, f"COMMENT '{_LIMIT_COMMENT.format(limits.max_chars)}'")
-        columns = [f"{each.name} {each.dataType.simpleString()} {comments.get(each.name, '')}" for each in limits.schema]
+        types = {column.name: column.dataType.simpleString() for column in limits.schema}
+        columns = [f"{column} {kind} {comments.get(column, '')}" for column, kind in types.items()]
         schema = f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION :place"
         table = f"""
             CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)}, block_date DATE)
@@ -228,10 +229,10 @@ class Target:
         present = {partition.name for partition in self.location.children()}
         for partition in folder.children():
             if partition.name in present:
-                files = partition.children()
+                files, day = partition.children(), self.location / partition.name
                 # On an object store a move is a copy, so many run at once.
                 with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-                    list(pool.map(Location.move_to, files, [self.location / partition.name / each.name for each in files]))
+                    list(pool.map(Location.move_to, files, [day / file.name for file in files]))
             else:
                 partition.move_to(self.location / partition.name)
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, days))}")

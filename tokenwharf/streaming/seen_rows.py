@@ -29,9 +29,9 @@ class SeenRows:
         fresh = scratch.keep(rows.distinct().withColumn("digest", F.unhex(digest(rows.schema))))
         if (seen := self.earlier(fresh, batch_id)) is not None:
             fresh = scratch.supersede(fresh, fresh.join(seen, "digest", "left_anti"))
-        digests = _with_day(fresh).withColumn("batch_id", F.lit(batch_id)).select(_DIGESTS.names).hint("rebalance", "day")
-        writer = digests.write.option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
-        writer.parquet(self.location.path, mode="overwrite")
+        digests = _with_day(fresh).withColumn("batch_id", F.lit(batch_id)).select(_DIGESTS.names)
+        writer = digests.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.path, mode="overwrite", partitionBy=["day", "batch_id"])
         return fresh.select(rows.columns)
 
     def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
