@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenwharf.llm.ranges import Ranges, constant_array
 from tokenwharf.llm.tasks import freeing_shuffles, in_groups, share
 from tokenwharf.llm.tokenizer import Tokenizer
+from tokenwharf.operators.sizing import tasks_for
 from tokenwharf.session import overridden
 from tokenwharf.sources.storage import materialize
 
@@ -35,7 +36,7 @@ class Packing:
         token_bytes: the width of a stored id, 2 or 4.
         sentence_penalty: for cutting a document between two sentences.
         run_on_penalty: for cutting inside a sentence, which only one of over an eighth of a window allows.
-        run_bytes: about this much consecutive text is packed by one task.
+        run_bytes: about this much consecutive text is packed without regard to the rest.
         block_tokens: a task optimises this many tokens at a time, or one longer document.
     """
 
@@ -60,7 +61,7 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, packing: Packing
     piece says that `length` of a document's `doc_tokens`, from its token `start`, lie at `offset` in the sequence.
 
     The text is shuffled once, into runs of consecutive documents, and tokenised once. Cuts are optimal within a
-    block; the end of a block costs less than one sequence in a thousand.
+    block; the end of a block wastes less than one sequence.
 
     A null or empty text is just the end token. Rows with a null or repeated `doc_id` are packed like any other,
     nulls first and ties by a hash of the text. Other columns are ignored, and no rows give no sequences.
@@ -71,7 +72,9 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, packing: Packing
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     position = F.struct("doc_id", F.xxhash64("text").alias("tie"))
     runs = Ranges.of(texts, position, F.octet_length("text") + 1, packing.run_bytes)
-    dealt = texts.select(runs.number(position).alias("run"), "*").repartitionById(len(runs), "run")
+    tasks = min(len(runs), tasks_for(texts))
+    task = F.floor(F.col("run").cast("bigint") * tasks / len(runs)).cast("int")
+    dealt = texts.select(runs.number(position).alias("run"), "*").repartitionById(tasks, task)
     in_order = dealt.sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     shared = share(spark, tokenizer)
