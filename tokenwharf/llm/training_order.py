@@ -112,7 +112,8 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -
 
     tasks = min(max(manifest.shards, 1), MAX_RANGES)
     starts = spark.range(first_slot - first_slot % manifest.shard_slots, manifest.slots, manifest.shard_slots, tasks)
-    return starts.mapInArrow(read_shards, _RECORDS)
+    # Spark would take the records to be as few as the shards, and broadcast them in a join.
+    return starts.mapInArrow(read_shards, _RECORDS).hint("merge")
 
 
 def read_manifest(uri: str) -> Manifest:
@@ -166,8 +167,8 @@ def _inspect(records: DataFrame) -> Row:
 
 def _numbered(records: DataFrame, stride: int) -> DataFrame:
     """Records of at most one window, each with a `number` from 0 without gaps."""
-    last_start = F.greatest(F.octet_length("token_ids"), F.lit(1))
-    windows = F.transform(F.sequence(F.lit(1), last_start, F.lit(stride)), lambda at: F.substring("token_ids", at, stride))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("token_ids"), F.lit(1)), F.lit(stride))
+    windows = F.transform(starts, lambda start: F.substring("token_ids", start, stride))
     cut = records.select("sequence_id", F.posexplode(windows).alias("part", "token_ids"))
     ranked = assign_shards(cut, 1, key=F.col("sequence_id"), tie=F.xxhash64("part", "token_ids"), size=F.lit(stride))
     return ranked.select("sequence_id", "token_ids", F.col("slot").alias("number"))
