@@ -48,8 +48,8 @@ def planted():
     items += [(7, items[0][1]), (7, "Öl"), (8, None), (9, "?!"), (None, QUESTION), (10, "same ROW"), items[1]]
     passages = [text[: draw.randrange(len(text) // 2, 2 * len(text))] for _, text in items * 4 if text]
     rows = [(number, f"{prose(draw, draw.randrange(400))} {text}") for number, text in enumerate(passages)]
-    rows += [(100, QUESTION.upper().replace(" ", "_-\n")), (101, "öl ÖL"), (102, "q0 q1 q2"), (103, f"{QUESTION} " * 3)]
-    return rows + ODD_ROWS, items
+    rows += [(100, QUESTION.upper().replace(" ", "_-\n")), (101, "öl ÖL"), (102, "q0 q1 q2")]
+    return [*rows, (103, f"{QUESTION} " * 3), *ODD_ROWS], items
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_bytes=0)], ids=["broadcast", "shuffled"])
@@ -81,7 +81,7 @@ def test_document_goes_from_one_word_in_twenty(spark, without_broadcast):
 
 
 def test_spans_are_cut_and_the_rest_is_kept_to_the_letter(spark):
-    texts = {f"« Before: {QUESTION.upper()}?\nAfter, É.": "« Before: After, É.", f"({QUESTION})": "(", "q0, q1": "q0, q1"}
+    texts = {f"« Before: {QUESTION.upper()}?\nAfter, É.": "« Before: After, É.", f"({QUESTION})": "(", "q0": "q0"}
     before, after = [documents(spark, [*ODD_ROWS, *enumerate(side)]) for side in (texts, texts.values())]
     cut = cut_contaminated_spans(with_clashing_columns(before), benchmark(spark, [(1, QUESTION)]))
     assert_same_rows(cut, with_clashing_columns(after))

@@ -52,8 +52,8 @@ def test_update_equals_hashing_the_edited_text(spark):
 def test_lanes_wrap_around_and_survive_as_text(spark):
     edge, ones = F.lit([2**31 - 1, -(2**31), -1]), F.lit([1, 1, 1])
     more = fingerprints.add(edge, ones)
-    text = fingerprints.to_hex(edge)
-    results = evaluate(spark, more, fingerprints.subtract(more, ones) == edge, text, fingerprints.from_hex(text) == edge)
+    less, text = fingerprints.subtract(more, ones), fingerprints.to_hex(edge)
+    results = evaluate(spark, more, less == edge, text, fingerprints.from_hex(text) == edge)
     assert results == ([-(2**31), 1 - 2**31, 0], True, "7fffffff80000000ffffffff", True)
 
 

@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenwharf.llm.sieve import sieved_join
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import materialize, unique_name
 
@@ -53,7 +54,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     key = unique_name("document")
     found = _findings(documents, benchmark, matching).where("contaminated")
     unwanted = materialize(found.select(F.col("document").alias(key)))
-    return lookup(documents.withColumn(key, _identity()), unwanted, key, "left_anti").drop(key)
+    return sieved_join(documents.withColumn(key, _identity()), unwanted, key, "left_anti").drop(key)
 
 
 def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -64,7 +65,7 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, matching:
     key, hit_words = unique_name("document"), unique_name("hit_words")
     found = _findings(documents, benchmark, matching).where(F.col("n_hit") > 0)
     cuts = materialize(found.select("document", "hit_words").toDF(key, hit_words))
-    joined = lookup(documents.withColumn(key, _identity()), cuts, key, "left")
+    joined = sieved_join(documents.withColumn(key, _identity()), cuts, key, "left")
     text = F.when(F.col(hit_words).isNull(), F.col("text")).otherwise(_without_words(F.col("text"), F.col(hit_words)))
     return joined.withColumn("text", text).drop(key, hit_words)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tokenwharf.graph.components import connected_parts
 from tokenwharf.llm.ranges import constant_array
+from tokenwharf.llm.sieve import sieved_join
 from tokenwharf.llm.tasks import utf8_texts
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize, unique_name
@@ -66,10 +67,10 @@ def drop_near_duplicates(
     verdicts = groups.groupBy(F.col("doc_id").alias(key), (F.col("doc_id") == F.col("component_id")).alias(stays))
     listed = materialize(verdicts.count().where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
     keyed = documents.withColumn(key, identity)
-    kept, repeated = lookup(keyed, listed, key, "left_anti"), listed.where(stays)
+    kept, repeated = sieved_join(keyed, listed, key, "left_anti"), listed.where(stays)
     if not repeated.isEmpty():
         first = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(F.struct("*"))))
-        ranked = lookup(keyed, repeated, key, "left_semi").withColumn(rank, first)
+        ranked = sieved_join(keyed, repeated, key, "left_semi").withColumn(rank, first)
         kept = kept.unionByName(ranked.where(F.col(rank) == 1).drop(rank))
     return kept.drop(key)
 
