@@ -9,14 +9,16 @@ from tests.llm.corpus import with_clashing_columns
 from tokenwharf.llm import chat, queries
 from tokenwharf.llm.chat import ChatFormat, rotate_perspectives
 
-MEETING = [(1, 2, "bo", "Hi 🪙"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hello"), (1, 3, "cy", "Hey"), (1, 4, "al", "Bye")]
+MEETING = [(1, 2, "bo", "Hi 🪙"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hello")]
+MEETING += [(1, 3, "cy", "Hey"), (1, 4, "al", "Bye")]
 
 
 @pytest.fixture
 def rotate(spark, tokenizer):
     def examples(rows, **settings):
         turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-        rendered = rotate_perspectives(with_clashing_columns(turns), tokenizer, ChatFormat("<", ">", **settings)).collect()
+        terse = ChatFormat("<", ">", **settings)
+        rendered = rotate_perspectives(with_clashing_columns(turns), tokenizer, terse).collect()
         by_key = {row[:3]: row for row in rendered}
         assert len(by_key) == len(rendered)
         return by_key
@@ -36,7 +38,8 @@ def test_each_participant_is_the_assistant_once(rotate):
         "cy": ["Hey>"],
     }
     assert examples[1, "bo", 0].text == (
-        '<system\nBe brief.>\n<user name="al"\nHello>\n<assistant\nHi 🪙>\n<user name="cy"\nHey>\n<user name="al"\nBye>\n'
+        '<system\nBe brief.>\n<user name="al"\nHello>\n<assistant\nHi 🪙>\n'
+        '<user name="cy"\nHey>\n<user name="al"\nBye>\n'
     )
 
 

@@ -1,8 +1,11 @@
 """Render a dialogue once for each participant, who plays the assistant while all others are named users."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +101,7 @@ def rotate_perspectives(
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        examples = (row | _render(row["messages"], row["perspective"], shared.value, chat) for row in rows)
+        examples = _examples(rows, shared.value, chat)
         for group in in_groups(examples, lambda example: len(example["token_ids"]), _TOKENS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(group, _ARROW_RENDERED)
 
@@ -113,7 +116,8 @@ def _with_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
     totals = ranged.groupBy("conversation", "range").agg(F.sum(_size()).alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("conversation").orderBy("range")) - F.col("size")
     carried = ranged.join(totals.withColumn("earlier", earlier), ["conversation", "range"])
-    return carried.withColumn("part", F.floor((F.col("earlier") + F.sum(_size()).over(in_range) - _size()) / part_bytes))
+    bytes_before = F.col("earlier") + F.sum(_size()).over(in_range) - _size()
+    return carried.withColumn("part", F.floor(bytes_before / part_bytes))
 
 
 def _gathered(messages: DataFrame) -> DataFrame:
@@ -129,8 +133,17 @@ def _size() -> Column:
     return F.octet_length("text").cast("bigint") + F.octet_length("speaker") + _FRAME_BYTES
 
 
-def _render(messages: Sequence[dict], perspective: str | None, tokenizer: Tokenizer, chat: ChatFormat) -> dict:
-    opening_id, closing_id, line_break = [tokenizer.size], [tokenizer.size + 1], tokenizer.encode("\n")
+def _examples(rows: Iterator[dict], tokenizer: Tokenizer, chat: ChatFormat) -> Iterator[dict]:
+    """The perspectives of a dialogue follow each other, and share the work of tokenising it."""
+    for _, perspectives in groupby(rows, key=itemgetter("conv_id", "part")):
+        encode = cache(tokenizer.encode)
+        for row in perspectives:
+            yield row | _render(row["messages"], row["perspective"], chat, encode, opening_id=tokenizer.size)
+
+
+def _render(
+    messages: Sequence[dict], perspective: str | None, chat: ChatFormat, encode: Callable, opening_id: int
+) -> dict:
     texts, spans, ids, learned, length = [], [], [], [], 0
     for message in messages:
         role, is_own = chat.role(message["speaker"], perspective) + "\n", message["speaker"] == perspective
@@ -139,7 +152,7 @@ def _render(messages: Sequence[dict], perspective: str | None, tokenizer: Tokeni
             spans.append((length + len(head), length + len(head) + len(body)))
         texts.append(f"{head}{body}\n")
         length += len(texts[-1])
-        ids += [opening_id, tokenizer.encode(role), tokenizer.encode(message["text"]), closing_id, line_break]
+        ids += [[opening_id], encode(role), encode(message["text"]), [opening_id + 1], encode("\n")]
         learned += [False, False, is_own, is_own, False]
     return {
         "n_messages": len(messages),
