@@ -10,6 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenwharf.operators.sizing import shuffle_partitions
 from tokenwharf.session import overridden
 
 _GROUP_BYTES = 2**19
@@ -64,7 +65,7 @@ def sum_over_tasks(
                 sums[number.as_py()] += np.frombuffer(values.as_py(), dtype).astype(np.float64)
         yield _as_batch(sums)
 
-    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, length // _BLOCK_VALUES + 1)
+    tasks = min(shuffle_partitions(documents), length // _BLOCK_VALUES + 1)
     blocks = documents.mapInArrow(cut, _BLOCKS).repartitionById(tasks, F.col("block") % tasks)
     total = np.zeros(length)
     for number, values in blocks.mapInArrow(add, _BLOCKS).collect():
