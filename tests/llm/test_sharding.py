@@ -47,10 +47,10 @@ def test_shards_are_even_ranges_although_one_key_holds_a_third(spark, shards):
 
 def test_small_groups_stay_together_and_the_input_split_does_not_matter(spark):
     def sharded(partitions):
-        return assign_shards(spark.range(6000).repartition(partitions), 7, F.col("id") % 1201, F.col("id"), F.lit(1), 0.01)
+        return assign_shards(spark.range(6000).repartition(partitions), 7, F.col("id") % 401, F.col("id"), F.lit(1))
 
     rows = sharded(1).collect()
-    assert len({(row.id % 1201, row.shard) for row in rows}) == 1201
+    assert len({(row.id % 401, row.shard) for row in rows}) == 401
     assert_same_rows(sharded(5), rows)
 
 

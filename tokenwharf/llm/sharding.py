@@ -1,6 +1,8 @@
 """Cut a table into shards of equal size that are consecutive ranges of a key."""
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
@@ -19,12 +21,27 @@ _SUBDIVISIONS = 32
 _LAST_TIE = 2**63 - 1
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """By how much of a shard's size a shard may end off its exact quantile.
+
+    Attributes:
+        usual: anywhere.
+        for_a_group: to keep the rows of one key together. Half of the largest record is always granted for that,
+            since that record alone may cost as much.
+    """
+
+    usual: float = 0.001
+    for_a_group: float = 0.025
+
+
 class _Range(NamedTuple):
     """A range that has rows: its exact figures, and the size of all rows `before` it."""
 
     number: int
     rows: int
     size: int
+    largest_record: int
     first: tuple
     last: tuple
     before: int
@@ -41,15 +58,15 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
 
 def assign_shards(
-    records: DataFrame, shards: int, key: Column, tie: Column, size: Column, tolerance: float = 0.001
+    records: DataFrame, shards: int, key: Column, tie: Column, size: Column, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """All `records` with a `shard` from 0, and a `slot` in it from 0 without gaps, in the order of `key` and `tie`.
 
     Quantiles of a size-weighted sample of the keys, which are integers or strings, cut the table into many more
     ranges than shards. These are measured exactly. One that is too large for a task, or that overfills its shard
-    by more than `tolerance` of a shard's size, is subdivided by a denser sample of its own. Rows of one key stay
-    together unless that key alone is overfull; then the integer `tie` divides them. So every shard ends within
-    the tolerance, or half a record, of its exact quantile, and no task sorts more than a small range.
+    beyond the `tolerance`, is subdivided by a denser sample of its own. Rows of one key stay together unless that
+    key alone is overfull; then the integer `tie` divides them. So every shard ends within the tolerance, or half a
+    record, of its exact quantile, and no task sorts more than a small range.
 
     Null keys and ties sort first, and a size that is null or below 1 counts as 1. Rows that are equal in key and
     tie share a shard and get consecutive slots. Shards stay empty if records are too few. Existing columns
@@ -76,14 +93,14 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def _settle_ranges(sized: DataFrame, shards: int, tolerance: float) -> tuple[Ranges, list[_Range]]:
+def _settle_ranges(sized: DataFrame, shards: int, tolerance: Tolerance) -> tuple[Ranges, list[_Range]]:
     """Start with one range, and subdivide until none is overfull. Every pass splits each that is."""
     ranges = Ranges(sized.schema["position"].dataType)
     measured = _measure(sized, ranges)
     total = sum(each.size for each in measured)
     ideal = max(min(total / shards / _RANGES_PER_SHARD, _RANGE_BYTES), total / MAX_RANGES)
     for seed in count():
-        overfull = [each for each in measured if _is_overfull(each, ideal, total / shards, tolerance)]
+        overfull = list(_overfull(measured, ideal, total / shards, tolerance))
         if not overfull:
             return ranges, measured
         wanted = {each.number: min(ideal, each.size / _SUBDIVISIONS) for each in overfull}
@@ -95,18 +112,27 @@ def _settle_ranges(sized: DataFrame, shards: int, tolerance: float) -> tuple[Ran
 
 def _measure(sized: DataFrame, ranges: Ranges) -> list[_Range]:
     by_range = sized.groupBy(ranges.number(F.col("position")).alias("number"))
+    figures = by_range.agg(F.count("*"), F.sum("size"), F.max("size"), F.min("position"), F.max("position"))
     measured, before = [], 0
-    for row in sorted(by_range.agg(F.count("*"), F.sum("size"), F.min("position"), F.max("position")).collect()):
+    for row in sorted(figures.collect()):
         measured.append(_Range(*row, before))
         before += measured[-1].size
     return measured
 
 
-def _is_overfull(candidate: _Range, ideal: float, shard_size: float, tolerance: float) -> bool:
+def _overfull(measured: list[_Range], ideal: float, shard_size: float, tolerance: Tolerance) -> Iterator[_Range]:
     """A range goes to the shard that holds its middle; what sticks out at either end makes shards uneven."""
-    shard_start = (candidate.before + candidate.size / 2) // shard_size * shard_size
-    excess = max(shard_start - candidate.before, candidate.before + candidate.size - shard_start - shard_size)
-    return candidate.first != candidate.last and (candidate.size > 3 * ideal or excess > tolerance * shard_size)
+    for_a_group = max([tolerance.for_a_group * shard_size, *(each.largest_record / 2 for each in measured)])
+    ranges_of_key = Counter(each.first[0] for each in measured)
+    for each in measured:
+        shard_start = (each.before + each.size / 2) // shard_size * shard_size
+        excess = max(shard_start - each.before, each.before + each.size - shard_start - shard_size)
+        if each.first[0] == each.last[0] and ranges_of_key[each.first[0]] == 1:
+            fits = excess <= for_a_group and each.size <= 3 * max(ideal, _RANGE_BYTES)
+        else:
+            fits = excess <= tolerance.usual * shard_size and each.size <= 3 * ideal
+        if not fits and each.first != each.last:
+            yield each
 
 
 def _between_keys(drawn: list[tuple], overfull: list[_Range]) -> Iterator[tuple]:
