@@ -33,7 +33,8 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "i
 class Rule:
     """One kind of secret. Every match of `pattern` must begin with one of the `keywords`, as `view` shows it.
 
-    The secret is the pattern's group `secret`, which ends the match, or else the whole match.
+    Spaces at the front of a keyword only say what must come before a match. The secret is the pattern's group
+    `secret`, which ends the match, or else the whole match.
     """
 
     kind: str
@@ -53,7 +54,7 @@ GENERIC_RULES = (
         min_length=6,
     ),
     Rule("access", ("akia",), r"AKIA[A-Z0-9]+", min_length=20),
-    Rule("hex", ("h" * 24,), r"[0-9a-f]+", min_length=24, view=HEX_SHAPE),
+    Rule("hex", (" " + "h" * 24,), r"[0-9a-f]+", min_length=24, view=HEX_SHAPE),
 )
 # Published formats that carry a checksum.
 CHECKED_RULES = (
@@ -89,7 +90,7 @@ class Scanner:
         for number, rule in enumerate(rules):
             automaton = self._automata[rule.view]
             for keyword in rule.keywords:
-                automaton.add_word(keyword, [*automaton.get(keyword, []), (len(keyword), number)])
+                automaton.add_word(keyword, [*automaton.get(keyword, []), (len(keyword.lstrip()), number)])
         for automaton in self._automata.values():
             automaton.make_automaton()
 
@@ -121,8 +122,8 @@ class Scanner:
         # One byte per code point keeps positions right in any script.
         narrow = text.encode("ascii", "replace")
         for view, automaton in self._automata.items():
-            for last, owners in automaton.iter(narrow.translate(view).decode("ascii")):
-                yield from ((last + 1 - length, number) for length, number in owners)
+            for end, owners in automaton.iter(" " + narrow.translate(view).decode("ascii")):
+                yield from ((end - length, number) for length, number in owners)
 
 
 def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
