@@ -15,3 +15,10 @@ def test_result_equals_a_plain_join_despite_a_hot_key(spark, without_broadcast,
     marks = [(doc_id, True) for doc_id in [None, *range(0, 2000, 4)]]
     listed = spark.createDataFrame(marks, "doc_id bigint, mark boolean")
     assert_same_rows(sieve.sieved_join(corpus, listed, "doc_id", how), corpus.join(listed, "doc_id", how))
+
+
+def test_columns_of_any_type_and_name_pass_through(spark, without_broadcast):
+    corpus = documents(spark, [(1, "hot")] * 50 + [(2, "kept")]).selectExpr("*", "map('a', 1) AS `meta.data`")
+    assert sieve.sieved_join(corpus, spark.range(2).toDF("doc_id"), "doc_id", "left_anti").collect() == [
+        (2, "kept", {"a": 1})
+    ]

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.llm.sieve import sieved_join
-from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import materialize, unique_name
 
 _SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
@@ -81,7 +80,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     if (total or 0) <= matching.broadcast_bytes:
         probed = windows.join(F.broadcast(by_hash), "hash", "left")
     else:
-        probed = lookup(windows, by_hash, "hash", "left")
+        probed = sieved_join(windows, materialize(by_hash), "hash", "left")
     # A document's first window stays even without a hit, so that the same scan reports the clean documents.
     candidates = probed.where(F.col("known").isNotNull() | ((F.col("start") == 0) & (F.col("length") == lengths[0])))
     verified = candidates.withColumn("items", F.try_element_at("known", F.col("words")))

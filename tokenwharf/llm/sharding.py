@@ -103,7 +103,8 @@ def _settle_ranges(sized: DataFrame, shards: int, tolerance: Tolerance) -> tuple
         overfull = list(_overfull(measured, ideal, total / shards, tolerance))
         if not overfull:
             return ranges, measured
-        wanted = {each.number: min(ideal, each.size / _SUBDIVISIONS) for each in overfull}
+        parts = max(2, min(_SUBDIVISIONS, MAX_RANGES // len(overfull)))
+        wanted = {each.number: min(ideal, each.size / parts) for each in overfull}
         sizes = constant_array(map(wanted.get, range(len(ranges))), "double")
         drawn = draw_splitters(sized, F.get(sizes, ranges.number(F.col("position"))), seed)
         ranges = ranges.cut_at(_between_keys(drawn, overfull))
