@@ -20,8 +20,9 @@ from tokenwharf.sources.storage import Scratch, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that the model rejects. Without labels, all stay."""
-    return drop_low_quality(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
+    """Drop what a model of the folder's labelled documents rejects. Null texts score as empty; no labels drop none."""
+    model = train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_low_quality(docs, model)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
