@@ -1,13 +1,14 @@
 """Compare Spark results with DuckDB's, as multisets of rows."""
 
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tokenwharf.sources.tables import LAYOUTS
 
@@ -51,6 +52,21 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all frames that are written within the block, which a stored result no longer shows."""
+    kind, plans = type(spark.range(0)), []
+    writer_of = kind.write.fget
+
+    def recording(frame: DataFrame) -> DataFrameWriter:
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(recording))
+        yield plans
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         # The nudge keeps short fractions such as 1/2048 away from the point where rounding tips over.

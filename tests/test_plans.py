@@ -4,10 +4,11 @@ import re
 from datetime import date
 from pathlib import Path
 
-from tests.comparison import plan_of
-from tests.rows import at, frame, staged, stored
+from tests.comparison import assert_same_rows, plan_of, written_plans
+from tests.rows import at, csv_record, frame, staged, stored, values
 from tokenwharf.analytics.queries import top_holders
 from tokenwharf.operators.extract import extract
+from tokenwharf.plans.load import load_file
 from tokenwharf.schemas import STAGED, TARGET
 from tokenwharf.sources.tables import Tables
 
@@ -49,6 +50,22 @@ def test_exports_are_read_without_a_shuffle(make_site):
     assert "Exchange" not in plan_of(site.lake.read([name])) + plan_of(site.lake.records([name]))
 
 
+def test_new_day_goes_from_the_lake_into_the_target_with_one_write(make_site):
+    site = make_site(loaded_transfers=[stored(block_timestamp=at(days=-1))])
+    site.lake.export("2023-05-05", frame(site.spark, STAGED, [staged()]))
+    with written_plans(site.spark) as plans:
+        load_file(site, "2023-05-05")
+    assert len(plans) == 1
+    assert_same_rows(site.spark.read.parquet(f"{site.target.location.path}/block_date=2023-05-05"), values([stored()]))
+
+
+def test_plain_file_shuffles_its_text_once_to_find_records_and_once_to_join_them(make_site):
+    site = make_site()
+    Path(site.lake.location.path, "token_transfers_plain.csv").write_text(csv_record(staged()))
+    plan = plan_of(site.lake.records(["token_transfers_plain.csv"]))
+    assert len(re.findall(r"\) Exchange\nInput .*(value|buf)#", plan)) == 2
+
+
 def test_target_opens_only_the_days_and_times_asked_for(make_site):
     site = make_site(loaded_transfers=[stored(block_timestamp=at(days=days)) for days in range(3)])
     assert [Path(file).parent.name for file in site.target.read({date(2023, 5, 6)}).inputFiles()] == [

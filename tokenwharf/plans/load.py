@@ -22,7 +22,7 @@ from tokenwharf.plans.modes import Mode, replace_timestamps
 from tokenwharf.plans.site import Site
 from tokenwharf.sources.lake import LakeContent, file_name
 from tokenwharf.sources.staging import checked_suffix
-from tokenwharf.sources.target import Change
+from tokenwharf.sources.target import Change, Target
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ def load_file(
         return LoadResult(suffix, Outcome.ALREADY_LOADED)
 
     def read(change: Change) -> tuple[DataFrame, Summary]:
-        batch = change.keep(lake.read([name], site.target.limits))
+        keep = change.lay_out if _brings_new_days(site.target, suffix) else change.keep
+        batch = keep(lake.read([name], site.target.limits))
         summary = summarize(batch)
         lake.verify({name: summary.rows})
         if summary.faults:
@@ -143,6 +144,12 @@ def _load(
     return _logged(_accepted(summary, label), site.target.name)
 
 
+def _brings_new_days(target: Target, suffix: str) -> bool:
+    """Whether a file will probably replace nothing: a first load, or a day's first. A wrong guess only costs time."""
+    stored = set(map(str, target.days()))
+    return not stored or (suffix[:1].isdigit() and suffix not in stored)
+
+
 def _suits_database(site: Site, mode: Mode) -> bool:
     return mode is replace_timestamps and site.target.limits is NARROW
 

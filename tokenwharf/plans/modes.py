@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.functions.days import Days, among_days, block_date
+from tokenwharf.functions.days import Days
 from tokenwharf.operators.merge import TIMESTAMP_KEY, batch_keys, matched_rows, unmatched_rows
 from tokenwharf.operators.sizing import measured
 from tokenwharf.schemas import LOG_KEY
@@ -18,10 +18,10 @@ Mode = Callable[[Change, DataFrame, Days], None]
 
 
 def replace_timestamps(change: Change, batch: DataFrame, days: Days) -> None:
-    """On `days`, delete the stored rows whose exact timestamp occurs in the batch, and insert the batch's rows."""
+    """Delete the stored rows whose exact timestamp occurs in the batch, and insert the batch's rows."""
     stored_days = days & change.target.days()
     if not stored_days:
-        change.append(batch.where(among_days(block_date(), days)))
+        change.append(batch)
         return
     kept = unmatched_rows(change.target.read(stored_days), _keys(change, batch, TIMESTAMP_KEY))
     change.replace_days(days, batch, kept)

@@ -30,6 +30,7 @@ from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_na
 _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
 _NULL_PARTITION = "block_date=__HIVE_DEFAULT_PARTITION__"
+_FAULTLESS = "fault=__HIVE_DEFAULT_PARTITION__"
 _LIMIT_COMMENT = "at most {} characters"
 _PARALLEL_MOVES = 16
 # Beyond this many spans of time, a filter costs more than reading their days whole.
@@ -246,6 +247,7 @@ class Change:
         self.receipt = receipt
         self._buffer = buffer
         self._place = place
+        self._laid_out: dict[DataFrame, Location] = {}
 
     def ensure_unchallenged(self) -> None:
         """Raise `ConcurrentChange` if it is already certain that the commit will be refused."""
@@ -256,6 +258,14 @@ class Change:
         """Store rows in the load buffer until the change is over."""
         return self._buffer.keep(rows)
 
+    def lay_out(self, checked: DataFrame) -> DataFrame:
+        """Store checked rows as files that the table can adopt, so that appending them takes no further write."""
+        folder, rows = self._buffer.location / unique_name("days"), _by_day(checked, "fault")
+        rows.write.partitionBy("fault", "block_date").parquet(folder.path)
+        stored = self.target.spark.read.schema(rows.schema).parquet(folder.path).drop("block_date")
+        self._laid_out[stored] = folder / _FAULTLESS
+        return stored
+
     def replace_days(self, days: Days, *contents: DataFrame, emptied: Iterable[date | None] = ()) -> None:
         """Commit: each of `days` holds just its rows in `contents`, at least one, and `emptied` hold none."""
         buffered = [rows for rows in contents if self._buffer.location_of(rows)]
@@ -268,7 +278,10 @@ class Change:
     def append(self, rows: DataFrame) -> None:
         """Commit: add `rows` as new files. They are written once, and nothing stored is rewritten."""
         folder = self._buffer.location / _APPENDED
-        _by_day(rows).write.partitionBy("block_date").parquet(folder.path)
+        if rows in self._laid_out:
+            self._laid_out[rows].create().move_to(folder)
+        else:
+            _by_day(rows).write.partitionBy("block_date").parquet(folder.path)
         self._commit(extended=[partition.name for partition in folder.children()])
 
     def _commit(self, **effects: list[str]) -> None:
@@ -313,13 +326,13 @@ def checked_identifier(name: str) -> str:
     return name
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame, *extra: str) -> DataFrame:
     """Rebalancing merges a small day into one file and splits a heavy day over many tasks.
 
     In order of time, a block's rows compress well and a filter on the timestamp skips most of a file.
     """
-    dated = rows.select(*TARGET.names, block_date())
-    return dated.hint("rebalance", "block_date").sortWithinPartitions("block_date", "block_timestamp")
+    dated = rows.select(*TARGET.names, *extra, block_date())
+    return dated.hint("rebalance", "block_date").sortWithinPartitions(*extra, "block_date", "block_timestamp")
 
 
 def _days(partitions: Iterable[str]) -> Days:
