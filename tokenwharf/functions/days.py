@@ -1,6 +1,6 @@
 """Calendar expressions on zone-less timestamps. None of them consults the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ def block_date() -> Column:
 
 
 def block_micros() -> Column:
-    """`block_timestamp` in microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", timestamp_literal(EPOCH), "block_timestamp")
+    """`block_timestamp` in microseconds since 1970. `timestamp_diff` would shift an hour that summer time skips."""
+    elapsed = F.col("block_timestamp") - timestamp_literal(EPOCH)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def hour_start() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -82,7 +83,9 @@ class HotKeys:
         """
         if not self.slices:
             return facts
-        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), self._slice_count()).cast("int")
+        # Maps and variants cannot be hashed, but their texts can.
+        row = F.struct("*").cast("string") if re.search("map<|variant", facts.schema.simpleString()) else "*"
+        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), row), self._slice_count()).cast("int")
         return facts.withColumn(_SLICE, F.when(self._is_hot(), chosen).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
