@@ -22,6 +22,7 @@ _PACKED = (
     "run int, number bigint, length bigint, token_ids binary, "
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, offset: bigint, doc_tokens: bigint>>"
 )
+_RUNS_PER_TASK = 4
 # Snappy hardly shrinks token ids.
 _STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
 
@@ -72,7 +73,7 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, packing: Packing
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     position = F.struct("doc_id", F.xxhash64("text").alias("tie"))
     runs = Ranges.of(texts, position, F.octet_length("text") + 1, packing.run_bytes)
-    tasks = min(len(runs), tasks_for(texts))
+    tasks = min(len(runs), max(tasks_for(texts), len(runs) // _RUNS_PER_TASK))
     task = F.floor(F.col("run").cast("bigint") * tasks / len(runs)).cast("int")
     dealt = texts.select(runs.number(position).alias("run"), "*").repartitionById(tasks, task)
     in_order = dealt.sortWithinPartitions("doc_id", F.xxhash64("text"))

@@ -22,6 +22,7 @@ from tokenwharf.sources.storage import Scratch
 THRESHOLD = 0.3
 FEATURES = 2**20
 
+_SAMPLE_TASKS = 64
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 3, 6)
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".!?", ",;:", string.punctuation)
@@ -165,6 +166,6 @@ def _sample(examples: DataFrame, training: Training) -> tuple[list[np.ndarray],
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for group in text_groups(texts) for row in ngram_features(group)], pa.binary())
 
-    chosen = examples.where(F.col("draw") <= F.lit(last)).distinct()
+    chosen = examples.where(F.col("draw") <= F.lit(last)).repartition(_SAMPLE_TASKS, "draw").distinct()
     sample = sorted(chosen.select("draw", "good", features("text").alias("features")).collect())
     return [np.frombuffer(row.features, np.int32) for row in sample], np.array([2.0 * row.good - 1 for row in sample])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.llm.checksums import BASE58, BECH32, has_crc32_suffix, is_base58check, is_bech32, passes_luhn
+from tokenwharf.llm.tasks import use_small_batches
 
 REDACTED = "[REDACTED]"
 
@@ -135,6 +136,7 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
         for texts in batches:
             yield pa.array([scanner.scan(each.as_py()) for each in texts], _ARROW_SPANS)
 
+    use_small_batches()
     return scan(text)
 
 
@@ -153,5 +155,6 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mark: st
             pairs = ((text, scanner.redact(text, mark)) for text in (each.as_py() for each in texts))
             yield pa.array([None if after == before else after for before, after in pairs], pa.string())
 
+    use_small_batches()
     # Only changed texts travel back from Python.
     return documents.withColumn("text", F.coalesce(redact("text"), "text"))

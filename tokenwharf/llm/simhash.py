@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenwharf.graph.components import connected_parts
 from tokenwharf.llm.ranges import constant_array
 from tokenwharf.llm.sieve import sieved_join
-from tokenwharf.llm.tasks import utf8_texts
+from tokenwharf.llm.tasks import use_small_batches, utf8_texts
 from tokenwharf.operators.skew import lookup
 from tokenwharf.sources.storage import Scratch, materialize, unique_name
 
@@ -37,6 +37,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(each, shingle_words) for each in utf8_texts(texts)], pa.int64())
 
+    use_small_batches()
     return fingerprints(text)
 
 

@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 from tokenwharf.operators.sizing import shuffle_partitions
 from tokenwharf.session import overridden
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 _GROUP_BYTES = 2**19
 _BLOCK_VALUES = 2048
 _BLOCKS = "block int, values binary"
 
 
+def use_small_batches() -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's default is ten thousand rows or 64 MB, of which either side of a task holds several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items in lists, each closed by the item with which its size reaches `limit`."""
     group, filled = [], 0
@@ -42,7 +53,8 @@ def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a model or tokenizer, whose size is fixed, along with its class. Workers keep it between tasks."""
+    """Get tasks ready to apply a model or tokenizer, whose size is fixed: broadcast it along with its class."""
+    use_small_batches()
     return spark.sparkContext.broadcast(_WithClass(value))
 
 
@@ -65,6 +77,7 @@ def sum_over_tasks(
                 sums[number.as_py()] += np.frombuffer(values.as_py(), dtype).astype(np.float64)
         yield _as_batch(sums)
 
+    use_small_batches()
     tasks = min(shuffle_partitions(documents), length // _BLOCK_VALUES + 1)
     blocks = documents.mapInArrow(cut, _BLOCKS).repartitionById(tasks, F.col("block") % tasks)
     total = np.zeros(length)
