@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenwharf.llm.files import as_summary, in_large_files
 from tokenwharf.llm.sieve import sieved_join
 from tokenwharf.sources.storage import materialize, unique_name
 
@@ -52,7 +53,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     """The rows that are not contaminated, unchanged and with all their columns and repeats."""
     key = unique_name("document")
     found = _findings(documents, benchmark, matching).where("contaminated")
-    unwanted = materialize(found.select(F.col("document").alias(key)))
+    unwanted = materialize(as_summary(found.select(F.col("document").alias(key))))
     return sieved_join(documents.withColumn(key, _identity()), unwanted, key, "left_anti").drop(key)
 
 
@@ -63,14 +64,14 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, matching:
     """
     key, hit_words = unique_name("document"), unique_name("hit_words")
     found = _findings(documents, benchmark, matching).where(F.col("n_hit") > 0)
-    cuts = materialize(found.select("document", "hit_words").toDF(key, hit_words))
+    cuts = materialize(as_summary(found.select("document", "hit_words").toDF(key, hit_words)))
     joined = sieved_join(documents.withColumn(key, _identity()), cuts, key, "left")
     text = F.when(F.col(hit_words).isNull(), F.col("text")).otherwise(_without_words(F.col("text"), F.col(hit_words)))
     return joined.withColumn("text", text).drop(key, hit_words)
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    ngrams = materialize(_test_ngrams(benchmark, matching.ngram))
+    ngrams = materialize(in_large_files(_test_ngrams(benchmark, matching.ngram)))
     size = F.octet_length("words") + F.octet_length(F.col("items").cast("string")) + 8 * F.size("items") + _ENTRY_BYTES
     lengths, total = ngrams.agg(F.collect_set("length"), F.sum(size)).first()
     by_hash = ngrams.groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("words", "items"))).alias("known"))

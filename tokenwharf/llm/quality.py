@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenwharf.llm.files import Workspace
 from tokenwharf.llm.sieve import sieved_join
 from tokenwharf.llm.svm import fit_hinge, fit_steepness, logistic
 from tokenwharf.llm.tasks import share, sum_over_tasks, text_groups
 from tokenwharf.llm.words import Words, scramble, split_words
-from tokenwharf.sources.storage import Scratch
 
 THRESHOLD = 0.3
 FEATURES = 2**20
@@ -75,7 +75,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     """
     verdicts = labels.where(F.col("quality").cast("double").isin(0, 1)).groupBy("doc_id")
     agreed = verdicts.agg(F.avg(F.col("quality").cast("double")).alias("share")).where(F.col("share").isin(0, 1))
-    with Scratch(documents.sparkSession, "quality") as scratch:
+    with Workspace(documents.sparkSession, "quality") as scratch:
         known = scratch.keep(agreed.select("doc_id", (F.col("share") == 1).alias("good")))
         labelled = sieved_join(documents.select("doc_id", "text"), known, "doc_id")
         examples = scratch.keep(labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "good", "text"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tokenwharf.llm.files import as_summary
 from tokenwharf.sources.storage import Scratch
 
 # Beyond this many ranges, they get larger instead. That bounds the sample at about a million positions.
@@ -35,7 +36,7 @@ class Ranges:
     def of(cls, rows: DataFrame, position: Column, size: Column, range_size: int) -> Ranges:
         """Ranges whose rows' sizes add up to about `range_size`. Every splitter is the position of some row."""
         with Scratch(rows.sparkSession, "ranges") as scratch:
-            sized = scratch.keep(rows.select(position.alias("position"), size.alias("size")))
+            sized = scratch.keep(as_summary(rows.select(position.alias("position"), size.alias("size"))))
             whole = cls(sized.schema["position"].dataType)
             total = sized.agg(F.sum("size")).first()[0] or 0
             if total <= range_size:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenwharf.llm.files import as_summary
 from tokenwharf.llm.ranges import MAX_RANGES, Ranges, constant_array, draw_splitters
 from tokenwharf.sources.storage import Scratch, unique_name
 
@@ -77,7 +78,7 @@ def assign_shards(
     position = F.struct(key.alias("key"), tie.cast("bigint").alias("tie"))
     with Scratch(records.sparkSession, "sharding") as scratch:
         weight = F.greatest(size.cast("bigint"), F.lit(1))
-        sized = scratch.keep(records.select(position.alias("position"), weight.alias("size")))
+        sized = scratch.keep(as_summary(records.select(position.alias("position"), weight.alias("size"))))
         ranges, measured = _settle_ranges(sized, shards, tolerance)
 
     number = unique_name("range")

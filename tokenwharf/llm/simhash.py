@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenwharf.graph.components import connected_parts
+from tokenwharf.llm.files import Workspace, as_summary, in_large_files
 from tokenwharf.llm.ranges import constant_array
 from tokenwharf.llm.sieve import sieved_join
 from tokenwharf.llm.tasks import use_small_batches, utf8_texts
@@ -50,8 +51,8 @@ def near_duplicate_groups(
     and link like any other. Repeated rows come back as often as they were given. A null id links but never names
     a group. Other columns are ignored.
     """
-    fingerprinted = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    return group_fingerprints(fingerprinted, max_distance)
+    fingerprinted = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
+    return group_fingerprints(materialize(as_summary(fingerprinted)), max_distance)
 
 
 def drop_near_duplicates(
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     key, stays, rank = unique_name("document"), unique_name("stays"), unique_name("rank")
     # Only the rows that go, or that stay once instead of several times, need to be named to the join.
     verdicts = groups.groupBy(F.col("doc_id").alias(key), (F.col("doc_id") == F.col("component_id")).alias(stays))
-    listed = materialize(verdicts.count().where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    listed = materialize(in_large_files(verdicts.count().where(~F.col(stays) | (F.col("count") > 1)).drop("count")))
     keyed = documents.withColumn(key, identity)
     kept, repeated = sieved_join(keyed, listed, key, "left_anti"), listed.where(stays)
     if not repeated.isEmpty():
@@ -84,7 +85,7 @@ def group_fingerprints(fingerprinted: DataFrame, max_distance: int = MAX_DISTANC
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("64-bit fingerprints can be searched for 0 to 6 differing bits")
-    with Scratch(fingerprinted.sparkSession, "simhash") as scratch:
+    with Workspace(fingerprinted.sparkSession, "simhash") as scratch:
         distinct = scratch.keep(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
         links = _links(distinct.select("fingerprint"), max_distance, crowd, scratch)
         parts = connected_parts(links, scratch).withColumnRenamed("node", "fingerprint")
@@ -92,7 +93,7 @@ def group_fingerprints(fingerprinted: DataFrame, max_distance: int = MAX_DISTANC
         linked = placed.where(F.col("part").isNotNull())
         names = linked.groupBy("part").agg(F.min("least_id").alias("component_id"))
         alone = placed.where(F.col("part").isNull()).select("fingerprint", F.col("least_id").alias("component_id"))
-        named = materialize(lookup(linked, names, "part").select(alone.columns).union(alone))
+        named = materialize(in_large_files(lookup(linked, names, "part").select(alone.columns).union(alone)))
     return lookup(fingerprinted, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
