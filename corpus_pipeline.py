@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenwharf.llm.decontamination import drop_contaminated
+from tokenwharf.llm.files import in_large_files
 from tokenwharf.llm.packing import pack_documents
 from tokenwharf.llm.quality import drop_low_quality, train_quality_model
 from tokenwharf.llm.queries import piece_report, read_table, training_labels
@@ -22,22 +23,22 @@ from tokenwharf.sources.storage import Scratch, working_tables
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Null texts score as empty; no labels drop none."""
     model = train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    return drop_low_quality(docs, model)
+    return in_large_files(drop_low_quality(docs, model))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group. Null and blank texts are one group; repeats count once."""
-    return drop_near_duplicates(docs)
+    return in_large_files(drop_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Those without words stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return in_large_files(drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret and `n_chars` counted anew. Null texts stay null."""
-    redacted = redact_secrets(docs)
+    redacted = in_large_files(redact_secrets(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
@@ -45,7 +46,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document in a sequence, with its `token_ids`. A null text is just the end token."""
-    return piece_report(pack_documents(docs, Tokenizer()))
+    return in_large_files(piece_report(pack_documents(docs, Tokenizer())))
 
 
 STAGES = [
