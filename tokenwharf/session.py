@@ -36,6 +36,13 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings that nobody has chosen. They stay, for results that run later."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
