@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenwharf.operators.sizing import shuffle_partitions
-from tokenwharf.session import overridden
+from tokenwharf.session import overridden, set_defaults
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+_BATCH_BYTES = 2**22
 _GROUP_BYTES = 2**19
 _BLOCK_VALUES = 2048
 _BLOCKS = "block int, values binary"
@@ -24,9 +24,7 @@ def use_small_batches() -> None:
 
     Spark's default is ten thousand rows or 64 MB, of which either side of a task holds several copies outside the heap.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    set_defaults(SparkSession.active(), {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
 
 
 def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
