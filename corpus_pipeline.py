@@ -16,29 +16,32 @@ from tokenwharf.llm.queries import piece_report, read_table, training_labels
 from tokenwharf.llm.secret_scan import redact_secrets
 from tokenwharf.llm.simhash import drop_near_duplicates
 from tokenwharf.llm.tokenizer import Tokenizer
-from tokenwharf.session import build_session
+from tokenwharf.session import build_session, set_defaults
 from tokenwharf.sources.storage import Scratch, working_tables
 
+# A task holds a whole row group and batch, and texts make wide rows. Small groups also let large files be split.
+STORAGE_DEFAULTS = {"parquet.block.size": str(2**23), "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Null texts score as empty; no labels drop none."""
     model = train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    return in_large_files(drop_low_quality(docs, model))
+    return _for_storing(drop_low_quality(docs, model))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group. Null and blank texts are one group; repeats count once."""
-    return in_large_files(drop_near_duplicates(docs))
+    return _for_storing(drop_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Those without words stay."""
-    return in_large_files(drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    return _for_storing(drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret and `n_chars` counted anew. Null texts stay null."""
-    redacted = in_large_files(redact_secrets(docs))
+    redacted = _for_storing(redact_secrets(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
@@ -46,7 +49,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document in a sequence, with its `token_ids`. A null text is just the end token."""
-    return in_large_files(piece_report(pack_documents(docs, Tokenizer())))
+    return _for_storing(piece_report(pack_documents(docs, Tokenizer())))
 
 
 STAGES = [
@@ -67,6 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _for_storing(result: DataFrame) -> DataFrame:
+    """Whoever stores a stage's result gets large files of small row groups, unless the session says otherwise."""
+    set_defaults(result.sparkSession, STORAGE_DEFAULTS)
+    return in_large_files(result)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
