@@ -156,15 +156,15 @@ def test_long_chain_is_followed_to_its_end_and_a_late_shortcut_counts(spark):
     assert_same_rows(traces_of(spark, [*moves, ("t", ZERO, "a500", 2000, 0), ("t", None, "x", 1, 1)]), expected)
 
 
-@pytest.mark.parametrize("slices", [4, 12, 36])
-def test_passes_over_a_chain_do_not_grow_with_its_slices(spark, monkeypatch, slices):
+@pytest.mark.parametrize(("slices", "instalments"), [(4, 1), (12, 1), (36, 1), (36, 2)])
+def test_passes_over_a_chain_do_not_grow_with_its_slices(spark, monkeypatch, slices, instalments):
     passes, swept = [], tracing._swept
     monkeypatch.setattr(tracing, "_swept", lambda *arguments: passes.append(1) or swept(*arguments))
     parties = [ZERO, *[f"a{number}" for number in range(1, 241)]]
-    moves = [("t", *pair, block, 0) for block, pair in enumerate(pairwise(parties), start=1)]
+    moves = [("t", *pair, block, n) for block, pair in enumerate(pairwise(parties), 1) for n in range(instalments)]
     traces = traces_of(spark, [*moves, ("t", "stranger", "a100", 1, 1)], slices)
     assert_same_rows(traces, [("t", f"a{number}", number, number) for number in range(1, 241)])
-    assert len(passes) <= 3
+    assert len(passes) <= 2 + instalments
 
 
 @pytest.mark.parametrize("slices", [1, 9])
@@ -175,7 +175,7 @@ def test_traces_match_brute_force_around_hubs_and_relays(spark, without_broadcas
         block = draw.randrange(-50, 50)
         for pair in pairwise([*stops, draw.choice(["hub", "a", "b", f"w{draw.randrange(60)}-2"])]):
             block += draw.choice([-1, 0, 1, 1, 2, 2, 3, 5])
-            moves.append(("t", *pair, block, draw.randrange(2)))
+            moves += [("t", *pair, block + delay, draw.randrange(2)) for delay in [0, -3, 40][: 1 + walk % 3]]
     assert_same_rows(traces_of(spark, moves, slices), brute_force_traces(set(moves)))
 
 

@@ -69,31 +69,38 @@ def _links(transfers: DataFrame) -> DataFrame:
 def _with_shortcuts(links: DataFrame, slices: int, scratch: Scratch) -> DataFrame:
     """The same chains, with every relay of a popular token linked straight to the head of its stretch.
 
-    A relay receives the token just once, so all chains through it take that one link. Each step joins a relay's
-    link to that of its sender, which halves the stretches; a link that was sent too early leads nowhere.
+    A relay gets the token from one sender only. Each step joins a relay's earliest link to that of its sender, which
+    halves the stretches; a link that was sent too early leads nowhere. Where every relay of a stretch received just
+    once, the shortcut is the `only_way`, and takes the place of the original link.
     """
     popular = links.groupBy("token_address").count().where(F.col("count") * slices > 2 * links.count())
     if (popular := scratch.keep(popular.drop("count"))).isEmpty():
         return links
+    source = F.struct("sender")
     by_receiver = _only(links, popular).groupBy(_HOLDING)
-    receipts = by_receiver.agg(F.count("*").alias("count"), F.max(F.struct("*")).alias("link"))
-    relays = scratch.keep(receipts.where(F.col("count") == 1).select("link.*"))
-    others = scratch.keep(lookup(links, relays.select(_HOLDING), _HOLDING, "left_anti"))
+    receipts = by_receiver.agg(
+        F.min(F.struct("sent", "sender", "received", "hops")).alias("earliest"),
+        (F.min(source) == F.max(source)).alias("is_relay"),
+        (F.count("*") == 1).alias("only_way"),
+    )
+    relays = scratch.keep(receipts.where("is_relay").select(*_HOLDING, "earliest.*", "only_way"))
 
     before = F.col("before")
     extended = {
         "sender": F.when(before.isNull(), F.col("sender")).otherwise(before.sender),
         "sent": F.coalesce(before.sent, "sent"),
         "hops": F.coalesce(before.hops, F.lit(0)) + F.col("hops"),
+        "only_way": F.coalesce(before.only_way, F.lit(True)) & F.col("only_way"),
         "is_extended": before.isNotNull(),
     }
     while True:
-        feeding = relays.select(*_HOLDING, F.struct("sender", "sent", "received", "hops"))
+        feeding = relays.select(*_HOLDING, F.struct("sender", "sent", "received", "hops", "only_way"))
         joined = lookup(relays, feeding.toDF("token_address", "sender", "before"), ["token_address", "sender"], "left")
         in_time = joined.where(before.isNull() | (before.received < F.col("sent")))
         relays = scratch.supersede(relays, in_time.withColumns(extended).drop("before"))
         if relays.where("is_extended").isEmpty():
-            return others.unionByName(relays.drop("is_extended"))
+            others = lookup(links, relays.where("only_way").select(_HOLDING), _HOLDING, "left_anti")
+            return scratch.supersede(relays, others.unionByName(relays.select(links.columns)))
 
 
 def _swept(links: DataFrame, slices: int) -> DataFrame:
