@@ -67,7 +67,7 @@ def round_trips(transfers: DataFrame, within: timedelta = timedelta(hours=24)) -
     returned_at = F.when(upward, F.col("next_down")).otherwise(F.col("next_up"))
     return (
         lookup(moves, timeline, [*_ROUTE, "moment"])
-        .where(F.timestamp_diff("MICROSECOND", timestamp, returned_at) <= within // timedelta.resolution)
+        .where(returned_at - timestamp <= within)
         .select(*transfers.columns, returned_at.alias("returned_at"))
     )
 
@@ -97,11 +97,11 @@ def airdrops(transfers: DataFrame, pause: timedelta = timedelta(hours=1), min_re
 def _burst_starts(deliveries: DataFrame, pause_micros: int) -> DataFrame:
     """For each slot of a sender, when the burst that it belongs to `started_at`."""
     in_order = Window.partitionBy(_SENDER).orderBy("slot")
-    rest = F.timestamp_diff("MICROSECOND", F.lag("latest").over(in_order), "earliest")
+    rest = F.col("earliest") - F.lag("latest").over(in_order)
     return (
         deliveries.groupBy(*_SENDER, "slot")
         .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
-        .withColumn("opening", F.when(rest <= pause_micros, None).otherwise(F.col("earliest")))
+        .withColumn("opening", F.when(rest <= timedelta(microseconds=pause_micros), None).otherwise(F.col("earliest")))
         .select(*_SENDER, "slot", F.max("opening").over(in_order).alias("started_at"))
     )
 
