@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.operators.sizing import broadcast_threshold, fits_broadcast, input_bytes, shuffle_partitions
+from tokenwharf.sources.storage import unique_name
 
-_SLICE = "_slice"
+_SLICE = unique_name("_slice")
 # Slices are hashed to tasks, so they must be much smaller than a task's share to even out.
 _SLICES_PER_TASK = 16
 # This much input per task gives a hot key some thousand rows in the sample.
