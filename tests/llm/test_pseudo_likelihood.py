@@ -1,20 +1,21 @@
 """The masked model gives true probabilities, learns from both sides, and scores every word."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, word
 from tokenwharf.llm import queries
-from tokenwharf.llm.pseudo_likelihood import Training, score_pseudo_likelihood, train_masked_model
+from tokenwharf.llm.pseudo_likelihood import Training, count_words, score_pseudo_likelihood, train_masked_model
 from tokenwharf.llm.window_network import Shape, WindowNetwork
 from tokenwharf.llm.words import split_words
 
 TINY = Shape(radius=1, embedding=3, hidden=4, classes=3, members=2)
-QUICK = Training(Shape(classes=4, members=8), buckets=2**12, batch=64, epochs=2, merges=2)
+QUICK = Training(Shape(classes=4, members=8), common_words=2**12, batch=64, epochs=2, merges=2)
 
 
 def paired_words(seed, count):
@@ -23,6 +24,10 @@ def paired_words(seed, count):
     return [" ".join(f"open{kind} close{kind}" for kind in draw.choices(range(10), k=40)) for _ in range(count)]
 
 
+def hashes(text):
+    return split_words([text.encode()], np.uint64).hashes.view(np.int64).tolist()
+
+
 def per_word(scored):
     rows = scored.collect()
     return sum(row.pseudo_log_likelihood for row in rows) / sum(row.n_tokens for row in rows)
@@ -58,15 +63,35 @@ def test_unseen_words_are_predicted_from_both_sides(spark, model):
     assert per_word(score_pseudo_likelihood(documents(spark, enumerate(scrambled)), model)) < -3
 
 
-def test_score_is_the_sum_over_words_masked_one_by_one(model):
-    text, edge = b"open1 close1, novel open2", [model.shape.symbols] * 2
-    buckets = split_words([text]).hashes % QUICK.buckets
-    padded, network = np.array([*edge, *model.symbols[buckets], *edge]), WindowNetwork(model.shape, model.parameters)
-    windows = [padded[start : start + 5] for start in range(len(buckets))]
-    terms = [network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0] for window in windows]
-    counts, sums = model.score([b"close3", text, b"open4"])
-    assert (counts[1], sums[1]) == (5, pytest.approx(sum(terms) + model.log_shares[buckets].sum(), rel=1e-4))
-    assert np.exp(model.log_shares[model.symbols == 0]).sum() == pytest.approx(1, abs=1e-4)
+def test_every_word_keeps_its_own_count_however_many_there_are(spark):
+    texts = [" ".join(f"w{number}" for number in range(0, 1_200_000, step)) for step in (1, 2, 4)]
+    counts = count_words(documents(spark, [*enumerate(texts), (3, None), (4, " ")]))
+    by_count = counts.toDF("word", "occurrences").groupBy("occurrences").count()
+    assert_same_rows(by_count, [(1, 600_000), (2, 300_000), (3, 300_000)])
+
+
+@pytest.mark.parametrize("common_words", [1, 200, 2**20], ids=["all joined", "some joined", "none joined"])
+def test_score_is_the_sum_over_words_masked_one_by_one(spark, without_broadcast, common_words):
+    draw = random.Random(2)
+    seen = [" ".join(word(draw) for _ in range(60)) for _ in range(30)]
+    model = train_masked_model(documents(spark, enumerate(seen)), replace(QUICK, common_words=common_words, epochs=1))
+    shape, predictor = QUICK.shape, model.predictor
+    network = WindowNetwork(shape, predictor.parameters)
+    symbol_of = dict(zip(predictor.words.tolist(), predictor.symbols.tolist()))
+    rare = Counter(each for each in hashes(" ".join(seen)) if not symbol_of.get(each))
+
+    def brute_force(text):
+        words, edge = hashes(text), [shape.symbols] * 2
+        padded = np.array([*edge, *(symbol_of.get(each, 0) for each in words), *edge])
+        windows = [padded[start : start + 5] for start in range(len(words))]
+        terms = [network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0] for window in windows]
+        shares = [rare.get(each, 1) / (rare.total() + 1) for each in words if not symbol_of.get(each)]
+        return sum(terms) + np.log(shares).sum()
+
+    texts = [*seen[:5], seen[0], "ka novel lo novel"]
+    scored = score_pseudo_likelihood(documents(spark, [(7, text) for text in texts]), model).collect()
+    expected = pytest.approx(sorted(map(brute_force, texts)), rel=1e-5)
+    assert sorted(row.pseudo_log_likelihood for row in scored) == expected
 
 
 def test_odd_rows_are_learned_from_and_scored_whole(spark):

@@ -1,24 +1,33 @@
 """Score documents by masked pseudo-likelihood (Besag 1975; Salazar et al. 2020).
 
 Every word in turn is masked and predicted from its neighbours on both sides, and the logarithms of these chances
-are added up. The model is learned from all words of the corpus itself.
+are added up. The model is learned from all words of the corpus itself. Its network has a symbol for each of the
+most frequent words, and one for all others, whose chance is divided among them by their counts in the corpus.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenwharf.llm.tasks import share, sum_over_tasks, text_groups
+from tokenwharf.llm.files import as_summary, in_large_files
+from tokenwharf.llm.tasks import in_groups, share, sum_over_tasks, text_groups, use_small_batches
 from tokenwharf.llm.window_network import Shape, WindowNetwork
 from tokenwharf.llm.words import split_words
+from tokenwharf.operators.skew import lookup
+from tokenwharf.sources.storage import materialize
 
 _RARE = 0
+_UNCOMMON = -1
 _SCORED_AT_ONCE = 3000
+_COUNTED_AT_ONCE = 2**22
+_PREDICTED = "doc_id bigint, n_tokens bigint, predicted double, uncommon array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -27,14 +36,14 @@ class Training:
 
     Attributes:
         shape: the sizes of the network.
-        buckets: words are told apart by so many hash values.
+        common_words: a word is common if it is at least one in so many, which is thus the most that are broadcast.
         epochs: how often every word is learned from.
         merges: an epoch is cut into so many portions, and the tasks' networks are averaged after each.
         batch: the words per step of AdaGrad.
     """
 
     shape: Shape = Shape()
-    buckets: int = 2**20
+    common_words: int = 2**20
     epochs: int = 1
     merges: int = 3
     batch: int = 3000
@@ -43,12 +52,13 @@ class Training:
 
 
 class _Examples(NamedTuple):
-    """The symbols of some texts, with a margin around each text; and each word's place there, text and bucket."""
+    """The symbols of some texts, with a margin around each text; and each word's place there, text, hash and rank."""
 
     symbols: np.ndarray
     places: np.ndarray
     texts: np.ndarray
-    buckets: np.ndarray
+    words: np.ndarray
+    ranks: np.ndarray
     radius: int
 
     def masked(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,103 +68,144 @@ class _Examples(NamedTuple):
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network, and by word bucket the `symbols` that it knows them as.
+class Predictor:
+    """The part of a model that every task holds: the network, and the common `words` by falling count.
 
-    The most frequent words have a symbol each. All others share one, whose chance is divided among them by their
-    smoothed counts in the corpus; `log_shares` has the logarithm of each word's part.
+    By a word's rank there, `symbols` has its symbol and `log_shares` the logarithm of its part of that symbol's
+    chance. Their last entry is for any other word, taken to occur once.
     """
 
     shape: Shape
     parameters: np.ndarray
+    words: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
 
     def examples(self, texts: Sequence[bytes]) -> _Examples:
-        words, radius = split_words(texts), self.shape.radius
-        buckets = (words.hashes % len(self.symbols)).astype(np.intp)
-        places = np.arange(len(buckets)) + radius * (words.texts + 1)
-        symbols = np.full(len(buckets) + radius * (len(texts) + 1), self.shape.symbols, self.symbols.dtype)
-        symbols[places] = self.symbols[buckets]
-        return _Examples(symbols, places, words.texts, buckets, radius)
-
-    def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words, and the sum of their conditional log-probabilities."""
+        found, radius = split_words(texts, np.uint64), self.shape.radius
+        words = found.hashes.view(np.int64)
+        ranks = self._ranks.get_indexer(words)
+        places = np.arange(len(words)) + radius * (found.texts + 1)
+        symbols = np.full(len(words) + radius * (len(texts) + 1), self.shape.symbols, self.symbols.dtype)
+        symbols[places] = self.symbols[ranks]
+        return _Examples(symbols, places, found.texts, words, ranks, radius)
+
+    def score(self, texts: Sequence[bytes]) -> pa.RecordBatch:
+        """Each text's `n_tokens`, the sum of their `predicted` log-probabilities, and its `uncommon` words."""
         network, examples = WindowNetwork(self.shape, self.parameters), self.examples(texts)
-        scores = self.log_shares[examples.buckets].astype(np.float64)
+        scores = self.log_shares[examples.ranks].astype(np.float64)
         for start in range(0, len(scores), _SCORED_AT_ONCE):
             some = slice(start, start + _SCORED_AT_ONCE)
             scores[some] += network.log_probabilities(*examples.masked(examples.places[some]))
-        sums = np.bincount(examples.texts, scores, len(texts)).astype(np.float64)
-        return np.bincount(examples.texts, minlength=len(texts)), sums
+        uncommon = examples.ranks == _UNCOMMON
+        offsets = np.searchsorted(examples.texts[uncommon], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.record_batch(
+            {
+                "n_tokens": np.bincount(examples.texts, minlength=len(texts)),
+                "predicted": np.bincount(examples.texts, scores, len(texts)).astype(np.float64),
+                "uncommon": pa.ListArray.from_arrays(offsets, examples.words[uncommon]),
+            }
+        )
+
+    @cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.words)
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A `predictor` of bounded size, and the stored `counts` of all words, which grow with the corpus."""
+
+    predictor: Predictor
+    counts: DataFrame
+
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """Every distinct `word` of all texts, as a 64-bit hash, with its `count`. Tasks add up their own words first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = (split_words(group, np.uint64).hashes for batch in batches for group in text_groups(batch["text"]))
+        for some in in_groups(hashes, len, _COUNTED_AT_ONCE):
+            counted = pa.array(np.concatenate(some).view(np.int64)).value_counts()
+            yield pa.record_batch(counted.flatten(), ["word", "count"])
+
+    use_small_batches()
+    by_task = documents.select("text").mapInArrow(count, "word bigint, count bigint")
+    return by_task.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def train_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all documents, and then learn from each of them.
 
     Every task trains a copy of the network on its own rows, and the copies are averaged by their numbers of words
-    (McDonald, Hall and Mann 2010). No text is shuffled, only networks, and a repeated task repeats its result. The
-    model depends slightly on how the input is split. Repeated rows count as often as they occur, null texts have
-    no words, and without any words the model stays untrained.
+    (McDonald, Hall and Mann 2010). No text is shuffled, only counts and networks, and a repeated task repeats its
+    result. The model depends slightly on how the input is split. Repeated rows count as often as they occur, null
+    texts have no words, and without any words the model stays untrained.
     """
-    model = _untrained(_word_counts(documents.select("text"), training.buckets), training)
-    squares = np.ones_like(model.parameters)
+    counts = materialize(in_large_files(count_words(documents)))
+    predictor = _untrained(counts, training)
+    squares = np.ones_like(predictor.parameters)
     portion = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.merges))
     for step in range(training.epochs * training.merges):
         texts = documents.where(portion == step % training.merges).select("text")
-        model, squares = _train_portion(texts, model, squares, replace(training, seed=training.seed + step))
-    return model
+        predictor, squares = _train_portion(texts, predictor, squares, replace(training, seed=training.seed + step))
+    return MaskedModel(predictor, counts)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`, without a shuffle.
+    """Each row's `doc_id`, `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`.
+
+    Tokens are words and runs of punctuation, all of which are scored; one that the model never saw counts as seen
+    once. No text is shuffled: only the uncommon words are, to meet their counts, with hot ones salted.
 
-    Tokens are words and runs of punctuation, all of which are scored. A null or blank text has none, a
-    log-likelihood of 0 and a null perplexity. Null ids and repeated rows are scored like any other.
+    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Null ids and repeated rows are
+    scored like any other, and other columns are ignored.
     """
-    shared = share(documents.sparkSession, model)
+    shared = share(documents.sparkSession, model.predictor)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            counts, sums = map(np.concatenate, zip(*map(shared.value.score, text_groups(batch["text"]))))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "pseudo_log_likelihood": sums})
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    scored = texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, pseudo_log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
-
-
-def _word_counts(texts: DataFrame, buckets: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for group in text_groups(batch["text"]):
-                np.add.at(counts, split_words(group).hashes % buckets, 1)
-        return counts
-
-    return sum_over_tasks(texts, count, buckets, np.int64)
-
-
-def _untrained(counts: np.ndarray, training: Training) -> MaskedModel:
-    shape = training.shape
-    frequent = np.argsort(-counts, kind="stable")[: shape.symbols - 1]
+            scores = pa.concat_batches([shared.value.score(group) for group in text_groups(batch["text"])])
+            yield scores.add_column(0, "doc_id", batch["doc_id"])
+
+    predicted = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(predict, _PREDICTED)
+    # Ids may repeat, so rows get numbers, which are stable because they are stored.
+    rows = materialize(as_summary(predicted).withColumn("row", F.monotonically_increasing_id()))
+    uncommon = rows.select("row", F.explode("uncommon").alias("word"))
+    counted = lookup(uncommon, model.counts.where(F.col("count") > 1), "word")
+    # Decimals add up to the same in any order.
+    gains = counted.groupBy("row").agg(F.sum(F.log("count").cast("decimal(8, 6)")).cast("double").alias("gain"))
+    total = F.col("predicted") + F.coalesce("gain", F.lit(0.0))
+    return rows.join(gains, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def _untrained(counts: DataFrame, training: Training) -> Predictor:
+    shape, total = training.shape, counts.agg(F.sum("count")).first()[0] or 0
+    common = counts.where(F.col("count") >= -(-total // training.common_words)).toArrow()
+    ranked = common.sort_by([("count", "descending"), ("word", "ascending")])
+    occurrences = np.append(ranked["count"].to_numpy(), 1)
     # Words seen once stay rare even if symbols are left, so that the network learns how often a new word comes.
-    frequent = frequent[counts[frequent] > 1]
-    symbols = np.full(len(counts), _RARE, np.min_scalar_type(shape.symbols))
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
+    frequent = min(shape.symbols - 1, np.count_nonzero(occurrences > 1))
+    symbols = np.full(len(occurrences), _RARE, np.min_scalar_type(shape.symbols))
+    symbols[:frequent] = np.arange(1, frequent + 1)
 
-    is_rare, smoothed = symbols == _RARE, counts + 0.1
-    log_shares = np.zeros(len(counts), np.float32)
-    log_shares[is_rare] = np.log(smoothed[is_rare] / smoothed[is_rare].sum())
-    network = WindowNetwork.untrained(shape, np.bincount(symbols, counts, shape.symbols), training.seed)
-    return MaskedModel(shape, network.parameters, symbols, log_shares)
+    by_symbol = np.bincount(symbols, occurrences, shape.symbols)
+    by_symbol[_RARE] = total + 1 - occurrences[:frequent].sum()
+    log_shares = np.log(occurrences / by_symbol[symbols]).astype(np.float32)
+    network = WindowNetwork.untrained(shape, by_symbol, training.seed)
+    return Predictor(shape, network.parameters, ranked["word"].to_numpy(), symbols, log_shares)
 
 
 def _train_portion(
-    texts: DataFrame, model: MaskedModel, squares: np.ndarray, training: Training
-) -> tuple[MaskedModel, np.ndarray]:
-    """The model and AdaGrad's sums of squared gradients, averaged after each task has gone through its texts."""
-    shared = share(texts.sparkSession, (model, squares))
+    texts: DataFrame, predictor: Predictor, squares: np.ndarray, training: Training
+) -> tuple[Predictor, np.ndarray]:
+    """The network and AdaGrad's sums of squared gradients, averaged after each task has gone through its texts."""
+    shared = share(texts.sparkSession, (predictor, squares))
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         start, own_squares = shared.value[0], shared.value[1].copy()
@@ -172,6 +223,6 @@ def _train_portion(
     total = sum_over_tasks(texts, train, 1 + 2 * len(squares), np.float32)
     shared.unpersist()
     if not total[0]:
-        return model, squares
+        return predictor, squares
     parameters, squares = (total[1:] / total[0]).astype(np.float32).reshape(2, -1)
-    return replace(model, parameters=parameters), squares
+    return replace(predictor, parameters=parameters), squares

@@ -115,7 +115,7 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float
 def ngram_features(texts: Sequence[bytes]) -> list[np.ndarray]:
     """For each text, the ascending numbers of the features that it has."""
     words, found = split_words(texts), []
-    for symbols, lengths in ((words.hashes, _WORD_NGRAMS), (_shapes(words), _SHAPE_NGRAMS)):
+    for symbols, lengths in ((scramble(words.hashes), _WORD_NGRAMS), (_shapes(words), _SHAPE_NGRAMS)):
         hashes = np.zeros(len(symbols) + 1, np.uint32)
         for length in range(1, max(lengths) + 1):
             hashes = scramble(hashes[:-1] * np.uint32(31) + symbols[length - 1 :])

@@ -10,8 +10,8 @@ _BLANK, _MARK, _LETTER = range(3)
 _KIND_OF_BYTE = bytes(
     _BLANK if byte <= ord(" ") else _MARK if chr(byte) in string.punctuation else _LETTER for byte in range(256)
 )
-# An odd base, so that its powers can be inverted modulo 2^32.
-_BASE = 0x9E3779B1
+# Odd bases, so that their powers can be inverted modulo 2^32 and 2^64.
+_BASES = {np.uint32: 0x9E3779B1, np.uint64: 0x9E3779B97F4A7C15}
 
 
 class Words(NamedTuple):
@@ -23,7 +23,7 @@ class Words(NamedTuple):
     texts: np.ndarray
 
 
-def split_words(texts: Sequence[bytes]) -> Words:
+def split_words(texts: Sequence[bytes], hash_type: type = np.uint32) -> Words:
     """A word is a run of ASCII punctuation, or of other visible characters. Case is kept."""
     joined = b" ".join([b"", *texts, b""])
     data, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
@@ -32,13 +32,14 @@ def split_words(texts: Sequence[bytes]) -> Words:
     before, last = run_ends[runs], run_ends[runs + 1]
 
     # A word's polynomial hash is a difference of two prefix sums, shifted so that its position does not matter.
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint32), dtype=np.uint32)
-    sums = np.cumsum(data * powers, dtype=np.uint32)
-    hashes = (sums[last] - sums[before]) * powers[::-1][before] * np.uint32(pow(_BASE, -len(data), 2**32))
+    base, modulus = _BASES[hash_type], np.iinfo(hash_type).max + 1
+    powers = np.cumprod(np.full(len(data), base, hash_type), dtype=hash_type)
+    sums = np.cumsum(data * powers, dtype=hash_type)
+    hashes = (sums[last] - sums[before]) * powers[::-1][before] * hash_type(pow(base, -len(data), modulus))
 
     text_ends = np.searchsorted(last, np.cumsum([len(text) + 1 for text in texts]))
     owners = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=0))
-    return Words(scramble(hashes), data[before + 1], data[last], owners)
+    return Words(hashes, data[before + 1], data[last], owners)
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
