@@ -2,7 +2,7 @@
 
 import logging
 import shutil
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -140,8 +140,8 @@ def test_stop_with_a_day_deleted_loses_no_row(make_site, mode):
 
 def test_stop_between_two_appended_files_neither_loses_nor_doubles(make_site):
     site = make_site(loaded_transfers=BEFORE)
-    # The first move publishes the commit, and the second brings the first day's file.
-    with killed_at(Location, "move_to", call=3):
+    # The first move publishes the commit, the second takes the turn, and the third brings the first day's file.
+    with killed_at(Location, "move_to", call=4):
         load(site, BATCH, "append")
     assert site.spark.read.parquet(site.target.location.path).count() == len(BEFORE) + 1
     assert_same_rows(site.target.read(), values(AFTER["append"]))
@@ -170,6 +170,21 @@ def test_later_of_two_overlapping_commits_is_refused_and_can_be_repeated(make_si
     assert_same_rows(site.target.read(), values([SAME_DAY, first, second]))
 
 
+def test_load_that_starts_while_a_commit_is_applied_is_not_overwritten_by_it(make_site, monkeypatch):
+    site, overwrite, second = make_site(loaded_transfers=[SAME_DAY, SAME_ENTRY]), Target._overwrite_days, []
+
+    def slow_overwrite(target, rows):
+        if not second:
+            second.append(pool.submit(load, site, [staged(block_timestamp=at(hours=2))]))
+            wait(second, timeout=8)
+        overwrite(target, rows)
+
+    monkeypatch.setattr(Target, "_overwrite_days", slow_overwrite)
+    with ThreadPoolExecutor(1) as pool:
+        assert load(site, [staged()]).outcome is second[0].result().outcome is Outcome.LOADED
+    assert_same_rows(site.target.read(), values([SAME_DAY, stored(), stored(block_timestamp=at(hours=2))]))
+
+
 def test_exactly_one_of_many_simultaneous_claims_wins(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
         for attempt in range(10):

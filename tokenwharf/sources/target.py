@@ -4,7 +4,7 @@ Parquet tables have no transactions, and a stop in the middle of an `INSERT OVER
 change first writes its rows to a load buffer, then commits by publishing one small file, and only then
 touches the table. A stop before the commit changes nothing. After it, `read` already shows the whole change
 and the next writer finishes the work. Commits are numbered, and of two changes that were opened on the same
-state only the first gets the next number; the other is refused.
+state only the first gets the next number; the other is refused. Only one writer at a time applies a commit.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tokenwharf.functions.days import Days, among_days, as_date, block_date, tim
 from tokenwharf.functions.limits import NARROW, WIDE, Limits, limited_texts
 from tokenwharf.schemas import TARGET
 from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_name
+from tokenwharf.sources.turns import own_turn
 
 _COMMIT_FILE = "_commit.json"
 _APPENDED = "appended"
@@ -151,7 +152,7 @@ class Target:
     def recover(self) -> int:
         """Finish a change that stopped after its commit, and return the number of commits that the table holds.
 
-        That change's buffer then lies idle, and may be cleared away.
+        That change's buffer then lies idle, and may be cleared away. A writer that is still at work is waited for.
         """
         version = self._version()
         if commit := self._unfinished(version):
@@ -205,16 +206,20 @@ class Target:
         return rows.where(among_days(block_date(), _days(commit.filled + commit.extended)))
 
     def _apply(self, commit: _Commit) -> None:
-        """Carry a committed change into the table, unless the next writer has done so. Every step can be repeated."""
-        if (self._receipts / commit.receipt).exists():
-            return
-        if commit.filled:
-            self._overwrite_days(self._committed_rows(commit))
-        for day in _days(commit.emptied):
-            self._empty_day(day)
-        if commit.extended:
-            self._adopt_files(self.buffers / commit.buffer / _APPENDED, _days(commit.extended))
-        (self._receipts / commit.receipt).write_json(asdict(commit))
+        """Carry a committed change into the table, unless another writer has done so. Every step can be repeated.
+
+        Writers take turns, or else the slower of two would write this change over the faster one's next.
+        """
+        with own_turn(self._commits / "turns" / commit.buffer):
+            if (self._receipts / commit.receipt).exists():
+                return
+            if commit.filled:
+                self._overwrite_days(self._committed_rows(commit))
+            for day in _days(commit.emptied):
+                self._empty_day(day)
+            if commit.extended:
+                self._adopt_files(self.buffers / commit.buffer / _APPENDED, _days(commit.extended))
+            (self._receipts / commit.receipt).write_json(asdict(commit))
 
     def _overwrite_days(self, rows: DataFrame) -> None:
         _by_day(rows).write.insertInto(self.name, overwrite=True)
