@@ -5,6 +5,7 @@ little-endian ids per slot, and `shard-<n>.idx` with each slot's sequence id and
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from dataclasses import asdict, dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +154,13 @@ def read_slots(uri: str, first_slot: int = 0, end_slot: int | None = None) -> It
         slot = shard_end
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow wants it. Hadoop escapes nothing in its paths, and has schemes of its own for S3."""
+    if uri.startswith("file:"):
+        return "/" + uri.removeprefix("file:").lstrip("/")
+    return quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@") if "://" in uri else uri
+
+
 def _inspect(records: DataFrame) -> Row:
     digest = F.sum(F.xxhash64("sequence_id", "token_ids").cast("decimal(38, 0)")) % 2**62
     figures = records.agg(
@@ -227,8 +236,7 @@ def _published(files: FileSystem, path: str) -> Iterator[BinaryIO]:
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop does not escape the paths in its URIs, so a local one is taken as a plain path.
-    return FileSystem.from_uri("/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else uri)
+    return FileSystem.from_uri(arrow_uri(uri))
 
 
 def _shard_path(folder: str, shard: int) -> str:
