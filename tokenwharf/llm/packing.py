@@ -1,7 +1,7 @@
 """Pack documents, in order, into training sequences that end where a document or a sentence does."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -23,6 +23,9 @@ _PACKED = (
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, offset: bigint, doc_tokens: bigint>>"
 )
 _RUNS_PER_TASK = 4
+# So many characters are tokenised together. A document counts for some more, which bounds a group of empty ones.
+_ENCODED_AT_ONCE = 2**23
+_DOCUMENT_CHARS = 64
 # Snappy hardly shrinks token ids.
 _STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
 
@@ -122,10 +125,8 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: in
 
 def _pack_runs(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, packing: Packing) -> Iterator[pa.RecordBatch]:
     rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-    end = np.array([packing.end_id], np.uint32)
     for run, members in groupby(rows, key=itemgetter(0)):
-        encoded = ((doc_id, np.concatenate([tokenizer.encode(text), end])) for _, doc_id, text in members)
-        done = 0
+        encoded, done = _encoded(members, tokenizer, packing.end_id), 0
         for block in in_groups(encoded, lambda document: len(document[1]), packing.block_tokens):
             doc_ids, documents = zip(*block)
             ids, bounds = np.concatenate(documents), np.cumsum([0, *map(len, documents)])
@@ -143,6 +144,14 @@ def _pack_runs(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, packing:
             done += len(stored)
 
 
+def _encoded(rows: Iterable[list], tokenizer: Tokenizer, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each row's `doc_id`, and its text's ids closed by the end token."""
+    end = np.array([end_id], np.uint32)
+    for group in in_groups(rows, lambda row: len(row[-1]) + _DOCUMENT_CHARS, _ENCODED_AT_ONCE):
+        _, doc_ids, texts = zip(*group)
+        yield from ((doc_id, np.concatenate([ids, end])) for doc_id, ids in zip(doc_ids, tokenizer.encode_all(texts)))
+
+
 def _allowed_cuts(ids: np.ndarray, bounds: np.ndarray, tokenizer: Tokenizer, packing: Packing) -> tuple[list, list]:
     """The positions at which a sequence may end, never more than a window apart, and their penalties."""
     penalties = np.full(len(ids) + 1, -1, np.int32)

@@ -3,11 +3,12 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import tokenizers
 
@@ -18,6 +19,10 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # No piece of that split reaches from a visible character into a following space.
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 _CHUNK_CHARS = 2**14
+# A space before a visible character opens a piece whatever precedes it, so such words keep their ids in any order.
+_WORD_START = re.compile(r" (?=\S)")
+# The first UTF-8 bytes that prove a character to be no white space, of which U+3000 is the last.
+_OPENS_VISIBLE = ~np.isin(range(256), [char.encode()[0] for char in map(chr, range(0x3001)) if char.isspace()])
 
 _FULL_STOP = re.compile(r"""[.!?…]["'”’)\]]*\Z""")
 _HARD_STOP = re.compile(r"[\n。！？]\Z")
@@ -44,7 +49,7 @@ class Tokenizer:
         self._opens_word = np.array([self._ranks is None or piece[:1].isspace() for piece in pieces])
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_general", "_fast")}
+        return {name: value for name, value in vars(self).items() if name not in ("_general", "_fast", "_lengths")}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The unsigned 32-bit ids of a whole text, with no token added. A null text has none."""
@@ -52,12 +57,40 @@ class Tokenizer:
             return self._encode_generally(text or "")
         return np.concatenate([self._encode_chunk(chunk) for chunk in _chunks(text or "")])
 
+    def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """What `encode` gives for each text, but every distinct word is tokenised once. Best on a few megabytes."""
+        if self._ranks is None or not texts:
+            return [self.encode(text) for text in texts]
+        heads, tails = zip(*(self._split_off_words(text or "") for text in texts))
+        ids = self._encode_words(b"".join(tails))
+        bounds = self._bounds(ids, tails)
+        return [np.concatenate([self.encode(head), own]) for head, own in zip(heads, np.split(ids, bounds[1:-1]))]
+
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The positions between ids that follow a line break, or a full stop before white space."""
         before, after = ids[:-1], ids[1:]
         stops = self._is_full_stop.take(before, mode="clip") & self._opens_word.take(after, mode="clip")
         return np.flatnonzero(stops | self._is_hard_stop.take(before, mode="clip")) + 1
 
+    def _split_off_words(self, text: str) -> tuple[str, bytes]:
+        """A text cut where its first movable word starts. Added tokens break that rule, so their texts stay whole."""
+        first = None if any(token in text for token in self._added) else _WORD_START.search(text)
+        return (text[: first.start()], text[first.start() :].encode()) if first else (text, b"")
+
+    def _encode_words(self, joined: bytes) -> np.ndarray:
+        data = np.frombuffer(joined, np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        offsets = np.r_[0, spaces[_OPENS_VISIBLE[data[spaces + 1]]], len(data)]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = self.encode(b"".join(distinct).decode())
+        return pa.LargeListArray.from_arrays(self._bounds(ids, distinct), ids).take(words.indices).flatten().to_numpy()
+
+    def _bounds(self, ids: np.ndarray, parts: Sequence[bytes]) -> np.ndarray:
+        """The positions among the `ids` of the joined `parts` at which each part starts, and the last one ends."""
+        return np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum([0, *map(len, parts)]), "right")
+
     def _encode_chunk(self, chunk: str) -> np.ndarray:
         # tiktoken knows no added tokens, and its time and stack grow too fast on huge runs without a space.
         if len(chunk) > 2 * _CHUNK_CHARS or any(token in chunk for token in self._added):
@@ -79,6 +112,13 @@ class Tokenizer:
     def _fast(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
 
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        """The number of bytes for which each id stands."""
+        lengths = np.zeros(max(self._ranks.values()) + 1, np.int32)
+        lengths[list(self._ranks.values())] = list(map(len, self._ranks))
+        return lengths
+
 
 def _chunks(text: str) -> Iterator[str]:
     start = 0
