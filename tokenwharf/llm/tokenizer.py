@@ -16,8 +16,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No piece of that split reaches from a visible character into a following space.
-_SAFE_CUT = re.compile(r"(?<=\S) ")
+# No piece of that split reaches from a visible character into a following space or line break.
+_SAFE_CUT = re.compile(r"(?<=\S)[ \r\n]")
 _CHUNK_CHARS = 2**14
 # A space before a visible character opens a piece whatever precedes it, so such words keep their ids in any order.
 _WORD_START = re.compile(r" (?=\S)")
@@ -92,7 +92,7 @@ class Tokenizer:
         return np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum([0, *map(len, parts)]), "right")
 
     def _encode_chunk(self, chunk: str) -> np.ndarray:
-        # tiktoken knows no added tokens, and its time and stack grow too fast on huge runs without a space.
+        # tiktoken knows no added tokens, and its time and stack grow too fast on huge runs without a cut.
         if len(chunk) > 2 * _CHUNK_CHARS or any(token in chunk for token in self._added):
             return self._encode_generally(chunk)
         return self._fast.encode_to_numpy(chunk, disallowed_special=())
@@ -135,7 +135,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         (model.get("type"), splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
         and not (definition["normalizer"] or splitter["add_prefix_space"])
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
     )
     if not is_plain:
         return None
