@@ -7,6 +7,7 @@ from threading import Event
 
 import pytest
 
+import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose
 from tokenwharf.llm import queries
@@ -20,6 +21,7 @@ QUERIES = [
     queries.training_slots,
     queries.chat_perspectives,
     queries.document_shards,
+    corpus_pipeline.run,
 ]
 
 
