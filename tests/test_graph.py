@@ -1,6 +1,7 @@
 """Network algorithms, against brute force on small made-up networks."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 
@@ -115,6 +116,25 @@ def test_a_level_is_swept_until_its_modularity_stops_rising(spark, monkeypatch):
     assert len(levels[0]) > 5 and max(levels[-1]) == levels[-1][0]
 
 
+def test_communities_do_not_depend_on_blocks_and_sweeps_leave_the_edges_in_place(spark, monkeypatch):
+    draw, plans, moved = random.Random(5), [], communities._moved
+    pairs = [tuple(map(str, draw.sample(range(16), 2))) for _ in range(20)] + [("hub", str(n)) for n in range(9)]
+    in_one_block = address_communities(transfers_of(spark, pairs))
+
+    def recording(level, *arguments, **options):
+        result = moved(level, *arguments, **options)
+        plans.append((level, result._jdf.queryExecution().executedPlan().toString()))
+        return result
+
+    monkeypatch.setattr(communities, "_moved", recording)
+    monkeypatch.setattr(communities, "_MAX_BLOCK_EDGES", 14)
+    monkeypatch.setattr(communities, "_HUB_EDGES", 8)
+    assert_same_rows(address_communities(transfers_of(spark, pairs)), in_one_block)
+    assert plans[0][0].width > 3 and plans[0][0].hub_edges is not None
+    without_hubs = [plan for level, plan in plans if level.width > 1 and level.hub_edges is None]
+    assert without_hubs and not any(re.search("Exchange .*ENSURE_REQUIREMENTS", plan) for plan in without_hubs)
+
+
 def brute_force_traces(moves):
     """Relax over pairs of transfers until no chain gets shorter."""
     hops = {move: 1 for move in moves if move[1] == ZERO}

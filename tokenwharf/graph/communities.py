@@ -2,26 +2,47 @@
 
 Unlike label propagation, it weighs links against what size alone would predict, so hubs do not pull the
 whole network into one community.
+
+A level takes dozens of sweeps, so its edges are dealt into blocks once and stay there. A sweep shuffles only the
+labels of the nodes and the volumes of their communities.
 """
 
 import logging
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.totals import sum_where
+from tokenwharf.graph import blocks
 from tokenwharf.graph.components import connected_parts
 from tokenwharf.graph.network import Network, both_ways, relabel, without_loops
-from tokenwharf.operators.skew import HotKeys, lookup
-from tokenwharf.sources.storage import Scratch, materialize
+from tokenwharf.operators.skew import lookup
+from tokenwharf.sources.storage import DENSE_CODEC, Scratch, materialize
 
-_TIE_BREAK = 1e-8
+# There is a block for every core, as long as its share of the edges lies between these bounds.
+_MIN_BLOCK_EDGES, _MAX_BLOCK_EDGES = 200_000, 2_000_000
+# A node with more edges would overload its block, so its options are summed by all tasks together.
+_HUB_EDGES = 2_000_000
 # A smaller change of the modularity is rounding, not a rise.
 _ROUNDING = 1e-9
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A graph in `width` blocks: their `edges`, their `requests` for each other's nodes, and the edges of hubs."""
+
+    width: int
+    edges: DataFrame
+    requests: DataFrame
+    hub_edges: DataFrame | None
+
+
 def address_communities(transfers: DataFrame) -> DataFrame:
     """Each address of the largest connected network, with its `community`, named by its least address.
 
@@ -29,10 +50,13 @@ def address_communities(transfers: DataFrame) -> DataFrame:
     transfers, that stay inside it. Each level moves nodes until the modularity stops rising, and then merges
     every community into one node; levels follow each other as long as they raise it.
     """
-    with Scratch(transfers.sparkSession, "communities") as scratch:
+    with Scratch(transfers.sparkSession, "communities", codec=DENSE_CODEC) as scratch:
         network = Network.of(transfers, scratch, weighted=True)
-        graph, levels = _merge_levels(scratch.keep(_summed(both_ways(network.edges))), scratch)
-        members = _members(network.addresses, levels, scratch)
+        # Ranks compare like the hashes that they stand for, and compress to a third of their size.
+        in_order = network.addresses.select("node").orderBy("node")
+        ranks = scratch.keep(in_order.withColumn("label", F.monotonically_increasing_id()))
+        graph, levels = _merge_levels(scratch.keep(_summed(relabel(network.edges, ranks))), scratch)
+        members = _members(network.addresses, [ranks, *levels], scratch)
         sizes = members.groupBy("node").agg(F.min("address").alias("community"), F.count("*").alias("community_size"))
         communities = _in_main_network(sizes.join(_strengths(graph), "node"), graph, scratch)
         cohesion = (F.col("inside") / F.col("strength")).alias("cohesion")
@@ -60,56 +84,101 @@ def _labels(graph: DataFrame, total: int, scratch: Scratch) -> tuple[DataFrame,
     Moves that are good one by one can be bad together, so the best labels so far are kept. The level ends when a
     sweep in each direction has failed to beat them.
     """
-    # The graph is symmetric, so the same nodes are hubs at both ends of its edges.
-    edges = without_loops(graph).withColumnRenamed("source", "node")
-    hubs = HotKeys.find(edges, ["node"])
-    state = _strengths(graph).select("node", "strength", F.col("node").alias("label"))
-    # Each edge knows the strength of the node that may move along it, which saves every sweep a join.
-    weighed = hubs.join(edges, state.drop("label"))
-    edges = scratch.keep(weighed.withColumnRenamed("node", "mover").withColumnRenamed("target", "node"))
-    best, best_sweep, merits = state, 0, []
-    while (sweep := len(merits)) <= best_sweep + 2:
-        outdated = {state, best}
-        state = scratch.keep(_moved(edges, state.drop("home", "merit"), hubs, total, downward=sweep % 2 == 0))
-        merits.append(state.agg(F.sum("merit")).first()[0])
-        if sweep == 0 or merits[sweep] > merits[best_sweep] + _ROUNDING:
-            best, best_sweep = state, sweep
-        scratch.release(*outdated - {best})
-    scratch.release(edges, state)
+    nodes = scratch.keep(_strengths(graph))
+    with _in_blocks(graph, nodes, scratch) as level:
+        state = scratch.supersede(nodes, _posted(level, nodes.withColumns({"label": nodes.node, "merit": F.lit(0.0)})))
+        best, best_sweep, merits = state, 0, []
+        while (sweep := len(merits)) <= best_sweep + 2:
+            before, outdated = state, {state, best}
+            state = scratch.keep(_posted(level, _moved(level, before, total, downward=sweep % 2 == 0)))
+            merits.append(state.agg(F.sum("merit")).first()[0])
+            if merits[sweep] > merits[best_sweep] + _ROUNDING:
+                best, best_sweep = before, sweep
+            scratch.release(*outdated - {best})
+        labels = scratch.keep(_places(_with_volumes(level, best)).select("node", "label"))
+    scratch.release(best, state)
     log.debug("a level settled after %d sweeps", best_sweep)
-    return best.select("node", best.home.alias("label")), merits[best_sweep] - merits[0]
-
-
-def _moved(edges: DataFrame, state: DataFrame, hubs: HotKeys, total: int, downward: bool) -> DataFrame:
+    return labels, merits[best_sweep] - merits[0]
+
+
+@contextmanager
+def _in_blocks(graph: DataFrame, nodes: DataFrame, scratch: Scratch) -> Iterator[_Level]:
+    """Cache the blocks, partitioned as every sweep needs them. A lost one is read again from its stored copy."""
+    spark, edges = graph.sparkSession, both_ways(graph)
+    size, hubs = nodes.agg(F.sum("edges"), F.collect_list(F.when(nodes.edges > _HUB_EDGES, nodes.node))).first()
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_BLOCK_EDGES))
+    width, is_hub = max(cores, math.ceil(size / _MAX_BLOCK_EDGES)), F.col("source").isin(hubs)
+    dealt = edges.where(~is_hub).mapInArrow(lambda rows: blocks.post_edges(rows, width), blocks.LETTERS)
+    by_block = dealt.repartitionById(width, "block").groupBy("block")
+    arranged = scratch.keep(by_block.applyInArrow(lambda mail: blocks.arrange_edges(mail, width), blocks.LETTERS))
+    own = arranged.where(F.col("sender") == blocks.OWN)
+    requests = scratch.reopen(arranged, spark).where(F.col("sender") != blocks.OWN)
+    cached = [part.repartitionById(width, "block").persist() for part in (own, requests)]
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        for part in cached:
+            part.count()
+        yield _Level(width, *cached, without_loops(edges.where(is_hub)) if hubs else None)
+    finally:
+        for part in cached:
+            part.unpersist()
+    scratch.release(arranged)
+
+
+def _moved(level: _Level, state: DataFrame, total: int, downward: bool) -> DataFrame:
     """One sweep: every node picks the neighbouring community that adds most to the modularity.
 
     All nodes move at once, so two could swap places for ever. A sweep therefore allows moves only to lower
-    labels, or only to higher ones. A node also reports the `home` that it came from and its `merit` there, which,
-    but for a constant, add up to the modularity before the sweep.
+    labels, or only to higher ones. A node also reports its `merit` in the community that it came from. But for a
+    constant, these add up to the modularity before the sweep.
     """
-    placed = lookup(state, state.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
-    staying = placed.withColumns({"weight": F.lit(0), "is_home": F.lit(True)})
-    joining = hubs.join(edges, placed.drop("strength")).drop("node").withColumnRenamed("mover", "node")
-    options = (
-        staying.unionByName(joining.withColumn("is_home", F.lit(False)))
-        .groupBy("node", "strength", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
-    )
-    others = options.volume - F.when(options.is_home, options.strength).otherwise(0)
-    gain = options.weight - options.strength * (others / total)
-    # Among equal gains the node stays at home, or else picks by label. One number keeps the aggregation sort-free.
-    preference = F.when(options.is_home, 1.0).otherwise(options.label / 2.0**63)
-    best = F.max_by("label", gain + _TIE_BREAK * preference)
-    home = F.max(F.when(options.is_home, options.label))
+    mail = _with_volumes(level, state)
+    asked = level.requests.groupBy("block").cogroup(mail.groupBy("block"))
+    answers = asked.applyInArrow(blocks.answer_requests, blocks.LETTERS).repartitionById(level.width, "block")
+    informed = level.edges.groupBy("block").cogroup(answers.groupBy("block"))
+    moves = informed.applyInArrow(lambda edges, news: blocks.choose_moves(edges, news, total, downward), blocks.MOVES)
+    if level.hub_edges is None:
+        return moves
+    return moves.unionByName(_moved_hubs(level.hub_edges, _places(mail), total, downward))
+
+
+def _moved_hubs(edges: DataFrame, places: DataFrame, total: int, downward: bool) -> DataFrame:
+    """The same choice for nodes whose edges are spread over all tasks."""
+    staying = edges.select("source", F.col("source").alias("target"), F.lit(0).alias("weight")).distinct()
+    own_strength = F.max(F.when(F.col("source") == F.col("node"), F.col("strength"))).alias("own_strength")
+    linked = edges.unionByName(staying).withColumnRenamed("target", "node").join(places, "node")
+    sums = linked.groupBy("source", "label", "volume").agg(F.sum("weight").alias("weight"), own_strength)
+    is_home, label = F.isnotnull("own_strength"), F.col("label")
+    hubs = sums.where(is_home).select("source", F.col("own_strength").alias("strength"))
+    weight, volume, strength = F.col("weight"), F.col("volume"), F.col("strength").cast("double")
+    gain = weight * float(total) - strength * (volume - F.coalesce("own_strength", F.lit(0)))
+    best, home = F.max_by(label, F.struct(gain, is_home, label)), F.max(F.when(is_home, label))
     chosen = F.least(home, best) if downward else F.greatest(home, best)
-    merit = F.max(F.when(options.is_home, options.weight - options.strength * (options.volume / total))) / total
-    return options.groupBy("node", "strength").agg(chosen.alias("label"), home.alias("home"), merit.alias("merit"))
+    merit = F.max(F.when(is_home, weight - strength * (volume / total))) / total
+    options = sums.join(F.broadcast(hubs), "source").groupBy(F.col("source").alias("node"), "strength")
+    return options.agg(chosen.alias("label"), merit.alias("merit"))
+
+
+def _posted(level: _Level, moves: DataFrame) -> DataFrame:
+    """The state between two sweeps."""
+    width = level.width
+    return moves.mapInArrow(lambda rows: blocks.post_moves(rows, width), blocks.LETTERS)
+
+
+def _with_volumes(level: _Level, state: DataFrame) -> DataFrame:
+    """By block, the labels of its nodes and the volumes of their communities."""
+    is_own = F.col("sender") == blocks.OWN
+    shares = state.where(~is_own).repartitionById(level.width, "block")
+    volumes = shares.groupBy("block").applyInArrow(blocks.answer_volumes, blocks.LETTERS)
+    return volumes.unionByName(state.where(is_own)).repartitionById(level.width, "block")
+
+
+def _places(mail: DataFrame) -> DataFrame:
+    return mail.groupBy("block").applyInArrow(blocks.list_places, blocks.PLACES)
 
 
 def _members(addresses: DataFrame, levels: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Each `address` with its `node` in the last level. The small upper levels are joined first."""
-    if not levels:
-        return addresses
     final = levels[-1]
     for level in reversed([addresses, *levels[:-1]]):
         followed = lookup(level.toDF("member", "node"), final.toDF("node", "label"), "node")
@@ -125,14 +194,16 @@ def _in_main_network(communities: DataFrame, graph: DataFrame, scratch: Scratch)
 
 
 def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    """One edge per pair of nodes, whichever way they deal."""
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def _strengths(graph: DataFrame) -> DataFrame:
-    """Per node, the weight of all its edges and of those `inside` it."""
-    return graph.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("strength"), sum_where(F.col("source") == F.col("target"), "weight").alias("inside")
-    )
+    """Per node, the number and the weight of all its `edges`, and the weight of those `inside` it, at both ends."""
+    inside = sum_where(F.col("source") == F.col("target"), "weight").alias("inside")
+    by_node = both_ways(graph).groupBy(F.col("source").alias("node"))
+    return by_node.agg(F.count("*").alias("edges"), F.sum("weight").alias("strength"), inside)
 
 
 def _weight_and_modularity(graph: DataFrame) -> tuple[int, float]:

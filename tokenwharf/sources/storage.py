@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark's usual codec only finds repeats. This one also halves the hex digits of which transfers mostly consist.
+DENSE_CODEC = "zstd"
 
 _WORKING_FOLDER: ContextVar[Location | None] = ContextVar("working_folder", default=None)
 
@@ -96,9 +98,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, frame: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
         """Make `frame` the only content of the Parquet table here, and return the stored rows."""
-        frame.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
+        frame.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None, compression=codec)
         return frame.sparkSession.read.schema(frame.schema).parquet(self.path)
 
     @cached_property
@@ -117,8 +119,9 @@ class Scratch:
     tells the optimizer its true size. As a context manager the folder is removed on leaving the block.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str, parent: Location | None = None):
+    def __init__(self, spark: SparkSession, purpose: str, parent: Location | None = None, codec: str | None = None):
         self.location = ((parent or shared_folder(spark)) / unique_name(purpose)).create()
+        self._codec = codec
         self._tables: dict[DataFrame, Location] = {}
 
     def __enter__(self) -> Scratch:
@@ -130,7 +133,7 @@ class Scratch:
     def keep(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `frame` once, and return the stored rows."""
         location = self.location / unique_name("table")
-        stored = location.write_table(frame, partition_by)
+        stored = location.write_table(frame, partition_by, self._codec)
         self._tables[stored] = location
         return stored
 
