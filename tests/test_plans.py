@@ -5,8 +5,9 @@ from datetime import date
 from pathlib import Path
 
 from tests.comparison import assert_same_rows, plan_of, written_plans
-from tests.rows import at, csv_record, frame, staged, stored, values
+from tests.rows import at, csv_record, frame, staged, stored, token, transfer, values
 from tokenwharf.analytics.queries import top_holders
+from tokenwharf.audits.target_state import coverage_gaps
 from tokenwharf.operators.extract import extract
 from tokenwharf.plans.load import load_file
 from tokenwharf.schemas import STAGED, TARGET
@@ -74,3 +75,11 @@ def test_target_opens_only_the_days_and_times_asked_for(make_site):
     nearby = site.target.read_around(frame(site.spark, TARGET, [stored()]))
     assert len(nearby.inputFiles()) == 1
     assert "LessThanOrEqual(block_timestamp,2023-05-05T12:00)" in plan_of(nearby)
+
+
+def test_coverage_gaps_remove_repeats_before_rows_are_brought_together_by_token(make_site):
+    tables = make_site(token_transfers=[transfer()] * 2, tokens=[token(), token(symbol="BB")]).tables
+    with written_plans(tables.spark) as plans:
+        gaps = coverage_gaps(tables.transfers(), tables.tokens(), tables.loaded())
+    assert re.search(r"Join \[token_address(?s:.*)Aggregate\(keys?=.*transaction_hash", plans[0])
+    assert_same_rows(gaps, [(10, 10, 1, 1, at().date(), at().date())])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import block_date
+from tokenwharf.functions.hex_text import distinct_rows
 from tokenwharf.functions.limits import Limits
 from tokenwharf.functions.rows import digest
 from tokenwharf.functions.totals import sum_where
@@ -86,7 +87,8 @@ def coverage_gaps(transfers: DataFrame, tokens: DataFrame, stored: DataFrame) ->
     The missing blocks of one run are those that have the same nearest covered block below them.
     """
     valid = valid_transfers(transfers)
-    eligible = lookup(valid.distinct(), listed_addresses(tokens), "token_address", "left_semi", skewed_like=valid)
+    # Spark would move a semi join before the removal of repeats, and may then do both for a whole token in one task.
+    eligible = lookup(distinct_rows(valid), listed_addresses(tokens), "token_address", skewed_like=valid)
     per_block = eligible.groupBy("block_number").agg(
         F.count("*").alias("transfers"), F.min(block_date()).alias("start_date"), F.max(block_date()).alias("end_date")
     )
