@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, written_plans
 from tests.faults import data_files, killed_at
 from tests.rows import at, deliver, staged, stored, token, transfer, values
 from tokenwharf.plans import runs
@@ -167,3 +167,12 @@ def test_refused_day_is_caught_up_on_request_once_its_source_is_corrected(make_s
     expected = [(at(days=days).date(), 1, "loaded", 0, 1) for days in (-1, 0)]
     assert_same_rows(catch_up(corrected, retry_refused=True), expected)
     assert_same_rows(site.target.read(), values(on_days(stored, -1, 0)))
+
+
+def test_refused_day_costs_no_second_copy_of_the_other_days(make_site):
+    transfers, old = [*on_days(transfer, -1), transfer(), transfer(value=TOO_LARGE)], on_days(stored, -1, 0, value="0")
+    site = make_site(token_transfers=transfers, tokens=[token()], loaded_transfers=old)
+    with written_plans(site.spark) as plans:
+        catch_up(site)
+    assert not any(plan.startswith("Union") for plan in plans)
+    assert_same_rows(site.target.read(), values([*on_days(stored, -1), old[1]]))

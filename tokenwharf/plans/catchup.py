@@ -73,7 +73,7 @@ def _load_days(site: Site, days: Days, names: list[str], receipt: str) -> None:
             log.warning("%s refused %s", site.target.name, ", ".join(refused))
             site.reports.write(f"refused_{receipt}", batch.where(batch.fault.isNotNull()))
         (site.folder(_SUFFIX) / receipt).write_table(_outcomes(batch, site.target.read(days), days, loaded))
-        replace_timestamps(change, batch.where(among_days(block_date(), loaded)) if refused else batch, loaded)
+        replace_timestamps(change, change.of_days(batch, loaded), loaded)
 
 
 def _outcomes(batch: DataFrame, stored: DataFrame, days: Days, loaded: Days) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tokenwharf.functions.csv_text import record_text
 from tokenwharf.functions.days import block_date
+from tokenwharf.functions.hex_text import packed, unpacked
 from tokenwharf.functions.limits import NARROW, Limits
 from tokenwharf.operators.admission import check_records, check_texts
 from tokenwharf.schemas import LAKE_FILES, LAKE_RECORDS, STAGED
@@ -88,7 +89,8 @@ class Lake:
         """
         counts = dict(staged.groupBy(block_date()).count().collect())
         with Scratch(self.spark, "export", parent=self.location) as scratch:
-            texts = staged.select(record_text(STAGED), block_date()).hint("rebalance", "block_date")
+            by_day = packed(staged.select(*STAGED.names, block_date())).hint("rebalance", "block_date")
+            texts = unpacked(by_day, STAGED).select(record_text(STAGED), "block_date")
             self._write(texts).partitionBy("block_date").text((scratch.location / "days").path)
             for day, records in counts.items():
                 pieces, file = scratch.location / f"days/block_date={day}", self._file(file_name(str(day)))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from tokenwharf.schemas import STAGED
-from tokenwharf.sources.storage import Location, unique_name
+from tokenwharf.sources.storage import DENSE_CODEC, Location, unique_name
 
 _BATCH_FILE = "_batch.json"
 
@@ -19,7 +19,7 @@ class Staging:
     def replace(self, suffix: str, batch: DataFrame) -> DataFrame:
         """Make `batch` the only content of the suffix's table, and return the stored rows."""
         table = self._table(suffix)
-        stored = table.write_table(batch.select(STAGED.names))
+        stored = table.write_table(batch.select(STAGED.names), codec=DENSE_CODEC)
         (table / _BATCH_FILE).write_json(unique_name("batch"))
         return stored
 

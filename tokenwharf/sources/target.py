@@ -253,6 +253,7 @@ class Change:
         self._buffer = buffer
         self._place = place
         self._laid_out: dict[DataFrame, Location] = {}
+        self._wholes: dict[tuple[DataFrame, frozenset], DataFrame] = {}
 
     def ensure_unchallenged(self) -> None:
         """Raise `ConcurrentChange` if it is already certain that the commit will be refused."""
@@ -263,6 +264,12 @@ class Change:
         """Store rows in the load buffer until the change is over."""
         return self._buffer.keep(rows)
 
+    def of_days(self, kept: DataFrame, days: Days) -> DataFrame:
+        """Some days of rows returned by `keep`. Replacing just these days with them takes no second copy."""
+        part = kept.where(among_days(block_date(), days))
+        self._wholes[part, frozenset(days)] = kept
+        return part
+
     def lay_out(self, checked: DataFrame) -> DataFrame:
         """Store checked rows as files that the table can adopt, so that appending them takes no further write."""
         folder, rows = self._buffer.location / unique_name("days"), _by_day(checked, "fault")
@@ -273,6 +280,7 @@ class Change:
 
     def replace_days(self, days: Days, *contents: DataFrame, emptied: Iterable[date | None] = ()) -> None:
         """Commit: each of `days` holds just its rows in `contents`, at least one, and `emptied` hold none."""
+        contents = [self._wholes.get((rows, frozenset(days)), rows) for rows in contents]
         buffered = [rows for rows in contents if self._buffer.location_of(rows)]
         others = [rows.select(TARGET.names) for rows in contents if not self._buffer.location_of(rows)]
         if days and others:
