@@ -138,3 +138,18 @@ def test_rollback_can_empty_a_day(make_site):
     assert site.target.days() == {date(2023, 5, 5)}
     assert not files_of(site, "05-04")
     assert maintenance.roll_back_orphans(site).isEmpty()
+
+
+def test_whole_rows_are_compared_only_where_their_numbers_agree(spark, monkeypatch):
+    compared, count_copies = [], sync.count_copies
+
+    def recording(**sides):
+        compared.extend(rows.count() for rows in sides.values() if "value" in rows.columns)
+        return count_copies(**sides)
+
+    monkeypatch.setattr(sync, "count_copies", recording)
+    late = [stored(block_timestamp=at(hours=1), log_index=number) for number in range(20)]
+    fresh, held = [stored(), stored(**EARLIER), *late], [stored(), stored(**EARLIER, to_address="0X02"), late[0]]
+    stale = sync.stale_timestamps(frame(spark, TARGET, fresh), frame(spark, TARGET, held))
+    assert_same_rows(stale, [(at(days=-1), 1, 1), (at(hours=1), 1, 20)])
+    assert compared == [2, 2]

@@ -3,17 +3,20 @@
 Nobody picked their batch, so they do not refuse it for a bad row: such rows go to the quarantine.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import timestamp_literal
+from tokenwharf.functions.hex_text import packed
 from tokenwharf.operators.admission import split_misfits
 from tokenwharf.operators.extract import extract
 from tokenwharf.operators.merge import batch_keys, count_copies, matched_rows, unmatched_rows
 from tokenwharf.plans.modes import replace_timestamps
 from tokenwharf.plans.site import Site
+from tokenwharf.sources.storage import materialize
 from tokenwharf.sources.target import Change, Target, days_of
 
 
@@ -52,21 +55,25 @@ def reload_changed(site: Site) -> DataFrame:
     """
     with site.target.change() as change:
         fresh = fitting_rows(site, change, site.tables.transfers())
-        stale = site.reports.write("reloaded_timestamps", stale_timestamps(fresh, site.target.read()))
+        stale = site.reports.write("reloaded_timestamps", stale_timestamps(fresh, site.target.read(), change.keep))
         if days := days_of(stale):
             replace_timestamps(change, matched_rows(fresh, stale.select("block_timestamp")), days)
     return stale
 
 
-def stale_timestamps(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The timestamps of `fresh` at which `stored` does not hold exactly the same rows."""
-    copies = count_copies(fresh=fresh, stored=stored)
-    per_timestamp = copies.groupBy("block_timestamp").agg(
-        F.sum("stored").alias("rows_before"),
-        F.sum("fresh").alias("rows_after"),
-        F.bool_or(copies.stored != copies.fresh).alias("differs"),
-    )
-    return per_timestamp.where(F.col("differs") & (F.col("rows_after") > 0)).drop("differs")
+def stale_timestamps(
+    fresh: DataFrame, stored: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The timestamps of `fresh` at which `stored` does not hold exactly the same rows.
+
+    Different numbers of rows settle that, so whole rows are compared only where both have equally many.
+    """
+    counts = count_copies(rows_before=stored.select("block_timestamp"), rows_after=fresh.select("block_timestamp"))
+    counts, is_even = keep(counts.where(F.col("rows_after") > 0)), F.col("rows_before") == F.col("rows_after")
+    undecided = counts.where(is_even).select("block_timestamp")
+    copies = count_copies(fresh=matched_rows(packed(fresh), undecided), stored=matched_rows(packed(stored), undecided))
+    differing = batch_keys(copies.where(copies.stored != copies.fresh))
+    return counts.where(~is_even).union(counts.join(differing, "block_timestamp", "left_semi"))
 
 
 def latest_timestamp(target: Target) -> datetime | None:
