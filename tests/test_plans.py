@@ -4,6 +4,8 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tests.comparison import assert_same_rows, plan_of, written_plans
 from tests.rows import at, csv_record, frame, staged, stored, token, transfer, values
 from tokenwharf.analytics.queries import top_holders
@@ -83,3 +85,15 @@ def test_coverage_gaps_remove_repeats_before_rows_are_brought_together_by_token(
         gaps = coverage_gaps(tables.transfers(), tables.tokens(), tables.loaded())
     assert re.search(r"Join \[token_address(?s:.*)Aggregate\(keys?=.*transaction_hash", plans[0])
     assert_same_rows(gaps, [(10, 10, 1, 1, at().date(), at().date())])
+
+
+@pytest.mark.parametrize(("flood", "shuffles"), [(0, 1), (500, 2)])
+def test_extract_without_broadcast_shuffles_transfers_once_unless_one_floods(
+    make_site, without_broadcast, flood, shuffles
+):
+    transfers = [transfer(log_index=number) for number in range(1, 200)] * 2 + [transfer()] * flood
+    tables = make_site(token_transfers=transfers, tokens=[token(), token(), token(symbol=None)]).tables
+    batch = extract(tables.transfers(), tables.tokens())
+    assert len(re.findall(r"\) Exchange\nInput .*transaction_hash", plan_of(batch))) == shuffles
+    expected = [staged(log_index=number, symbol=symbol) for number in range(1, 200) for symbol in ("AA", None)]
+    assert_same_rows(batch, values(expected))

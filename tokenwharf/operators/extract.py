@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Day, dated_between, timestamp_literal
+from tokenwharf.functions.hex_text import distinct_rows, packed, unpacked
 from tokenwharf.functions.rules import is_valid
-from tokenwharf.operators.skew import lookup
+from tokenwharf.operators.merge import distinct_by_key
+from tokenwharf.operators.sizing import fits_broadcast
+from tokenwharf.operators.skew import HotKeys, lookup
 from tokenwharf.schemas import LOG_KEY, METADATA, STAGED
 
 _CHAIN_ORDER = ["block_timestamp", *LOG_KEY]
@@ -27,7 +30,7 @@ def extract(
     valid = valid_transfers(transfers, first_day, last_day)
     if limit is not None:
         valid = _of_earliest_timestamps(valid, tokens, limit)
-    batch = enrich(valid.distinct(), token_versions(tokens), skewed_like=valid)
+    batch = _enrich_distinct(valid, token_versions(tokens))
     return batch if limit is None else first_rows(batch, limit)
 
 
@@ -66,6 +69,19 @@ def first_rows(batch: DataFrame, limit: int) -> DataFrame:
     return batch.orderBy(_LIMIT_ORDER).limit(limit)
 
 
+def _enrich_distinct(valid: DataFrame, versions: DataFrame) -> DataFrame:
+    """Where the join needs a shuffle, that one brings the repeats of a transfer together as well.
+
+    Only a flood of rows for one place in the chain gets a shuffle of its own, before which every task thins it out.
+    """
+    if fits_broadcast(versions) or HotKeys.find(valid, ["block_number", "log_index"]).slices:
+        return enrich(distinct_rows(valid), versions, skewed_like=valid)
+    rows = packed(valid)
+    popular = HotKeys.find(rows, ["token_address"])
+    distinct = distinct_by_key(popular.scatter(rows, spread_copies=False), popular.join_keys)
+    return staging_layout(unpacked(distinct.join(popular.replicate(packed(versions)), popular.join_keys), valid.schema))
+
+
 def _of_earliest_timestamps(valid: DataFrame, tokens: DataFrame, limit: int) -> DataFrame:
     """The transfers that can be among the extract's `first_rows`, so that a trial run shuffles no others.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenwharf.operators.skew import lookup
@@ -21,6 +21,16 @@ def frequent_keys(rows: DataFrame, key: Sequence[str], at_least: int = 2) -> Dat
     return rows.groupBy(*key).count().where(F.col("count") >= at_least).drop("count")
 
 
+def distinct_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, partitioned and sorted by `key`, so that a join or window on it takes no further shuffle.
+
+    A key goes to one task with all copies of its rows, so it must not be hot.
+    """
+    copies = Window.partitionBy(*key, *[name for name in rows.columns if name not in key]).orderBy(*key)
+    numbered = rows.repartition(*key).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def matched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the distinct `keys`: what a replace deletes."""
     return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)

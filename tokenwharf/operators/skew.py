@@ -76,17 +76,18 @@ class HotKeys:
         """The columns on which a scattered and a replicated frame meet."""
         return [*self.keys, _SLICE] if self.slices else list(self.keys)
 
-    def scatter(self, facts: DataFrame) -> DataFrame:
+    def scatter(self, facts: DataFrame, spread_copies: bool = True) -> DataFrame:
         """Put each row of a hot key into one slice.
 
         The slice follows from the row's content and partition. A retried task therefore makes the same choice,
-        and copies of one row are spread as well.
+        and copies of one row are spread as well. Without `spread_copies` only the content counts, so copies meet.
         """
         if not self.slices:
             return facts
         # Maps and variants cannot be hashed, but their texts can.
         row = F.struct("*").cast("string") if re.search("map<|variant", facts.schema.simpleString()) else "*"
-        chosen = F.pmod(F.xxhash64(F.spark_partition_id(), row), self._slice_count()).cast("int")
+        origin = F.spark_partition_id() if spread_copies else F.lit(0)
+        chosen = F.pmod(F.xxhash64(origin, row), self._slice_count()).cast("int")
         return facts.withColumn(_SLICE, F.when(self._is_hot(), chosen).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
