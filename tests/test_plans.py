@@ -97,3 +97,12 @@ def test_extract_without_broadcast_shuffles_transfers_once_unless_one_floods(
     assert len(re.findall(r"\) Exchange\nInput .*transaction_hash", plan_of(batch))) == shuffles
     expected = [staged(log_index=number, symbol=symbol) for number in range(1, 200) for symbol in ("AA", None)]
     assert_same_rows(batch, values(expected))
+
+
+def test_hashes_travel_to_their_day_packed_and_are_stored_as_text_in_order_of_time(make_site):
+    site, rows = make_site(), [stored(transaction_hash="0xabcd", block_timestamp=at(hours=hour)) for hour in range(9)]
+    with written_plans(site.spark) as plans, site.target.change() as change:
+        change.append(frame(site.spark, TARGET, rows[::-1]).localCheckpoint())
+    assert re.search(r"Exchange .*block_date(?s:.*)unhex", plans[0])
+    day = site.spark.read.parquet(f"{site.target.location.path}/block_date=2023-05-05")
+    assert list(map(tuple, day.collect())) == values(rows)

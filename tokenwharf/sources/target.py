@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import Days, among_days, as_date, block_date, timestamp_literal
+from tokenwharf.functions.hex_text import packed, unpacked
 from tokenwharf.functions.limits import NARROW, WIDE, Limits, limited_texts
 from tokenwharf.schemas import TARGET
 from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_name
@@ -345,7 +346,8 @@ def _by_day(rows: DataFrame, *extra: str) -> DataFrame:
     In order of time, a block's rows compress well and a filter on the timestamp skips most of a file.
     """
     dated = rows.select(*TARGET.names, *extra, block_date())
-    return dated.hint("rebalance", "block_date").sortWithinPartitions(*extra, "block_date", "block_timestamp")
+    by_day = packed(dated).hint("rebalance", "block_date")
+    return unpacked(by_day.sortWithinPartitions(*extra, "block_date", "block_timestamp"), dated.schema)
 
 
 def _days(partitions: Iterable[str]) -> Days:
