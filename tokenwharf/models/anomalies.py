@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.amounts import is_amount
-from tokenwharf.operators.skew import lookup
-from tokenwharf.sources.storage import Scratch, materialize
+from tokenwharf.functions.hex_text import packed, unpacked
+from tokenwharf.operators.merge import distinct_by_key
+from tokenwharf.operators.skew import HotKeys, lookup
+from tokenwharf.sources.storage import DENSE_CODEC, Scratch, materialize
 
 TRAITS = ["amount", "timing", "sender", "receiver"]
 
+_ROLES = {"sender": "from_address", "receiver": "to_address"}
 _UNKNOWN_CLASS = -1
 _DIGITS_PER_CLASS = 2
 _HOURS_PER_CLASS = 3
@@ -24,43 +27,54 @@ _PRIOR_TRANSFERS = 5
 
 def transfer_scores(transfers: DataFrame) -> DataFrame:
     """Each distinct transfer of a token with a score per trait, their sum `score`, and the leading `reason`."""
-    with Scratch(transfers.sparkSession, "anomalies") as scratch:
-        distinct = scratch.keep(transfers.dropna(subset=["token_address"]).distinct())
-        described = materialize(_with_classes(distinct, scratch))
+    with Scratch(transfers.sparkSession, "anomalies", codec=DENSE_CODEC) as scratch:
+        counted = _with_party_counts(packed(transfers.dropna(subset=["token_address"])), scratch)
+        described = materialize(_with_classes(counted), DENSE_CODEC)
     scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
     leading = F.greatest(*[F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in scores.items()])
     return (
-        lookup(described, materialize(_habits(described)), "token_address")
+        unpacked(lookup(described, materialize(_habits(described)), "token_address"), transfers.schema)
         .withColumns({f"{trait}_score": F.try_element_at(f"{trait}_bits", trait) for trait in TRAITS})
         .select(*transfers.columns, *scores.values(), sum(scores.values()).alias("score"))
         .withColumn("reason", F.when(F.col("score") > 0, leading.trait).otherwise("none"))
     )
 
 
-def _with_classes(transfers: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_classes(counted: DataFrame) -> DataFrame:
+    """A party is classed by how often it has its role for the token: once, 2 to 7 times, 8 to 31, and so on."""
     value = F.col("value")
     digits = F.when(is_amount(value), F.length(F.ltrim(value, F.lit("0"))))
-    described = _with_familiarity(transfers, transfers, "from_address", "sender", scratch)
-    described = _with_familiarity(described, transfers, "to_address", "receiver", scratch)
+    parties = {role: F.when(F.isnotnull(address), F.floor((F.log2(role) + 1) / 2)) for role, address in _ROLES.items()}
     return (
-        described.withColumn("amount", F.ceil(digits / _DIGITS_PER_CLASS))
+        counted.withColumns(parties)
+        .withColumn("amount", F.ceil(digits / _DIGITS_PER_CLASS))
         .withColumn("timing", F.floor(F.hour("block_timestamp") / _HOURS_PER_CLASS))
         .fillna(_UNKNOWN_CLASS, TRAITS)
     )
 
 
-def _with_familiarity(rows: DataFrame, transfers: DataFrame, address: str, trait: str, scratch: Scratch) -> DataFrame:
-    """Class each row by how often its address has that role for the token: once, 2 to 7 times, 8 to 31, and so on.
+def _with_party_counts(transfers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct transfer with the number of its token's transfers that have its `sender`, and its `receiver`.
 
-    Parties are counted by a hash, and most occur just once, which leaves little to join.
+    One shuffle by token serves all of that. Only tokens that are too popular for one task are counted by joins.
     """
+    is_popular = HotKeys.find(transfers, ["token_address"]).is_hot()
+    ordinary = distinct_by_key(transfers.where(~is_popular), ["token_address"])
+    popular = counted = scratch.keep(transfers.where(is_popular).distinct())
+    for role, address in _ROLES.items():
+        ordinary = ordinary.withColumn(role, F.count("*").over(Window.partitionBy("token_address", address)))
+        counted = _with_joined_count(counted, popular, address, role, scratch)
+    return ordinary.unionByName(counted)
+
+
+def _with_joined_count(rows: DataFrame, transfers: DataFrame, address: str, role: str, scratch: Scratch) -> DataFrame:
+    """Parties are counted by a hash, and most occur just once, which leaves little to join."""
     party = F.xxhash64("token_address", address).alias("party")
     parties = transfers.select(party)
     regulars = scratch.keep(parties.groupBy("party").count().where(F.col("count") > 1))
-    familiarity = F.floor((F.log2(F.coalesce("count", F.lit(1))) + 1) / 2)
     return (
         lookup(rows.select("*", party), regulars, "party", "left", skewed_like=parties)
-        .withColumn(trait, F.when(F.isnotnull(address), familiarity))
+        .withColumn(role, F.coalesce("count", F.lit(1)))
         .drop("party", "count")
     )
 

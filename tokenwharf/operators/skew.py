@@ -88,19 +88,19 @@ class HotKeys:
         row = F.struct("*").cast("string") if re.search("map<|variant", facts.schema.simpleString()) else "*"
         origin = F.spark_partition_id() if spread_copies else F.lit(0)
         chosen = F.pmod(F.xxhash64(origin, row), self._slice_count()).cast("int")
-        return facts.withColumn(_SLICE, F.when(self._is_hot(), chosen).otherwise(0))
+        return facts.withColumn(_SLICE, F.when(self.is_hot(), chosen).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Copy each row of a hot key into every slice of that key."""
         if not self.slices:
             return dimension
-        last = F.when(self._is_hot(), self._slice_count() - 1).otherwise(0)
+        last = F.when(self.is_hot(), self._slice_count() - 1).otherwise(0)
         return dimension.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         return self.scatter(facts).join(self.replicate(dimension), self.join_keys, how).drop(_SLICE)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         return _key_hash(self.keys).isin(list(self.slices))
 
     def _slice_count(self) -> Column:

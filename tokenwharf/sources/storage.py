@@ -173,9 +173,9 @@ class Scratch:
         location._files.delete(location._path, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """Store `frame` in the shared folder, for a lazy result to read."""
-    return Scratch(frame.sparkSession, "result").keep(frame)
+    return Scratch(frame.sparkSession, "result", codec=codec).keep(frame)
 
 
 @contextmanager
