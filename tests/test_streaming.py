@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, written_plans
 from tests.odd_tables import TOO_WIDE, odd_tables
 from tests.rows import at, deliver, frame, staged, stored, token, transfer, values
 from tokenwharf.plans.sql import EXTRACT, TARGET_AND_QUARANTINE
 from tokenwharf.schemas import INT64, STAGED, TOKENS, TRANSFERS, layout
+from tokenwharf.session import overridden
 from tokenwharf.sources.lake import LakeArchive, file_name
 from tokenwharf.sources.storage import Location, Scratch
 from tokenwharf.sources.tables import External, Tables
@@ -168,6 +169,18 @@ def test_pending_transfer_survives_a_restart_and_is_released_by_its_listing(make
     assert_same_rows(match.released(), values([staged()]))
 
 
+def test_held_transfers_are_picked_without_a_shuffle_however_many_tokens_are_listed(make_site):
+    draw, stray = random.Random(6), transfer(token_address="0xbb")
+    tokens = [token(), *[token(address=f"0x{draw.getrandbits(160):040x}") for _ in range(5000)]]
+    many = [transfer(transaction_hash=f"0x{draw.getrandbits(256):064x}") for _ in range(500)]
+    site = make_site(token_transfers=[*many, stray], tokens=tokens)
+    match, tight = LateMatch(site.folder("streams/match")), {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+    with overridden(site.spark, tight), written_plans(site.spark) as plans:
+        start_match(match, site).awaitTermination()
+    assert sum("SortMergeJoin" in plan and "transaction_hash" in plan for plan in plans) == 1
+    assert_same_rows(match.status(), [("0xaa", 500, 1, 500, 0), ("0xbb", 1, 0, 0, 1)])
+
+
 def test_batch_table_reads_back_to_its_last_snapshot_and_ignores_torn_batches(spark, tmp_path):
     schema = layout(total=INT64)
     table = BatchTable(Location(spark, tmp_path), schema, lambda rows: rows.selectExpr("sum(total) AS total"), 3)

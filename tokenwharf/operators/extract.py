@@ -56,7 +56,10 @@ def listed_addresses(tokens: DataFrame) -> DataFrame:
 
 def enrich(transfers: DataFrame, versions: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """One staging row per transfer and version of its token; transfers of unlisted tokens drop out."""
-    return staging_layout(lookup(transfers, versions, "token_address", skewed_like=skewed_like))
+    if fits_broadcast(versions):
+        return staging_layout(transfers.join(versions, "token_address"))
+    popular = HotKeys.find(packed(transfers if skewed_like is None else skewed_like), ["token_address"])
+    return staging_layout(unpacked(popular.join(packed(transfers), packed(versions)), transfers.schema))
 
 
 def staging_layout(enriched: DataFrame, *extra: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tokenwharf.sources.storage import Location, empty_frame
+from tokenwharf.sources.storage import DENSE_CODEC, Location, empty_frame
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ class BatchTable:
         if span > 1:
             rows = rows.union(self._stored(first_batch, batch_id))
             rows = condense(rows) if condense else rows.hint("rebalance")
-        self._folder(batch_id).write_table(rows.sortWithinPartitions(self.schema.names[0]))
+        self._folder(batch_id).write_table(rows.sortWithinPartitions(self.schema.names[0]), codec=DENSE_CODEC)
         (self._folder(batch_id) / _COMPLETE_FILE).write_json({"first_batch": first_batch})
 
     def read(self, before: int | None = None) -> DataFrame:

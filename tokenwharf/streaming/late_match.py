@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tokenwharf.operators.extract import enrich, token_metadata, valid_transfers
 from tokenwharf.operators.merge import absent_rows, batch_keys, count_copies, matched_rows, unmatched_rows
 from tokenwharf.schemas import METADATA, STAGED, TEXT, TRANSFERS, layout
-from tokenwharf.sources.storage import Location, Scratch
+from tokenwharf.sources.storage import DENSE_CODEC, Location, Scratch
 from tokenwharf.streaming.batch_table import BatchTable
 from tokenwharf.streaming.runner import CATCH_UP, Pace, start
 from tokenwharf.streaming.seen_rows import SeenRows
@@ -59,18 +59,21 @@ class LateMatch:
         return counts.where(counts.transfers > 0)
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
-        with Scratch(self.home.spark, "batch") as scratch:
+        with Scratch(self.home.spark, "batch", codec=DENSE_CODEC) as scratch:
             transfers = self._seen.admit(rows.where(~rows.is_version).select(TRANSFERS.names), batch_id, scratch)
             listed = rows.where(rows.is_version).select(_VERSIONS.names)
-            self._release(transfers, scratch.keep(absent_rows(listed, self._versions.read(before=batch_id))), batch_id)
+            new_versions = scratch.keep(absent_rows(listed, self._versions.read(before=batch_id)))
+            self._release(transfers, new_versions, batch_id, scratch)
 
-    def _release(self, transfers: DataFrame, new_versions: DataFrame, batch_id: int) -> None:
+    def _release(self, transfers: DataFrame, new_versions: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """A pair is released by the batch that brings the later of its two halves."""
         self._arrivals.add(transfers, batch_id)
         self._versions.add(new_versions, batch_id)
         versions = self._versions.read(before=batch_id + 1)
         unlisted = partial(unmatched_rows, keys=batch_keys(versions, _TOKEN))
-        self._held.add(unlisted(transfers), batch_id, thin_out=unlisted)
+        # Few tokens are unlisted, so finding them first spares the transfers a shuffle.
+        awaited = scratch.keep(batch_keys(transfers, _TOKEN).exceptAll(batch_keys(versions, _TOKEN)))
+        self._held.add(matched_rows(transfers, awaited), batch_id, thin_out=unlisted)
 
         known = batch_keys(self._versions.read(before=batch_id), _TOKEN)
         first_listings, relistings = unmatched_rows(new_versions, known), matched_rows(new_versions, known)

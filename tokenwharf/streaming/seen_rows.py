@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.days import block_date, timestamp_literal
+from tokenwharf.functions.hex_text import distinct_rows
 from tokenwharf.functions.rows import digest
 from tokenwharf.schemas import BYTES, INT64, TEXT, TIMESTAMP, layout
 from tokenwharf.sources.storage import Location, Scratch
@@ -26,7 +27,7 @@ class SeenRows:
 
     def admit(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         """Each distinct row that no earlier batch had, stored in `scratch`. A replayed batch gets the same rows."""
-        fresh = scratch.keep(rows.distinct().withColumn("digest", F.unhex(digest(rows.schema))))
+        fresh = scratch.keep(distinct_rows(rows).withColumn("digest", F.unhex(digest(rows.schema))))
         if (seen := self.earlier(fresh, batch_id)) is not None:
             fresh = scratch.supersede(fresh, fresh.join(seen, "digest", "left_anti"))
         digests = _with_day(fresh).withColumn("batch_id", F.lit(batch_id)).select(_DIGESTS.names)
