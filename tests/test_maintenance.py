@@ -1,6 +1,8 @@
 """Loads that find their own batch, and repairs of the stored target."""
 
+import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -153,3 +155,13 @@ def test_whole_rows_are_compared_only_where_their_numbers_agree(spark, monkeypat
     stale = sync.stale_timestamps(frame(spark, TARGET, fresh), frame(spark, TARGET, held))
     assert_same_rows(stale, [(at(days=-1), 1, 1), (at(hours=1), 1, 20)])
     assert compared == [2, 2]
+
+
+def test_history_takes_far_fewer_bytes_than_its_hashes_have_digits_also_when_replaced(make_site):
+    draw = random.Random(1)
+    transfers = [transfer(transaction_hash=f"0x{draw.getrandbits(256):064x}") for _ in range(3000)]
+    site = make_site(token_transfers=transfers, tokens=[token()])
+    for _ in range(2):
+        sync.load_history(site)
+        assert site.target.read().count() == 3000
+        assert sum(file.stat().st_size for file in Path(site.target.location.path).rglob("*.parquet")) < 3000 * 45

@@ -26,7 +26,7 @@ from tokenwharf.functions.days import Days, among_days, as_date, block_date, tim
 from tokenwharf.functions.hex_text import packed, unpacked
 from tokenwharf.functions.limits import NARROW, WIDE, Limits, limited_texts
 from tokenwharf.schemas import TARGET
-from tokenwharf.sources.storage import Location, Scratch, empty_frame, unique_name
+from tokenwharf.sources.storage import DENSE_CODEC, Location, Scratch, empty_frame, unique_name
 from tokenwharf.sources.turns import own_turn
 
 _COMMIT_FILE = "_commit.json"
@@ -131,7 +131,7 @@ class Target:
         `receipt` names the change, so that after a restart `has_applied` can tell whether it happened.
         """
         place = self._commits / str(self.recover() + 1)
-        buffer = Scratch(self.spark, "load", parent=self.buffers)
+        buffer = Scratch(self.spark, "load", parent=self.buffers, codec=DENSE_CODEC)
         try:
             yield Change(self, buffer, receipt or buffer.location.name, place)
         finally:
@@ -171,7 +171,8 @@ class Target:
         schema = f"CREATE SCHEMA IF NOT EXISTS {self._namespace.name} LOCATION :place"
         table = f"""
             CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)}, block_date DATE)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (block_date) LOCATION :place
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression '{DENSE_CODEC}')
+            PARTITIONED BY (block_date) LOCATION :place
         """
         self.spark.sql(schema, args={"place": self._namespace.uri})
         self.spark.sql(table, args={"place": self.location.create().uri})
@@ -274,7 +275,7 @@ class Change:
     def lay_out(self, checked: DataFrame) -> DataFrame:
         """Store checked rows as files that the table can adopt, so that appending them takes no further write."""
         folder, rows = self._buffer.location / unique_name("days"), _by_day(checked, "fault")
-        rows.write.partitionBy("fault", "block_date").parquet(folder.path)
+        rows.write.partitionBy("fault", "block_date").parquet(folder.path, compression=DENSE_CODEC)
         stored = self.target.spark.read.schema(rows.schema).parquet(folder.path).drop("block_date")
         self._laid_out[stored] = folder / _FAULTLESS
         return stored
@@ -295,7 +296,7 @@ class Change:
         if rows in self._laid_out:
             self._laid_out[rows].create().move_to(folder)
         else:
-            _by_day(rows).write.partitionBy("block_date").parquet(folder.path)
+            _by_day(rows).write.partitionBy("block_date").parquet(folder.path, compression=DENSE_CODEC)
         self._commit(extended=[partition.name for partition in folder.children()])
 
     def _commit(self, **effects: list[str]) -> None:
