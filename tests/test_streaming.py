@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is cut into batches, restarted and replayed."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, written_plans
 from tests.odd_tables import TOO_WIDE, odd_tables
 from tests.rows import at, deliver, frame, staged, stored, token, transfer, values
 from tokenwharf.plans.sql import EXTRACT, TARGET_AND_QUARANTINE
-from tokenwharf.schemas import INT64, STAGED, TOKENS, TRANSFERS, layout
+from tokenwharf.schemas import INT64, STAGED, TARGET, TOKENS, TRANSFERS, layout
 from tokenwharf.session import overridden
 from tokenwharf.sources.lake import LakeArchive, file_name
 from tokenwharf.sources.storage import Location, Scratch
@@ -59,6 +60,16 @@ def test_ingest(make_site):
     assert_matches_sql(site.quarantine.read(), site.tables.folder, misfits)
 
 
+def test_ingest_holds_a_later_batch_against_the_target_in_packed_form(make_site):
+    site = make_site(token_transfers=[transfer(), transfer(block_hash="0xB1")], tokens=[token()])
+    with site.target.change() as change:
+        change.append(frame(site.spark, TARGET, [stored()]))
+    with written_plans(site.spark) as plans:
+        start_ingest(site, site.tables.stream("token_transfers")).awaitTermination()
+    assert re.search(r"Union(?s:.*)unhex", plans[-1])
+    assert_same_rows(site.target.read(), values([stored(), stored(block_hash="0xB1")]))
+
+
 def test_lake_loader_on_an_archive(make_site):
     site = make_site(lake_records=TABLES["lake_records"], loaded_transfers=TABLES["loaded_transfers"])
     files = sorted(TABLES["lake_files"], key=lambda file: (file["written_at"], file["file_name"]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tokenwharf.functions.hex_text import packed, unpacked
 from tokenwharf.operators.extract import valid_transfers
 from tokenwharf.operators.merge import absent_rows, batch_keys, matched_rows
 from tokenwharf.operators.sizing import measured
@@ -25,7 +26,8 @@ def start_ingest(site: Site, transfers: DataFrame, pace: Pace = CATCH_UP) -> Str
             rows = fitting_rows(site, change, arrived)
             if site.target.days():
                 timestamps = measured(batch_keys(rows), change.keep)
-                rows = absent_rows(rows, matched_rows(site.target.read_around(rows), timestamps))
+                stored = matched_rows(packed(site.target.read_around(rows)), timestamps)
+                rows = unpacked(absent_rows(packed(rows), stored), rows.schema)
             change.append(rows)
 
     return start(valid_transfers(transfers), site.folder("streams/ingest"), append_new_rows, pace)
