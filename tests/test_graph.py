@@ -187,6 +187,17 @@ def test_passes_over_a_chain_do_not_grow_with_its_slices(spark, monkeypatch, sli
     assert len(passes) <= 2 + instalments
 
 
+def test_links_of_other_tokens_take_no_part_in_the_shortcuts_of_a_popular_one(spark, monkeypatch):
+    joined, lookup = [], tracing.lookup
+    monkeypatch.setattr(tracing, "lookup", lambda rows, *rest: joined.append(rows.count()) or lookup(rows, *rest))
+    parties = [ZERO, *[f"0x{number:02x}" for number in range(1, 9)]]
+    moves = [("0xaa", *pair, block, 0) for block, pair in enumerate(pairwise(parties), start=1)]
+    traces = traces_of(spark, moves + [(f"t{number}", ZERO, "0x0A", 1, 0) for number in range(12)], slices=6)
+    chain = [("0xaa", parties[number], number, number) for number in range(1, 9)]
+    assert_same_rows(traces, chain + [(f"t{number}", "0x0A", 1, 1) for number in range(12)])
+    assert max(joined) == len(moves)
+
+
 @pytest.mark.parametrize("slices", [1, 9])
 def test_traces_match_brute_force_around_hubs_and_relays(spark, without_broadcast, slices):
     draw, moves = random.Random(9), [("t", "ring1", "ring2", 5, 0), ("t", "ring2", "ring1", 6, 0)]

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 # From the moment `received` on, minted tokens can have reached the address in this many transfers.
 ARRIVALS = (
-    "slice int, token_address string, address string, "
+    "slice int, token_address binary, address binary, "
     "received struct<block_number: bigint, log_index: bigint>, hops int"
 )
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenwharf.functions.addresses import is_account, is_zero
+from tokenwharf.functions.hex_text import packed, unpacked
 from tokenwharf.graph.chains import ARRIVALS, follow_chains
 from tokenwharf.operators.sizing import tasks_for
 from tokenwharf.operators.skew import lookup
+from tokenwharf.schemas import TEXT, layout
 from tokenwharf.sources.storage import Scratch, materialize
 
 _MOVE = ["token_address", "from_address", "to_address", "block_number", "log_index"]
@@ -45,20 +47,23 @@ def trace_mints(transfers: DataFrame, slices: int | None = None) -> DataFrame:
             found = _earliest(_swept(onward.unionByName(handed, allowMissingColumns=True), slices))
             known.append(scratch.supersede(handed, _not_outdone(found, _together(known))))
         best = F.min("hops").alias("hops"), F.min("received.block_number").alias("first_block")
-        return materialize(_together([within, *known[1:]]).groupBy(_HOLDING).agg(*best))
+        reached = _together([within, *known[1:]]).groupBy(_HOLDING).agg(*best)
+        return materialize(unpacked(reached, layout(token_address=TEXT, address=TEXT), _HOLDING))
 
 
 def _links(transfers: DataFrame) -> DataFrame:
     """What `sender` has `sent` at one moment, `address` has `received` at another, after so many `hops`.
 
     A link without a sender needs no chain before it: a mint, or later on an arrival found in another slice.
+    Addresses are packed, since they are only compared.
     """
     moment = F.struct("block_number", "log_index")
     leads_on = is_account("to_address") & (F.col("from_address") != F.col("to_address"))
-    moves = transfers.select(_MOVE).dropna().where(leads_on).distinct()
+    sender = F.when(~is_zero("from_address"), F.col("from_address"))
+    moves = packed(transfers.select(_MOVE).dropna().where(leads_on).withColumn("from_address", sender)).distinct()
     return moves.select(
         "token_address",
-        F.when(~is_zero("from_address"), F.col("from_address")).alias("sender"),
+        F.col("from_address").alias("sender"),
         moment.alias("sent"),
         F.col("to_address").alias("address"),
         moment.alias("received"),
@@ -99,8 +104,9 @@ def _with_shortcuts(links: DataFrame, slices: int, scratch: Scratch) -> DataFram
         in_time = joined.where(before.isNull() | (before.received < F.col("sent")))
         relays = scratch.supersede(relays, in_time.withColumns(extended).drop("before"))
         if relays.where("is_extended").isEmpty():
-            others = lookup(links, relays.where("only_way").select(_HOLDING), _HOLDING, "left_anti")
-            return scratch.supersede(relays, others.unionByName(relays.select(links.columns)))
+            others = lookup(_only(links, popular), relays.where("only_way").select(_HOLDING), _HOLDING, "left_anti")
+            shortened = scratch.supersede(relays, others.unionByName(relays.select(links.columns)))
+            return shortened.unionByName(links.join(F.broadcast(popular), "token_address", "left_anti"))
 
 
 def _swept(links: DataFrame, slices: int) -> DataFrame:
